@@ -1,0 +1,32 @@
+"""What the jobs return, stated independently in DuckDB SQL. The tests hold the jobs to it.
+
+The statements lie in each domain's `sql` folder. A first line `-- uses: a, b` makes the statements
+`a` and `b` available as tables.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_USES = "-- uses:"
+
+
+def _collect(name: str, found: dict[str, str]) -> None:
+    """Add the statement to `found`, after everything that it uses."""
+    if name in found:
+        return
+    (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
+    text = path.read_text(encoding="utf-8")
+    if text.startswith(_USES):
+        header, _, text = text.partition("\n")
+        for used in header.removeprefix(_USES).split(","):
+            _collect(used.strip(), found)
+    found[name] = text
+
+
+def statement(name: str) -> str:
+    """A self-contained query over views that are named like the input tables."""
+    parts: dict[str, str] = {}
+    _collect(name, parts)
+    tables = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())
+    return f"WITH {tables}\nSELECT * FROM {name}"
