@@ -9,21 +9,19 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character with the Unicode White_Space property.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
-)
-DECIMAL_NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_WHITE = r"\p{IsWhite_Space}"
+# The lengths keep every match finite as a double.
+_DECIMAL = r"[+-]?(?:[0-9]{1,200}(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]{1,2})?"
 
 
 def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends; Spark's `trim` knows only the plain blank."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_replace(text, rf"\A{_WHITE}++|(?<!{_WHITE}){_WHITE}++\z", "")
 
 
 def normalize_category(text: Column) -> Column:
     """Lower-case a category cell, tidy its white space and separate its labels by bare commas."""
-    tidy = F.trim(F.regexp_replace(F.lower(text), r"\p{IsWhite_Space}+", " "))
+    tidy = F.trim(F.regexp_replace(F.lower(text), f"{_WHITE}+", " "))
     for separator in (" and ", " ,", ", "):
         tidy = F.replace(tidy, F.lit(separator), F.lit(","))
     return F.btrim(tidy, F.lit(","))
@@ -37,9 +35,7 @@ def label_tokens(text: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """The finite number that the text spells, else null ('XS', '38,5', 'NaN', '38d')."""
-    trimmed = strip(text)
-    number = F.when(trimmed.rlike(DECIMAL_NUMBER), trimmed.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.regexp_extract(text, rf"\A{_WHITE}*+({_DECIMAL}){_WHITE}*+\z", 1).try_cast("double")
 
 
 def contains_any(text: Column, fragments: Iterable[str]) -> Column:

@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(value: Any, data_type: str) -> Column:
+    """A literal of a nested type, from lists and dicts. Spark folds it into a constant while planning."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def constant_vector(values: Iterable[float]) -> Column:
     """An array<double> literal."""
-    return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")
+    return constant([float(value) for value in values], "array<double>")
 
 
 def dot(left: Column, right: Column) -> Column:

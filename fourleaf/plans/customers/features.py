@@ -20,18 +20,23 @@ from fourleaf.sources.tables import load_table, small_table
 from fourleaf.workspace import materialize, materialize_measured, new_folder
 
 
-def derive_features(histories: DataFrame, features: Sequence[Feature], keep: Sequence[str] = ()) -> DataFrame:
-    """`cust_id`, the `keep` columns and the features, with null, undefined and infinite values as 0.
+def _apply_rules(histories: DataFrame, features: Sequence[Feature], keep: Sequence[str]) -> DataFrame:
+    return histories.selectExpr("cust_id", *keep, *(f"{rule or name} AS {name}" for name, _, rule in features))
 
-    Spark prunes the aggregates of the history that the chosen features do not need.
-    """
-    derived = histories.selectExpr("cust_id", *keep, *(f"{rule or name} AS {name}" for name, _, rule in features))
-    kinds = dict(derived.dtypes)
-    finite = (
-        f"IF(abs({name}) < double('infinity'), {name}, 0) AS {name}" if kinds[name] == "double" else name
-        for name, _, _ in features
+
+def zero_undefined(df: DataFrame, columns: Sequence[str] = FEATURE_NAMES) -> DataFrame:
+    """Replace null, NaN and infinite values of the given floating-point columns by 0."""
+    return df.selectExpr(
+        *(
+            f"IF(abs({name}) < double('infinity'), {name}, 0) AS {name}" if name in columns and kind == "double" else name
+            for name, kind in df.dtypes
+        )
     )
-    return derived.selectExpr("cust_id", *keep, *finite)
+
+
+def derive_features(histories: DataFrame, features: Sequence[Feature], keep: Sequence[str] = ()) -> DataFrame:
+    """`cust_id`, the `keep` columns and the chosen features. Spark prunes the aggregates they don't need."""
+    return zero_undefined(_apply_rules(histories, features, keep))
 
 
 def with_brand_encoding(customers: DataFrame) -> DataFrame:
@@ -53,8 +58,8 @@ def build_features(
 ) -> DataFrame:
     """From raw lines and targets to `cust_id`, `side`, the label and all features."""
     histories = purchase_histories(lines, targets, rarity, as_of)
-    customers = derive_features(histories, feature_catalog.BEHAVIOUR, keep=["side", LABEL, "favorite_brand"])
-    return with_brand_encoding(customers).select("cust_id", "side", LABEL, *FEATURE_NAMES)
+    customers = _apply_rules(histories, feature_catalog.BEHAVIOUR, keep=["side", LABEL, "favorite_brand"])
+    return zero_undefined(with_brand_encoding(customers).drop("favorite_brand"))
 
 
 def feature_descriptions(spark: SparkSession) -> DataFrame:

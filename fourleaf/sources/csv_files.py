@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fourleaf.sources.tables import require_path
@@ -22,7 +23,8 @@ def write_csv(df: DataFrame, path: str, append: bool = False) -> None:
 
 def write_report(df: DataFrame, path: str, *order: Column | str) -> None:
     """Write a table that people read, with one row per model, feature or class, as one sorted file."""
-    single = df.repartition(1)
+    as_json = {name: F.to_json(name) for name, kind in df.dtypes if kind.startswith("array")}
+    single = df.withColumns(as_json).repartition(1)
     write_csv(single.sortWithinPartitions(*order) if order else single, path)
     log.info("Wrote %s", path)
 
