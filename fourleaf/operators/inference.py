@@ -1,0 +1,40 @@
+"""Running a caller's pretrained model, or a client of a hosted one, on text columns."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable, Iterator, Sequence
+from typing import Any
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Called once per task. It returns the model: a function from one list per input column to the outputs.
+ModelLoader = Callable[[], Callable[..., Sequence[Any]]]
+
+
+def model_output(
+    load_model: ModelLoader, inputs: Sequence[Column], data_type: str, batch_size: int = 64, tolerant: bool = False
+) -> Column:
+    """The model's output for each row. When `tolerant`, a batch on which it fails is logged and gets nulls."""
+
+    @F.pandas_udf(data_type)
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+        model = load_model()
+
+        def outputs(batch: pd.DataFrame) -> list[Any]:
+            try:
+                return list(model(*(batch[name].tolist() for name in batch)))
+            except Exception:
+                if not tolerant:
+                    raise
+                logging.getLogger(__name__).exception("The model failed on %d rows.", len(batch))
+                return [None] * len(batch)
+
+        for frame in frames:
+            starts = range(0, len(frame), batch_size)
+            yield pd.Series([value for at in starts for value in outputs(frame[at : at + batch_size])], dtype=object)
+
+    # Marked as non-deterministic, so that Spark never evaluates one call in several places.
+    return run.asNondeterministic()(F.struct(*(column.alias(f"input{index}") for index, column in enumerate(inputs))))

@@ -13,33 +13,41 @@ _SALT = "_salt"
 _FINEST_SUPPORT = 1e-4
 
 
-def lookup_join(
-    rows: DataFrame,
-    table: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    keys_like: DataFrame | None = None,
-) -> DataFrame:
-    """Join `rows`, where a key may be very frequent, to a `table` with few rows per key.
+class SaltedRows:
+    """The side of a join in which a key may be very frequent.
 
-    A table that fits is broadcast. Otherwise the keys that could overfill a shuffle partition
-    are found in one pass over the key columns, their rows are salted across all partitions, and
-    only their table rows are replicated. `how` is inner, left, semi or anti. `keys_like` is a
-    cheaper frame with the same key distribution, for when `rows` is costly to compute twice.
+    One pass over the key columns finds the keys that could overfill a shuffle partition. Their
+    rows are salted across all partitions, and only their partners on the other side are replicated.
+    `keys_like` is a cheaper frame with the same key distribution, for when `rows` is costly to
+    compute twice.
     """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], keys_like: DataFrame | None = None):
+        salts = shuffle_partitions(rows)
+        # The partition id spreads exact copies too, and stays the same when a task is run again.
+        row_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+        # Both sides must hash a key alike, even where one holds it in a narrower type.
+        key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+        hashes = (rows if keys_like is None else keys_like).select(key_hash.alias("key"))
+        hot = hashes.freqItems(["key"], max(0.5 / salts, _FINEST_SUPPORT)).first()[0]
+        is_hot = key_hash.isin(hot)
+        self._keys = [*keys, _SALT]
+        self._rows = rows.withColumn(_SALT, F.when(is_hot, row_salt).otherwise(0))
+        self._every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+
+    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
+        """Join to a table with few rows per key. `how` is inner, left, semi or anti."""
+        return self._rows.join(table.withColumn(_SALT, F.explode(self._every_salt)), self._keys, how).drop(_SALT)
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", keys_like: DataFrame | None = None
+) -> DataFrame:
+    """Join `rows` to a `table` with few rows per key: by broadcast if it fits, else as `SaltedRows`."""
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-
-    salts = shuffle_partitions(rows)
-    key_hash = F.xxhash64(*keys)
-    hashes = (rows if keys_like is None else keys_like).select(key_hash.alias("key"))
-    is_hot = key_hash.isin(hashes.freqItems(["key"], max(0.5 / salts, _FINEST_SUPPORT)).first()[0])
-    # The partition id spreads exact copies too, and stays the same when a task is run again.
-    row_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    salted = rows.withColumn(_SALT, F.when(is_hot, row_salt).otherwise(0))
-    return salted.join(table.withColumn(_SALT, F.explode(every_salt)), [*keys, _SALT], how).drop(_SALT)
+    return SaltedRows(rows, keys, keys_like).join(table, how)
 
 
 def substring_join(rows: DataFrame, text: str, terms: DataFrame, term: str, stem_length: int = 4) -> DataFrame:

@@ -1,0 +1,48 @@
+"""Tables of a SQLite file, read in parallel without a JDBC library."""
+
+from __future__ import annotations
+
+import sqlite3
+from collections.abc import Iterator
+from contextlib import closing
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+_ROWS_PER_BATCH = 2_000
+
+
+def _open(path: str) -> closing[sqlite3.Connection]:
+    return closing(sqlite3.connect(f"{Path(path).absolute().as_uri()}?mode=ro", uri=True))
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def read_sqlite(spark: SparkSession, path: str, table: str, schema: str, partitions: int | None = None) -> DataFrame:
+    """The columns of `schema`, one range of row ids per task. Every executor must have `path` mounted."""
+    if not Path(path).is_file():
+        raise FileNotFoundError(f"No SQLite file found at {path}")
+    declared = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(declared)
+    select = f"SELECT {', '.join(map(_quoted, declared.names))} FROM {_quoted(table)} WHERE rowid BETWEEN ? AND ?"
+    with _open(path) as connection:
+        first, last = (
+            connection.execute(f"SELECT {extreme}(rowid) FROM {_quoted(table)}").fetchone()[0] or 0
+            for extreme in ("min", "max")
+        )
+    partitions = partitions or spark.sparkContext.defaultParallelism
+    stride = (last - first) // partitions + 1
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with _open(path) as connection:
+            for start in (start for batch in batches for start in batch["id"].to_pylist()):
+                cursor = connection.execute(select, (start, start + stride - 1))
+                while rows := cursor.fetchmany(_ROWS_PER_BATCH):
+                    yield pa.record_batch(list(zip(*rows)), names=arrow_schema.names).cast(arrow_schema)
+
+    return spark.range(first, last + 1, stride, partitions).mapInArrow(read, declared)
