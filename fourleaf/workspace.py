@@ -10,6 +10,7 @@ from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -41,6 +42,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """Like `checkpoint`, and count the rows during the same pass."""
+    observation = Observation()
+    saved = checkpoint(df.observe(observation, F.expr("count(*) AS rows")))
+    return saved, observation.get["rows"]
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write `df` as a table and read it back.
 
