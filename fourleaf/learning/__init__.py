@@ -1 +1 @@
-"""Training, blending and explaining models with Spark ML. Inputs have a `features` vector and a label `y`."""
+"""Training, blending and explaining models on Spark ML. Rows have a `features` array and a label `y`."""
