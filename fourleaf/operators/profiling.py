@@ -73,9 +73,9 @@ def _column_names(df: DataFrame) -> DataFrame:
     return df.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(df.columns)).alias("column_name"))
 
 
-def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: centre, spread, exact quartiles, bias-corrected skew and the share of zeros."""
-    values = long_form(df, columns)
+def numeric_summary(df: DataFrame) -> DataFrame:
+    """Per numeric column: centre, spread, exact quartiles, bias-corrected skew and the share of zeros."""
+    values = long_form(df, numeric_columns(df))
     moments = values.groupBy("variable").agg(
         F.avg("value").alias("mean"),
         F.var_samp("value").alias("variance"),

@@ -46,7 +46,7 @@ def label_correlations(train: DataFrame, features: Sequence[str] = FEATURE_NAMES
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre, spread, exact quartiles, skew and share of zeros of every feature and the label."""
-    return numeric_summary(load_train_features(spark, data_dir), [*FEATURE_NAMES, LABEL])
+    return numeric_summary(load_train_features(spark, data_dir).drop("cust_id"))
 
 
 def feature_quantile_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,10 +88,15 @@ def money_flow_network(
     vocabulary: Vocabulary = FLOW,
     min_transactions: int = MIN_TRANSACTIONS,
 ) -> DataFrame:
-    """Upsert the recurring payment ties into the edge table in `out_dir`; a rerun replaces their counts."""
+    """Upsert the recurring payment ties into the edge table in `out_dir`, and read them back.
+
+    A rerun replaces the counts, and sets those of ties that no longer qualify to 0.
+    """
     table = KeyedTable(spark, out_dir or new_folder(spark, "money-flows"), FLOW_SCHEMA, ["src", "dst"])
-    table.upsert(money_flows(load_graph(spark, data_dir), vocabulary, min_transactions))
-    return table.read()
+    flows = money_flows(load_graph(spark, data_dir), vocabulary, min_transactions)
+    lapsed = table.read().where("n_transactions > 0").join(flows, table.keys, "anti")
+    table.upsert(flows.unionByName(lapsed.withColumn("n_transactions", F.lit(0))))
+    return table.read().where("n_transactions > 0")
 
 
 def money_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,15 @@
-"""The session and the data folders that all tests share."""
+"""The sessions and the data folders that all tests share."""
 
 import os
+import threading
+from collections import defaultdict
 
 import pytest
 
+from fourleaf.plans.customers import features
 from fourleaf.session import build_session
-from tests.support import settings
+from fourleaf.workspace import materialize
+from tests.odd_data import write_odd_copy
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +22,16 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def cluster(spark):
+    """A session that treats small data as large: no table fits a broadcast, and no shuffle is coalesced."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    return session
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -33,11 +47,28 @@ def large_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
-@pytest.fixture
-def like_a_cluster(spark):
-    """Treat small data as large: broadcast nothing by size and keep every shuffle partition."""
-    with settings(
-        spark,
-        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"},
-    ):
+@pytest.fixture(scope="session")
+def odd_dir(tiny_dir, tmp_path_factory):
+    return write_odd_copy(tiny_dir, tmp_path_factory.mktemp("odd"))
+
+
+def _once_per_input(build):
+    results, locks = {}, defaultdict(threading.Lock)
+
+    def remembered(lines, targets, *options):
+        key = (*lines.inputFiles(), *targets.inputFiles(), *options)
+        with locks[key]:
+            if key not in results:
+                results[key] = materialize(build(lines, targets, *options))
+        return results[key]
+
+    return remembered
+
+
+@pytest.fixture(scope="session", autouse=True)
+def shared_features():
+    """Some thirty jobs start from the same customer features; the suite builds them once per data folder."""
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("purchase_histories", "build_features"):
+            patch.setattr(features, name, _once_per_input(getattr(features, name)))
         yield

@@ -1,10 +1,11 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -13,22 +14,13 @@ from pyspark.sql.types import StructType
 from fourleaf.plans.statements import statement
 from fourleaf.sources.schemas import SCHEMAS
 from fourleaf.sources.tables import table_path
+from fourleaf.workspace import concurrently
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings for a while."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def run_together(spark, data_dir, jobs):
+    """Each job's rows as a pandas frame, by name. Running them side by side keeps the suite short."""
+    frames = concurrently(spark, lambda job: job(spark, data_dir).toPandas(), jobs.values(), threads=4)
+    return dict(zip(jobs, frames))
 
 
 def write_tables(folder, **tables):
@@ -84,6 +76,19 @@ def assert_matches_statement(df, data_dir, name):
     assert_same_rows(df.collect(), rows)
 
 
-def read_report(spark, path):
-    """The rows of a CSV folder as dicts of text, in file order."""
-    return [row.asDict() for row in spark.read.options(header=True, escape='"').csv(str(path)).collect()]
+def read_report(path):
+    """A CSV folder as a pandas frame."""
+    return pd.concat(pd.read_csv(part) for part in sorted(Path(path).glob("*.csv"))).reset_index(drop=True)
+
+
+def rank_correlation(left, right):
+    """Spearman's correlation with tie-averaged ranks, 0 where it is undefined."""
+    left, right = pd.Series(np.asarray(left)).rank(), pd.Series(np.asarray(right)).rank()
+    return 0.0 if min(left.nunique(), right.nunique()) < 2 else left.corr(right)
+
+
+def principal_axes(centred, k):
+    """The first `k` principal axes by a dense SVD, largest entry positive, and their shares of the variance."""
+    _, singular, axes = np.linalg.svd(centred, full_matrices=False)
+    signs = np.sign(axes[np.arange(len(axes)), np.abs(axes).argmax(axis=1)])
+    return (axes * signs[:, None])[:k], (singular**2 / (singular**2).sum())[:k]
