@@ -17,10 +17,10 @@ from fourleaf.operators.splits import SEED
 from fourleaf.workspace import new_folder
 
 # Under absolute loss, Spark moves a prediction by at most the learning rate per tree, whatever the
-# size of the labels. They are therefore measured in units of this many mean labels.
-_MEAN_LABELS_PER_UNIT = 10
+# size of the labels. They are therefore measured in units of this many typical errors.
+_ERRORS_PER_UNIT = 10
 # Log-odds take larger steps than amounts in those units.
-_ODDS_STEP_FACTOR = 5
+_ODDS_STEP_FACTOR = 25
 _ONE_IN_VALIDATES = 8
 _MIN_RELATIVE_PROGRESS = 1e-4
 
@@ -29,7 +29,7 @@ _MIN_RELATIVE_PROGRESS = 1e-4
 class TreeSettings:
     """How trees are grown. With `early_stopping`, an eighth of the training rows decides when to stop."""
 
-    learning_rate: float = 0.04
+    learning_rate: float = 0.012
     max_depth: int = 4
     subsample: float = 1.0
     min_leaf_rows: int = 30
@@ -95,7 +95,12 @@ def _prepare(rows: DataFrame, settings: TreeSettings) -> tuple[DataFrame, Row, d
     """The rows as Spark ML wants them, a summary of them, and the parameters that both learners share."""
     validates = F.pmod(F.xxhash64(F.lit(settings.seed), "features"), F.lit(_ONE_IN_VALIDATES)) == 0
     rows = with_vector(rows.select("features", "y", validates.alias("_validates")))
-    summary = rows.selectExpr("count(*) AS size", "count_if(_validates) AS validating", "avg(abs(y)) AS mean").first()
+    summary = rows.selectExpr(
+        "count(*) AS size",
+        "count_if(_validates) AS validating",
+        "coalesce(avg(y), 0) AS mean",
+        "least(avg(abs(y)), stddev_pop(y) / 2) AS typical_error",
+    ).first()
     parameters = {
         "featuresCol": "vector",
         "predictionCol": "_output",
@@ -114,18 +119,18 @@ def _prepare(rows: DataFrame, settings: TreeSettings) -> tuple[DataFrame, Row, d
 def fit_amount_trees(rows: DataFrame, settings: TreeSettings = TreeSettings()) -> Model:
     """Learn `y`, aiming at least absolute error."""
     rows, summary, parameters = _prepare(rows, settings)
-    if not summary.mean:
-        return Constant()
-    unit = summary.mean * _MEAN_LABELS_PER_UNIT
+    if not summary.typical_error:
+        return Constant(summary.mean)
+    unit = summary.typical_error * _ERRORS_PER_UNIT
     learner = GBTRegressor(lossType="absolute", stepSize=settings.learning_rate, **parameters)
     return AmountTrees(rows.sparkSession, learner.fit(rows.withColumn("label", F.col("y") / unit)), unit)
 
 
 def fit_chance_trees(rows: DataFrame, settings: TreeSettings = TreeSettings()) -> Model:
     """Learn the probability that `y` is positive."""
-    rows, summary, parameters = _prepare(rows, settings)
-    if not summary.mean:
-        return Constant()
+    rows, summary, parameters = _prepare(rows.withColumn("y", F.expr("double(y > 0)")), settings)
+    if not summary.typical_error:
+        return Constant(summary.mean)
     learner = GBTClassifier(stepSize=min(settings.learning_rate * _ODDS_STEP_FACTOR, 1.0), **parameters)
-    model = learner.fit(rows.withColumn("label", F.expr("double(y > 0)")))
+    model = learner.fit(rows.withColumnRenamed("y", "label"))
     return ChanceTrees(model.setRawPredictionCol("_odds").setProbabilityCol("_chances"))

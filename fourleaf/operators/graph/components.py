@@ -1,13 +1,18 @@
 """Connected components by random contraction.
 
-At each step every node joins whichever of itself and its neighbours has the lowest hash, and the
-graph is contracted to those groups. It shrinks by a constant factor each time, so even a long chain
-takes a logarithmic number of steps, and each step costs less than the one before.
-(Bögeholz, Brand and Todor, "In-database connected component analysis", 2020.)
+At each step the edges are dealt at random to blocks of bounded size, which splits those of a hub.
+Every node joins the node with the lowest hash that any one block connects it to, its neighbours
+among them, and the graph is contracted to those groups. It shrinks by at least a constant factor
+each time, so even a long chain takes a logarithmic number of steps, each cheaper than the last.
+(After Bögeholz, Brand and Todor, "In-database connected component analysis", 2020.)
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,16 +20,47 @@ from fourleaf.operators.graph.links import NODE, contract, regroup
 from fourleaf.operators.joins import lookup_join
 from fourleaf.workspace import materialize, materialize_measured
 
+LINKS_PER_BLOCK = 1_000_000
+
+
+def _local_leaders(block: pa.Table) -> pa.Table:
+    """Every node of a block's edges with the lowest-drawn node that those edges connect it to."""
+    ends = np.concatenate([block["node"], block["neighbor"]])
+    nodes, first, places = np.unique(ends, return_index=True, return_inverse=True)
+    lots = np.concatenate([block["node_lot"], block["neighbor_lot"]])[first]
+    by_lot = lots.argsort()
+    one, other = by_lot.argsort()[places].reshape(2, -1)
+    leader = np.arange(len(nodes))
+    while (leader[one] != leader[other]).any():
+        np.minimum.at(leader, np.maximum(leader[one], leader[other]), np.minimum(leader[one], leader[other]))
+        while (leader != leader[leader]).any():
+            leader = leader[leader]
+    network = pa.repeat(block["network"][0], len(nodes))
+    return pa.table({"network": network, "node": nodes[by_lot], "leader": nodes[by_lot[leader]], "lot": lots[by_lot[leader]]})
+
+
+def _grouping(links: DataFrame, blocks: int, step: int) -> DataFrame:
+    edges = links.where("node < neighbor").selectExpr(
+        *NODE,
+        "neighbor",
+        f"xxhash64({step}, node) AS node_lot",
+        f"xxhash64({step}, neighbor) AS neighbor_lot",
+        f"pmod(hash({step}, node, neighbor), {blocks}) AS block",
+    )
+    leaders = edges.groupBy("network", "block").applyInArrow(_local_leaders, "network string, node bigint, leader bigint, lot bigint")
+    return materialize(leaders.groupBy(*NODE).agg(F.min_by("leader", "lot").alias("group")))
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
     """Per network and node: `component`, the lowest node that it can reach, and `component_size`."""
-    groupings = []
+    groupings, size = [], links.count()
     while True:
-        leader = f"min(least(struct(xxhash64({len(groupings)}, node), node AS id), struct(xxhash64({len(groupings)}, neighbor), neighbor AS id))).id"
-        groupings.append(materialize(links.groupBy(*NODE).agg(F.expr(leader).alias("group"))))
-        links, remaining = materialize_measured(contract(links, groupings[-1]).where("node <> neighbor"), links=F.count("*"))
-        if not remaining["links"]:
+        blocks = max(math.ceil(size / links_per_block), 1)
+        groupings.append(_grouping(links, blocks, len(groupings)))
+        if blocks == 1:
             break
+        links, remaining = materialize_measured(contract(links, groupings[-1]).where("node <> neighbor"), size=F.count("*"))
+        size = remaining["size"]
     members = regroup(groupings)
     named = members.groupBy("network", "group").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return lookup_join(members, named, ["network", "group"]).drop("group")
@@ -34,4 +70,5 @@ def with_giant_flag(components: DataFrame) -> DataFrame:
     """Add `in_giant` for the nodes of each network's largest component, ties going to the lowest."""
     components = materialize(components)
     giants = components.groupBy("network").agg(F.expr("min_by(component, struct(-component_size, component)) AS giant"))
-    return lookup_join(components, giants, "network").withColumn("in_giant", F.expr("component = giant")).drop("giant")
+    marked = lookup_join(components, materialize(giants), "network")
+    return marked.withColumn("in_giant", F.expr("component = giant")).drop("giant")

@@ -36,5 +36,4 @@ def model_output(
             starts = range(0, len(frame), batch_size)
             yield pd.Series([value for at in starts for value in outputs(frame[at : at + batch_size])], dtype=object)
 
-    # Marked as non-deterministic, so that Spark never evaluates one call in several places.
-    return run.asNondeterministic()(F.struct(*(column.alias(f"input{index}") for index, column in enumerate(inputs))))
+    return run(F.struct(*(column.alias(f"input{index}") for index, column in enumerate(inputs))))

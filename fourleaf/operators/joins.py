@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from fourleaf.operators.sizing import fits_broadcast, shuffle_partitions
 
@@ -25,7 +26,8 @@ class SaltedRows:
     def __init__(self, rows: DataFrame, keys: Sequence[str], keys_like: DataFrame | None = None):
         salts = shuffle_partitions(rows)
         # The partition id spreads exact copies too, and stays the same when a task is run again.
-        row_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+        plain = (field.name for field in rows.schema if isinstance(field.dataType, AtomicType))
+        row_salt = F.pmod(F.hash(F.spark_partition_id(), *plain), F.lit(salts))
         # Both sides must hash a key alike, even where one holds it in a narrower type.
         key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
         hashes = (rows if keys_like is None else keys_like).select(key_hash.alias("key"))

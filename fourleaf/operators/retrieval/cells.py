@@ -34,8 +34,9 @@ _KMEANS_PASSES = 5
 def _centroids(items: DataFrame, cells: int, seed: int) -> np.ndarray:
     sample = items.orderBy(shuffle_key("item", seed, "cells")).limit(cells * _TRAINING_ITEMS_PER_CELL)
     directions = Normalizer(inputCol="raw", outputCol="features").transform(sample.select(array_to_vector("vector").alias("raw")))
-    model = KMeans(k=cells, maxIter=_KMEANS_PASSES, initMode="random", seed=seed).fit(materialize(directions.drop("raw")))
-    return np.array(model.clusterCenters())
+    # Unlike the block solver, the row solver copes with fewer distinct vectors than cells.
+    learner = KMeans(k=cells, maxIter=_KMEANS_PASSES, initMode="random", solver="row", seed=seed)
+    return np.array(learner.fit(materialize(directions.drop("raw"))).clusterCenters())
 
 
 def _remoteness(rows: pa.RecordBatch, centroids: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row
 
-_BYTES_PER_CORE = 16 << 20
+_BYTES_PER_CORE = 8 << 20
 
 
 def estimated_bytes(df: DataFrame) -> int:

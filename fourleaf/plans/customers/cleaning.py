@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fourleaf.functions.text import label_tokens, normalize_category, parse_decimal
 from fourleaf.operators.joins import lookup_join
-from fourleaf.operators.sizing import spread
+from fourleaf.operators.sizing import fits_broadcast, spread
 from fourleaf.plans.customers import LABEL
 from fourleaf.plans.customers.ingest import attach_labels
 from fourleaf.sources.csv_files import write_report
@@ -90,7 +90,7 @@ def cell_values(lines: DataFrame) -> DataFrame:
 
 
 def cell_dictionary(lines: DataFrame, rarity: Rarity = Rarity()) -> DataFrame:
-    """Per raw `cell`, a map from column to its `cleaned` text there, tokens joined by commas."""
+    """The `cleaned` text, tokens joined by commas, for each `entry` of the form 'column=raw cell'."""
     values = materialize(cell_values(lines))
     is_brand, is_token = F.col("column_name") == "prod_brand", F.col("column_name").isin(*MULTI_LABEL_COLUMNS)
     needed = F.when(is_brand, rarity.min_brand_rows).when(is_token, rarity.min_token_rows).otherwise(0)
@@ -98,20 +98,24 @@ def cell_dictionary(lines: DataFrame, rarity: Rarity = Rarity()) -> DataFrame:
     kept = F.when(F.col("value_rows") >= needed, F.col("value")).when(is_brand, RARE_BRAND).otherwise(RARE_TOKEN)
     return materialize(
         lookup_join(values, totals, ["column_name", "value"])
-        .repartition("cell")
-        .groupBy("cell", "column_name")
-        .agg(F.array_join(F.sort_array(F.collect_set(kept)), ",").alias("text"))
-        .groupBy("cell")
-        .agg(F.map_from_entries(F.collect_list(F.struct("column_name", "text"))).alias("cleaned"))
+        .groupBy(F.expr("column_name || '=' || cell AS entry"))
+        .agg(F.array_join(F.sort_array(F.collect_set(kept)), ",").alias("cleaned"))
     )
 
 
 def standardize_lines(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """The lines that have a size, with final values and tokens still joined. Copies are still there."""
-    result = _with_typed_columns(lines)
+    """The lines that have a size, with final values and tokens still joined. Copies are still there.
+
+    All columns share one broadcast of the dictionary. If it is too large for that, it is split by
+    column, so that only the columns with very many distinct cells cost a shuffle.
+    """
+    shared = fits_broadcast(dictionary)
+    entries = (f"'{name}=' || {name} AS {name}" if name in TEXT_COLUMNS else name for name in lines.columns)
+    result = keyed = _with_typed_columns(lines).selectExpr(*entries)
     for name in TEXT_COLUMNS:
-        result = lookup_join(result, dictionary.toDF(name, f"{name}_cleaned"), name, "left", keys_like=lines)
-    values = {name: f"{name}_cleaned['{name}']" if name in TEXT_COLUMNS else name for name in lines.columns}
+        table = dictionary if shared else materialize(dictionary.where(F.col("entry").startswith(f"{name}=")))
+        result = lookup_join(result, table.toDF(name, f"{name}_cleaned"), name, "left", keys_like=keyed)
+    values = {name: f"{name}_cleaned" if name in TEXT_COLUMNS else name for name in lines.columns}
     for name, default in (MISSING_VALUES | dict.fromkeys(MULTI_LABEL_COLUMNS, "")).items():
         values[name] = f"coalesce({values[name]}, '{default}')"
     return result.selectExpr(*(f"{value} AS {name}" for name, value in values.items())).where("prod_size IS NOT NULL")

@@ -20,23 +20,19 @@ from fourleaf.sources.tables import load_table, small_table
 from fourleaf.workspace import materialize, materialize_measured, new_folder
 
 
-def _apply_rules(histories: DataFrame, features: Sequence[Feature], keep: Sequence[str]) -> DataFrame:
-    return histories.selectExpr("cust_id", *keep, *(f"{rule or name} AS {name}" for name, _, rule in features))
-
-
 def zero_undefined(df: DataFrame, columns: Sequence[str] = FEATURE_NAMES) -> DataFrame:
     """Replace null, NaN and infinite values of the given floating-point columns by 0."""
-    return df.selectExpr(
-        *(
-            f"IF(abs({name}) < double('infinity'), {name}, 0) AS {name}" if name in columns and kind == "double" else name
-            for name, kind in df.dtypes
-        )
-    )
+    doubles = [name for name, kind in df.dtypes if name in columns and kind == "double"]
+    # Looping over an array keeps the generated code small enough for the JVM to compile.
+    finite = f"transform(array({', '.join(doubles)}), x -> IF(abs(x) < double('infinity'), x, 0))"
+    results = (f"_finite[{doubles.index(name)}] AS {name}" if name in doubles else name for name in df.columns)
+    return df.withColumn("_finite", F.expr(finite)).selectExpr(*results)
 
 
 def derive_features(histories: DataFrame, features: Sequence[Feature], keep: Sequence[str] = ()) -> DataFrame:
     """`cust_id`, the `keep` columns and the chosen features. Spark prunes the aggregates they don't need."""
-    return zero_undefined(_apply_rules(histories, features, keep))
+    rules = (f"{rule or name} AS {name}" for name, _, rule in features)
+    return zero_undefined(histories.selectExpr("cust_id", *keep, *rules))
 
 
 def with_brand_encoding(customers: DataFrame) -> DataFrame:
@@ -58,8 +54,8 @@ def build_features(
 ) -> DataFrame:
     """From raw lines and targets to `cust_id`, `side`, the label and all features."""
     histories = purchase_histories(lines, targets, rarity, as_of)
-    customers = _apply_rules(histories, feature_catalog.BEHAVIOUR, keep=["side", LABEL, "favorite_brand"])
-    return zero_undefined(with_brand_encoding(customers).drop("favorite_brand"))
+    customers = derive_features(histories, feature_catalog.BEHAVIOUR, keep=["side", LABEL, "favorite_brand"])
+    return with_brand_encoding(customers).drop("favorite_brand")
 
 
 def feature_descriptions(spark: SparkSession) -> DataFrame:

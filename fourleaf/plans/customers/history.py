@@ -48,9 +48,18 @@ def _in_time(extreme: str, column: str) -> str:
     return f"{extreme}(IF({column} IS NULL, NULL, struct({', '.join(_TIME_ORDER)}, {column}))).{column}"
 
 
+def _days_aged(condition: str) -> str:
+    """The number of different order days whose age qualifies. The calendar bounds the one set that all share."""
+    return f"bigint(size(filter(collect_set(age), days -> {condition})))"
+
+
 # Aggregates whose partial results are small. `age` is a line's distance in days from the anchor date.
 _MERGEABLE = {
     "n_lines": "count(*)",
+    "n_orders": _days_aged("true"),
+    "orders_last_90d": _days_aged("days <= 90"),
+    "orders_last_half_year": _days_aged("days <= 180"),
+    "orders_half_year_before": _days_aged("days BETWEEN 181 AND 360"),
     "n_returns": "count_if(returned)",
     "outlet_lines": "count_if(prod_outlet)",
     "full_price_lines": "count_if(discount = 0)",
@@ -76,12 +85,8 @@ _MERGEABLE = {
     "size_change": f"{_in_time('max', 'prod_size')} - {_in_time('min', 'prod_size')}",
 }
 
-# Counts of the distinct non-null values of an expression.
+# Counts of the distinct non-null values of a column.
 _DISTINCT = {
-    "n_orders": "order_date",
-    "orders_last_90d": "IF(age <= 90, order_date, NULL)",
-    "orders_last_half_year": "IF(age <= 180, order_date, NULL)",
-    "orders_half_year_before": "IF(age BETWEEN 181 AND 360, order_date, NULL)",
     "n_products": "prod_id",
     "n_brands": "prod_brand",
     "n_categories": "prod_type_1",
@@ -90,9 +95,20 @@ _DISTINCT = {
 }
 
 
-def _aggregates(distinct_count: str) -> list[Column]:
-    rules = {**_MERGEABLE, **{name: distinct_count.format(value) for name, value in _DISTINCT.items()}}
-    return [F.expr(f"{rule} AS {name}") for name, rule in rules.items()]
+def _aggregates(rules: dict[str, str], template: str = "{}") -> list[Column]:
+    return [F.expr(f"{template.format(rule)} AS {name}") for name, rule in rules.items()]
+
+
+def _line_facts(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """The cleaned columns that histories need, and a `fingerprint` of the whole cleaned line.
+
+    The other columns only tell copies apart, so they are shuffled as this hash. It is compared only
+    among the lines of one product in one order, where 64 bits leave no real chance of a collision.
+    """
+    standard = standardize_lines(lines, dictionary)
+    # The hash skips nulls, and would not notice which of two neighbouring columns holds a value.
+    parts = [*standard.columns, *(f"isnull({field.name})" for field in standard.schema if field.nullable)]
+    return standard.selectExpr(*_LINE_FACTS, f"xxhash64({', '.join(parts)}) AS fingerprint")
 
 
 def _ordinary_histories(facts: DataFrame) -> DataFrame:
@@ -103,7 +119,8 @@ def _ordinary_histories(facts: DataFrame) -> DataFrame:
         "*", f"lag(prod_brand) {in_order} AS previous_brand", f"fingerprint <=> lag(fingerprint) {in_order} AS copy"
     ).where("NOT copy")
     histories = lines.groupBy(*_CUSTOMER).agg(
-        *_aggregates("bigint(size(collect_set({})))"),
+        *_aggregates(_MERGEABLE),
+        *_aggregates(_DISTINCT, "bigint(size(collect_set({})))"),
         F.expr("count_if(prod_brand = previous_brand) AS brand_repeats"),
         F.expr("collect_list(prod_brand) AS brands"),
         array_median(F.collect_list("revenue")).alias("revenue_median"),
@@ -130,8 +147,11 @@ def _huge_histories(facts: DataFrame) -> DataFrame:
     )
     repeats = count_repeats(lines, ["cust_id"], _TIME_ORDER, "prod_brand").withColumnRenamed("repeats", "brand_repeats")
     medians = quartiles(lines, ["cust_id"], "revenue").selectExpr("cust_id", "median AS revenue_median")
-    totals = lines.groupBy(*_CUSTOMER).agg(*_aggregates("count(DISTINCT {})"))
-    return totals.join(favorites, "cust_id").join(repeats, "cust_id").join(medians, "cust_id", "left")
+    varieties = lines.groupBy("cust_id").agg(*_aggregates(_DISTINCT, "count(DISTINCT {})"))
+    histories = lines.groupBy(*_CUSTOMER).agg(*_aggregates(_MERGEABLE))
+    for part in (varieties, favorites, repeats, medians):
+        histories = histories.join(part, "cust_id", "left")
+    return histories
 
 
 def _customers(lines: DataFrame, targets: DataFrame, max_lines: int) -> tuple[DataFrame, dict[str, Any]]:
@@ -170,19 +190,13 @@ def purchase_histories(
     )
     anchor = F.when(F.col("side") == "train", as_of or found["train"]).otherwise(as_of or found["score"])
     age = F.datediff(anchor.cast("date"), "order_date")
-    # Columns that only tell copies apart are shuffled as a hash. It is compared only among the lines
-    # of one product in one order, where 64 bits leave no real chance of a collision.
-    fingerprint = f"xxhash64({', '.join(f'{name}, isnull({name})' for name in lines.columns)}) AS fingerprint"
-
-    def narrow(raw: DataFrame) -> DataFrame:
-        return standardize_lines(raw, dictionary).selectExpr(*_LINE_FACTS, fingerprint)
 
     huge = materialize(customers.where("huge")) if found["huge"] else None
     ordinary = lines if huge is None else lookup_join(lines, huge, "cust_id", "anti")
-    ordinary_facts = narrow(spread(ordinary, "cust_id")).join(customers, "cust_id")
+    ordinary_facts = _line_facts(spread(ordinary, "cust_id"), dictionary).join(customers, "cust_id")
     histories = _ordinary_histories(ordinary_facts.withColumn("age", age))
     if huge is None:
         return histories
-    huge_lines = narrow(spread(lookup_join(lines, huge, "cust_id", "semi")))
+    huge_lines = _line_facts(spread(lookup_join(lines, huge, "cust_id", "semi")), dictionary)
     huge_facts = lookup_join(huge_lines, huge, "cust_id", keys_like=lines)
     return histories.unionByName(_huge_histories(huge_facts.withColumn("age", age)))

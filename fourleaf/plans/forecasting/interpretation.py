@@ -33,7 +33,7 @@ THEMES = {
 TOP_FEATURES = 20
 
 # Every training row passes through every tree, so that the nodes' row counts describe the data.
-EXPLAINABLE = TreeSettings(early_stopping=False, subsample=1.0)
+EXPLAINABLE = TreeSettings(max_trees=12, early_stopping=False, subsample=1.0)
 
 
 @dataclass(frozen=True)

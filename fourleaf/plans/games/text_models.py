@@ -1,6 +1,6 @@
 """The steps of search that need a pretrained model. The library ships none; callers bring their own.
 
-Each function makes the input that the other jobs read. Store its result, so that the model runs once.
+Each function makes an input that the other jobs read, and stores the model's outputs so that it runs once.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ for free games. If it is not about games, reply {OFF_TOPIC}."""
 def embed_documents(games: DataFrame, load_encoder: ModelLoader) -> DataFrame:
     """Rows for `game_vectors`: every catalog game's search document, encoded."""
     embedding = model_output(load_encoder, [search_document()], "array<float>")
-    return typed_catalog(games).select("appid", F.localtimestamp().alias("embedded_at"), embedding.alias("embedding"))
+    written = F.localtimestamp().alias("embedded_at")
+    return materialize(typed_catalog(games).select("appid", written, embedding.alias("embedding")))
 
 
 def rewrite_queries(requests: DataFrame, load_model: ModelLoader) -> DataFrame:

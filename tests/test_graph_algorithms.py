@@ -143,7 +143,8 @@ def test_communities_come_close_to_sequential_louvain(results, graphs):
 
 def test_a_long_chain_is_one_component(cluster):
     chain = random.Random(1).sample(range(-150, 150), 300)
-    found = connected_components(links_of(cluster, chain=[*pairwise(chain), (900, 901), (7, 7)], pair=[(5, 900)])).collect()
+    links = links_of(cluster, chain=[*pairwise(chain), (900, 901), (7, 7)], pair=[(5, 900)])
+    found = connected_components(links, links_per_block=20).collect()
     expected = [("chain", node, -150, 300) for node in chain] + [("chain", 900, 900, 2), ("chain", 901, 900, 2)]
     assert_same_rows(found, [*expected, ("pair", 5, 5, 2), ("pair", 900, 5, 2)])
 
