@@ -43,17 +43,6 @@ def share_of(count: Column, numerator: Column, denominator: Column) -> Column:
     return ratio_half_up(product, denominator) - half_above_even.cast("long")
 
 
-def count_below(ascending: Column, value: Column, max_size: int, inclusive: bool = False) -> Column:
-    """How many items of a sorted array lie below the value (or at it), found by bisection."""
-    strides = F.array(*(F.lit(1 << power) for power in reversed(range(max(max_size, 1).bit_length()))))
-
-    def advance(found: Column, stride: Column) -> Column:
-        item = F.get(ascending, found + stride - 1)
-        return F.when(item <= value if inclusive else item < value, found + stride).otherwise(found)
-
-    return F.aggregate(strides, F.lit(0), advance)
-
-
 def array_median(values: Column) -> Column:
     """The median of an array, null if it is empty: the mean of the middle two when its size is even."""
     ascending, size = F.sort_array(values), F.size(values)

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fourleaf.operators.sizing import shuffle_partitions
 from fourleaf.workspace import checkpoint, materialize
 
 SLICE = "_slice"
@@ -25,6 +26,11 @@ def range_slices(df: DataFrame, order: Order) -> DataFrame:
     return df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
+def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Prepare for a window per slice. Hashing the slice numbers would pile several into one task."""
+    return sliced.repartitionById(shuffle_partitions(sliced), SLICE)
+
+
 def _with_group(df: DataFrame, by: Sequence[str]) -> DataFrame:
     # As a struct, a group joins to itself even when it has null keys or no keys at all.
     return df.withColumn(_GROUP, F.struct(F.lit(True).alias("_all"), *by))
@@ -65,11 +71,10 @@ def with_running_sum(
     """
     sliced = _with_group(checkpoint(range_slices(df, [*by, *order])), by)
     offsets = _slice_offsets(sliced.groupBy(SLICE, _GROUP).agg(F.sum(amount).alias("_amount")), "_amount")
-    so_far = Window.partitionBy(SLICE, _GROUP).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(SLICE, *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.withColumn(running, F.sum(amount).over(so_far))
-        .join(offsets, [SLICE, _GROUP])
-        .withColumns({running: F.col(running) + F.col("_before"), total: F.col("_total")})
+        one_task_per_slice(sliced.join(materialize(offsets), [SLICE, _GROUP]))
+        .withColumns({running: F.sum(amount).over(so_far) + F.col("_before"), total: F.col("_total")})
         .drop(SLICE, _GROUP, "_amount", "_before", "_total")
     )
 

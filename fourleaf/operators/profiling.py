@@ -1,4 +1,4 @@
-"""Descriptions of a table's columns. Each reads all columns in one pass by going to long form."""
+"""Descriptions of a table's columns. Each handles all columns together rather than one by one."""
 
 from __future__ import annotations
 
@@ -15,6 +15,9 @@ from fourleaf.workspace import materialize
 
 NEAR_ZERO = 1e-9
 
+# Sketches are merged in two steps, so that no task receives one from every input partition.
+_SKETCH_MERGERS = 256
+
 
 def numeric_columns(df: DataFrame) -> list[str]:
     """The names of the numeric columns, in table order."""
@@ -54,15 +57,27 @@ def column_profile(df: DataFrame, preview: int = 10) -> DataFrame:
     )
 
 
-def distinct_estimates(df: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Per column: nulls, and a HyperLogLog estimate of the distinct count. Only sketches are shuffled."""
-    hashes = df.selectExpr(*(f"IF(`{name}` IS NULL, NULL, xxhash64(`{name}`)) AS `{name}`" for name in df.columns))
+def distinct_estimates(df: DataFrame, precision_bits: int = 14) -> DataFrame:
+    """Per column: nulls, and the distinct count as estimated by a theta sketch. Only sketches are shuffled.
+
+    A sketch keeps the 2 ** `precision_bits` smallest hashes. Counts below that are exact, larger ones
+    are off by about 1%, and neither repeats nor the order of rows change them.
+    """
+    partials = (
+        F.expr(
+            f"""struct(count_if(`{name}` IS NULL) AS nulls,
+                       theta_sketch_agg(xxhash64(`{name}`), {precision_bits}) FILTER (WHERE `{name}` IS NOT NULL) AS sketch)"""
+        ).alias(name)
+        for name in df.columns
+    )
     estimates = (
-        hashes.unpivot([], None, "column_name", "value")
+        df.groupBy((F.spark_partition_id() % _SKETCH_MERGERS).alias("_merger"))
+        .agg(*partials)
+        .unpivot("_merger", None, "column_name", "part")
         .groupBy("column_name")
         .agg(
-            F.expr("count_if(value IS NULL) AS n_null"),
-            F.approx_count_distinct("value", relative_error).alias("distinct_estimate"),
+            F.expr("sum(part.nulls) AS n_null"),
+            F.expr(f"theta_sketch_estimate(theta_union_agg(part.sketch, {precision_bits})) AS distinct_estimate"),
         )
     )
     return _column_names(df).join(estimates, "column_name", "left").fillna(0)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row
 
+_BYTES_WORTH_SHARING = 128 << 10
 _BYTES_PER_CORE = 8 << 20
 
 
@@ -23,9 +24,10 @@ def shuffle_partitions(df: DataFrame) -> int:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Share an input that is too small to keep every core busy among them; leave a large one alone."""
+    """Share an input with too few splits to keep every core busy; leave large and tiny ones alone."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if estimated_bytes(df) < cores * _BYTES_PER_CORE else df
+    worthwhile = _BYTES_WORTH_SHARING < estimated_bytes(df) < cores * _BYTES_PER_CORE
+    return df.repartition(cores, *keys) if worthwhile else df
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fourleaf.functions.json_cells import integer_entries, string_array
 from fourleaf.operators.ordering import top_k
+from fourleaf.operators.sizing import spread
 from fourleaf.sources.tables import load_table
 
 _DESCRIPTIONS = ("short_description", "about_the_game", "detailed_description")
@@ -73,7 +74,7 @@ def best_reviews(reviews: DataFrame, k: int = 3, language: str = "english", exce
 
 def game_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scraped games as a typed catalog."""
-    return typed_catalog(load_table(spark, data_dir, "games"))
+    return typed_catalog(spread(load_table(spark, data_dir, "games")))
 
 
 def top_game_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

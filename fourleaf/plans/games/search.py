@@ -12,6 +12,7 @@ from fourleaf.operators.retrieval.bm25 import Bm25Index
 from fourleaf.operators.retrieval.cells import CellIndex
 from fourleaf.operators.retrieval.cosine import nearest_items
 from fourleaf.operators.retrieval.fusion import fuse_ranks
+from fourleaf.operators.sizing import spread
 from fourleaf.plans.games import DIMENSIONS
 from fourleaf.plans.games.catalog import keyword_text, typed_catalog
 from fourleaf.plans.games.indexing import index_entries
@@ -50,7 +51,7 @@ class GameSearch:
     @cached_property
     def keywords(self) -> Bm25Index:
         """The keyword index of the catalog."""
-        catalog = typed_catalog(self.games).withColumn("text", keyword_text())
+        catalog = typed_catalog(spread(self.games)).withColumn("text", keyword_text())
         return Bm25Index.build(catalog.selectExpr("appid AS item", _IS_FREE, "text"))
 
     @cached_property

@@ -7,10 +7,10 @@ because the number of customers to zero must not depend on floating-point roundi
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fourleaf.functions.numeric import count_below, share_of
+from fourleaf.functions.numeric import share_of
 from fourleaf.operators.joins import lookup_join
 from fourleaf.operators.ordering import with_position
 from fourleaf.operators.quantiles import even_quantiles, weighted_median
@@ -96,26 +96,21 @@ def scale_by_best_factor(scores: DataFrame, source: str, target: str) -> DataFra
     return fitted.fillna({"factor": 1.0}).withColumn(target, F.expr(f"factor * {source}"))
 
 
-def _knot_position(value: Column) -> Column:
-    """Where the value lies among `p_knots`, from 0; a run of equal knots gives its middle."""
-    knots = F.col("p_knots")
-    counts = F.array(
-        F.struct(
-            count_below(knots, value, MAX_KNOTS).alias("below"),
-            count_below(knots, value, MAX_KNOTS, inclusive=True).alias("reached"),
+def _with_knot_place(scores: DataFrame, value: str) -> DataFrame:
+    """Add `place`, where the value lies among the sorted `p_knots`, from 0; equal knots give their middle."""
+    # A bisection with one projection per halving. That stays in generated code, which never copies the knots.
+    counted = scores.selectExpr("*", "0 AS below", "0 AS reached")
+    for stride in (1 << power for power in reversed(range(MAX_KNOTS.bit_length()))):
+        counted = counted.selectExpr(
+            "* EXCEPT (below, reached)",
+            f"IF(get(p_knots, below + {stride - 1}) < {value}, below + {stride}, below) AS below",
+            f"IF(get(p_knots, reached + {stride - 1}) <= {value}, reached + {stride}, reached) AS reached",
         )
-    )
-
-    def position(count: Column) -> Column:
-        left, right = F.get(knots, count.below - 1), F.get(knots, count.below)
-        return (
-            F.when(count.below == 0, 0.0)
-            .when(count.reached == F.size(knots), F.size(knots) - 1)
-            .when(count.reached > count.below, (count.below + count.reached - 1) / 2)
-            .otherwise(count.below - 1 + (value - left) / (right - left))
-        )
-
-    return F.transform(counts, position)[0]
+    place = f"""CASE WHEN below = 0 THEN 0
+                     WHEN reached = size(p_knots) THEN reached - 1
+                     WHEN reached > below THEN (below + reached - 1) / 2
+                     ELSE below - 1 + ({value} - p_knots[below - 1]) / (p_knots[below] - p_knots[below - 1]) END"""
+    return counted.selectExpr(*scores.columns, f"{place} AS place")
 
 
 def map_to_label_quantiles(scores: DataFrame, source: str, target: str) -> DataFrame:
@@ -135,8 +130,7 @@ def map_to_label_quantiles(scores: DataFrame, source: str, target: str) -> DataF
     )
     left, right = "y_knots[int(place)]", "y_knots[int(ceil(place))]"
     return (
-        with_fitted(scores, knots)
-        .withColumn("place", _knot_position(F.col(source)))
+        _with_knot_place(with_fitted(scores, knots), source)
         .withColumns(
             {
                 "level": F.expr("place / (size(y_knots) - 1)"),

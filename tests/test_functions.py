@@ -60,13 +60,6 @@ def test_shares_round_half_to_even_beyond_64_bits(evaluate):
     assert shares == [round(Fraction(n * numerator, denominator)) for n, numerator, denominator in cases]
 
 
-@pytest.mark.parametrize("inclusive", [False, True])
-def test_bisection_counts_like_a_scan(evaluate, inclusive):
-    items, probes = [1.0, 2.0, 2.0, 2.0, 5.0, 7.0, 7.0, 9.0], [0.0, 1.0, 2.0, 3.0, 7.0, 9.0, 10.0]
-    counts = evaluate(lambda value: numeric.count_below(F.lit(items), value, len(items), inclusive), probes, "double")
-    assert counts == [sum(item <= probe if inclusive else item < probe for item in items) for probe in probes]
-
-
 def test_array_median(evaluate):
     assert evaluate(numeric.array_median, [[3.0, 1.0, 2.0], [4.0, 1.0], [5.0], []], "array<double>") == [2, 2.5, 5, None]
 
