@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable
-from functools import reduce
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,10 +37,11 @@ def parse_decimal(text: Column) -> Column:
     return F.regexp_extract(text, rf"\A{_WHITE}*+({_DECIMAL}){_WHITE}*+\z", 1).try_cast("double")
 
 
-def contains_any(text: Column, fragments: Iterable[str]) -> Column:
+def contains_any(text: Column, fragments: Sequence[str]) -> Column:
     """Whether the text holds one of the fragments as a plain substring; false for null."""
-    found = reduce(operator.or_, (text.contains(fragment) for fragment in fragments), F.lit(False))
-    return text.isNotNull() & found
+    if not fragments:
+        return F.lit(False)
+    return text.rlike("|".join(map(re.escape, fragments))).eqNullSafe(True)
 
 
 def slug(text: Column) -> Column:

@@ -71,8 +71,10 @@ def _leaves(tree: Tree, node_id: int, path: dict[int, _Condition]) -> Iterator[t
         yield node.value, path
         return
     above, up_to, share = path.get(node.feature, _Condition())
-    for child, bounds in ((node.left, (above, min(up_to, node.threshold))), (node.right, (max(above, node.threshold), up_to))):
-        yield from _leaves(tree, child, path | {node.feature: _Condition(*bounds, share * tree[child].rows / node.rows)})
+    left = _Condition(above, min(up_to, node.threshold), share * tree[node.left].rows / node.rows)
+    right = _Condition(max(above, node.threshold), up_to, share * tree[node.right].rows / node.rows)
+    yield from _leaves(tree, node.left, path | {node.feature: left})
+    yield from _leaves(tree, node.right, path | {node.feature: right})
 
 
 def _payoffs(value: float, shares: np.ndarray) -> np.ndarray:

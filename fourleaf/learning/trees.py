@@ -71,10 +71,14 @@ class AmountTrees:
         self.model.write().session(self.spark).save(path)
         weights, trees = self.model.treeWeights, [{} for _ in range(self.model.getNumTrees)]
         for tree, saved in self.spark.read.parquet(f"{path}/data").take(self.model.totalNumNodes):
-            threshold = next(iter(saved.split.leftCategoriesOrThreshold), None)
-            value = saved.prediction * weights[tree] * self.unit
             trees[tree][saved.id] = Node(
-                value, saved.rawCount, saved.gain, saved.leftChild, saved.rightChild, saved.split.featureIndex, threshold
+                value=saved.prediction * weights[tree] * self.unit,
+                rows=saved.rawCount,
+                gain=saved.gain,
+                left=saved.leftChild,
+                right=saved.rightChild,
+                feature=saved.split.featureIndex,
+                threshold=next(iter(saved.split.leftCategoriesOrThreshold), None),
             )
         return trees
 

@@ -39,7 +39,8 @@ def _sweep(links: DataFrame, state: DataFrame, draw: str, uphill_only: bool) ->
         .groupBy(*NODE, "target")
         .agg(F.sum("weight").alias("weight"))
     )
-    offers = lookup_join(lookup_join(ties, volumes, ["network", "target"], keys_like=homes), state, NODE, keys_like=links)
+    targets = lookup_join(ties, volumes, ["network", "target"], keys_like=homes)
+    offers = lookup_join(targets, state, NODE, keys_like=links)
     worth = "(weight - (volume - IF(target = group, degree, 0)) * (degree / total))"
     choices = offers.groupBy(*NODE, "group", "degree", "total").agg(
         F.expr(f"max(struct({worth} AS worth, xxhash64('{draw}', network, target) AS lot, target, volume)) AS best"),
@@ -93,12 +94,14 @@ def modularity(links: DataFrame, groups: DataFrame) -> DataFrame:
 def louvain_communities(links: DataFrame, seed: int = SEED) -> DataFrame:
     """Per network and node: `community`, named by its lowest node, and the network's `modularity`."""
     count = f"int(least({_MAX_ATTEMPTS}, greatest(1, {_LINKS_FOR_ATTEMPTS} DIV size)))"
+    attempt_names = f"transform(sequence(1, {count}), n -> n || ':' || network)"
     attempts = materialize(
         links.groupBy("network")
         .agg(F.count("*").alias("size"), F.sum("weight").alias("total"))
-        .selectExpr("network", "total", f"explode(transform(sequence(1, {count}), n -> n || ':' || network)) AS attempt")
+        .selectExpr("network", "total", f"explode({attempt_names}) AS attempt")
     )
-    copies = materialize(lookup_join(links, attempts, "network").selectExpr("attempt AS network", "node", "neighbor", "weight"))
+    repeated = lookup_join(links, attempts, "network")
+    copies = materialize(repeated.selectExpr("attempt AS network", "node", "neighbor", "weight"))
     groups = _partition(copies, attempts.selectExpr("attempt AS network", "total"), seed)
 
     scores = modularity(copies, groups).withColumnRenamed("network", "attempt").join(attempts, "attempt")

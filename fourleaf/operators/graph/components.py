@@ -23,20 +23,25 @@ from fourleaf.workspace import materialize, materialize_measured
 LINKS_PER_BLOCK = 1_000_000
 
 
+def _lowest_connected(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
+    """For edges between the numbers below `size`, the lowest number that each is connected to."""
+    lowest = np.arange(size)
+    while (lowest[one] != lowest[other]).any():
+        np.minimum.at(lowest, np.maximum(lowest[one], lowest[other]), np.minimum(lowest[one], lowest[other]))
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+    return lowest
+
+
 def _local_leaders(block: pa.Table) -> pa.Table:
-    """Every node of a block's edges with the lowest-drawn node that those edges connect it to."""
+    """Every node of a block with its `leader`: the node with the lowest lot that the block connects it to."""
     ends = np.concatenate([block["node"], block["neighbor"]])
-    nodes, first, places = np.unique(ends, return_index=True, return_inverse=True)
-    lots = np.concatenate([block["node_lot"], block["neighbor_lot"]])[first]
-    by_lot = lots.argsort()
-    one, other = by_lot.argsort()[places].reshape(2, -1)
-    leader = np.arange(len(nodes))
-    while (leader[one] != leader[other]).any():
-        np.minimum.at(leader, np.maximum(leader[one], leader[other]), np.minimum(leader[one], leader[other]))
-        while (leader != leader[leader]).any():
-            leader = leader[leader]
+    drawn = np.concatenate([block["node_lot"], block["neighbor_lot"]])
+    # The hash is one-to-one on 64-bit ids, so numbering the lots in order numbers the nodes.
+    lots, first, numbers = np.unique(drawn, return_index=True, return_inverse=True)
+    nodes, leaders = ends[first], _lowest_connected(*numbers.reshape(2, -1), len(lots))
     network = pa.repeat(block["network"][0], len(nodes))
-    return pa.table({"network": network, "node": nodes[by_lot], "leader": nodes[by_lot[leader]], "lot": lots[by_lot[leader]]})
+    return pa.table({"network": network, "node": nodes, "leader": nodes[leaders], "lot": lots[leaders]})
 
 
 def _grouping(links: DataFrame, blocks: int, step: int) -> DataFrame:
@@ -47,7 +52,8 @@ def _grouping(links: DataFrame, blocks: int, step: int) -> DataFrame:
         f"xxhash64({step}, neighbor) AS neighbor_lot",
         f"pmod(hash({step}, node, neighbor), {blocks}) AS block",
     )
-    leaders = edges.groupBy("network", "block").applyInArrow(_local_leaders, "network string, node bigint, leader bigint, lot bigint")
+    schema = "network string, node bigint, leader bigint, lot bigint"
+    leaders = edges.groupBy("network", "block").applyInArrow(_local_leaders, schema)
     return materialize(leaders.groupBy(*NODE).agg(F.min_by("leader", "lot").alias("group")))
 
 
@@ -59,10 +65,13 @@ def connected_components(links: DataFrame, links_per_block: int = LINKS_PER_BLOC
         groupings.append(_grouping(links, blocks, len(groupings)))
         if blocks == 1:
             break
-        links, remaining = materialize_measured(contract(links, groupings[-1]).where("node <> neighbor"), size=F.count("*"))
+        between_groups = contract(links, groupings[-1]).where("node <> neighbor")
+        links, remaining = materialize_measured(between_groups, size=F.count("*"))
         size = remaining["size"]
     members = regroup(groupings)
-    named = members.groupBy("network", "group").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
+    named = members.groupBy("network", "group").agg(
+        F.min("node").alias("component"), F.count("*").alias("component_size")
+    )
     return lookup_join(members, named, ["network", "group"]).drop("group")
 
 

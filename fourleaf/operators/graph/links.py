@@ -17,7 +17,8 @@ NEIGHBOR = ["network", "neighbor"]
 
 def undirected_links(arcs: DataFrame) -> DataFrame:
     """Links from (network, src, dst, weight): loops are dropped, and opposite arcs add their weights."""
-    both_ways = arcs.where("src <> dst").selectExpr("network", "stack(2, src, dst, dst, src) AS (node, neighbor)", "weight")
+    ends = "stack(2, src, dst, dst, src) AS (node, neighbor)"
+    both_ways = arcs.where("src <> dst").selectExpr("network", ends, "weight")
     return both_ways.groupBy(*NODE, "neighbor").agg(F.sum("weight").alias("weight"))
 
 

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fourleaf.operators.graph.components import connected_components
 from fourleaf.operators.graph.links import NEIGHBOR, NODE, follower
 from fourleaf.operators.joins import lookup_join
 from fourleaf.operators.ordering import top_k
@@ -22,6 +23,7 @@ from fourleaf.workspace import checkpoint, checkpoint_counted, materialize, mate
 
 MAX_SOURCES = 512
 STATES_PER_BATCH = 200_000_000
+_RIM_SOURCES = 64
 
 Follow = Callable[[DataFrame], DataFrame]
 
@@ -53,37 +55,48 @@ def _reach(follow: Follow, sources: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, levels)
 
 
-def path_statistics(links: DataFrame, max_sources: int = MAX_SOURCES, seed: int = SEED) -> DataFrame:
-    """Size, mean degree, diameter and mean distance of networks that are each connected.
-
-    Distances are exact up to `max_sources` nodes, and come from that many random sources beyond.
-    No diameter exceeds twice the shortest search. Unless that proves the longest one to be at
-    least three quarters of the truth, a second search starts from the farthest nodes found.
-    """
-    follow = follower(links.select(*NODE, "neighbor"))
-    degrees = links.groupBy(*NODE).count()
-    reach = _reach(follow, _sample(degrees, max_sources, seed))
+def _distance_figures(reach: DataFrame) -> DataFrame:
+    """Per network: the sources, the depth of their shortest and longest search, and their mean distance."""
     rings = (
         reach.groupBy("network", "distance", "word")
         .agg(F.expr("sum(bit_count(bits)) AS pairs"), F.expr("bit_count(bit_or(bits)) AS sources"))
         .groupBy("network", "distance")
         .agg(F.sum("pairs").alias("pairs"), F.sum("sources").alias("sources"))
     )
-    distances = rings.groupBy("network").agg(
+    return rings.groupBy("network").agg(
         F.expr("max(sources) AS n_sources"),
         F.expr("max(struct(sources, distance)).distance AS shortest_search"),
         F.expr("max(distance) AS diameter"),
         F.expr("sum(distance * pairs) / (sum(pairs) - max(sources)) AS avg_path_length"),
     )
+
+
+def _search_from_the_rim(follow: Follow, reach: DataFrame) -> DataFrame:
+    """Per network, the `longest` distance from the nodes that an earlier search found farthest away."""
+    remoteness = reach.groupBy(*NODE).agg(F.max("distance").alias("far"))
+    rim = top_k(remoteness, ["network"], [F.desc("far"), "node"], _RIM_SOURCES)
+    return _reach(follow, rim).groupBy("network").agg(F.max("distance").alias("longest"))
+
+
+def path_statistics(links: DataFrame, max_sources: int = MAX_SOURCES, seed: int = SEED) -> DataFrame:
+    """Size, mean degree, diameter and mean distance of networks that are each connected.
+
+    Distances are exact up to `max_sources` nodes, and come from that many random sources beyond.
+    No diameter exceeds twice the shortest search. Unless that proves the longest one to be at
+    least three quarters of the truth, a second search starts from the farthest nodes found.
+    """
+    follow = follower(links.select(*NODE, "neighbor"))
+    degrees = links.groupBy(*NODE).count()
+    reach = _reach(follow, _sample(degrees, max_sources, seed))
     sizes = degrees.groupBy("network").agg(F.expr("count(*) AS n_nodes"), F.expr("sum(count) DIV 2 AS n_edges"))
-    unproven = "n_sources < n_nodes AND diameter < 1.5 * shortest_search"
-    statistics, found = materialize_measured(sizes.join(distances, "network"), unproven=F.expr(f"count_if({unproven})"))
+    figures = sizes.join(_distance_figures(reach), "network")
+
+    unproven = F.expr("n_sources < n_nodes AND diameter < 1.5 * shortest_search")
+    figures, found = materialize_measured(figures, unproven=F.count_if(unproven))
     if found["unproven"]:
-        remote = lookup_join(reach, statistics.where(unproven), "network", "semi").groupBy(*NODE).agg(F.max("distance").alias("far"))
-        second = _reach(follow, top_k(remote, ["network"], [F.desc("far"), "node"], 64))
-        longest = second.groupBy("network").agg(F.max("distance").alias("longest"))
-        statistics = statistics.join(longest, "network", "left").withColumn("diameter", F.greatest("diameter", "longest"))
-    return statistics.selectExpr(
+        second = _search_from_the_rim(follow, lookup_join(reach, figures.where(unproven), "network", "semi"))
+        figures = figures.join(second, "network", "left").withColumn("diameter", F.greatest("diameter", "longest"))
+    return figures.selectExpr(
         "network", "n_nodes", "n_edges", "2 * n_edges / n_nodes AS avg_degree", "diameter", "avg_path_length"
     )
 
@@ -99,20 +112,39 @@ def _dependencies(follow: Follow, sources: DataFrame) -> DataFrame:
     def advance(frontier: DataFrame, recent: DataFrame) -> DataFrame:
         arrivals = follow(frontier).selectExpr(*onward, "paths", "false AS known")
         merged = arrivals.union(recent.selectExpr(*state, "0D", "true")).groupBy(*state)
-        return merged.agg(F.expr("sum(paths) AS paths"), F.expr("bool_or(known) AS known")).where("NOT known").drop("known")
+        totals = merged.agg(F.expr("sum(paths) AS paths"), F.expr("bool_or(known) AS known"))
+        return totals.where("NOT known").drop("known")
 
-    levels = _search(sources.selectExpr(*NODE, "mass", "node AS source", "share", "1D AS paths"), advance)
-    settled = [levels.pop().selectExpr("*", "0D AS dependency")]
-    for level in reversed(levels[1:]):
-        claims = follow(settled[-1]).selectExpr(*onward, "0D AS paths", "(mass + dependency) / paths AS claim")
-        merged = claims.union(level.selectExpr("*", "0D")).groupBy(*state)
+    def settle(level: DataFrame, beyond: DataFrame) -> DataFrame:
+        claims = follow(beyond).selectExpr(*onward, "0D AS paths", "(mass + dependency) / paths AS claim")
+        merged = claims.union(level.selectExpr("*", "0D AS claim")).groupBy(*state)
         totals = merged.agg(F.expr("sum(paths) AS paths"), F.expr("sum(paths) * sum(claim) AS dependency"))
-        settled.append(checkpoint(totals.where("paths > 0")))
-    settled += [level.selectExpr("*", "0D") for level in levels[:1]]
+        return checkpoint(totals.where("paths > 0"))
+
+    start, *levels = _search(sources.selectExpr(*NODE, "mass", "node AS source", "share", "1D AS paths"), advance)
+    # No path passes through the outermost level, and a source gets no credit for its own paths.
+    settled = [level.selectExpr("*", "0D AS dependency") for level in [start, *levels[-1:]]]
+    for level in reversed(levels[:-1]):
+        settled.append(settle(level, settled[-1]))
     visits = reduce(DataFrame.union, settled).groupBy(*NODE, "mass")
     return materialize(visits.agg(F.expr("sum(share * dependency) AS credit"), F.expr("sum(share) AS reached")))
 
 
+def _batch_count(core_links: DataFrame, core_size: int, states_per_batch: int) -> int:
+    """Each source leaves one state per node of its own component."""
+    if core_size**2 <= states_per_batch:
+        return 1
+    states = connected_components(core_links).selectExpr("coalesce(sum(double(component_size)), 1)").first()[0]
+    return math.ceil(states / states_per_batch)
+
+
+def _sampled_sources(homes: DataFrame, core: DataFrame, max_sources: int, seed: int) -> DataFrame:
+    """Random nodes, each replaced by its home, with the `share` of the network's nodes that they stand for."""
+    scales = homes.groupBy("network").agg(F.expr(f"greatest(count(*) / {max_sources}, 1) AS scale"))
+    drawn = _sample(homes, max_sources, seed).groupBy("network", F.col("home").alias("node")).count()
+    return core.join(drawn.join(scales, "network"), NODE).selectExpr("*", "count * scale AS share")
+
+
 def betweenness(
     links: DataFrame, max_sources: int | None = None, seed: int = SEED, states_per_batch: int = STATES_PER_BATCH
 ) -> DataFrame:
@@ -121,25 +153,26 @@ def betweenness(
     It is exact, with the sources taken in batches, unless `max_sources` is given. Networks must
     then be connected, and one with more nodes than that is estimated from so many random sources.
 
-    A node with one neighbour lies on no path and sees the graph as that neighbour does. Such leaves
-    are folded into their neighbour's `mass` first, which spares a hub most of its links.
+    A node with one neighbour lies on no path and sees the graph as that neighbour, its home, does.
+    Such leaves are folded into their home's `mass` first, which spares a hub most of its links.
     """
     homes = materialize(links.groupBy(*NODE).agg(F.expr("IF(count(*) = 1, min(neighbor), node) AS home")))
     gathered = homes.groupBy("network", "home").agg(F.count("*").alias("mass"), F.expr("bool_or(node = home) AS inner"))
-    core, found = materialize_measured(gathered.where("inner").selectExpr("network", "home AS node", "mass"), size=F.count("*"))
-    to_core = lookup_join(links.select(*NODE, "neighbor"), core.toDF(*NEIGHBOR, "neighbor_mass"), NEIGHBOR)
-    follow = follower(materialize(lookup_join(to_core, core, NODE, "semi", keys_like=links)))
+    inner = gathered.where("inner").selectExpr("network", "home AS node", "mass")
+    core, found = materialize_measured(inner, size=F.count("*"))
+    to_core = lookup_join(links, core.toDF(*NEIGHBOR, "neighbor_mass"), NEIGHBOR)
+    core_links = materialize(lookup_join(to_core, core, NODE, "semi", keys_like=links))
 
     if max_sources is None:
-        count = max(math.ceil(found["size"] ** 2 / states_per_batch), 1)
-        sources = core.selectExpr("*", "double(mass) AS share")
-        batches = [sources.where(F.pmod(F.xxhash64("node"), F.lit(count)) == batch) for batch in range(count)]
+        count = _batch_count(core_links, found["size"], states_per_batch)
+        sources = core.selectExpr("*", "double(mass) AS share", f"pmod(xxhash64(node), {count}) AS batch")
+        batches = [sources.where(F.col("batch") == batch) for batch in range(count)]
     else:
-        scales = homes.groupBy("network").agg(F.expr(f"greatest(count(*) / {max_sources}, 1) AS scale"))
-        drawn = _sample(homes, max_sources, seed).groupBy("network", F.col("home").alias("node")).count()
-        batches = [core.join(drawn.join(scales, "network"), NODE).selectExpr("*", "count * scale AS share")]
+        batches = [_sampled_sources(homes, core, max_sources, seed)]
+    follow = follower(core_links.drop("weight"))
+    credits = reduce(DataFrame.union, (_dependencies(follow, batch) for batch in batches))
 
     # Each pair is seen from both its ends. A node also carries every path that ends at one of its leaves.
     total = "sum(credit) / 2 + (mass - 1) * ((mass - 2) / 2 + round(sum(reached)) - mass) AS betweenness"
-    scores = reduce(DataFrame.union, (_dependencies(follow, batch) for batch in batches)).groupBy(*NODE, "mass").agg(F.expr(total))
+    scores = credits.groupBy(*NODE, "mass").agg(F.expr(total))
     return homes.join(scores, NODE, "left").selectExpr(*NODE, "coalesce(betweenness, 0) AS betweenness")

@@ -42,10 +42,11 @@ class PropertyGraph:
         pair = ["src", "dst"]
         known = self.typed(edge_type).groupBy(*pair).agg(F.min("edge_id").alias("known_id"))
         next_id = F.coalesce(self.edges.agg(F.max("edge_id")).scalar(), F.lit(0)) + F.col("position")
+        identity = F.coalesce("known_id", next_id).alias("edge_id"), F.lit(edge_type).alias("edge_type")
         upserted = (
             with_position(edges, [], pair)
             .join(known, pair, "left")
-            .select(F.coalesce("known_id", next_id).alias("edge_id"), F.lit(edge_type).alias("edge_type"), *edges.columns)
+            .select(*identity, *edges.columns)
         )
         untouched = self.without_edges(edge_type).edges.unionByName(self.typed(edge_type).join(edges, pair, "anti"))
         return PropertyGraph(self.nodes, untouched.unionByName(upserted, allowMissingColumns=True))
@@ -59,7 +60,8 @@ class PropertyGraph:
         edges = self.edges
         for end in ("src", "dst"):
             edges = lookup_join(edges, node_ids.toDF(end), end, "anti", keys_like=self.edges)
-        return PropertyGraph(self.nodes.join(node_ids.toDF("node_id"), "node_id", "anti"), edges.select(*self.edges.columns))
+        nodes = self.nodes.join(node_ids.toDF("node_id"), "node_id", "anti")
+        return PropertyGraph(nodes, edges.select(*self.edges.columns))
 
 
 def endpoints(edges: DataFrame, *keep: str) -> DataFrame:

@@ -25,9 +25,10 @@ class SaltedRows:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], keys_like: DataFrame | None = None):
         salts = shuffle_partitions(rows)
-        # The partition id spreads exact copies too, and stays the same when a task is run again.
-        plain = (field.name for field in rows.schema if isinstance(field.dataType, AtomicType))
-        row_salt = F.pmod(F.hash(F.spark_partition_id(), *plain), F.lit(salts))
+        # The partition id spreads even exact copies, and unlike a random number it stays the same when a
+        # task is run again. One more column spreads the rows of a single partition; all would defeat pruning.
+        others = [field.name for field in rows.drop(*keys).schema if isinstance(field.dataType, AtomicType)]
+        row_salt = F.pmod(F.hash(F.spark_partition_id(), *others[:1]), F.lit(salts))
         # Both sides must hash a key alike, even where one holds it in a narrower type.
         key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
         hashes = (rows if keys_like is None else keys_like).select(key_hash.alias("key"))

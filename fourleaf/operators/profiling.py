@@ -63,16 +63,14 @@ def distinct_estimates(df: DataFrame, precision_bits: int = 14) -> DataFrame:
     A sketch keeps the 2 ** `precision_bits` smallest hashes. Counts below that are exact, larger ones
     are off by about 1%, and neither repeats nor the order of rows change them.
     """
-    partials = (
-        F.expr(
-            f"""struct(count_if(`{name}` IS NULL) AS nulls,
-                       theta_sketch_agg(xxhash64(`{name}`), {precision_bits}) FILTER (WHERE `{name}` IS NOT NULL) AS sketch)"""
-        ).alias(name)
-        for name in df.columns
-    )
+
+    def partial_profile(name: str) -> Column:
+        sketch = f"theta_sketch_agg(xxhash64(`{name}`), {precision_bits}) FILTER (WHERE `{name}` IS NOT NULL)"
+        return F.expr(f"struct(count_if(`{name}` IS NULL) AS nulls, {sketch} AS sketch) AS `{name}`")
+
     estimates = (
         df.groupBy((F.spark_partition_id() % _SKETCH_MERGERS).alias("_merger"))
-        .agg(*partials)
+        .agg(*map(partial_profile, df.columns))
         .unpivot("_merger", None, "column_name", "part")
         .groupBy("column_name")
         .agg(

@@ -43,7 +43,8 @@ def even_quantiles(df: DataFrame, by: Sequence[str], value: str, steps: int | Co
 
 def quartiles(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """One row per group with `n`, `q1`, `median` and `q3`."""
-    picks = (F.expr(f"max(IF(step = {k}, quantile, NULL)) AS {name}") for k, name in enumerate(("q1", "median", "q3"), 1))
+    steps = {"q1": 1, "median": 2, "q3": 3}
+    picks = (F.expr(f"max(IF(step = {step}, quantile, NULL)) AS {name}") for name, step in steps.items())
     return even_quantiles(df, by, value, 4).groupBy(*by, "n").agg(*picks)
 
 

@@ -25,7 +25,8 @@ _FILLER_TERM = "' '"
 def _postings(documents: DataFrame) -> DataFrame:
     """One row per item and term. Equal tokens are adjacent, so `tf` is a run length and needs no shuffle."""
     run_ends = "filter(sequence(1, size(tokens)), i -> NOT tokens[i - 1] <=> get(tokens, i))"
-    runs = "transform(ends, (last, i) -> struct(tokens[last - 1] AS term, bigint(last - nvl(get(ends, i - 1), 0)) AS tf))"
+    length = "bigint(last - coalesce(get(ends, i - 1), 0))"
+    runs = f"transform(ends, (last, i) -> struct(tokens[last - 1] AS term, {length} AS tf))"
     return documents.withColumn("ends", F.expr(run_ends)).selectExpr(
         "item", "eligible", "bigint(size(tokens)) AS doc_length", f"inline({runs})"
     )
@@ -48,9 +49,9 @@ class Bm25Index:
             mean_length=F.avg(F.size("tokens")),
         )
         counts = documents.selectExpr("explode(array_distinct(tokens)) AS term").groupBy("term").count()
+        rarity = f"ln(({corpus['size']} - count + 0.5D) / (count + 0.5D))"
         terms, vocabulary = materialize_measured(
-            counts.selectExpr("term", "count AS doc_freq", f"ln(({corpus['size']} - count + 0.5D) / (count + 0.5D)) AS idf"),
-            mean_idf=F.avg("idf"),
+            counts.selectExpr("term", "count AS doc_freq", f"{rarity} AS idf"), mean_idf=F.avg("idf")
         )
         idf = F.when(F.col("idf") < 0, COMMON_TERM_SHARE * (vocabulary["mean_idf"] or 0.0)).otherwise(F.col("idf"))
         return cls(documents, terms.withColumn("idf", idf), corpus["mean_length"] or 1.0)

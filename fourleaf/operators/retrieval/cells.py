@@ -23,7 +23,7 @@ from fourleaf.operators.retrieval.cosine import (
     match_blocks,
     unit_vectors,
 )
-from fourleaf.operators.splits import SEED, shuffle_key
+from fourleaf.operators.splits import SEED, uniform_draw
 from fourleaf.workspace import materialize
 
 MAX_CELLS = 1024
@@ -31,9 +31,11 @@ _TRAINING_ITEMS_PER_CELL = 40
 _KMEANS_PASSES = 5
 
 
-def _centroids(items: DataFrame, cells: int, seed: int) -> np.ndarray:
-    sample = items.orderBy(shuffle_key("item", seed, "cells")).limit(cells * _TRAINING_ITEMS_PER_CELL)
-    directions = Normalizer(inputCol="raw", outputCol="features").transform(sample.select(array_to_vector("vector").alias("raw")))
+def _centroids(items: DataFrame, size: int, seed: int) -> np.ndarray:
+    cells = min(math.isqrt(size) + 1, MAX_CELLS)
+    sample = items.where(uniform_draw("item", seed, "cells") < cells * _TRAINING_ITEMS_PER_CELL / size)
+    vectors = sample.select(array_to_vector("vector").alias("raw"))
+    directions = Normalizer(inputCol="raw", outputCol="features").transform(vectors)
     # Unlike the block solver, the row solver copes with fewer distinct vectors than cells.
     learner = KMeans(k=cells, maxIter=_KMEANS_PASSES, initMode="random", solver="row", seed=seed)
     return np.array(learner.fit(materialize(directions.drop("raw"))).clusterCenters())
@@ -60,7 +62,7 @@ class CellIndex:
         with_cell = items.withColumn("cell", F.lit(0).cast("long"))
         if not size:
             return cls(with_cell, np.empty((0, 0)), np.empty((2, 0)))
-        centroids = _centroids(items, min(math.isqrt(size) + 1, MAX_CELLS), seed)
+        centroids = _centroids(items, size, seed)
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -94,13 +96,4 @@ class CellIndex:
         shards = F.get(F.lit(np.ceil(sizes[0] / ITEMS_PER_SHARD).astype(np.int32)), F.col("cell").cast("int"))
         splits = visits.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {QUERIES_PER_BLOCK})) AS blocks"))
         splits = splits.withColumn("shards", shards)
-        return match_blocks(
-            lookup_join(visits, splits, "cell").selectExpr(
-                "*", "pmod(hash(query), blocks) AS block", "explode(sequence(0, shards - 1)) AS shard"
-            ),
-            lookup_join(self.items, splits, "cell").selectExpr(
-                "*", "pmod(hash(item), shards) AS shard", "explode(sequence(0, blocks - 1)) AS block"
-            ),
-            ["cell", "block", "shard"],
-            k,
-        )
+        return match_blocks(lookup_join(visits, splits, "cell"), lookup_join(self.items, splits, "cell"), k, ["cell"])

@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fourleaf.operators.batches import as_matrix
 from fourleaf.operators.retrieval import SCORE_DECIMALS, best_matches
@@ -60,15 +61,24 @@ def _best_in_task(queries: pa.Table, batches: Iterable[pa.RecordBatch], k: int)
     return pa.table([np.asarray(queries["query"])[found[0]], items[found], scores[found]], _SCORED_ARROW)
 
 
-def match_blocks(queries: DataFrame, items: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """Compare the queries and items that agree on `keys`, which must keep both sides of a group bounded."""
+def match_blocks(queries: DataFrame, items: DataFrame, k: int, within: Sequence[str] = ()) -> DataFrame:
+    """Compare the queries and items that agree on the columns `within`, in groups of bounded size.
+
+    Both sides have the columns `blocks` and `shards`: into how many parts the queries and the items
+    are cut. A shuffle brings each block to each shard.
+    """
 
     def compare(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _best_in_task(block, shard.to_batches(), k)
 
-    blocks = queries.select(*keys, *QUERY_COLUMNS).groupBy(*keys)
-    shards = items.select(*keys, *ITEM_COLUMNS).groupBy(*keys)
-    return best_matches(blocks.cogroup(shards).applyInArrow(compare, _SCORED), k)
+    keys = [*within, "block", "shard"]
+    blocks = queries.selectExpr(
+        *within, "pmod(hash(query), blocks) AS block", "explode(sequence(0, shards - 1)) AS shard", *QUERY_COLUMNS
+    )
+    shards = items.selectExpr(
+        *within, "explode(sequence(0, blocks - 1)) AS block", "pmod(hash(item), shards) AS shard", *ITEM_COLUMNS
+    )
+    return best_matches(blocks.groupBy(*keys).cogroup(shards.groupBy(*keys)).applyInArrow(compare, _SCORED), k)
 
 
 def nearest_items(
@@ -80,8 +90,7 @@ def nearest_items(
 ) -> DataFrame:
     """The `k` most similar items of every query.
 
-    One block of queries is sent to the items where they lie. More queries than that are cut into
-    blocks, the items into shards, and a shuffle brings each block to each shard.
+    One block of queries is sent to the items where they lie. More queries go through `match_blocks`.
     """
     block = queries.select(*QUERY_COLUMNS).limit(queries_per_block + 1).toArrow()
     if len(block) <= queries_per_block:
@@ -91,11 +100,8 @@ def nearest_items(
 
         return best_matches(items.select(*ITEM_COLUMNS).mapInArrow(compare, _SCORED), k)
 
-    blocks = math.ceil(queries.count() / queries_per_block)
-    shards = max(math.ceil(items.count() / items_per_shard), 1)
-    return match_blocks(
-        queries.selectExpr("*", f"pmod(hash(query), {blocks}) AS block", f"explode(sequence(0, {shards - 1})) AS shard"),
-        items.selectExpr("*", f"pmod(hash(item), {shards}) AS shard", f"explode(sequence(0, {blocks - 1})) AS block"),
-        ["block", "shard"],
-        k,
-    )
+    cuts = {
+        "blocks": F.lit(math.ceil(queries.count() / queries_per_block)),
+        "shards": F.lit(max(math.ceil(items.count() / items_per_shard), 1)),
+    }
+    return match_blocks(queries.withColumns(cuts), items.withColumns(cuts), k)

@@ -23,6 +23,11 @@ def shuffle_key(id_column: str, seed: int, draw: str) -> Column:
     return F.xxhash64(F.lit(f"{draw}:{seed}"), id_column)
 
 
+def uniform_draw(id_column: str, seed: int, draw: str) -> Column:
+    """Like `shuffle_key`, but spread evenly from 0 to just below 1."""
+    return F.shiftrightunsigned(shuffle_key(id_column, seed, draw), 11) / float(1 << 53)
+
+
 def with_shuffled_position(df: DataFrame, id_column: str, seed: int, draw: str, by: Sequence[str] = ()) -> DataFrame:
     """Add `position` in a pseudo-random order of each group, and `group_size`."""
     return with_position(df, by, [shuffle_key(id_column, seed, draw), id_column])

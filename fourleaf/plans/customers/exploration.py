@@ -25,7 +25,14 @@ from fourleaf.workspace import materialize, new_folder
 REVENUE_SEGMENTS = ((0, "Zero"), (50, "Low"), (150, "Medium"), (500, "High"), (float("inf"), "Very high"))
 
 # The features that each kind of plot shows.
-HISTOGRAM_FEATURES = ("total_spent", "n_orders", "recency_days", "orders_per_day", "avg_order_value", "revenue_last_90d")
+HISTOGRAM_FEATURES = (
+    "total_spent",
+    "n_orders",
+    "recency_days",
+    "orders_per_day",
+    "avg_order_value",
+    "revenue_last_90d",
+)
 OUTLIER_FEATURES = ("total_spent", "avg_order_value", "revenue_last_90d", "n_orders")
 SCATTER_FEATURES = ("recency_days", "total_spent", "orders_per_day", "return_rate")
 
@@ -85,7 +92,8 @@ def feature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_scatter_sample(spark: SparkSession, data_dir: str, size: int = 1000, seed: int = SEED) -> DataFrame:
     """A repeatable sample of customers, for plots of the key features against future revenue."""
-    sample = load_train_features(spark, data_dir).orderBy(shuffle_key("cust_id", seed, "scatter"), "cust_id").limit(size)
+    shuffled = [shuffle_key("cust_id", seed, "scatter"), "cust_id"]
+    sample = load_train_features(spark, data_dir).orderBy(*shuffled).limit(size)
     return long_form(sample, SCATTER_FEATURES, keep=["cust_id", LABEL], name="feature")
 
 

@@ -86,7 +86,9 @@ MOMENTUM = (
 BRAND = (
     Feature("favorite_brand_orders", "Lines of the most bought brand"),
     Feature("favorite_brand_share", "Lines of that brand per different product", "favorite_brand_orders / n_products"),
-    Feature("brand_stickiness", "Share of lines that repeat the brand before", "try_divide(brand_repeats, n_lines - 1)"),
+    Feature(
+        "brand_stickiness", "Share of lines that repeat the brand before", "try_divide(brand_repeats, n_lines - 1)"
+    ),
 )
 
 SIZE = (

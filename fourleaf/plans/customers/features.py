@@ -16,8 +16,11 @@ from fourleaf.plans.customers.cleaning import Rarity, split_sides
 from fourleaf.plans.customers.feature_catalog import FEATURE_NAMES, FEATURES, Feature
 from fourleaf.plans.customers.history import purchase_histories
 from fourleaf.sources.csv_files import write_report
-from fourleaf.sources.tables import load_table, small_table
-from fourleaf.workspace import materialize, materialize_measured, new_folder
+from fourleaf.sources.tables import load_tables, small_table
+from fourleaf.workspace import materialize, materialize_measured
+
+# The features that the rules for predictions look at.
+CHURN_SIGNALS = ("recency_days", "return_rate")
 
 
 def zero_undefined(df: DataFrame, columns: Sequence[str] = FEATURE_NAMES) -> DataFrame:
@@ -65,7 +68,7 @@ def feature_descriptions(spark: SparkSession) -> DataFrame:
 
 def load_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table of a data folder, for jobs that build on it."""
-    return build_features(load_table(spark, data_dir, "purchase_lines"), load_table(spark, data_dir, "customer_targets"))
+    return build_features(*load_tables(spark, data_dir, "purchase_lines", "customer_targets"))
 
 
 def load_train_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +96,7 @@ def customer_feature_table(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def _load_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = load_table(spark, data_dir, "purchase_lines")
-    return purchase_histories(lines, load_table(spark, data_dir, "customer_targets"))
+    return purchase_histories(*load_tables(spark, data_dir, "purchase_lines", "customer_targets"))
 
 
 def customer_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +136,6 @@ def favorite_brand_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_churn_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`recency_days` and `return_rate` per customer, which the rules for predictions look at."""
-    signals = [feature for feature in FEATURES if feature.name in ("recency_days", "return_rate")]
+    """Just the `CHURN_SIGNALS` of each customer, at a fraction of the cost of all features."""
+    signals = [feature for feature in FEATURES if feature.name in CHURN_SIGNALS]
     return derive_features(_load_histories(spark, data_dir), signals)

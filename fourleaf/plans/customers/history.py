@@ -125,10 +125,11 @@ def _ordinary_histories(facts: DataFrame) -> DataFrame:
         F.expr("collect_list(prod_brand) AS brands"),
         array_median(F.collect_list("revenue")).alias("revenue_median"),
     )
-    favorite = "array_min(transform(array_distinct(brands), b -> struct(size(array_remove(brands, b)) AS rest, b AS b)))"
+    # The favourite is the brand that leaves the fewest other lines.
+    contenders = "transform(array_distinct(brands), b -> struct(size(array_remove(brands, b)) AS rest, b AS brand))"
     return (
-        histories.withColumn("favorite", F.expr(favorite))
-        .selectExpr("*", "favorite.b AS favorite_brand", "n_lines - favorite.rest AS favorite_brand_orders")
+        histories.withColumn("favorite", F.expr(f"array_min({contenders})"))
+        .selectExpr("*", "favorite.brand AS favorite_brand", "n_lines - favorite.rest AS favorite_brand_orders")
         .drop("brands", "favorite")
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ DIRECTIONS = {
 
 
 def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_model_rows(spark, data_dir, lambda labelled: with_80_10_10_split(labelled, "cust_id"), labelled_only=True)
+    return load_model_rows(spark, data_dir, partial(with_80_10_10_split, id_column="cust_id"), labelled_only=True)
 
 
 def _report(predictions: DataFrame, subset: str, out_dir: str) -> None:
@@ -65,4 +67,5 @@ def clv_monotone_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     raised = predictions.select("*", F.explode(positions).alias("feature", "raised")).withColumn(
         "features", F.expr("transform(features, (x, position) -> IF(position = raised, x + abs(x) + 1, x))")
     )
-    return score(raised, "raised_prediction").select("cust_id", "feature", "y", "subset", "prediction", "raised_prediction")
+    both = score(raised, "raised_prediction")
+    return both.select("cust_id", "feature", "y", "subset", "prediction", "raised_prediction")

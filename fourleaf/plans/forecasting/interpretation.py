@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,7 +49,7 @@ class _Study:
 
 
 def _study(spark: SparkSession, data_dir: str) -> _Study:
-    rows = load_model_rows(spark, data_dir, lambda labelled: with_holdout(labelled, "cust_id", one_in=5), labelled_only=True)
+    rows = load_model_rows(spark, data_dir, partial(with_holdout, id_column="cust_id", one_in=5), labelled_only=True)
     model, holdout = fit_amount_trees(rows.where("NOT held_out"), EXPLAINABLE), rows.where("held_out")
     size, mae = model.score(holdout, "p").selectExpr("count(*)", "avg(abs(y - p))").first()
     return _Study(model, model.trees if isinstance(model, AmountTrees) else [], holdout, size, mae)
@@ -73,7 +74,9 @@ def model_interpretation_report(spark: SparkSession, data_dir: str, out_dir: str
     return report
 
 
-def permutation_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None, repeats: int = 5) -> DataFrame:
+def permutation_importance(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, repeats: int = 5
+) -> DataFrame:
     """How much the error grows when each feature is shuffled among the holdout. Writes `importance`."""
     study = _study(spark, data_dir)
     _, split_counts = split_statistics(study.trees, len(FEATURE_NAMES))
@@ -107,5 +110,6 @@ def feature_attributions(spark: SparkSession, data_dir: str, out_dir: str | None
         "prediction",
     )
     means = attributions.groupBy("feature").agg(F.expr("avg(abs(contribution)) AS mean_abs_contribution"))
-    write_report(means, f"{out_dir or new_folder(spark, 'attributions')}/mean_contributions", F.desc("mean_abs_contribution"))
+    out_dir = out_dir or new_folder(spark, "attributions")
+    write_report(means, f"{out_dir}/mean_contributions", F.desc("mean_abs_contribution"))
     return attributions

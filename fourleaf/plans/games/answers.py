@@ -67,7 +67,8 @@ def build_contexts(picks: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per request with games: the `context` on them and their reviews, and three `fallback_names`."""
     blocks = materialize(picks.select("request_id", "rank", "appid", "name", _game_block().alias("block")))
     relevant = lookup_join(reviews, blocks.select("appid").distinct(), "appid", "semi")
-    quotes = best_reviews(relevant).groupBy("appid").agg(F.array_join(_by_rank("'- ' || excerpt || '...'"), "\n").alias("quotes"))
+    bullets = F.array_join(_by_rank("'- ' || excerpt || '...'"), "\n")
+    quotes = best_reviews(relevant).groupBy("appid").agg(bullets.alias("quotes"))
     return (
         lookup_join(blocks, materialize(quotes), "appid", "left")
         .fillna({"quotes": NO_REVIEWS})
@@ -88,11 +89,13 @@ def write_answers(requests: DataFrame, contexts: DataFrame, load_writer: ModelLo
         answer = F.coalesce(model_output(load_writer, [prompt], "string", tolerant=True), answer)
     answered = asked.where("context IS NOT NULL").select("request_id", answer.alias("answer"))
     refusals = (F.when(F.col("status") == status, text) for status, text in REFUSALS.items())
-    return requests.join(answered, "request_id", "left").select("request_id", "status", F.coalesce("answer", *refusals).alias("answer"))
+    everyone = requests.select("request_id", "status").join(answered, "request_id", "left")
+    return everyone.withColumn("answer", F.coalesce("answer", *refusals))
 
 
 def _load_contexts(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
-    return build_contexts(pick_games(load_search(spark, data_dir), requests), load_table(spark, data_dir, "game_reviews"))
+    picks = pick_games(load_search(spark, data_dir), requests)
+    return build_contexts(picks, load_table(spark, data_dir, "game_reviews"))
 
 
 def recommendation_context(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,8 @@ def keyword_text() -> Column:
 def best_reviews(reviews: DataFrame, k: int = 3, language: str = "english", excerpt_length: int = 200) -> DataFrame:
     """Each game's `k` most helpful reviews, shortened for quoting. One without text still takes its place."""
     # Shortening first keeps long texts out of the sort.
-    excerpts = reviews.where(F.col("language") == language).withColumn("excerpt", F.substring("review", 1, excerpt_length))
+    excerpt = F.substring("review", 1, excerpt_length)
+    excerpts = reviews.where(F.col("language") == language).withColumn("excerpt", excerpt)
     ranked = top_k(excerpts, ["appid"], [F.desc_nulls_last("weighted_vote_score"), "review_id"], k)
     return ranked.where("excerpt <> ''").select("appid", "rank", "review_id", "weighted_vote_score", "excerpt")
 

@@ -13,18 +13,20 @@ from fourleaf.operators.pca import fit_pca
 from fourleaf.plans.games import DIMENSIONS
 from fourleaf.plans.games.catalog import search_document, typed_catalog
 from fourleaf.sources.keyed_table import KeyedTable
-from fourleaf.sources.tables import load_table
+from fourleaf.sources.tables import load_tables
 from fourleaf.workspace import materialize, materialize_measured, new_folder
 
 log = logging.getLogger(__name__)
 
-INDEX_SCHEMA = "appid bigint, name string, price double, document string, embedding array<float>, embedded_at timestamp_ntz"
+INDEX_SCHEMA = """appid bigint, name string, price double, document string,
+    embedding array<float>, embedded_at timestamp_ntz"""
 
 
 def latest_vectors(vectors: DataFrame) -> DataFrame:
     """Each game's newest usable vector, ties going to the greatest. Works on a stream as well."""
     usable = vectors.where(is_usable(F.col("embedding"), DIMENSIONS))
-    return usable.groupBy("appid").agg(F.expr("max(struct(embedded_at, embedding)) AS latest")).select("appid", "latest.*")
+    newest = usable.groupBy("appid").agg(F.expr("max(struct(embedded_at, embedding)) AS latest"))
+    return newest.select("appid", "latest.*")
 
 
 def index_entries(games: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -38,7 +40,9 @@ def open_index(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, INDEX_SCHEMA, ["appid"])
 
 
-def update_index(index: KeyedTable, games: DataFrame, vectors: DataFrame, batches: int = 4, limit: int | None = None) -> int:
+def update_index(
+    index: KeyedTable, games: DataFrame, vectors: DataFrame, batches: int = 4, limit: int | None = None
+) -> int:
     """Add the games that the index lacks, in at most `limit` batches, and return how many batches are left.
 
     Progress is read from the index itself, so a run that stopped or failed is simply started again.
@@ -55,11 +59,13 @@ def update_index(index: KeyedTable, games: DataFrame, vectors: DataFrame, batche
     return len(parts) - len(parts[:limit])
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load_table(spark, data_dir, "games"), load_table(spark, data_dir, "game_vectors")
+def _inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return load_tables(spark, data_dir, "games", "game_vectors")
 
 
-def game_index_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches_per_run: int = 2) -> DataFrame:
+def game_index_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches_per_run: int = 2
+) -> DataFrame:
     """Bring the index in `out_dir` up to date in short runs that resume each other, and read it back."""
     index = open_index(spark, out_dir or new_folder(spark, "game-index"))
     while update_index(index, *_inputs(spark, data_dir), limit=batches_per_run):

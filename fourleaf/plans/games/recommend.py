@@ -57,10 +57,13 @@ def scored_candidates(search: GameSearch, requests: DataFrame, scorer: Scorer |
 
 
 def _ranked(candidates: DataFrame, k: int) -> DataFrame:
-    return top_k(candidates, ["request_id"], [F.desc("score"), "fused_rank"], k).withColumn("score", F.round("score", 4))
+    ranked = top_k(candidates, ["request_id"], [F.desc("score"), "fused_rank"], k)
+    return ranked.withColumn("score", F.round("score", 4))
 
 
-def pick_games(search: GameSearch, requests: DataFrame, scorer: Scorer | None = None, k: int = RECOMMENDATIONS) -> DataFrame:
+def pick_games(
+    search: GameSearch, requests: DataFrame, scorer: Scorer | None = None, k: int = RECOMMENDATIONS
+) -> DataFrame:
     """Each request's `k` best candidates that it does not name itself, with `rank` and catalog columns."""
     return _ranked(scored_candidates(search, requests, scorer).where(f"NOT {_IS_NAMED}"), k)
 
@@ -72,7 +75,8 @@ def recommend(
 
     `page_url` is a pattern with `%d` for the appid; it adds the column `store_page`.
     """
-    shown = requests.select("request_id", "status").join(pick_games(search, requests, scorer), "request_id", "left").selectExpr(
+    everyone = requests.select("request_id", "status").join(pick_games(search, requests, scorer), "request_id", "left")
+    shown = everyone.selectExpr(
         "request_id",
         "coalesce(rank, 0) AS rank",
         *("status", "appid", "score", "name", "genres"),

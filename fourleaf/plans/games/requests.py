@@ -13,6 +13,7 @@ OFF_TOPIC = "NOT_RELEVANT"
 
 _WITHOUT_FENCE = """CASE WHEN startswith(reply, '```json') THEN substr(reply, 8, length(reply) - 10)
                          WHEN startswith(reply, '```') THEN substr(reply, 4, length(reply) - 6) ELSE reply END"""
+_WANTS_FREE = "from_json(json, 'filters struct<is_free: boolean>').filters.is_free IS TRUE"
 _STATUS = f"""CASE WHEN raw_query = '' THEN 'empty'
                    WHEN contains(upper(reply), '{OFF_TOPIC}') AND NOT startswith(reply, '{{') THEN 'off_topic'
                    WHEN search_string = '{OFF_TOPIC}' THEN 'off_topic' ELSE 'ok' END"""
@@ -36,7 +37,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
             "raw_query",
             "status",
             "IF(status = 'ok', search_string, NULL) AS search_string",
-            "status = 'ok' AND from_json(json, 'filters struct<is_free: boolean>').filters.is_free IS TRUE AS free_only",
+            f"status = 'ok' AND {_WANTS_FREE} AS free_only",
             "query_vector",
         )
     )

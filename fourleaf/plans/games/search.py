@@ -58,7 +58,8 @@ class GameSearch:
     def _vectors(self) -> DataFrame:
         # An index from before prices were stored cannot be filtered, and is searched whole.
         eligible = _IS_FREE if "price" in self._index.columns else "true AS eligible"
-        return materialize(self._index.where("embedding IS NOT NULL").selectExpr("appid AS item", eligible, "embedding AS vector"))
+        embedded = self._index.where("embedding IS NOT NULL")
+        return materialize(embedded.selectExpr("appid AS item", eligible, "embedding AS vector"))
 
     @cached_property
     def _cells(self) -> CellIndex:

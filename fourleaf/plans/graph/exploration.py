@@ -32,14 +32,16 @@ def schema_inventory(graph: PropertyGraph) -> DataFrame:
     for end in ("src", "dst"):
         labels = graph.nodes.selectExpr(f"node_id AS {end}", f"label AS {end}_label")
         edges = lookup_join(edges, labels, end, "left", keys_like=graph.edges)
+    nodes = graph.nodes.select("label", _properties_present(graph.nodes))
     pattern = "concat_ws('>', coalesce(src_label, '?'), edge_type, coalesce(dst_label, '?'))"
+    properties = F.expr("sort_array(array_distinct(flatten(collect_list(present))))")
     return (
-        graph.nodes.select(F.lit("node").alias("kind"), F.col("label").alias("pattern"), _properties_present(graph.nodes))
+        nodes.selectExpr("'node' AS kind", "label AS pattern", "present")
         .union(edges.selectExpr("'edge'", pattern, "present"))
         .groupBy("kind", "pattern", "present")
         .count()
         .groupBy("kind", "pattern")
-        .agg(F.sum("count").alias("n"), F.expr("sort_array(array_distinct(flatten(collect_list(present)))) AS properties"))
+        .agg(F.sum("count").alias("n"), properties.alias("properties"))
     )
 
 
@@ -71,7 +73,8 @@ def node_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
     tag_terms = small_table(spark, [("Tag", word) for word in TRAVEL_TAG_WORDS], "term_label string, term string")
     terms = tag_terms.union(_watched_place_terms(load_table(spark, data_dir, "name_aliases")))
     nodes = load_table(spark, data_dir, "graph_nodes").where("label IN ('Tag', 'Location')")
-    return _name_matches(nodes, terms).groupBy("node_id", "label", "name").agg(F.expr("sort_array(collect_set(term)) AS terms"))
+    matches = _name_matches(nodes, terms)
+    return matches.groupBy("node_id", "label", "name").agg(F.expr("sort_array(collect_set(term)) AS terms"))
 
 
 def top_locations(spark: SparkSession, data_dir: str, k: int = 50, min_claims: int = 5) -> DataFrame:
@@ -106,7 +109,8 @@ def claim_cluster_sizes(spark: SparkSession, data_dir: str, examples: int = 5) -
     """The size of every topic cluster, and the actions of its first few claims."""
     graph = load_graph(spark, data_dir)
     claims = graph.nodes.where("label = 'Claim'").selectExpr("node_id AS claim", "action")
-    members = materialize(lookup_join(graph.typed("IN_CLUSTER").selectExpr("src AS claim", "dst AS node_id"), claims, "claim"))
+    edges = graph.typed("IN_CLUSTER").selectExpr("src AS claim", "dst AS node_id")
+    members = materialize(lookup_join(edges, claims, "claim"))
     sizes = members.groupBy("node_id").agg(F.count("*").alias("n_claims"))
     samples = (
         top_k(members.dropna().distinct(), ["node_id"], ["claim"], examples)

@@ -76,7 +76,9 @@ def recurring_flows(
     return named.select(*ENDS, transactions.alias("n_transactions")).where(F.col("n_transactions") >= min_transactions)
 
 
-def money_flows(graph: PropertyGraph, vocabulary: Vocabulary = FLOW, min_transactions: int = MIN_TRANSACTIONS) -> DataFrame:
+def money_flows(
+    graph: PropertyGraph, vocabulary: Vocabulary = FLOW, min_transactions: int = MIN_TRANSACTIONS
+) -> DataFrame:
     """The recurring payment ties of a graph."""
     return recurring_flows(graph, pair_tallies(graph.edges, vocabulary), vocabulary, min_transactions)
 
@@ -113,7 +115,9 @@ def top_payers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return leaders.selectExpr("rank", "src AS node_id", "src_name AS name", "count AS n_outgoing")
 
 
-def recurring_transfer_details(spark: SparkSession, data_dir: str, min_transactions: int = MIN_TRANSACTIONS) -> DataFrame:
+def recurring_transfer_details(
+    spark: SparkSession, data_dir: str, min_transactions: int = MIN_TRANSACTIONS
+) -> DataFrame:
     """The single transfers, with their source documents, behind every recurring payment tie."""
     transfers = materialize(_relations(load_graph(spark, data_dir)).where(DETAIL.matches()))
     pairs = transfers.groupBy("src", "dst").agg(F.count("*").alias("pair_count"))

@@ -19,7 +19,8 @@ from fourleaf.workspace import checkpoint, materialize
 
 
 def _money_arcs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return money_flows(load_graph(spark, data_dir)).selectExpr("'money' AS network", "src", "dst", "n_transactions AS weight")
+    flows = money_flows(load_graph(spark, data_dir))
+    return flows.selectExpr("'money' AS network", "src", "dst", "n_transactions AS weight")
 
 
 def _arcs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,9 @@ def network_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
         "network", "stack(2, src, dst, true, dst, src, false) AS (node, neighbor, outgoing)", "weight"
     )
     neighbours = ends.groupBy(*NODE, "neighbor").agg(
-        F.expr("bool_or(NOT outgoing) AS arrives"), F.expr("bool_or(outgoing) AS leaves"), F.expr("sum(weight) AS weight")
+        F.expr("bool_or(NOT outgoing) AS arrives"), F.expr("bool_or(outgoing) AS leaves"), F.expr(
+            "sum(weight) AS weight"
+        )
     )
     degrees = neighbours.groupBy(*NODE).agg(
         F.expr("count_if(arrives) AS in_degree"),

@@ -35,7 +35,8 @@ def cotravel_edges(graph: PropertyGraph) -> DataFrame:
 def member_visits(graph: PropertyGraph, cotravel: DataFrame, min_claims: int = MIN_CLAIMS_PER_VISIT) -> DataFrame:
     """The places of the co-travellers, with the number of claims that put them there as `weight`."""
     members = cotravel.selectExpr("stack(2, src, src_name, dst, dst_name) AS (entity_id, entity_name)").distinct()
-    places = graph.labelled("Location", "location_id", "location_name").where(~F.lower("location_name").isin(*VAGUE_PLACES))
+    specific = ~F.lower("location_name").isin(*VAGUE_PLACES)
+    places = graph.labelled("Location", "location_id", "location_name").where(specific)
     return claims_placing(graph, materialize(members), places, "weight").where(F.col("weight") >= min_claims)
 
 
@@ -117,7 +118,9 @@ def canonical_place_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A check on the place merge: the visitors and total weight of every canonical place, visited or not."""
     graph, aliases = load_graph(spark, data_dir), load_table(spark, data_dir, "name_aliases")
     visits, _ = canonical_visits(graph, aliases)
-    totals = visits.groupBy("location_id").agg(F.count("*").alias("unique_visitors"), F.sum("weight").alias("total_weight"))
+    totals = visits.groupBy("location_id").agg(
+        F.count("*").alias("unique_visitors"), F.sum("weight").alias("total_weight")
+    )
     names = aliases.where("label = 'Location'").selectExpr("canonical AS name")
     places = lookup_join(graph.labelled("Location", "location_id", "name"), names, "name", "semi")
     return places.join(totals, "location_id", "left").fillna(0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fourleaf.operators.joins import lookup_join
 from fourleaf.plans.customers import LABEL
-from fourleaf.sources.tables import load_table
+from fourleaf.sources.tables import load_table, load_tables
 from fourleaf.workspace import materialize
 
 IS_OOF = "split = 'oof'"
@@ -46,12 +46,14 @@ class Pairing:
 
 def pair_with_labels(predictions: DataFrame, targets: DataFrame) -> Pairing:
     """Strict alignment, for comparing models: a file that repeats a customer is skipped whole."""
-    customers = materialize(_per_customer(predictions.where(IS_OOF), targets).select("model", "cust_id", "n_rows", "y", "p"))
+    oof = _per_customer(predictions.where(IS_OOF), targets)
+    customers = materialize(oof.select("model", "cust_id", "n_rows", "y", "p"))
     reason = """CASE WHEN count(cust_id) = 0 THEN 'no customer ids'
                      WHEN count_if(cust_id IS NOT NULL AND n_rows > 1) > 0 THEN 'repeated customer ids'
                      WHEN count(y, p) = 0 THEN 'no prediction for a labelled customer' END"""
     files = materialize(customers.groupBy("model").agg(F.expr(reason).alias("reason")))
-    return Pairing(lookup_join(customers.drop("n_rows").dropna(), files.where("reason IS NULL"), "model", "semi"), files)
+    pairs = lookup_join(customers.drop("n_rows").dropna(), files.where("reason IS NULL"), "model", "semi")
+    return Pairing(pairs, files)
 
 
 def usable_scores(predictions: DataFrame, targets: DataFrame) -> DataFrame:
@@ -65,12 +67,12 @@ def usable_scores(predictions: DataFrame, targets: DataFrame) -> DataFrame:
 
 def load_pairing(spark: SparkSession, data_dir: str) -> Pairing:
     """`pair_with_labels` on the tables of a data folder."""
-    return pair_with_labels(load_table(spark, data_dir, "model_predictions"), load_table(spark, data_dir, "customer_targets"))
+    return pair_with_labels(*load_tables(spark, data_dir, "model_predictions", "customer_targets"))
 
 
 def load_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """`usable_scores` on the tables of a data folder."""
-    return usable_scores(load_table(spark, data_dir, "model_predictions"), load_table(spark, data_dir, "customer_targets"))
+    return usable_scores(*load_tables(spark, data_dir, "model_predictions", "customer_targets"))
 
 
 def prediction_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

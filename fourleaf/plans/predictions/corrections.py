@@ -70,7 +70,9 @@ def zero_rate_trials(scores: DataFrame, source: str) -> tuple[DataFrame, DataFra
     """The scores in order, and each model's `mae` at eleven rates with a mark on the `best`."""
     rates = rates_near_zero_share(label_counts(scores), points=11, reach=15, lowest=0, highest=95)
     rates = rates.withColumn("n_zeroed", share_of(F.col("n_oof"), F.col("numerator"), F.col("denominator")))
-    ranked, rates = side_by_side(scores.sparkSession, lambda: in_ascending_order(scores, source), lambda: materialize(rates))
+    ranked, rates = side_by_side(
+        scores.sparkSession, lambda: in_ascending_order(scores, source), lambda: materialize(rates)
+    )
     trials = (
         lookup_join(ranked.where(IS_OOF), rates, "model")
         .groupBy("model", "step", "numerator", "denominator", "n_zeroed")
@@ -83,7 +85,8 @@ def zero_rate_trials(scores: DataFrame, source: str) -> tuple[DataFrame, DataFra
 def zero_at_best_rate(scores: DataFrame, source: str, target: str) -> DataFrame:
     """Zero the lowest scores at the `rate` that `zero_rate_trials` finds best."""
     ranked, trials = zero_rate_trials(scores, source)
-    return _zero_lowest(with_fitted(ranked, trials.where("best").select("model", "numerator", "denominator")), source, target)
+    best = trials.where("best").select("model", "numerator", "denominator")
+    return _zero_lowest(with_fitted(ranked, best), source, target)
 
 
 def scale_by_best_factor(scores: DataFrame, source: str, target: str) -> DataFrame:
@@ -91,7 +94,8 @@ def scale_by_best_factor(scores: DataFrame, source: str, target: str) -> DataFra
 
     Since |y - f * p| = p * |y / p - f|, that factor is the median of y / p weighted by p.
     """
-    ratios = scores.where(f"{IS_OOF} AND {source} > 0").selectExpr("model", source, f"greatest(y / {source}, 0) AS factor")
+    positive = scores.where(f"{IS_OOF} AND {source} > 0")
+    ratios = positive.selectExpr("model", source, f"greatest(y / {source}, 0) AS factor")
     fitted = with_fitted(scores.drop("factor"), weighted_median(ratios, ["model"], "factor", source), "left")
     return fitted.fillna({"factor": 1.0}).withColumn(target, F.expr(f"factor * {source}"))
 

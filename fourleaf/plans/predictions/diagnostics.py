@@ -52,7 +52,9 @@ def decile_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_by_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's error by the days since the customer last bought, empty bins included."""
-    pairing, signals = side_by_side(spark, lambda: load_pairing(spark, data_dir), lambda: load_churn_signals(spark, data_dir))
+    pairing, signals = side_by_side(
+        spark, lambda: load_pairing(spark, data_dir), lambda: load_churn_signals(spark, data_dir)
+    )
     errors = (
         pairing.pairs.join(signals, "cust_id")
         .groupBy("model", right_closed_bin(F.col("recency_days"), RECENCY_BINS).alias("recency_bin"))
@@ -71,7 +73,8 @@ def model_prediction_correlation(spark: SparkSession, data_dir: str) -> DataFram
         .agg(F.expr("sort_array(collect_list(struct(model, p))).p AS scores"))
         .where(F.size("scores") == len(models))
     )
-    measured = correlation_matrix(common, F.col("scores"), models).toDF("model_a", "model_b", "n_customers", "correlation")
+    matrix = correlation_matrix(common, F.col("scores"), models)
+    measured = matrix.toDF("model_a", "model_b", "n_customers", "correlation")
     every_pair = pairing.models.toDF("model_a").withColumn("model_b", F.explode(F.lit(models).cast("array<string>")))
     return every_pair.join(measured, ["model_a", "model_b"], "left").fillna({"n_customers": 0})
 
@@ -107,7 +110,8 @@ def segment_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers by actual and predicted revenue segment, for every model and combination."""
     pairing = load_pairing(spark, data_dir)
     cells = _for_each_bin(_for_each_bin(pairing.models, "actual", REVENUE_SEGMENTS), "predicted", REVENUE_SEGMENTS)
-    return cells.join(_segment_confusion(pairing), cells.columns, "left").fillna(0).withColumnRenamed("n", "n_customers")
+    counts = _segment_confusion(pairing).withColumnRenamed("n", "n_customers")
+    return cells.join(counts, cells.columns, "left").fillna(0)
 
 
 def segment_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:

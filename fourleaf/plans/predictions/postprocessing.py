@@ -30,33 +30,38 @@ def _processor(spark: SparkSession, data_dir: str) -> PostProcessor:
 
 
 def _scores_with_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores, signals = side_by_side(spark, lambda: load_scores(spark, data_dir), lambda: load_churn_signals(spark, data_dir))
+    scores, signals = side_by_side(
+        spark, lambda: load_scores(spark, data_dir), lambda: load_churn_signals(spark, data_dir)
+    )
     return scores.join(signals, "cust_id", "left")
 
 
-def _ready_for_chains(spark: SparkSession, data_dir: str) -> list:
-    return side_by_side(
+def _ready_for_chains(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PostProcessor]:
+    scores, processor = side_by_side(
         spark,
         lambda: _fittable(materialize(_scores_with_signals(spark, data_dir)), 2),
         _processor(spark, data_dir).prepared,
     )
+    return scores, processor
 
 
 def force_zero_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero each model's lowest predictions until their share of zeros matches that of the labels."""
-    return corrections.zero_like_labels(load_scores(spark, data_dir), "p", "prediction").select(*_KEY, "rate", "prediction")
+    zeroed = corrections.zero_like_labels(load_scores(spark, data_dir), "p", "prediction")
+    return zeroed.select(*_KEY, "rate", "prediction")
 
 
 def snap_and_clip_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prediction moved to the nearest known revenue, and capped at the labels' 99th percentile."""
-    scores = _processor(spark, data_dir).with_methods(load_scores(spark, data_dir), snapped="snap_only", clipped="clip_only")
-    return scores.select(*_KEY, "snapped", "clipped")
+    methods = {"snapped": "snap_only", "clipped": "clip_only"}
+    return _processor(spark, data_dir).with_methods(load_scores(spark, data_dir), **methods).select(*_KEY, *methods)
 
 
 def recency_rule_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prediction under three fixed rules for long-inactive and heavily returning customers."""
     rules = {name: name for name in ("recency_rule", "floor_first_rule", "behavioral_rule")}
-    return _processor(spark, data_dir).with_methods(_scores_with_signals(spark, data_dir), **rules).select(*_KEY, *rules)
+    scores = _scores_with_signals(spark, data_dir)
+    return _processor(spark, data_dir).with_methods(scores, **rules).select(*_KEY, *rules)
 
 
 def tune_zero_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,9 @@ def csv_columns(spark: SparkSession, path: str, what: str = "CSV files") -> list
     return spark.read.options(**_DIALECT, multiLine=True).csv(path).columns
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, what: str = "CSV files", multi_line: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str, what: str = "CSV files", multi_line: bool = True
+) -> DataFrame:
     """Read the columns of `schema`, found by name. A value of the wrong type fails the job.
 
     Files whose values may hold line breaks cannot be split, so each is read by one task. Turn
@@ -46,6 +48,7 @@ def read_csv(spark: SparkSession, path: str, schema: str, what: str = "CSV files
     missing = [name for name in declared.names if name not in header]
     if missing:
         raise ValueError(f"The {what} at {path} lack the column(s) {', '.join(missing)}")
-    stored = StructType([declared[name] if name in declared.names else StructField(name, StringType()) for name in header])
+    fields = {name: StructField(name, StringType()) for name in header} | {field.name: field for field in declared}
+    stored = StructType(list(fields.values()))
     reader = spark.read.schema(stored).options(**_DIALECT, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
     return reader.csv(path).select(*declared.names)

@@ -23,7 +23,14 @@ from fourleaf.sources.tables import load_table
 from fourleaf.streaming.runner import LiveTable
 from fourleaf.workspace import materialize, new_folder
 
-_PROFILE_INPUTS = ("cust_id", "order_date", "prod_brand", "sale_revenue", "sale_discount_applied", "returned_to_shop_id")
+_PROFILE_INPUTS = (
+    "cust_id",
+    "order_date",
+    "prod_brand",
+    "sale_revenue",
+    "sale_discount_applied",
+    "returned_to_shop_id",
+)
 _PROFILE_SCHEMA = """cust_id bigint, total_rev double, avg_rev double, rev_volatility double, avg_discount double,
     return_rate double, brand_loyalty bigint, total_items bigint, customer_tenure bigint, order_count bigint"""
 
@@ -48,7 +55,8 @@ def live_customer_profiles(spark: SparkSession, out_dir: str) -> LiveTable:
 
 def live_game_vectors(spark: SparkSession, out_dir: str) -> LiveTable:
     """Each game's newest usable vector, from a stream of embedding writes."""
-    table = KeyedTable(spark, f"{out_dir}/table", "appid bigint, embedded_at timestamp_ntz, embedding array<float>", ["appid"])
+    schema = "appid bigint, embedded_at timestamp_ntz, embedding array<float>"
+    table = KeyedTable(spark, f"{out_dir}/table", schema, ["appid"])
     return LiveTable(table, f"{out_dir}/checkpoint", on_stream=latest_vectors)
 
 
@@ -56,7 +64,11 @@ def live_answers(search: GameSearch, out_dir: str) -> LiveTable:
     """The recommendations for a stream of requests. All batches share the search's indexes."""
     schema = "request_id bigint, rank int, status string, appid bigint, score double"
     table = KeyedTable(search.games.sparkSession, f"{out_dir}/table", schema, ["request_id", "rank"])
-    return LiveTable(table, f"{out_dir}/checkpoint", on_batch=lambda batch: recommend(search, materialize(parse_requests(batch))))
+
+    def answer(requests: DataFrame) -> DataFrame:
+        return recommend(search, materialize(parse_requests(requests)))
+
+    return LiveTable(table, f"{out_dir}/checkpoint", on_batch=answer)
 
 
 def live_money_flows(
@@ -95,4 +107,5 @@ def stream_search_requests(spark: SparkSession, data_dir: str, out_dir: str | No
 def stream_money_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the graph's edges and return the final recurring payment ties."""
     out_dir, graph = out_dir or new_folder(spark, "live-flows"), load_graph(spark, data_dir)
-    return live_money_flows(graph, out_dir).backfill(graph.edges.select("src", "dst", "edge_type", "action"), f"{out_dir}/landing")
+    edges = graph.edges.select("src", "dst", "edge_type", "action")
+    return live_money_flows(graph, out_dir).backfill(edges, f"{out_dir}/landing")

@@ -18,7 +18,8 @@ from tests.support import assert_same_rows, principal_axes, read_report, stated_
 
 
 def line(cust_id, day, **cells):
-    return {"order_id": day, "cust_id": cust_id, "prod_id": 1, "order_date": date(2017, 1, day), "prod_size": "38"} | cells
+    required = {"order_id": day, "cust_id": cust_id, "prod_id": 1, "order_date": date(2017, 1, day), "prod_size": "38"}
+    return required | cells
 
 
 def inputs(spark, folder):
@@ -39,7 +40,9 @@ def test_lines_that_become_equal_are_copies(spark, tmp_path):
     ]
     folder = write_tables(tmp_path, purchase_lines=lines, customer_targets=[{"cust_id": 1, LABEL: 0.0}])
     cleaned = clean_purchase_lines(spark, folder, f"{tmp_path}/out", Rarity(min_token_rows=2, min_brand_rows=3))
-    train_side, score_side = (side.select("prod_brand", "prod_clasp", "prod_heel").collect() for side in split_sides(cleaned))
+    train_side, score_side = (
+        side.select("prod_brand", "prod_clasp", "prod_heel").collect() for side in split_sides(cleaned)
+    )
     assert train_side == [("big", ["other", "zipper"], "no heel")]
     assert score_side == [("other_brand", ["laces"], "")]
     report = read_report(tmp_path / "out/report").set_index("measure").n
@@ -58,7 +61,8 @@ def test_features_as_of_a_day(spark, tmp_path):
     folder = write_tables(tmp_path, purchase_lines=lines, customer_targets=[])
     (row,) = features.build_features(*inputs(spark, folder), Rarity(), date(2017, 1, 10)).collect()
     assert (row.side, row.recency_days, row.size_velocity, row.last_order_value) == ("score", 5, 0.4, -1)
-    assert (row.recent_revenue_ratio, row.revenue_std, row.favorite_brand_encoded, row.favorite_brand_freq) == (0, 0, -1, 0)
+    assert (row.recent_revenue_ratio, row.revenue_std) == (0, 0)
+    assert (row.favorite_brand_encoded, row.favorite_brand_freq) == (-1, 0)
 
 
 def test_feature_table_is_delivered_with_descriptions(spark, data_dir, tmp_path):
@@ -76,14 +80,18 @@ def test_holdout_and_folds_are_independent(spark, data_dir):
     assert abs(assigned.cust_id.rank().corr(assigned.subset == "train")) < 0.07
 
 
-@pytest.mark.parametrize("amounts", [[0, 0, -3], [0, 5], [0, 1, 1, 1, 9, 9, 40], [0] * 30 + [n * 0.1 for n in range(1, 29)]])
+@pytest.mark.parametrize(
+    "amounts", [[0, 0, -3], [0, 5], [0, 1, 1, 1, 9, 9, 40], [0] * 30 + [n * 0.1 for n in range(1, 29)]]
+)
 def test_strata_follow_exact_quantiles(cluster, tmp_path, amounts):
     targets = [{"cust_id": id, LABEL: amount} for id, amount in enumerate([*amounts, None])]
     assigned = folds.revenue_stratified_folds(cluster, write_tables(tmp_path, customer_targets=targets)).toPandas()
     positive = sorted(Fraction(amount) for amount in amounts if amount > 0)
     places = [Fraction(step * (len(positive) - 1), 9) for step in range(10)] if positive else []
     edges = {positive[int(at)] + (positive[-int(-at // 1)] - positive[int(at)]) * (at % 1) for at in places}
-    assert assigned.sort_values("cust_id").stratum.tolist() == [sum(edge <= amount for edge in edges) for amount in amounts]
+    assert assigned.sort_values("cust_id").stratum.tolist() == [
+        sum(edge <= amount for edge in edges) for amount in amounts
+    ]
     sizes = pd.crosstab(assigned.stratum, assigned.fold, margins=True).reindex(columns=range(5), fill_value=0)
     assert np.ptp(sizes.to_numpy(), axis=1).max() <= 1
 
@@ -114,9 +122,12 @@ def test_pca_agrees_with_a_dense_svd(spark, data_dir, train, tmp_path):
     loadings = exploration.customer_pca_loadings(spark, data_dir, str(tmp_path)).toPandas()
     assert np.allclose(loadings.pivot(index="component", columns="feature", values="loading"), axes, atol=1e-7)
     assert np.allclose(loadings.groupby("component").explained_share.first(), shares)
-    placed = exploration.customer_pca_segments(spark, data_dir, str(tmp_path)).toPandas().set_index("cust_id").loc[train.index]
+    placed = exploration.customer_pca_segments(spark, data_dir, str(tmp_path)).toPandas()
+    placed = placed.set_index("cust_id").loc[train.index]
     assert np.allclose(placed[["pc1", "pc2"]], standard @ axes[:2].T, atol=1e-7)
-    segments = pd.cut(train[LABEL], [-1, 0, 50, 150, 500, np.inf], labels=["Zero", "Low", "Medium", "High", "Very high"])
+    segments = pd.cut(
+        train[LABEL], [-1, 0, 50, 150, 500, np.inf], labels=["Zero", "Low", "Medium", "High", "Very high"]
+    )
     assert placed.segment.tolist() == segments.tolist()
     assert (len(read_report(tmp_path / "loadings")), len(read_report(tmp_path / "customers"))) == (550, len(train))
 

@@ -41,7 +41,12 @@ def test_the_log_only_grows(spark, tiny_dir, tmp_path):
     for entry in first:
         y, p = (pairs[pairs.model == entry.model][column] for column in ("y", "p"))
         p = p.where(p >= {"raw": 0, "floor_5": 5}[entry.post_process], 0)
-        assert entry[2:6] == ("standard", f"{(y - p).abs().mean():.4f}", f"{rank_correlation(y, p):.6f}", f"{(p == 0).mean():.2%}")
+        assert entry[2:6] == (
+            "standard",
+            f"{(y - p).abs().mean():.4f}",
+            f"{rank_correlation(y, p):.6f}",
+            f"{(p == 0).mean():.2%}",
+        )
         assert re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", entry.logged_at)
 
     written = {path: path.read_bytes() for path in (tmp_path / "log").glob("*.csv")}

@@ -40,7 +40,9 @@ def results(spark, data_dir, out_dir):
         "permutation": interpretation.permutation_importance,
         "attributions": interpretation.feature_attributions,
     }
-    return run_together(spark, data_dir, {name: partial(job, out_dir=f"{out_dir}/{name}") for name, job in jobs.items()})
+    return run_together(
+        spark, data_dir, {name: partial(job, out_dir=f"{out_dir}/{name}") for name, job in jobs.items()}
+    )
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +78,9 @@ def test_forecasts_cover_everyone_and_are_published(results, customers, out_dir,
     assert error(oof, "prediction") <= error(oof, "raw_prediction") + 1e-9
 
     metrics = read_report(out_dir / name / "metrics").iloc[0]
-    expected = error(oof, "prediction"), (oof.y - oof.prediction).abs().median(), rank_correlation(oof.y, oof.prediction)
+    expected = error(oof, "prediction"), (oof.y - oof.prediction).abs().median(), rank_correlation(
+        oof.y, oof.prediction
+    )
     assert (metrics.mae, metrics.median_ae, metrics.spearman) == pytest.approx(expected)
     assert read_report(out_dir / name / "experiment_log").post_process.tolist() == [forecast.method[0]]
     assert sorted(read_report(out_dir / name / "oof").cust_id) == sorted(oof.cust_id)
@@ -90,7 +94,9 @@ def test_boosted_trees_beat_the_median(results):
 
 def test_hurdle_combines_its_stages(results):
     oof, scored = (results["hurdle"].query(f"side == '{side}'") for side in ("train", "score"))
-    assert roc_area(oof) > 0.75 and error(oof, "raw_prediction") < 0.9 * median_error(oof) and scored.threshold.isna().all()
+    assert roc_area(oof) > 0.75
+    assert error(oof, "raw_prediction") < 0.9 * median_error(oof)
+    assert scored.threshold.isna().all()
     assert np.allclose(oof.raw_prediction, oof.probability * oof.amount)
     for _, fold in oof.groupby("fold"):
         hard = {cut: fold.amount.where(fold.probability > cut, 0) for cut in forecasts.HURDLE_THRESHOLDS}
@@ -121,7 +127,9 @@ def test_log_hurdle_generalises(results, out_dir):
     unseen = rows.query("subset != 'train'")
     assert np.allclose(rows.prediction, rows.probability * np.expm1(rows.log_amount))
     assert roc_area(unseen) > 0.75 and rank_correlation(unseen.y, unseen.prediction) > 0.5
-    assert read_report(out_dir / "log_hurdle/metrics").mae[0] == pytest.approx(error(rows.query("subset == 'test'"), "prediction"))
+    assert read_report(out_dir / "log_hurdle/metrics").mae[0] == pytest.approx(
+        error(rows.query("subset == 'test'"), "prediction")
+    )
 
 
 def test_monotone_model_obeys_its_directions(results):
@@ -145,7 +153,8 @@ def test_importances_point_at_informative_features(results, customers, out_dir):
     report, permutation = results["report"].set_index("feature"), results["permutation"].set_index("feature")
     train = customers.dropna(subset=LABEL)
     assert report.gain_share.sum() == pytest.approx(1) and report.sort_values("rank").gain_share.is_monotonic_decreasing
-    assert report.theme[["recent_revenue_ratio", "returns_per_order", "month_std"]].tolist() == ["spending", "frequency", "other"]
+    themes = {"recent_revenue_ratio": "spending", "returns_per_order": "frequency", "month_std": "other"}
+    assert report.theme[list(themes)].to_dict() == themes
     assert (permutation.importance_mean[report.split_count == 0] == 0).all()
     assert abs(rank_correlation(train[permutation.importance_mean.idxmax()], train[LABEL])) > 0.3
     assert set(permutation.baseline_mae.round(9)) == set(report.holdout_mae.round(9))
@@ -173,13 +182,12 @@ def test_shapley_values_equal_their_definition(spark):
         share = point[node.feature] <= node.threshold if node.feature in known else left.rows / node.rows
         return share * expected(tree, left, point, known) + (1 - share) * expected(tree, right, point, known)
 
+    def worth(point, known):
+        return sum(expected(tree, tree[0], point, known) for tree in model.trees)
+
     def shapley(point, feature):
-        coalitions = (known for size in range(4) for known in combinations(set(range(4)) - {feature}, size))
-        return sum(
-            (expected(tree, tree[0], point, {*known, feature}) - expected(tree, tree[0], point, known)) / 4 / comb(3, len(known))
-            for known in coalitions
-            for tree in model.trees
-        )
+        teams = (team for size in range(4) for team in combinations(set(range(4)) - {feature}, size))
+        return sum((worth(point, {*team, feature}) - worth(point, team)) / 4 / comb(3, len(team)) for team in teams)
 
     assert base_value == pytest.approx(np.mean([row.p for row in explained]))
     for row in explained[:20]:
@@ -211,7 +219,9 @@ def test_training_stops_early_on_noise(spark):
 
 
 @pytest.mark.parametrize("labels", [[], [0.0, 0.0], [7.0], [0.0, -2.0, 3.0, 50.0]])
-@pytest.mark.parametrize("fit", [fit_hurdle, fit_tweedie, partial(fit_monotone, directions=[1, 0])], ids=["hurdle", "tweedie", "monotone"])
+@pytest.mark.parametrize(
+    "fit", [fit_hurdle, fit_tweedie, partial(fit_monotone, directions=[1, 0])], ids=["hurdle", "tweedie", "monotone"]
+)
 def test_learners_survive_next_to_no_data(spark, fit, labels):
     fit = partial(fit, settings=TreeSettings(max_trees=2)) if fit is fit_hurdle else fit
     model = fit(learning_rows(spark, [[id, 1] for id in range(len(labels))], labels))

@@ -38,7 +38,11 @@ def test_only_finite_decimals_are_numbers(evaluate):
 
 
 def test_strip_knows_unicode_white_space(evaluate):
-    check(evaluate, text.strip, {"\u2003 a  b\xa0\n": "a  b", " \t ": "", "x" + " " * 50_000 + "y": "x" + " " * 50_000 + "y"})
+    check(
+        evaluate,
+        text.strip,
+        {"\u2003 a  b\xa0\n": "a  b", " \t ": "", "x" + " " * 50_000 + "y": "x" + " " * 50_000 + "y"},
+    )
 
 
 def test_string_arrays_must_be_strict_json(evaluate):
@@ -49,7 +53,15 @@ def test_string_arrays_must_be_strict_json(evaluate):
 
 def test_an_object_must_be_the_whole_text(evaluate):
     objects = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}']
-    others = ['{"a": 1} x', '{"a": 1}]', '{"a": 1}}', '{"a": 1}, {"b": 2}', '{"a": 1}, "b": {}', "{'a': 1}", '{"a": NaN}']
+    others = [
+        '{"a": 1} x',
+        '{"a": 1}]',
+        '{"a": 1}}',
+        '{"a": 1}, {"b": 2}',
+        '{"a": 1}, "b": {}',
+        "{'a': 1}",
+        '{"a": NaN}',
+    ]
     others += ['{"a": "line\nbreak"}', '{"a": 1', '[{"a": 1}]', "null", "", None]
     check(evaluate, json_cells.is_object, dict.fromkeys(objects, True) | dict.fromkeys(others, False))
 
@@ -61,7 +73,8 @@ def test_shares_round_half_to_even_beyond_64_bits(evaluate):
 
 
 def test_array_median(evaluate):
-    assert evaluate(numeric.array_median, [[3.0, 1.0, 2.0], [4.0, 1.0], [5.0], []], "array<double>") == [2, 2.5, 5, None]
+    arrays = [[3.0, 1.0, 2.0], [4.0, 1.0], [5.0], []]
+    assert evaluate(numeric.array_median, arrays, "array<double>") == [2, 2.5, 5, None]
 
 
 def test_usable_vectors(evaluate):

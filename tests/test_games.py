@@ -24,7 +24,8 @@ def test_tags_keep_written_order(spark, tmp_path):
         '["b", "a", "b"]': (["b", "a", "b"], []),
         **dict.fromkeys(['{"a": 1.5}', '{"a": "1"}', '{"a": null}', "{'a': 1}", '{"a": 1} 2', "{}"], ([], [])),
     }
-    games = [{"appid": id, "name": "\t", "tags_json": cell} for id, cell in enumerate(cells)] + [{"appid": -1, "name": "  "}]
+    games = [{"appid": id, "name": "\t", "tags_json": cell} for id, cell in enumerate(cells)]
+    games.append({"appid": -1, "name": "  "})
     typed = catalog.game_catalog(spark, write_tables(tmp_path, games=games)).orderBy("appid")
     assert typed.select("tags", "tag_votes").collect() == list(cells.values())
 
@@ -44,28 +45,44 @@ def test_replies_are_parsed_strictly(spark, tmp_path):
         '{"search_string": "NOT_RELEVANT", "filters": {"is_free": true}}': off_topic,
         " Not_Relevant, sorry": off_topic,
     }
-    requests = [request(id, " typed\n", reply) for id, reply in enumerate(replies)] + [request(99, "\xa0", "NOT_RELEVANT")]
+    requests = [request(id, " typed\n", reply) for id, reply in enumerate(replies)]
+    requests.append(request(99, "\xa0", "NOT_RELEVANT"))
     parsed = parse_search_requests(spark, write_tables(tmp_path, search_requests=requests)).orderBy("request_id")
-    assert parsed.select("status", "search_string", "free_only").collect() == [*replies.values(), ("empty", None, False)]
+    assert parsed.select("status", "search_string", "free_only").collect() == [
+        *replies.values(),
+        ("empty", None, False),
+    ]
 
 
 def test_games_without_a_match_outrank_negative_scores(spark, tmp_path):
     games = [{"appid": id, "name": "a b c d" if id < 70 else "a b c", "price": float(id % 2)} for id in range(80)]
-    requests = [request(1, "d"), request(2, "unknown"), request(3, "x", '{"search_string": "D d", "filters": {"is_free": true}}')]
+    requests = [
+        request(1, "d"),
+        request(2, "unknown"),
+        request(3, "x", '{"search_string": "D d", "filters": {"is_free": true}}'),
+    ]
     folder = write_tables(tmp_path, games=games, game_vectors=[], search_requests=requests)
     found = search.keyword_search(spark, folder)
     assert found.agg(F.min("score")).first()[0] < 0
     assert_matches_statement(found, folder, "keyword_search")
 
 
-@pytest.mark.parametrize("limits", [{}, {"queries_per_block": 4, "items_per_shard": 900}], ids=["one block", "many blocks"])
+@pytest.mark.parametrize(
+    "limits", [{}, {"queries_per_block": 4, "items_per_shard": 900}], ids=["one block", "many blocks"]
+)
 def test_nearest_items_among_many_copies(spark, limits):
     chance = np.random.default_rng(4)
     vectors, wanted = chance.normal(size=(4500, 3)).astype(np.float32), chance.normal(size=(9, 3)).astype(np.float32)
     vectors[::3], ids = wanted[0] * 2, chance.permutation(4500)
     eligible = ids < 3
-    items = small_table(spark, zip(ids, eligible, vectors), "item bigint, eligible boolean, vector array<float>").coalesce(2)
-    queries = small_table(spark, [(id, id == 8, v) for id, v in enumerate(wanted)], "query bigint, restricted boolean, vector array<float>")
+    items = small_table(
+        spark, zip(ids, eligible, vectors), "item bigint, eligible boolean, vector array<float>"
+    ).coalesce(2)
+    queries = small_table(
+        spark,
+        [(id, id == 8, v) for id, v in enumerate(wanted)],
+        "query bigint, restricted boolean, vector array<float>",
+    )
     directions = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     expected = []
     for id, vector in enumerate(wanted.astype(float)):
@@ -87,10 +104,13 @@ def test_an_index_without_prices_is_searched_whole(spark, tiny_dir):
 def test_approximate_search_finds_nearly_all(spark, request, data):
     folder = request.getfixturevalue(data)
     found = search.vector_search_approximate(spark, folder).toPandas()
-    exact = pd.DataFrame(stated_rows(folder, "vector_search")).merge(pd.DataFrame(stated_rows(folder, "parse_search_requests")))
+    exact = pd.DataFrame(stated_rows(folder, "vector_search")).merge(
+        pd.DataFrame(stated_rows(folder, "parse_search_requests"))
+    )
     both = exact.merge(found, "left", ["request_id", "appid"], suffixes=("", "_found"))
     assert both.similarity_found.notna().groupby(both.free_only).mean().min() > 0.95
-    assert (both.similarity - both.similarity_found).abs().max() < 1e-9 and set(found.request_id) == set(exact.request_id)
+    assert (both.similarity - both.similarity_found).abs().max() < 1e-9
+    assert set(found.request_id) == set(exact.request_id)
 
 
 def test_indexing_resumes_and_then_writes_nothing(spark, tiny_dir, tmp_path):
@@ -115,7 +135,8 @@ def test_reranking_reorders_the_fused_candidates(spark, tiny_dir):
     reranked = recommend.rerank_candidates(spark, tiny_dir).toPandas().sort_values(["request_id", "rank"])
     fused = {(row["request_id"], row["appid"], row["rank"]) for row in stated_rows(tiny_dir, "hybrid_search")}
     assert set(zip(reranked.request_id, reranked.appid, reranked.fused_rank)) == fused
-    assert reranked.groupby("request_id").score.is_monotonic_decreasing.all() and (reranked["rank"] != reranked.fused_rank).any()
+    assert reranked.groupby("request_id").score.is_monotonic_decreasing.all()
+    assert (reranked["rank"] != reranked.fused_rank).any()
 
 
 def test_every_request_gets_an_answer(spark, tiny_dir):
@@ -130,7 +151,9 @@ def test_search_with_the_callers_models(spark, tmp_path):
         return lambda texts: [[text.lower().count("kart"), text.lower().count("farm"), *[0.01] * 62] for text in texts]
 
     def rewriter():
-        return lambda prompts: ['{"search_string": "kart"}' if "racing" in prompt else "NOT_RELEVANT" for prompt in prompts]
+        return lambda prompts: [
+            '{"search_string": "kart"}' if "racing" in prompt else "NOT_RELEVANT" for prompt in prompts
+        ]
 
     def by_length():
         return lambda searches, documents: [float(len(document)) for document in documents]

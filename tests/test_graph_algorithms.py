@@ -87,7 +87,9 @@ def sequential_louvain(graph):
 
 def links_of(spark, **edge_lists):
     arcs = [(network, src, dst, 1) for network, edges in edge_lists.items() for src, dst in edges]
-    return materialize(undirected_links(small_table(spark, arcs, "network string, src bigint, dst bigint, weight bigint")))
+    return materialize(
+        undirected_links(small_table(spark, arcs, "network string, src bigint, dst bigint, weight bigint"))
+    )
 
 
 def unweighted(edges):
@@ -105,7 +107,12 @@ def graphs(data_dir):
 
 @pytest.fixture(scope="module")
 def results(spark, data_dir):
-    jobs = (networks.network_communities, networks.network_brokers, networks.network_path_statistics, networks.money_flow_betweenness)
+    jobs = (
+        networks.network_communities,
+        networks.network_brokers,
+        networks.network_path_statistics,
+        networks.money_flow_betweenness,
+    )
     return run_together(spark, data_dir, {job.__name__: job for job in jobs})
 
 
@@ -120,7 +127,9 @@ def test_path_statistics_are_exact_for_small_networks(results, graphs):
 
 def test_brokers_are_exact_for_small_networks(results, graphs):
     brokers = results["network_brokers"]
-    expected = [(name, *score) for name in ("cotravel", "visits") for score in plain_betweenness(giant(graphs[name])).items()]
+    expected = [
+        (name, *score) for name in ("cotravel", "visits") for score in plain_betweenness(giant(graphs[name])).items()
+    ]
     assert_same_rows(brokers[["network", "node_id", "betweenness"]].itertuples(index=False), expected)
     ordered = brokers.round(6).sort_values(["betweenness", "node_id"], ascending=[False, True])
     assert (ordered.groupby(["network", "label"]).cumcount() + 1 == ordered["rank"]).all()
@@ -134,7 +143,8 @@ def test_money_betweenness_covers_all_components(results, graphs):
 def test_communities_come_close_to_sequential_louvain(results, graphs):
     for network, graph in graphs.items():
         rows = results["network_communities"].query("network == @network")
-        assert sorted(rows.node_id) == sorted(graph) and (rows.groupby("community").node_id.transform("min") == rows.community).all()
+        assert sorted(rows.node_id) == sorted(graph)
+        assert (rows.groupby("community").node_id.transform("min") == rows.community).all()
         assert all(row.community in search(graph, row.node_id)[0] for row in rows.itertuples())
         (reported,) = set(rows.modularity)
         assert reported == pytest.approx(plain_modularity(contracted(graph, dict(zip(rows.node_id, rows.community)))))
@@ -155,7 +165,10 @@ def test_betweenness_of_odd_shapes_in_batches(cluster):
         "kite": [(1, 2), (2, 1), (1, 3), (2, 4), (3, 4), (4, 5), (5, 6), (5, 7), (1, 8), (20, 21), (21, 22), (22, 20)],
     }
     found = betweenness(links_of(cluster, **shapes), states_per_batch=50).collect()
-    assert_same_rows(found, [(name, *score) for name, edges in shapes.items() for score in plain_betweenness(unweighted(edges)).items()])
+    assert_same_rows(
+        found,
+        [(name, *score) for name, edges in shapes.items() for score in plain_betweenness(unweighted(edges)).items()],
+    )
 
 
 def test_sampled_sources_estimate_well(spark):
@@ -166,7 +179,9 @@ def test_sampled_sources_estimate_well(spark):
 
     (statistics,), far = path_statistics(links, max_sources=5).collect(), distances(graph)
     assert statistics.diameter == max(far) and statistics.avg_path_length == pytest.approx(sum(far) / len(far), rel=0.2)
-    estimates, exact = {row.node: row.betweenness for row in betweenness(links, max_sources=100).collect()}, plain_betweenness(graph)
+    estimates, exact = {
+        row.node: row.betweenness for row in betweenness(links, max_sources=100).collect()
+    }, plain_betweenness(graph)
     assert sum(estimates.values()) == pytest.approx(sum(exact.values()), rel=0.1)
     for node, score in exact.items():
         assert estimates[node] == pytest.approx(score, abs=0.05 * 159 * 158 / 2 if score else 0)

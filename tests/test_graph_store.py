@@ -18,8 +18,12 @@ def claim_graph(folder):
     return write_tables(
         folder,
         graph_nodes=nodes,
-        graph_edges=[dict(zip(("edge_id", "src", "dst", "edge_type", "action"), (id, *edge))) for id, edge in enumerate(edges)],
-        name_aliases=[{"variant": variant, "canonical": name, "label": "Location"} for variant, name in aliases.items()],
+        graph_edges=[
+            dict(zip(("edge_id", "src", "dst", "edge_type", "action"), (id, *edge))) for id, edge in enumerate(edges)
+        ],
+        name_aliases=[
+            {"variant": variant, "canonical": name, "label": "Location"} for variant, name in aliases.items()
+        ],
     )
 
 
@@ -49,7 +53,9 @@ def test_cotravel_export_has_edges_and_their_nodes(spark, tiny_dir, tmp_path):
 
 
 def test_a_rerun_replaces_flow_counts(spark, data_dir, tmp_path):
-    narrow = money.money_flow_network(spark, data_dir, str(tmp_path), money.Vocabulary(("pa", "transfer", "wire")), 5).collect()
+    narrow = money.money_flow_network(
+        spark, data_dir, str(tmp_path), money.Vocabulary(("pa", "transfer", "wire")), 5
+    ).collect()
     rerun = money.money_flow_network(spark, data_dir, str(tmp_path))
     assert set(narrow) - set(rerun.collect())
     assert_matches_statement(rerun, data_dir, "money_flow_network")

@@ -29,7 +29,9 @@ class PlainModel:
         return np.abs(self.y - values[self.oof]).mean()
 
     def rates(self, count, reach, low, high):
-        start, end = max(Fraction(low), self.zero_share - Fraction(reach)), min(Fraction(high), self.zero_share + Fraction(reach))
+        start, end = max(Fraction(low), self.zero_share - Fraction(reach)), min(
+            Fraction(high), self.zero_share + Fraction(reach)
+        )
         return [start + (end - start) * step / (count - 1) for step in range(count)]
 
     def zeroed(self, values, rate):
@@ -74,14 +76,18 @@ class PlainModel:
 
     def combo(self):
         _, values = self.mapped()
-        rate = min(self.rates(11, "0.15", "0", "0.95"), key=lambda rate: round(self.error(self.zeroed(values, rate)), 9))
+        rate = min(
+            self.rates(11, "0.15", "0", "0.95"), key=lambda rate: round(self.error(self.zeroed(values, rate)), 9)
+        )
         factor = self.factor(self.zeroed(values, rate))
         strong = self.tuned(self.snapped(self.zeroed(values, rate) * factor))
         return float(rate), factor, strong, np.minimum(strong, np.quantile(self.labels, 0.99))
 
     def methods(self):
         days, returns, forced = self.scores.recency_days, self.scores.return_rate, self.zeroed(self.p, self.zero_share)
-        decayed = self.p * np.where(days > 450, 0.5, 1) * np.where(days > 600, 0.2, 1) * np.where(returns > 0.85, 0.5, 1)
+        decayed = self.p * np.where(days > 450, 0.5, 1) * np.where(days > 600, 0.2, 1) * np.where(
+            returns > 0.85, 0.5, 1
+        )
         *_, strong, ultra = self.combo()
         return {
             "raw": self.p,
@@ -99,7 +105,9 @@ class PlainModel:
 
     def sweep(self):
         def zeroings(count):
-            rounded = (Fraction(int(rate * 10000 + Fraction(1, 2)), 10000) for rate in self.rates(count, "0.1", "0.45", "0.8"))
+            rounded = (
+                Fraction(int(rate * 10000 + Fraction(1, 2)), 10000) for rate in self.rates(count, "0.1", "0.45", "0.8")
+            )
             return [(f"{rate:.4f}", self.zeroed(self.p, rate)) for rate in rounded]
 
         candidates = {name: values for name, values in self.methods().items() if not name.endswith("_rule")}
@@ -160,13 +168,19 @@ def test_sweep_equals_applying_every_candidate(case):
         for candidate, values in model.sweep().items():
             oof = values[model.oof]
             positive_mean = oof[oof > 0].mean() if oof.any() else 0.0
-            expected.append((name, candidate, model.error(values), rank_correlation(model.y, oof), (oof == 0).mean(), positive_mean))
+            expected.append(
+                (name, candidate, model.error(values), rank_correlation(model.y, oof), (oof == 0).mean(), positive_mean)
+            )
     assert_same_rows(results["sweep"], expected)
 
 
 def test_methods_are_applied_by_name(spark, tmp_path):
-    predictions = [{"model": "m", "split": "oof", "cust_id": id, "prediction": p} for id, p in enumerate([4.0, 4.0, -1.0, 9.0])]
-    folder = write_tables(tmp_path, model_predictions=predictions, customer_targets=[{"cust_id": id, LABEL: 1.0} for id in range(4)])
+    predictions = [
+        {"model": "m", "split": "oof", "cust_id": id, "prediction": p} for id, p in enumerate([4.0, 4.0, -1.0, 9.0])
+    ]
+    folder = write_tables(
+        tmp_path, model_predictions=predictions, customer_targets=[{"cust_id": id, LABEL: 1.0} for id in range(4)]
+    )
     processor, scores = PostProcessor(load_table(spark, folder, "customer_targets")), load_scores(spark, folder)
     applied = processor.apply(scores, "zeroqscale_0.5_1.5").orderBy("cust_id").collect()
     assert [row.prediction for row in applied] == [0, 6, 0, 13.5]

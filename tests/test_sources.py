@@ -16,13 +16,26 @@ from fourleaf.sources.sqlite_files import read_sqlite
 from fourleaf.sources.tables import small_table
 from tests.support import assert_same_rows
 
-AWKWARD = ['a,"b"', "back\\slash\\", '\\"', "two\nlines", "dos\r\nline", "bare\rreturn", " padded\t", "冒険", '"', '""', "#x"]
+AWKWARD = [
+    'a,"b"',
+    "back\\slash\\",
+    '\\"',
+    "two\nlines",
+    "dos\r\nline",
+    "bare\rreturn",
+    " padded\t",
+    "冒険",
+    '"',
+    '""',
+    "#x",
+]
 
 
 def test_csv_gives_every_value_back(spark, tmp_path):
     texts, schema = [*AWKWARD, "null", "\\N", "x" * 200_000, None], "text string, id int"
     write_csv(small_table(spark, [("", -1), *((text, id) for id, text in enumerate(texts))], schema), f"{tmp_path}/t")
-    assert dict(read_csv(spark, f"{tmp_path}/t", "id int, text string").collect()) == {-1: None, **dict(enumerate(texts))}
+    loaded = read_csv(spark, f"{tmp_path}/t", "id int, text string")
+    assert dict(loaded.collect()) == {-1: None, **dict(enumerate(texts))}
 
 
 def test_csv_errors_say_what_is_wrong(spark, tmp_path):

@@ -13,7 +13,9 @@ from fourleaf.cli import find_jobs
 from tests.support import assert_matches_statement
 
 JOBS = find_jobs()
-STATEMENTS = {path.stem: path.stem for path in sorted(Path(plans.__file__).parent.glob("*/sql/*.sql")) if path.stem in JOBS}
+STATEMENTS = {
+    path.stem: path.stem for path in sorted(Path(plans.__file__).parent.glob("*/sql/*.sql")) if path.stem in JOBS
+}
 STATEMENTS |= {
     "stream_customer_profiles": "customer_compact_profile",
     "stream_game_index": "latest_game_vectors",

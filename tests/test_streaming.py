@@ -47,7 +47,10 @@ def test_late_and_unusable_writes_replace_nothing(spark, tmp_path):
         return {"appid": appid, "embedded_at": datetime(2030, 1, day), "embedding": [value] * 64}
 
     live, landing = live_tables.live_game_vectors(spark, str(tmp_path)), tmp_path / "landing"
-    deliveries = {"first": [write(1, 5, 1.0), write(2, 5, 1.0)], "second": [write(1, 4, 9.0), write(1, 6, 0.0), write(2, 5, 2.0)]}
+    deliveries = {
+        "first": [write(1, 5, 1.0), write(2, 5, 1.0)],
+        "second": [write(1, 4, 9.0), write(1, 6, 0.0), write(2, 5, 2.0)],
+    }
     for name, writes in deliveries.items():
         deliver(landing, name, game_vectors=writes)
         live.catch_up(str(landing), SCHEMAS["game_vectors"])
@@ -56,4 +59,6 @@ def test_late_and_unusable_writes_replace_nothing(spark, tmp_path):
 
 def test_a_repeated_backfill_changes_nothing(spark, tiny_dir, tmp_path):
     for _ in range(2):
-        assert_matches_statement(live_tables.stream_money_flows(spark, tiny_dir, str(tmp_path)), tiny_dir, "money_flow_counts")
+        assert_matches_statement(
+            live_tables.stream_money_flows(spark, tiny_dir, str(tmp_path)), tiny_dir, "money_flow_counts"
+        )
