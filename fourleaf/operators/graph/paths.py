@@ -19,7 +19,7 @@ from fourleaf.operators.graph.links import NEIGHBOR, NODE, follower
 from fourleaf.operators.joins import lookup_join
 from fourleaf.operators.ordering import top_k
 from fourleaf.operators.splits import SEED, shuffle_key
-from fourleaf.workspace import checkpoint, checkpoint_counted, materialize, materialize_measured
+from fourleaf.workspace import checkpoint, checkpoint_measured, materialize, materialize_measured
 
 MAX_SOURCES = 512
 STATES_PER_BATCH = 200_000_000
@@ -36,8 +36,9 @@ def _search(start: DataFrame, advance: Callable[[DataFrame, DataFrame], DataFram
     """The levels of a search. `advance(frontier, recent)` gives the level after `frontier`."""
     levels = [checkpoint(start)]
     while True:
-        level, size = checkpoint_counted(advance(levels[-1], reduce(DataFrame.union, levels[-2:])))
-        if not size:
+        recent = reduce(DataFrame.union, levels[-2:])
+        level, found = checkpoint_measured(advance(levels[-1], recent), size=F.count("*"))
+        if not found["size"]:
             return levels
         levels.append(level)
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fourleaf.operators.sizing import shuffle_partitions
-from fourleaf.workspace import checkpoint, materialize
+from fourleaf.workspace import checkpoint, checkpoint_measured, materialize
 
 SLICE = "_slice"
 _GROUP = "_group"
@@ -69,14 +69,17 @@ def with_running_sum(
 
     Aggregate rows that tie in `order` first: a range shuffle cannot split them.
     """
-    sliced = _with_group(checkpoint(range_slices(df, [*by, *order])), by)
-    offsets = _slice_offsets(sliced.groupBy(SLICE, _GROUP).agg(F.sum(amount).alias("_amount")), "_amount")
-    so_far = Window.partitionBy(SLICE, *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        one_task_per_slice(sliced.join(materialize(offsets), [SLICE, _GROUP]))
-        .withColumns({running: F.sum(amount).over(so_far) + F.col("_before"), total: F.col("_total")})
-        .drop(SLICE, _GROUP, "_amount", "_before", "_total")
-    )
+    sliced, found = checkpoint_measured(range_slices(df, [*by, *order]), last_slice=F.max(SLICE))
+    part = Window.partitionBy(SLICE, *by)
+    if found["last_slice"]:
+        sliced = _with_group(sliced, by)
+        offsets = _slice_offsets(sliced.groupBy(SLICE, _GROUP).agg(F.sum(amount).alias("_amount")), "_amount")
+        sliced = one_task_per_slice(sliced.join(materialize(offsets), [SLICE, _GROUP]))
+        before, whole = F.col("_before"), F.col("_total")
+    else:
+        before, whole = F.lit(0), F.sum(amount).over(part)
+    so_far = F.sum(amount).over(part.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    return sliced.select(*df.columns, (before + so_far).alias(running), whole.alias(total))
 
 
 def count_repeats(df: DataFrame, by: Sequence[str], order: Sequence[str], column: str) -> DataFrame:

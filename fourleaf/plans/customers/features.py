@@ -38,18 +38,26 @@ def derive_features(histories: DataFrame, features: Sequence[Feature], keep: Seq
     return zero_undefined(histories.selectExpr("cust_id", *keep, *rules))
 
 
-def with_brand_encoding(customers: DataFrame) -> DataFrame:
+def _with_alphabetical_codes(brands: DataFrame, max_listed: int) -> DataFrame:
+    """Number rows of (favorite_brand, count) from 0: a short list directly, a longer one by range slices."""
+    listed = brands.orderBy("favorite_brand").take(max_listed + 1)
+    if len(listed) <= max_listed:
+        rows = ((*brand, code) for code, brand in enumerate(listed))
+        return small_table(brands.sparkSession, rows, "favorite_brand string, count bigint, code int")
+    numbered = with_position(brands, [], ["favorite_brand"])
+    return materialize(numbered.selectExpr(*brands.columns, "int(position - 1) AS code"))
+
+
+def with_brand_encoding(customers: DataFrame, max_listed_brands: int = 5_000) -> DataFrame:
     """Add a code and a frequency for `favorite_brand`, fitted on the train side and applied to both."""
     customers, found = materialize_measured(customers, train=F.expr("count_if(side = 'train')"))
     brands = customers.where("side = 'train'").groupBy("favorite_brand").count()
-    encoding = with_position(brands, [], ["favorite_brand"]).selectExpr(
-        "favorite_brand",
-        "int(position - 1) AS favorite_brand_encoded",
-        f"try_divide(count, {found['train']}) AS favorite_brand_freq",
+    encoded = lookup_join(customers, _with_alphabetical_codes(brands, max_listed_brands), "favorite_brand", "left")
+    return encoded.selectExpr(
+        *customers.columns,
+        "coalesce(code, -1) AS favorite_brand_encoded",
+        f"coalesce(try_divide(count, {found['train']}), 0) AS favorite_brand_freq",
     )
-    encoded = lookup_join(customers, materialize(encoding), "favorite_brand", "left")
-    unseen = {"favorite_brand_encoded": -1, "favorite_brand_freq": 0.0}
-    return encoded.fillna(unseen).select(*customers.columns, *unseen)
 
 
 def build_features(

@@ -15,8 +15,8 @@ _LISTS = ("developers", "publishers", "categories", "genres")
 PLATFORMS = ("windows", "mac", "linux")
 
 # A repeated tag keeps its first place and its last number of votes.
-_TAG_VOTES = """CASE WHEN voted IS NULL THEN array() WHEN size(voted) = size(tags) THEN voted.value
-                     ELSE transform(tags, tag -> element_at(filter(voted, entry -> entry.key = tag), -1).value) END"""
+_LAST_VOTES = "transform(tags, tag -> element_at(voted.value, -int(array_position(reverse(voted.key), tag))))"
+_TAG_VOTES = f"IF(voted IS NULL, array(), IF(size(voted) = size(tags), voted.value, {_LAST_VOTES}))"
 
 
 def typed_catalog(games: DataFrame) -> DataFrame:

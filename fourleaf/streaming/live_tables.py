@@ -1,6 +1,6 @@
 """The four results that are kept current, each with a job that backfills it from a stored table.
 
-An `out_dir` holds the result `table`, the stream's `checkpoint` and, for a backfill, the `landing` folder.
+An `out_dir` holds the result `table` and the stream's `checkpoint`; give the same one again to resume.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from fourleaf.plans.games.search import GameSearch, load_search
 from fourleaf.plans.graph.money import FLOW, MIN_TRANSACTIONS, Vocabulary, pair_tallies, recurring_flows
 from fourleaf.sources.graph_store import load_graph
 from fourleaf.sources.keyed_table import KeyedTable
-from fourleaf.sources.tables import load_table
 from fourleaf.streaming.runner import LiveTable
 from fourleaf.workspace import materialize, new_folder
 
@@ -50,14 +49,14 @@ def _running_profiles(lines: DataFrame) -> DataFrame:
 def live_customer_profiles(spark: SparkSession, out_dir: str) -> LiveTable:
     """Each customer's compact profile, from a stream of purchase lines."""
     table = KeyedTable(spark, f"{out_dir}/table", _PROFILE_SCHEMA, ["cust_id"])
-    return LiveTable(table, f"{out_dir}/checkpoint", on_stream=_running_profiles)
+    return LiveTable(table, out_dir, _PROFILE_INPUTS, on_stream=_running_profiles)
 
 
 def live_game_vectors(spark: SparkSession, out_dir: str) -> LiveTable:
     """Each game's newest usable vector, from a stream of embedding writes."""
     schema = "appid bigint, embedded_at timestamp_ntz, embedding array<float>"
     table = KeyedTable(spark, f"{out_dir}/table", schema, ["appid"])
-    return LiveTable(table, f"{out_dir}/checkpoint", on_stream=latest_vectors)
+    return LiveTable(table, out_dir, on_stream=latest_vectors)
 
 
 def live_answers(search: GameSearch, out_dir: str) -> LiveTable:
@@ -68,7 +67,7 @@ def live_answers(search: GameSearch, out_dir: str) -> LiveTable:
     def answer(requests: DataFrame) -> DataFrame:
         return recommend(search, materialize(parse_requests(requests)))
 
-    return LiveTable(table, f"{out_dir}/checkpoint", on_batch=answer)
+    return LiveTable(table, out_dir, on_batch=answer)
 
 
 def live_money_flows(
@@ -78,7 +77,8 @@ def live_money_flows(
     schema = "src bigint, dst bigint, n_transactions bigint"
     return LiveTable(
         KeyedTable(graph.nodes.sparkSession, f"{out_dir}/table", schema, ["src", "dst"]),
-        f"{out_dir}/checkpoint",
+        out_dir,
+        columns=("src", "dst", "edge_type", "action"),
         on_stream=partial(pair_tallies, vocabulary=vocabulary),
         on_batch=lambda changed: recurring_flows(graph, materialize(changed), vocabulary, min_transactions),
     )
@@ -86,26 +86,23 @@ def live_money_flows(
 
 def stream_customer_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the purchase lines and return every customer's final compact profile."""
-    out_dir = out_dir or new_folder(spark, "live-profiles")
-    lines = load_table(spark, data_dir, "purchase_lines").select(*_PROFILE_INPUTS)
-    return live_customer_profiles(spark, out_dir).backfill(lines, f"{out_dir}/landing")
+    live = live_customer_profiles(spark, out_dir or new_folder(spark, "live-profiles"))
+    return live.backfill(data_dir, "purchase_lines")
 
 
 def stream_game_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the embedding writes, late and retried ones included, and return every game's newest vector."""
-    out_dir = out_dir or new_folder(spark, "live-vectors")
-    return live_game_vectors(spark, out_dir).backfill(load_table(spark, data_dir, "game_vectors"), f"{out_dir}/landing")
+    live = live_game_vectors(spark, out_dir or new_folder(spark, "live-vectors"))
+    return live.backfill(data_dir, "game_vectors")
 
 
 def stream_search_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the search requests against a fixed catalog and return the answers, each given exactly once."""
-    out_dir = out_dir or new_folder(spark, "live-answers")
-    requests = load_table(spark, data_dir, "search_requests")
-    return live_answers(load_search(spark, data_dir), out_dir).backfill(requests, f"{out_dir}/landing")
+    live = live_answers(load_search(spark, data_dir), out_dir or new_folder(spark, "live-answers"))
+    return live.backfill(data_dir, "search_requests")
 
 
 def stream_money_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the graph's edges and return the final recurring payment ties."""
-    out_dir, graph = out_dir or new_folder(spark, "live-flows"), load_graph(spark, data_dir)
-    edges = graph.edges.select("src", "dst", "edge_type", "action")
-    return live_money_flows(graph, out_dir).backfill(edges, f"{out_dir}/landing")
+    live = live_money_flows(load_graph(spark, data_dir), out_dir or new_folder(spark, "live-flows"))
+    return live.backfill(data_dir, "graph_edges")

@@ -1,18 +1,20 @@
-"""Feeding a stream from a landing folder into a stored table."""
+"""Feeding a stream into a stored table."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from fourleaf.sources.keyed_table import KeyedTable
-from fourleaf.sources.tables import matching_paths
+from fourleaf.sources.tables import load_table, matching_paths, table_path
 
-DELIVERIES = 3
+BACKFILL_BATCHES = 3
+MAX_FILES_PER_BATCH = 10_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -25,39 +27,49 @@ def _unchanged(df: DataFrame) -> DataFrame:
 class LiveTable:
     """A stored table that a stream keeps current.
 
-    `on_stream` is the stateful part, and `on_batch` finishes the rows that a batch has changed.
+    Of the stream it reads the `columns`. `on_stream` is the stateful part, whose `checkpoint` lies in
+    `folder`, and `on_batch` finishes the rows that a batch has changed.
     """
 
     table: KeyedTable
-    checkpoint_dir: str
+    folder: str
+    columns: Sequence[str] = ("*",)
     on_stream: Transform = _unchanged
     on_batch: Transform = _unchanged
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer for any streaming source; choose a trigger and start it."""
         return (
-            self.on_stream(stream)
+            self.on_stream(stream.select(*self.columns))
             .writeStream.outputMode("update")
-            .option("checkpointLocation", self.checkpoint_dir)
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(lambda rows, batch: self.table.upsert(self.on_batch(rows), batch))
         )
 
-    def catch_up(self, landing_dir: str, schema: str, max_bytes_per_batch: int = 64 << 30) -> None:
-        """Resume from the checkpoint, take in the Parquet files that are new in `landing_dir`, and stop."""
-        files = self.table.spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_batch)
-        stream = files.option("recursiveFileLookup", True).parquet(landing_dir)
+    def catch_up(self, path: str, schema: StructType | str, files_per_batch: int = MAX_FILES_PER_BATCH) -> None:
+        """Resume from the checkpoint, take in the Parquet files that are new at `path`, and stop."""
+        files = self.table.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+        # Spark would otherwise skip a file that is a week older than the newest one it has seen.
+        stream = files.option("maxFileAge", "36500d").parquet(path)
         self.writer(stream).trigger(availableNow=True).start().awaitTermination()
 
-    def backfill(self, history: DataFrame, landing_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
-        """Stream all rows of a stored table in several deliveries, restarting for each, and read the result.
+    def backfill(self, data_dir: str, name: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
+        """Stream all rows of a stored input table in at least `batches` batches, and read the result.
 
-        Rows are dealt to deliveries by hash, so they arrive in no particular order. A delivery that
-        has landed already is not written again, which makes the backfill itself safe to repeat.
+        The table's files are streamed where they lie. If they are too few for that, its rows are dealt
+        to deliveries in the folder `landing`, and the stream is restarted for each. Either way,
+        repeating a backfill changes nothing.
         """
-        share = F.pmod(F.xxhash64(*history.columns), F.lit(deliveries))
-        for delivery in range(deliveries):
-            folder = f"{landing_dir}/delivery-{delivery}-of-{deliveries}"
-            if not matching_paths(self.table.spark, f"{folder}/_SUCCESS"):
+        spark = self.table.spark
+        history = load_table(spark, data_dir, name).select(*self.columns)
+        files_per_batch = min(len(history.inputFiles()) // batches, MAX_FILES_PER_BATCH)
+        if files_per_batch:
+            self.catch_up(table_path(data_dir, name), history.schema, files_per_batch)
+            return self.table.read()
+        share = F.pmod(F.xxhash64(*history.columns), F.lit(batches))
+        for delivery in range(batches):
+            folder = f"{self.folder}/landing/delivery-{delivery}-of-{batches}"
+            if not matching_paths(spark, f"{folder}/_SUCCESS"):
                 history.where(share == delivery).write.parquet(folder)
-            self.catch_up(landing_dir, history.schema.toDDL())
+            self.catch_up(f"{self.folder}/landing/*", history.schema)
         return self.table.read()

@@ -10,7 +10,6 @@ from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -42,13 +41,6 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def checkpoint_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Like `checkpoint`, and count the rows during the same pass."""
-    observation = Observation()
-    saved = checkpoint(df.observe(observation, F.expr("count(*) AS rows")))
-    return saved, observation.get["rows"]
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write `df` as a table and read it back.
 
@@ -60,11 +52,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _measured(
+    save: Callable[[DataFrame], DataFrame], df: DataFrame, measures: dict[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    saved = save(df.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    return saved, observation.get
+
+
+def checkpoint_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `checkpoint`, and evaluate whole-table aggregates during the same pass."""
+    return _measured(checkpoint, df, measures)
+
+
 def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and evaluate whole-table aggregates during the same pass."""
-    observation = Observation()
-    table = materialize(df.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return table, observation.get
+    return _measured(materialize, df, measures)
 
 
 def concurrently(

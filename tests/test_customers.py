@@ -14,7 +14,14 @@ from fourleaf.plans.customers.feature_catalog import BEHAVIOUR, FEATURE_NAMES
 from fourleaf.plans.customers.history import purchase_histories
 from fourleaf.plans.customers.profiles import purchase_distinct_estimates
 from fourleaf.sources.tables import load_table
-from tests.support import assert_same_rows, principal_axes, read_report, stated_rows, write_tables
+from tests.support import (
+    assert_matches_statement,
+    assert_same_rows,
+    principal_axes,
+    read_report,
+    stated_rows,
+    write_tables,
+)
 
 
 def line(cust_id, day, **cells):
@@ -56,6 +63,12 @@ def test_huge_customers_get_the_same_features(cluster, odd_dir):
     assert_same_rows(found.collect(), expected)
 
 
+def test_a_long_list_of_brands_gets_the_same_codes(spark, data_dir):
+    favorites = features.purchase_histories(*inputs(spark, data_dir)).select("cust_id", "side", "favorite_brand")
+    encoded = features.with_brand_encoding(favorites, max_listed_brands=1)
+    assert_matches_statement(encoded, data_dir, "favorite_brand_encoding")
+
+
 def test_features_as_of_a_day(spark, tmp_path):
     lines = [line(1, 1, sale_revenue=-1.0), line(1, 5, prod_size="40"), line(1, 20, sale_revenue=99.0), line(2, 25)]
     folder = write_tables(tmp_path, purchase_lines=lines, customer_targets=[])

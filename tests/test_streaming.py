@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from fourleaf.sources.keyed_table import KeyedTable
 from fourleaf.sources.schemas import SCHEMAS
+from fourleaf.sources.tables import load_table, table_path
 from fourleaf.streaming import live_tables
 from tests.support import assert_matches_statement, write_tables
 
@@ -31,11 +32,12 @@ def test_a_crash_between_write_and_commit_applies_nothing_twice(spark, tmp_path)
 
     live, landing = live_tables.live_customer_profiles(spark, str(tmp_path)), tmp_path / "landing"
     deliver(landing, "first", purchase_lines=[line(20, 10.0, "A"), line(20, None, None)])
-    live.catch_up(str(landing), SCHEMAS["purchase_lines"])
+    live.catch_up(f"{landing}/*", SCHEMAS["purchase_lines"])
     deliver(landing, "late", purchase_lines=[line(20, 10.0, "A"), line(1, 40.0, "a")])
+    crashing = replace(live, table=CrashesAfterWriting(**vars(live.table)))
     with pytest.raises(StreamingQueryException, match="made-up crash"):
-        replace(live, table=CrashesAfterWriting(**vars(live.table))).catch_up(str(landing), SCHEMAS["purchase_lines"])
-    live.catch_up(str(landing), SCHEMAS["purchase_lines"])
+        crashing.catch_up(f"{landing}/*", SCHEMAS["purchase_lines"])
+    live.catch_up(f"{landing}/*", SCHEMAS["purchase_lines"])
 
     (profile,) = live.table.read().collect()
     assert (profile.total_rev, profile.avg_rev, profile.total_items, profile.avg_discount) == (60, 20, 4, None)
@@ -53,7 +55,7 @@ def test_late_and_unusable_writes_replace_nothing(spark, tmp_path):
     }
     for name, writes in deliveries.items():
         deliver(landing, name, game_vectors=writes)
-        live.catch_up(str(landing), SCHEMAS["game_vectors"])
+        live.catch_up(f"{landing}/*", SCHEMAS["game_vectors"])
     assert {row.appid: row.embedding[0] for row in live.table.read().collect()} == {1: 1.0, 2: 2.0}
 
 
@@ -62,3 +64,10 @@ def test_a_repeated_backfill_changes_nothing(spark, tiny_dir, tmp_path):
         assert_matches_statement(
             live_tables.stream_money_flows(spark, tiny_dir, str(tmp_path)), tiny_dir, "money_flow_counts"
         )
+
+
+def test_a_table_of_many_files_is_streamed_in_place(spark, tiny_dir, tmp_path):
+    load_table(spark, tiny_dir, "game_vectors").repartition(3).write.parquet(table_path(tmp_path, "game_vectors"))
+    live = live_tables.live_game_vectors(spark, f"{tmp_path}/live")
+    assert_matches_statement(live.backfill(str(tmp_path), "game_vectors"), tiny_dir, "latest_game_vectors")
+    assert live.table.batches() == [0, 1, 2] and not (tmp_path / "live/landing").exists()
