@@ -61,7 +61,7 @@ def in_training_layout(rows: DataFrame, id_column: str, size: int) -> DataFrame:
     Training makes hundreds of passes, and small tables get few partitions to keep each one cheap.
     """
     busy = min(math.ceil(size / _MIN_ROWS_PER_PARTITION), rows.sparkSession.sparkContext.defaultParallelism)
-    partitions = max(busy, math.ceil(size / _MAX_ROWS_PER_PARTITION), 1)
+    partitions = max(busy, math.ceil(size / _MAX_ROWS_PER_PARTITION), 2)
     return checkpoint(rows.repartition(partitions, id_column).sortWithinPartitions(id_column))
 
 

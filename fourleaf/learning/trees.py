@@ -6,12 +6,14 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Any, NamedTuple
 
+import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fourleaf.functions.vectors import constant_vector
 from fourleaf.learning.models import Constant, Model, with_vector
 from fourleaf.operators.splits import SEED
 from fourleaf.workspace import new_folder
@@ -95,16 +97,11 @@ class ChanceTrees:
         return scored.withColumn(output, vector_to_array("_chances")[1]).drop("vector", "_output", "_odds", "_chances")
 
 
-def _prepare(rows: DataFrame, settings: TreeSettings) -> tuple[DataFrame, Row, dict[str, Any]]:
-    """The rows as Spark ML wants them, a summary of them, and the parameters that both learners share."""
+def _prepare(rows: DataFrame, settings: TreeSettings, statistic: Column) -> tuple[DataFrame, Any, dict[str, Any]]:
+    """The rows as Spark ML wants them, a statistic of them, and the parameters that both learners share."""
     validates = F.pmod(F.xxhash64(F.lit(settings.seed), "features"), F.lit(_ONE_IN_VALIDATES)) == 0
     rows = with_vector(rows.select("features", "y", validates.alias("_validates")))
-    summary = rows.selectExpr(
-        "count(*) AS size",
-        "count_if(_validates) AS validating",
-        "coalesce(avg(y), 0) AS mean",
-        "least(avg(abs(y)), stddev_pop(y) / 2) AS typical_error",
-    ).first()
+    size, validating, measured = rows.agg(F.count("*"), F.count_if("_validates"), statistic).first()
     parameters = {
         "featuresCol": "vector",
         "predictionCol": "_output",
@@ -115,26 +112,33 @@ def _prepare(rows: DataFrame, settings: TreeSettings) -> tuple[DataFrame, Row, d
         "featureSubsetStrategy": str(float(settings.feature_share)),
         "seed": settings.seed,
     }
-    if settings.early_stopping and 0 < summary.validating < summary.size:
+    if settings.early_stopping and 0 < validating < size:
         parameters |= {"validationIndicatorCol": "_validates", "validationTol": _MIN_RELATIVE_PROGRESS}
-    return rows, summary, parameters
+    return rows, measured, parameters
 
 
 def fit_amount_trees(rows: DataFrame, settings: TreeSettings = TreeSettings()) -> Model:
-    """Learn `y`, aiming at least absolute error."""
-    rows, summary, parameters = _prepare(rows, settings)
-    if not summary.typical_error:
-        return Constant(summary.mean)
-    unit = summary.typical_error * _ERRORS_PER_UNIT
+    """Learn `y`, aiming at least absolute error.
+
+    Spark fits the first tree by squared error, where a few huge labels would dominate. Labels are
+    therefore capped at their 99th percentile, which moves no median below it.
+    """
+    levels = constant_vector(percent / 100 for percent in range(1, 100))
+    rows, percentiles, parameters = _prepare(rows, settings, F.percentile_approx("y", levels))
+    if not percentiles or percentiles[0] == percentiles[-1]:
+        return Constant(percentiles[0] if percentiles else 0.0)
+    typical_error = min(np.abs(percentiles).mean(), np.std(percentiles) / 2)
+    unit = float(typical_error * _ERRORS_PER_UNIT)
+    labelled = rows.withColumn("label", F.least("y", F.lit(percentiles[-1])) / unit)
     learner = GBTRegressor(lossType="absolute", stepSize=settings.learning_rate, **parameters)
-    return AmountTrees(rows.sparkSession, learner.fit(rows.withColumn("label", F.col("y") / unit)), unit)
+    return AmountTrees(rows.sparkSession, learner.fit(labelled), unit)
 
 
 def fit_chance_trees(rows: DataFrame, settings: TreeSettings = TreeSettings()) -> Model:
     """Learn the probability that `y` is positive."""
-    rows, summary, parameters = _prepare(rows.withColumn("y", F.expr("double(y > 0)")), settings)
-    if not summary.typical_error:
-        return Constant(summary.mean)
+    rows, share, parameters = _prepare(rows.withColumn("y", F.expr("double(y > 0)")), settings, F.avg("y"))
+    if share in (None, 0, 1):
+        return Constant(share or 0.0)
     learner = GBTClassifier(stepSize=min(settings.learning_rate * _ODDS_STEP_FACTOR, 1.0), **parameters)
     model = learner.fit(rows.withColumnRenamed("y", "label"))
     return ChanceTrees(model.setRawPredictionCol("_odds").setProbabilityCol("_chances"))

@@ -8,39 +8,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from fourleaf.operators.sizing import fits_broadcast, shuffle_partitions
+from fourleaf.functions.vectors import constant
+from fourleaf.operators.sizing import estimated_bytes, fits_broadcast, shuffle_partitions
 
 _SALT = "_salt"
-_FINEST_SUPPORT = 1e-4
+_SALTS_PER_PARTITION = 8
+_BYTES_COUNTED_WHOLE = 64 << 20
+_SAMPLED_SHARE = 0.005
+
+
+def _hot_keys(hashes: DataFrame) -> dict[int, int]:
+    """The number of salts for each `key` that would fill more than half of an even shuffle partition.
+
+    A sample is enough for a large input: a mistake costs balance, never rows.
+    """
+    partitions = shuffle_partitions(hashes)
+    if estimated_bytes(hashes) > _BYTES_COUNTED_WHOLE:
+        hashes = hashes.sample(_SAMPLED_SHARE, seed=0)
+    counts = hashes.groupBy("key").count()
+    filled = counts.withColumn("filled", F.col("count") * partitions / counts.agg(F.sum("count")).scalar())
+    hot = filled.where("filled > 0.5").select("key", F.ceil(F.col("filled") * _SALTS_PER_PARTITION))
+    return dict(hot.take(2 * partitions))
 
 
 class SaltedRows:
     """The side of a join in which a key may be very frequent.
 
-    One pass over the key columns finds the keys that could overfill a shuffle partition. Their
-    rows are salted across all partitions, and only their partners on the other side are replicated.
-    `keys_like` is a cheaper frame with the same key distribution, for when `rows` is costly to
-    compute twice.
+    The rows of each hot key are salted in proportion to their number, and only their partners on the
+    other side are replicated. `keys_like` is a cheaper frame with the same key distribution, for when
+    `rows` is costly to compute twice.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], keys_like: DataFrame | None = None):
-        salts = shuffle_partitions(rows)
-        # The partition id spreads even exact copies, and unlike a random number it stays the same when a
-        # task is run again. One more column spreads the rows of a single partition; all would defeat pruning.
-        others = [field.name for field in rows.drop(*keys).schema if isinstance(field.dataType, AtomicType)]
-        row_salt = F.pmod(F.hash(F.spark_partition_id(), *others[:1]), F.lit(salts))
         # Both sides must hash a key alike, even where one holds it in a narrower type.
-        key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-        hashes = (rows if keys_like is None else keys_like).select(key_hash.alias("key"))
-        hot = hashes.freqItems(["key"], max(0.5 / salts, _FINEST_SUPPORT)).first()[0]
-        is_hot = key_hash.isin(hot)
-        self._keys = [*keys, _SALT]
-        self._rows = rows.withColumn(_SALT, F.when(is_hot, row_salt).otherwise(0))
-        self._every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        hot = _hot_keys((rows if keys_like is None else keys_like).select(key_hash.alias("key")))
+        by_key = F.map_from_arrays(constant(list(hot), "array<bigint>"), constant(list(hot.values()), "array<int>"))
+        self._salts = F.when(key_hash.isin(*hot), by_key[key_hash]).otherwise(1) if hot else None
+        self._rows, self._keys = rows, list(keys)
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join to a table with few rows per key. `how` is inner, left, semi or anti."""
-        return self._rows.join(table.withColumn(_SALT, F.explode(self._every_salt)), self._keys, how).drop(_SALT)
+        if self._salts is None:
+            return self._rows.join(table, self._keys, how)
+        # The partition id spreads even exact copies, and unlike a random number it stays the same when a
+        # task is run again. One more column spreads the rows of a single partition; all would defeat pruning.
+        others = [field.name for field in self._rows.drop(*self._keys).schema if isinstance(field.dataType, AtomicType)]
+        salted = self._rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *others[:1]), self._salts))
+        replicated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salts - 1)))
+        return salted.join(replicated, [*self._keys, _SALT], how).drop(_SALT)
 
 
 def lookup_join(

@@ -14,5 +14,6 @@ SCORE_DECIMALS = 9
 
 def best_matches(scored: DataFrame, k: int) -> DataFrame:
     """Each query's `k` highest scores. Scores are compared rounded, and ties go to the lowest item."""
-    order = [F.round("score", SCORE_DECIMALS).desc(), "item"]
+    # Spark's `round` goes through decimal text, which is too slow for every pair.
+    order = [F.rint(F.col("score") * 10**SCORE_DECIMALS).desc(), "item"]
     return top_k(scored, ["query"], order, k).select("query", "rank", "item", "score")

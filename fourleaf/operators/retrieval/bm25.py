@@ -23,12 +23,14 @@ _FILLER_TERM = "' '"
 
 
 def _postings(documents: DataFrame) -> DataFrame:
-    """One row per item and term. Equal tokens are adjacent, so `tf` is a run length and needs no shuffle."""
+    """One row per item and term. In the sorted tokens `tf` is a run length, so it needs no shuffle."""
     run_ends = "filter(sequence(1, size(tokens)), i -> NOT tokens[i - 1] <=> get(tokens, i))"
     length = "bigint(last - coalesce(get(ends, i - 1), 0))"
     runs = f"transform(ends, (last, i) -> struct(tokens[last - 1] AS term, {length} AS tf))"
-    return documents.withColumn("ends", F.expr(run_ends)).selectExpr(
-        "item", "eligible", "bigint(size(tokens)) AS doc_length", f"inline({runs})"
+    return (
+        documents.withColumn("tokens", F.sort_array("tokens"))
+        .withColumn("ends", F.expr(run_ends))
+        .selectExpr("item", "bigint(size(tokens)) AS doc_length", f"inline({runs})")
     )
 
 
@@ -44,7 +46,7 @@ class Bm25Index:
     def build(cls, items: DataFrame) -> Bm25Index:
         """Index rows of (item, eligible, text)."""
         documents, corpus = materialize_measured(
-            items.selectExpr("item", "eligible", f"sort_array({_TOKENS}) AS tokens"),
+            items.selectExpr("item", "eligible", f"{_TOKENS} AS tokens"),
             size=F.count("*"),
             mean_length=F.avg(F.size("tokens")),
         )
@@ -70,16 +72,20 @@ class Bm25Index:
             .agg(F.sum("idf").alias("weight"))
             .union(queries.selectExpr("query", "restricted", _FILLER_TERM, "0D"))
         )
-        saturation = f"tf * {K1 + 1}D / (tf + {K1}D * ({1 - B}D + {B}D * doc_length / {self.mean_length}D))"
-        hits = (
-            lookup_join(_postings(self.documents), weights.select("term").distinct(), "term", "semi")
-            .selectExpr("item", "eligible", "term", f"{saturation} AS strength")
-            .union(self._fillers(k).selectExpr("item", "eligible", _FILLER_TERM, "0D"))
+        occurrences = self.documents.selectExpr("item", "eligible", "size(tokens) AS length", "explode(tokens) AS term")
+        hits = lookup_join(occurrences, weights.select("term").distinct(), "term", "semi").unionByName(
+            self._fillers(k).selectExpr("*", "0 AS length", f"{_FILLER_TERM} AS term")
         )
         # With an item's hits in one partition, the far more numerous (query, item) pairs are summed
         # and cut to the best where they arise.
+        damping = f"{K1}D * ({1 - B}D + {B}D * length / {self.mean_length}D)"
+        strengths = (
+            hits.repartition(shuffle_partitions(hits), "item")
+            .groupBy(*hits.columns)
+            .agg(F.expr(f"count(*) * {K1 + 1}D / (count(*) + {damping}) AS strength"))
+        )
         scored = (
-            lookup_join(hits.repartition(shuffle_partitions(hits), "item"), weights, "term", keys_like=hits)
+            lookup_join(strengths, weights, "term", keys_like=hits)
             .where("eligible OR NOT restricted")
             .groupBy("query", "item")
             .agg(F.expr("sum(weight * strength) AS score"))

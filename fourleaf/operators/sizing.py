@@ -20,7 +20,7 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.sparkSession._jconf.numShufflePartitions()
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

@@ -16,7 +16,12 @@ from tests.odd_data import write_odd_copy
 def spark():
     session = build_session(
         "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"},
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.crossJoin.enabled": "false",
+            "spark.driver.memory": "6g",
+            "spark.ui.showConsoleProgress": "false",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -15,6 +15,7 @@ from fourleaf.learning.linear import fit_monotone, fit_tweedie
 from fourleaf.learning.models import Constant, cross_validate, in_training_layout
 from fourleaf.learning.trees import TreeSettings, fit_amount_trees
 from fourleaf.plans.customers import LABEL
+from fourleaf.plans.customers.feature_catalog import FEATURE_NAMES
 from fourleaf.plans.forecasting import forecasts, holdout_models, interpretation, tuning
 from fourleaf.sources.tables import small_table
 from tests.support import rank_correlation, read_report, run_together, stated_rows
@@ -212,6 +213,17 @@ def test_no_model_sees_its_own_fold(spark):
     assert sorted(scored.select("id", "p").collect()) == [(0, 110), (1, 101), (2, 11), (3, 11), (3, 101), (3, 110)]
 
 
+@pytest.mark.parametrize("fit", [fit_amount_trees, fit_tweedie])
+@pytest.mark.parametrize("giant_label", [0.0, 1e7])
+def test_one_giant_account_does_not_spoil_a_model(spark, customers, fit, giant_label):
+    train = customers.dropna(subset=LABEL)
+    values = train[list(FEATURE_NAMES)].astype(float)
+    giant = customers.loc[customers.total_spent.idxmax(), list(FEATURE_NAMES)] * 1000
+    rows = learning_rows(spark, [giant, *values.to_numpy()], [giant_label, *train[LABEL]])
+    others = fit(rows).score(rows.where("id > 0"), "p").select("y", "p").toPandas()
+    assert error(others, "p") < median_error(others) and rank_correlation(others.y, others.p) > 0.5
+
+
 def test_training_stops_early_on_noise(spark):
     chance = np.random.default_rng(2)
     rows = learning_rows(spark, chance.random((400, 3)), chance.random(400))
