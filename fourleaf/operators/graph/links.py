@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourleaf.operators.joins import SaltedRows, lookup_join
-from fourleaf.operators.sizing import fits_broadcast
+from fourleaf.operators.sizing import fits_broadcast, is_tiny, shuffle_partitions
 from fourleaf.workspace import materialize
 
 NODE = ["network", "node"]
@@ -23,13 +24,22 @@ def undirected_links(arcs: DataFrame) -> DataFrame:
 
 
 def follower(links: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that joins rows keyed by node to their links, for use at every step of a traversal.
+    """A function that joins checkpointed rows keyed by node to their links, for every step of a traversal.
 
-    Links that fit are broadcast. Otherwise the links of hubs are salted, once for all steps.
+    Links that fit are broadcast. Otherwise the links of hubs are salted, once for all steps. A few rows
+    at a hub fan out to very many, so the join keeps all its tasks however small its input is.
     """
-    if fits_broadcast(links):
-        return lambda rows: rows.join(F.broadcast(links), NODE)
-    return SaltedRows(links, NODE).join
+    tasks = shuffle_partitions(links)
+    if not fits_broadcast(links):
+        return partial(SaltedRows(links, NODE).join, tasks=tasks)
+    can_fan_out = not is_tiny(links)
+
+    def follow(rows: DataFrame) -> DataFrame:
+        if can_fan_out and rows.rdd.getNumPartitions() < tasks:
+            rows = rows.repartition(tasks)
+        return rows.join(F.broadcast(links), NODE)
+
+    return follow
 
 
 def contract(links: DataFrame, groups: DataFrame) -> DataFrame:

@@ -47,16 +47,20 @@ class SaltedRows:
         self._salts = F.when(key_hash.isin(*hot), by_key[key_hash]).otherwise(1) if hot else None
         self._rows, self._keys = rows, list(keys)
 
-    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Join to a table with few rows per key. `how` is inner, left, semi or anti."""
-        if self._salts is None:
-            return self._rows.join(table, self._keys, how)
-        # The partition id spreads even exact copies, and unlike a random number it stays the same when a
-        # task is run again. One more column spreads the rows of a single partition; all would defeat pruning.
-        others = [field.name for field in self._rows.drop(*self._keys).schema if isinstance(field.dataType, AtomicType)]
-        salted = self._rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *others[:1]), self._salts))
-        replicated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salts - 1)))
-        return salted.join(replicated, [*self._keys, _SALT], how).drop(_SALT)
+    def join(self, table: DataFrame, how: str = "inner", tasks: int | None = None) -> DataFrame:
+        """Join to a table with few rows per key. `how` is inner, left, semi or anti.
+
+        `tasks` fixes the number of tasks, which Spark otherwise chooses by the size of the inputs.
+        """
+        rows, keys = self._rows, self._keys
+        if self._salts is not None:
+            # The partition id spreads even exact copies, and unlike a random number it stays the same when a
+            # task is run again. One more column spreads the rows of a partition; all would defeat pruning.
+            others = [field.name for field in rows.drop(*keys).schema if isinstance(field.dataType, AtomicType)]
+            rows = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *others[:1]), self._salts))
+            table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salts - 1)))
+            keys = [*keys, _SALT]
+        return (rows.repartition(tasks, *keys) if tasks else rows).join(table, keys, how).drop(_SALT)
 
 
 def lookup_join(

@@ -18,6 +18,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def is_tiny(df: DataFrame) -> bool:
+    """Whether starting more tasks would cost more than the work that they would share."""
+    return estimated_bytes(df) <= _BYTES_WORTH_SHARING
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return df.sparkSession._jconf.numShufflePartitions()
@@ -26,8 +31,9 @@ def shuffle_partitions(df: DataFrame) -> int:
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Share an input with too few splits to keep every core busy; leave large and tiny ones alone."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    worthwhile = _BYTES_WORTH_SHARING < estimated_bytes(df) < cores * _BYTES_PER_CORE
-    return df.repartition(cores, *keys) if worthwhile else df
+    if is_tiny(df) or estimated_bytes(df) >= cores * _BYTES_PER_CORE:
+        return df
+    return df.repartition(cores, *keys)
 
 
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
