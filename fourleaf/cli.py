@@ -59,8 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser, jobs = _parser(), find_jobs()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        print("".join(f"{name:32}{inspect.getdoc(job).splitlines()[0]}\n" for name, job in jobs.items()), end="")
         return
     if options.job not in jobs:
         parser.error(f"unknown job {options.job!r}; see 'fourleaf list'")

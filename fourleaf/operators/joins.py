@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -81,11 +81,8 @@ def substring_join(rows: DataFrame, text: str, terms: DataFrame, term: str, stem
     """
     stems = terms.withColumn("_stem", F.substring(term, 1, stem_length))
     lengths = stems.agg(F.collect_set(F.length("_stem"))).first()[0]
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
-
-    def pieces(length: int) -> Column:
-        return F.transform(starts, lambda start: F.substring(text, start, length))
-
-    found = F.array_distinct(F.concat(*(pieces(length) for length in lengths or [stem_length])))
+    # A look-ahead consumes nothing, so it captures the overlapping pieces at all positions.
+    pieces = (F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))"), 1) for length in lengths or [stem_length])
+    found = F.array_distinct(F.concat(*pieces))
     hits = lookup_join(rows.withColumn("_stem", F.explode(found)), stems, "_stem")
     return hits.where(F.contains(text, term)).drop("_stem")

@@ -102,7 +102,8 @@ def place_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = _watched_place_terms(load_table(spark, data_dir, "name_aliases"))
     matches = _name_matches(graph.nodes.where("label = 'Location'"), terms)
     places = materialize(matches.selectExpr("node_id AS location_id", "name AS location_name").distinct())
-    return claims_placing(graph, graph.labelled("Entity", "entity_id", "entity_name"), places, "mentions")
+    everyone = graph.labelled("Entity", "entity_id", "entity_name")
+    return claims_placing(graph, everyone, places).withColumnRenamed("count", "mentions")
 
 
 def claim_cluster_sizes(spark: SparkSession, data_dir: str, examples: int = 5) -> DataFrame:

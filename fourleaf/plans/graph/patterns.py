@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from fourleaf.operators.cooccurrence import count_shared_keys
 from fourleaf.operators.graph.property_graph import PropertyGraph
 from fourleaf.operators.joins import lookup_join
-from fourleaf.workspace import materialize
 
 RELATED_TO = "RELATED_TO"
 ENDS = ("src", "src_name", "dst", "dst_name")
@@ -27,16 +26,12 @@ def claim_edges(graph: PropertyGraph, edge_type: str, target: str) -> DataFrame:
     return lookup_join(edges, graph.labelled("Claim", "claim"), "claim", "semi")
 
 
-def claims_placing(graph: PropertyGraph, entities: DataFrame, places: DataFrame, count: str) -> DataFrame:
-    """Count the distinct claims that have one of the entities as actor or target and lie at one of the places.
+def claims_placing(graph: PropertyGraph, entities: DataFrame, places: DataFrame, at_least: int = 1) -> DataFrame:
+    """Per entity and place, the `count` of distinct claims at the place that have the entity as actor or target.
 
     `entities` has (entity_id, entity_name) and `places` (location_id, location_name).
     """
     located = lookup_join(claim_edges(graph, "AT_LOCATION", "location_id"), places, "location_id").distinct()
     roles = graph.typed("ACTOR", "TARGET").selectExpr("src AS claim", "dst AS entity_id")
     involved = lookup_join(roles, entities, "entity_id").distinct()
-    return (
-        lookup_join(involved, materialize(located), "claim", keys_like=roles)
-        .groupBy("entity_id", "entity_name", "location_id", "location_name")
-        .agg(F.count("*").alias(count))
-    )
+    return count_shared_keys(involved, located, "claim", at_least, keys_like=roles)

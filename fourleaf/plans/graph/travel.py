@@ -37,7 +37,7 @@ def member_visits(graph: PropertyGraph, cotravel: DataFrame, min_claims: int = M
     members = cotravel.selectExpr("stack(2, src, src_name, dst, dst_name) AS (entity_id, entity_name)").distinct()
     specific = ~F.lower("location_name").isin(*VAGUE_PLACES)
     places = graph.labelled("Location", "location_id", "location_name").where(specific)
-    return claims_placing(graph, materialize(members), places, "weight").where(F.col("weight") >= min_claims)
+    return claims_placing(graph, materialize(members), places, min_claims).withColumnRenamed("count", "weight")
 
 
 def place_merges(graph: PropertyGraph, aliases: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fourleaf.operators import ordering, quantiles, splits
+from fourleaf.operators.cooccurrence import count_shared_keys
 from fourleaf.operators.correlation import correlation_matrix, spearman
 from fourleaf.operators.joins import lookup_join, substring_join
 from fourleaf.operators.nearest import KnownValues
@@ -109,13 +110,26 @@ def test_a_salted_join_spreads_the_hot_key(cluster):
 
 
 def test_substring_join_finds_terms_of_any_length(spark):
-    texts, terms = ["port a port", "sport", "po", "", None], ["port", "port a", "t", "", "portal"]
+    texts, terms = ["port a port", "s\nport", "𝒜po", "", None], ["port", "port a", "t", "", "portal", "𝒜p", "s\np"]
     found = substring_join(
         small_table(spark, zip(texts), "text string"), "text", small_table(spark, zip(terms), "term string"), "term"
     )
     assert_same_rows(found.collect(), [(text, term) for text in texts[:-1] for term in terms if term in text])
 
 
+@pytest.mark.parametrize("at_least", [1, 2, 3])
+def test_shared_keys_are_counted_around_crowded_ones(spark, at_least):
+    chance = np.random.default_rng(at_least)
+    sizes = [12, 12, 12, *[2] * 40]
+    left, right = (
+        [(key, one) for key, size in enumerate(sizes) for one in chance.permutation(20)[:size]] for _ in "lr"
+    )
+    shared = Counter((person, place) for key, person in left for other, place in right if key == other)
+    sides = small_table(spark, left, "key int, person int"), small_table(spark, right, "key int, place int")
+    counted = count_shared_keys(*sides, "key", at_least, max_fan_out=5)
+    assert_same_rows(counted.collect(), [(*pair, count) for pair, count in shared.items() if count >= at_least])
+
+
 def test_collecting_too_much_is_refused(spark):
     with pytest.raises(ValueError, match="At most 3 models"):
         collect_at_most(spark.range(4), 3, "models")
