@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fourleaf.operators.sizing import shuffle_partitions
+from fourleaf.operators.sizing import broadcast_if_it_fits, shuffle_partitions
 from fourleaf.workspace import checkpoint, checkpoint_measured, materialize
 
 SLICE = "_slice"
@@ -31,6 +31,11 @@ def one_task_per_slice(sliced: DataFrame) -> DataFrame:
     return sliced.repartitionById(shuffle_partitions(sliced), SLICE)
 
 
+def with_slice_summary(sliced: DataFrame, summary: DataFrame, *more_keys: str) -> DataFrame:
+    """Join what each slice inherits from the others to its rows."""
+    return sliced.join(broadcast_if_it_fits(materialize(summary)), [SLICE, *more_keys])
+
+
 def _with_group(df: DataFrame, by: Sequence[str]) -> DataFrame:
     # As a struct, a group joins to itself even when it has null keys or no keys at all.
     return df.withColumn(_GROUP, F.struct(F.lit(True).alias("_all"), *by))
@@ -56,7 +61,7 @@ def with_position(
     parts = sliced.groupBy(SLICE, _GROUP).agg(F.expr("min(_row) AS _first"), F.expr("count(*) AS _rows"))
     offsets = _slice_offsets(parts, "_rows").selectExpr(SLICE, _GROUP, "_before - _first + 1 AS _shift", "_total")
     return (
-        sliced.join(materialize(offsets), [SLICE, _GROUP])
+        with_slice_summary(sliced, offsets, _GROUP)
         .withColumns({position: F.expr("_row + _shift"), size: F.col("_total")})
         .drop(SLICE, _GROUP, "_row", "_shift", "_total")
     )
@@ -74,7 +79,7 @@ def with_running_sum(
     if found["last_slice"]:
         sliced = _with_group(sliced, by)
         offsets = _slice_offsets(sliced.groupBy(SLICE, _GROUP).agg(F.sum(amount).alias("_amount")), "_amount")
-        sliced = one_task_per_slice(sliced.join(materialize(offsets), [SLICE, _GROUP]))
+        sliced = one_task_per_slice(with_slice_summary(sliced, offsets, _GROUP))
         before, whole = F.col("_before"), F.col("_total")
     else:
         before, whole = F.lit(0), F.sum(amount).over(part)

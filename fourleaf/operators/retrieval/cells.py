@@ -21,6 +21,7 @@ from fourleaf.operators.retrieval.cosine import (
     QUERIES_PER_BLOCK,
     QUERY_COLUMNS,
     match_blocks,
+    nearest_items,
     unit_vectors,
 )
 from fourleaf.operators.splits import SEED, uniform_draw
@@ -81,9 +82,11 @@ class CellIndex:
         and at least `min_items`. A restricted query therefore travels further.
         """
         centroids, sizes = self.centroids, self.sizes
+        if not len(centroids):
+            return nearest_items(queries, self.items, k)
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches if len(centroids) else ():
+            for batch in batches:
                 route = _remoteness(batch, centroids).argsort(axis=1)
                 on_offer = np.take_along_axis(sizes[np.asarray(batch["restricted"]).astype(int)], route, axis=1)
                 wanted = np.maximum(share * on_offer.sum(axis=1, keepdims=True), max(min_items, k))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
-_BYTES_WORTH_SHARING = 128 << 10
+TINY_TABLE_SETTING = "spark.fourleaf.tinyTableBytes"
+
+_TINY_TABLE_BYTES = 128 << 10
 _BYTES_PER_CORE = 8 << 20
 
 
@@ -13,14 +16,23 @@ def estimated_bytes(df: DataFrame) -> int:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _tiny_bytes(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(TINY_TABLE_SETTING, str(_TINY_TABLE_BYTES)))
 
 
 def is_tiny(df: DataFrame) -> bool:
     """Whether starting more tasks would cost more than the work that they would share."""
-    return estimated_bytes(df) <= _BYTES_WORTH_SHARING
+    return estimated_bytes(df) <= _tiny_bytes(df)
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the table is tiny, or its estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(df) <= max(df.sparkSession._jconf.autoBroadcastJoinThreshold(), _tiny_bytes(df))
+
+
+def broadcast_if_it_fits(df: DataFrame) -> DataFrame:
+    """For joins whose keys are known to be even. Where they may not be, use `lookup_join`."""
+    return F.broadcast(df) if fits_broadcast(df) else df
 
 
 def shuffle_partitions(df: DataFrame) -> int:

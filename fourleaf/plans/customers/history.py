@@ -112,7 +112,7 @@ def _line_facts(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def _ordinary_histories(facts: DataFrame) -> DataFrame:
-    """For customers whose number of lines is known to be small."""
+    """For customers within `max_lines_per_task`, which bounds the window and every collected list."""
     # Copies sort next to each other, so one sort finds both them and the brand bought before.
     in_order = f"OVER (PARTITION BY cust_id ORDER BY {', '.join(_TIME_ORDER)}, prod_brand, fingerprint)"
     lines = facts.selectExpr(

@@ -1,6 +1,6 @@
 """What the jobs return, stated independently in DuckDB SQL. The tests hold the jobs to it.
 
-The statements lie in each domain's `sql` folder. A first line `-- uses: a, b` makes the statements
+The statements lie in the `sql` folder beside their jobs. A first line `-- uses: a, b` makes the statements
 `a` and `b` available as tables.
 """
 
@@ -15,7 +15,7 @@ def _collect(name: str, found: dict[str, str]) -> None:
     """Add the statement to `found`, after everything that it uses."""
     if name in found:
         return
-    (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
+    (path,) = Path(__file__).parent.glob(f"**/sql/{name}.sql")
     text = path.read_text(encoding="utf-8")
     if text.startswith(_USES):
         header, _, text = text.partition("\n")

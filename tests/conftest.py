@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from fourleaf.operators.sizing import TINY_TABLE_SETTING
 from fourleaf.plans.customers import features
 from fourleaf.session import build_session
 from fourleaf.workspace import materialize
@@ -32,6 +33,7 @@ def cluster(spark):
     """A session that treats small data as large: no table fits a broadcast, and no shuffle is coalesced."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(TINY_TABLE_SETTING, "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     return session

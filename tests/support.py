@@ -11,9 +11,9 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fourleaf.plans.statements import statement
 from fourleaf.sources.schemas import SCHEMAS
 from fourleaf.sources.tables import table_path
+from fourleaf.statements import statement
 from fourleaf.workspace import concurrently
 
 
