@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +19,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Only `materialize` adds to these, so nothing but its own, freshly named folders can ever be removed.
+_FOLDER_OF_STAGE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_FOLDERS_OF_SCOPE: ContextVar[set[str]] = ContextVar("folders_of_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may leave it unset."""
@@ -49,7 +56,46 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = new_folder(df.sparkSession, "stage")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stage = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDER_OF_STAGE[stage] = path
+    _FOLDERS_OF_SCOPE.get(set()).add(path)
+    return stage
+
+
+def _remove_stage_folder(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def release(*stages: DataFrame) -> None:
+    """Remove tables that `materialize` returned and that nothing will read again. Other frames are ignored."""
+    for stage in stages:
+        if folder := _FOLDER_OF_STAGE.pop(stage, None):
+            _FOLDERS_OF_SCOPE.get(set()).discard(folder)
+            _remove_stage_folder(stage.sparkSession, folder)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A block that removes, when it ends, the tables that were materialized inside it.
+
+    It yields `keep`, which stores a result so that it outlives the block and belongs to the enclosing one.
+    """
+    outer, own = _FOLDERS_OF_SCOPE.get(set()), set()
+
+    def keep(df: DataFrame) -> DataFrame:
+        stage = df if _FOLDER_OF_STAGE.get(df) in own else materialize(df)
+        own.discard(_FOLDER_OF_STAGE[stage])
+        outer.add(_FOLDER_OF_STAGE[stage])
+        return stage
+
+    token = _FOLDERS_OF_SCOPE.set(own)
+    try:
+        yield keep
+    finally:
+        _FOLDERS_OF_SCOPE.reset(token)
+        for folder in own:
+            _remove_stage_folder(spark, folder)
 
 
 def _measured(
@@ -75,7 +121,7 @@ def concurrently(
 ) -> list[Result]:
     """Submit independent Spark work side by side and return the results in the order of `items`."""
     with ThreadPoolExecutor(threads) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
 
 
