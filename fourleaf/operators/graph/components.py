@@ -23,7 +23,7 @@ from fourleaf.workspace import materialize, materialize_measured
 LINKS_PER_BLOCK = 1_000_000
 
 
-def _lowest_connected(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
+def lowest_connected(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
     """For edges between the numbers below `size`, the lowest number that each is connected to."""
     lowest = np.arange(size)
     while (lowest[one] != lowest[other]).any():
@@ -39,7 +39,7 @@ def _local_leaders(block: pa.Table) -> pa.Table:
     drawn = np.concatenate([block["node_lot"], block["neighbor_lot"]])
     # The hash is one-to-one on 64-bit ids, so numbering the lots in order numbers the nodes.
     lots, first, numbers = np.unique(drawn, return_index=True, return_inverse=True)
-    nodes, leaders = ends[first], _lowest_connected(*numbers.reshape(2, -1), len(lots))
+    nodes, leaders = ends[first], lowest_connected(*numbers.reshape(2, -1), len(lots))
     network = pa.repeat(block["network"][0], len(nodes))
     return pa.table({"network": network, "node": nodes, "leader": nodes[leaders], "lot": lots[leaders]})
 
