@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fourleaf.llm.bpe.codec import build_lexicon, encode
 from fourleaf.llm.bpe.merges import read_byte_bpe
+from fourleaf.llm.embeddings.dedup import embedding_near_duplicates
+from fourleaf.llm.jaccard.join import jaccard_join
 from fourleaf.llm.language import fit_language_model, identify_languages
 from fourleaf.llm.packing.pieces import token_pieces
 from fourleaf.llm.packing.placement import pack_pieces
+from fourleaf.llm.personal_data.detection import find_personal_data
+from fourleaf.llm.personal_data.mentions import FORMS, KINDS
 from fourleaf.llm.quality import judge_quality
 from fourleaf.llm.sharding import assign_shards, stored_size
 from fourleaf.llm.token_counts import count_tokens, read_word_pieces
 from fourleaf.llm.vocabularies import tokenizer_file
+from fourleaf.llm.webpages.extraction import extract_main_text, fit_block_labeller
 from fourleaf.operators.sizing import spread
 from fourleaf.sources.tables import table_path
 from fourleaf.workspace import materialize
@@ -69,6 +76,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links at a Jaccard similarity of 0.9 on three-word shingles."""
+    return jaccard_join(load_corpus_table(spark, data_dir, "documents"), width=3, threshold=0.9)
+
+
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of words, of greedy word pieces and of words that the vocabulary cannot spell."""
     vocabulary = read_word_pieces(tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
@@ -76,9 +88,40 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")
 
 
+def _spans_of(kind: str) -> Column:
+    return F.filter("spans", lambda span: span["kind"] == kind)
+
+
+def _span_list(kinds: Iterable[str]) -> Column:
+    spans = F.concat(*map(_spans_of, kinds))
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts of personal data by form, a digest of those spans, and all spans as kind:start:end."""
+    return find_personal_data(load_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(_spans_of(kind)).cast("bigint").alias(f"n_{kind}") for kind in FORMS),
+        F.sha2(_span_list(FORMS), 256).alias("base_sha256"),
+        _span_list(KINDS).alias("spans"),
+    )
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of links and group at a cosine of 0.9, and whether it is the one to keep."""
+    return embedding_near_duplicates(load_corpus_table(spark, data_dir, "embeddings"), threshold=0.9).rows
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. The third that is marked `held_out` took no part in training."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     docs = load_corpus_table(spark, data_dir, "documents").withColumn("held_out", F.coalesce(held_out, F.lit(False)))
     model = fit_language_model(docs.where("NOT held_out"))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page, and its length in code points."""
+    pages = load_corpus_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_block_labeller(pages))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
