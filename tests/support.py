@@ -34,10 +34,8 @@ def write_tables(folder, **tables):
 def run_sql(data_dir, sql):
     """The column names and rows of a DuckDB query over a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = table_path(data_dir, name)
-            if Path(path).exists():
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
         result = connection.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 
