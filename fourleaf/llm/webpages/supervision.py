@@ -15,6 +15,7 @@ from typing import NamedTuple
 from fourleaf.llm.webpages.blocks import HINT_WORDS, MAIN_TRAITS, Block, leaf_blocks
 
 _MAIN_MARK = "\ue000"
+_LEAST_TEXTS = 100
 _ELEMENTS = {"content": ("article", "main"), "menu": ("nav",), "masthead": ("header",), "colophon": ("footer",), "sidebar": ("aside",)}
 
 
@@ -52,7 +53,8 @@ class _Layout:
         else:
             tag, named = self._random.choice(["div", "div", "div", "section", "td"]), self._markup != "bare"
         inner = f"<div>{inner}</div>" if self._random.random() < 0.2 else inner
-        return f"<{tag} class='{self._random.choice(HINT_WORDS[role]) if named else ''}'>{inner}</{tag}>"
+        region = f"<{tag} class='{self._random.choice(HINT_WORDS[role]) if named else ''}'>{inner}</{tag}>"
+        return f"<table><tr>{region}</tr></table>" if tag == "td" else region
 
     def _links(self, words: int) -> str:
         item, around = self._random.choice([("<li>{}</li>", "<ul>{}</ul>"), ("{} | ", "<div>{}</div>"), ("<p>{}</p>", "{}")])
@@ -112,7 +114,9 @@ class _Layout:
 
 def restyled_pages(texts: Sequence[str], count: int) -> Iterator[LabelledPage]:
     """`count` pages in random layouts, the same for the same texts. Any text may turn up in any role."""
-    words = [found for text in texts if (found := html.escape(text.replace(_MAIN_MARK, "")).split())] or [["."]]
+    words = [found for text in texts if (found := html.escape(text.replace(_MAIN_MARK, "")).split())]
+    # Filler of all lengths stands in for what a tiny sample lacks.
+    words += [[*map(str, range(n, 2 * n)), "." * (n % 2)] for n in range(1, _LEAST_TEXTS - len(words))]
     for seed in range(count):
         blocks = leaf_blocks(_Layout(words, seed).page())
         unmarked = [block._replace(text=block.text.replace(_MAIN_MARK, "")) for block in blocks]
