@@ -25,7 +25,7 @@ from fourleaf.llm.bpe.merges import ByteBpe, Merger
 from fourleaf.llm.bpe.splitting import WordSplitter
 from fourleaf.llm.bpe.transducer import Transducer, compile_transducer
 from fourleaf.llm.frames import readable
-from fourleaf.llm.texts import ChunkFunction, WordCache, buffers, chunks, concatenated, with_text_columns
+from fourleaf.llm.texts import ChunkFunction, WordCache, buffers, chunks, concatenated, in_small_batches, with_text_columns
 from fourleaf.workspace import materialize, new_folder, scratch
 
 LEXICON_WORDS = 100_000
@@ -64,7 +64,7 @@ def word_counts(docs: DataFrame, bpe: ByteBpe, text: str = "text") -> DataFrame:
         if pending:
             yield from added_up(pending)
 
-    partial = docs.select(readable(text)).mapInArrow(count, "word binary, n bigint")
+    partial = in_small_batches(docs).select(readable(text)).mapInArrow(count, "word binary, n bigint")
     return partial.groupBy("word").agg(F.sum("n").alias("n"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourleaf.llm.frames import readable, spare_name
-from fourleaf.llm.texts import CharacterTable, ChunkFunction, chunks, code_points, row_sums, with_text_columns
+from fourleaf.llm.texts import CharacterTable, ChunkFunction, chunks, code_points, in_small_batches, row_sums, with_text_columns
 
 UNDETERMINED = "und"
 MAX_MODEL_CELLS = 1 << 26
@@ -73,7 +73,7 @@ def _ngram_counts(labelled: DataFrame, longest_ngram: int, bucket_bits: int) ->
             seen = np.flatnonzero(total[:-1])
             yield pa.record_batch({"language": pa.repeat(language, len(seen)), "bucket": seen, "n": total[seen]})
 
-    partial = labelled.mapInArrow(count, "language string, bucket bigint, n bigint")
+    partial = in_small_batches(labelled).mapInArrow(count, "language string, bucket bigint, n bigint")
     return partial.groupBy("language", "bucket").agg(F.sum("n").alias("n"))
 
 

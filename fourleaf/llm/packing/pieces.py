@@ -17,6 +17,7 @@ from fourleaf.llm.texts import (
     buffers,
     chunks,
     concatenated,
+    in_small_batches,
     offsets_of,
     owners,
     places,
@@ -84,4 +85,4 @@ def token_pieces(
 
     id_type = docs.schema[identity].dataType.simpleString()
     schema = f"`{identity}` {id_type}, piece int, start bigint, length bigint, ids binary"
-    return docs.select(identity, readable(text)).mapInArrow(cut, schema)
+    return in_small_batches(docs).select(identity, readable(text)).mapInArrow(cut, schema)

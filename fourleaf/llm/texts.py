@@ -21,11 +21,24 @@ from pyspark.sql.types import StructType
 from fourleaf.llm.frames import readable, spare_name
 
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _LONG_WORD_BYTES = 64
 
 ChunkFunction = Callable[[pa.Array], Mapping[str, Any]]
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """`df`, after limiting the session's Arrow batches to `BATCH_BYTES` unless the caller has chosen a limit.
+
+    A batch is held several times over outside the JVM's heap, and by default one of texts has tens of megabytes.
+    """
+    if df.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        df.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return df
+
+
 def with_text_columns(
     df: DataFrame, text: str, schema: str, start_task: Callable[[], ChunkFunction], chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
@@ -46,15 +59,19 @@ def with_text_columns(
     # Marked so that a filter on one result column does not make Spark evaluate the function a second time.
     function = F.arrow_udf(run, struct).asNondeterministic()
     result = spare_name("result")
-    computed = df.withColumn(result, function(readable(text)))
+    computed = in_small_batches(df).withColumn(result, function(readable(text)))
     return computed.withColumns({name: F.col(result)[name] for name in struct.names}).drop(result)
 
 
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Consecutive runs of rows with at most `chunk_bytes` before their last row. No text is cut."""
+    """Consecutive runs of rows with at most `chunk_bytes` before their last row. No text is cut.
+
+    Afterwards Arrow's free memory goes back to the system, since a worker lives on through later stages.
+    """
     offsets = buffers(texts)[1]
     firsts = np.flatnonzero(run_starts(offsets[:-1] // chunk_bytes))
-    return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))
+    yield from (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))
+    pa.default_memory_pool().release_unused()
 
 
 def buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
