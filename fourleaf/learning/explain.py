@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -11,19 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fourleaf.learning.models import Model
-from fourleaf.learning.trees import Node
+from fourleaf.learning.trees import Tree
 from fourleaf.operators.batches import as_matrix
 from fourleaf.operators.ordering import with_position
 from fourleaf.operators.sizing import shuffle_partitions
 from fourleaf.operators.splits import SEED, shuffle_key
 
-Tree = Mapping[int, Node]
-
 
 def split_statistics(trees: Sequence[Tree], n_features: int) -> tuple[np.ndarray, np.ndarray]:
     """Per feature, its share of the gain of all splits, and the number of splits on it."""
     gains, counts = np.zeros(n_features), np.zeros(n_features, np.int64)
-    for node in (node for tree in trees for node in tree.values() if node.left >= 0):
+    for node in (node for tree in trees for node in tree if node.left >= 0):
         gains[node.feature] += node.gain * node.rows
         counts[node.feature] += 1
     return gains / (gains.sum() or 1.0), counts
@@ -92,7 +90,7 @@ def _payoffs(value: float, shares: np.ndarray) -> np.ndarray:
 
 
 def shapley_values(trees: Sequence[Tree], features: Column) -> tuple[Column, float]:
-    """An array of each feature's exact contribution, and the expected output that they add to.
+    """An array of each feature's exact contribution, and the expected sum of the trees that they add to.
 
     An unknown feature follows both branches of a split in proportion to their training rows.
     """

@@ -1,43 +1,54 @@
-"""Gradient-boosted trees for amounts and for probabilities."""
+"""Gradient-boosted trees for amounts and for probabilities.
+
+Spark ML's own booster starts from a squared-error tree, takes steps of one fixed size and has no patience, which
+suits a skewed label that is mostly 0 badly. So Spark ML only grows the trees here, on the gradient of the loss,
+and an aggregation gives each leaf the value that is best for the loss: for amounts, the median residual.
+(Friedman, "Greedy function approximation: a gradient boosting machine", 2001.) Small steps hardly change the
+gradient, so the trees of a few rounds are grown as one forest and share their passes over the data.
+"""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fourleaf.functions.vectors import constant_vector
-from fourleaf.learning.models import Constant, Model, with_vector
+from fourleaf.functions.vectors import constant
+from fourleaf.learning.models import with_vector
+from fourleaf.operators.batches import as_matrix, sum_over_batches
 from fourleaf.operators.splits import SEED
-from fourleaf.workspace import new_folder
+from fourleaf.workspace import checkpoint
 
-# Under absolute loss, Spark moves a prediction by at most the learning rate per tree, whatever the
-# size of the labels. They are therefore measured in units of this many typical errors.
-_ERRORS_PER_UNIT = 10
-# Log-odds take larger steps than amounts in those units.
-_ODDS_STEP_FACTOR = 25
 _ONE_IN_VALIDATES = 8
-_MIN_RELATIVE_PROGRESS = 1e-4
+# The learning rates of the rounds that share a gradient add up to about this.
+_RATE_PER_GRADIENT = 0.3
+_DESCRIBED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict")
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How trees are grown. With `early_stopping`, an eighth of the training rows decides when to stop."""
+    """How trees are grown, one per round.
+
+    With `early_stopping`, an eighth of the training rows is held out. Training ends `patience` rounds after the
+    one with their least error, or at `max_trees`, and the model is that of the best round.
+    """
 
-    learning_rate: float = 0.012
+    learning_rate: float = 0.05
     max_depth: int = 4
     subsample: float = 1.0
     min_leaf_rows: int = 30
-    max_trees: int = 20
+    max_trees: int = 120
     feature_share: float = 0.6
     early_stopping: bool = True
+    patience: int = 10
     seed: int = SEED
 
 
@@ -46,99 +57,171 @@ class Node(NamedTuple):
 
     value: float
     rows: int
-    gain: float
-    left: int
-    right: int
-    feature: int
-    threshold: float | None
+    gain: float = 0.0
+    left: int = -1
+    right: int = -1
+    feature: int = 0
+    threshold: float = 0.0
 
 
-@dataclass(frozen=True)
-class AmountTrees:
-    """Trees that predict `y` with least absolute error."""
+# The root comes first, and `left` and `right` are positions in the list.
+Tree = Sequence[Node]
 
-    spark: SparkSession
-    model: GBTRegressionModel
-    unit: float
 
-    def score(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the predicted amount, which may be slightly negative."""
-        scored = self.model.transform(with_vector(rows))
-        return scored.withColumn(output, F.col("_output") * self.unit).drop("vector", "_output")
-
-    @cached_property
-    def trees(self) -> list[dict[int, Node]]:
-        """Each tree's nodes by id, the root being 0. Their number is bounded by the settings."""
-        path = new_folder(self.spark, "trees")
-        self.model.write().session(self.spark).save(path)
-        weights, trees = self.model.treeWeights, [{} for _ in range(self.model.getNumTrees)]
-        for tree, saved in self.spark.read.parquet(f"{path}/data").take(self.model.totalNumNodes):
-            trees[tree][saved.id] = Node(
-                value=saved.prediction * weights[tree] * self.unit,
-                rows=saved.rawCount,
-                gain=saved.gain,
-                left=saved.leftChild,
-                right=saved.rightChild,
-                feature=saved.split.featureIndex,
-                threshold=next(iter(saved.split.leftCategoriesOrThreshold), None),
-            )
-        return trees
+class _Loss(NamedTuple):
+    """SQL over `y` and the current `score`; `start` and `leaf` are aggregates, and `leaf` may use the `gradient`."""
+
+    start: str
+    gradient: str
+    leaf: str
+    on_log_odds: bool
+
+
+_ABSOLUTE = _Loss("percentile_approx(y, 0.5)", "signum(y - score)", "percentile_approx(y - score, 0.5, 1000)", False)
+_LOGISTIC = _Loss(
+    "ln((sum(y) + 0.5) / (sum(1 - y) + 0.5))",
+    "y - 1 / (1 + exp(-score))",
+    "sum(gradient) / (sum(abs(gradient) * (1 - abs(gradient))) + 1)",
+    True,
+)
 
 
 @dataclass(frozen=True)
-class ChanceTrees:
-    """Trees that predict the probability of a positive `y`."""
+class BoostedTrees:
+    """A `start` value and the kept `trees`. `curve` has the training and validation error of every round tried."""
 
-    model: GBTClassificationModel
+    start: float
+    trees: list[Tree]
+    curve: np.ndarray
+    on_log_odds: bool
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the probability."""
-        scored = self.model.transform(with_vector(rows))
-        return scored.withColumn(output, vector_to_array("_chances")[1]).drop("vector", "_output", "_odds", "_chances")
-
-
-def _prepare(rows: DataFrame, settings: TreeSettings, statistic: Column) -> tuple[DataFrame, Any, dict[str, Any]]:
-    """The rows as Spark ML wants them, a statistic of them, and the parameters that both learners share."""
-    validates = F.pmod(F.xxhash64(F.lit(settings.seed), "features"), F.lit(_ONE_IN_VALIDATES)) == 0
-    rows = with_vector(rows.select("features", "y", validates.alias("_validates")))
-    size, validating, measured = rows.agg(F.count("*"), F.count_if("_validates"), statistic).first()
-    parameters = {
-        "featuresCol": "vector",
-        "predictionCol": "_output",
-        "maxIter": settings.max_trees,
-        "maxDepth": settings.max_depth,
-        "minInstancesPerNode": settings.min_leaf_rows,
-        "subsamplingRate": settings.subsample,
-        "featureSubsetStrategy": str(float(settings.feature_share)),
-        "seed": settings.seed,
+        """Add the probability, or the amount, which may be slightly negative."""
+        start, on_log_odds = self.start, self.on_log_odds
+        tables = [Node(*map(np.array, zip(*tree))) for tree in self.trees]
+
+        @F.arrow_udf("double")
+        def predict(arrays: pa.Array) -> pa.Array:
+            features, total = as_matrix(arrays), np.full(len(arrays), start)
+            for nodes in tables:
+                at = np.zeros(len(features), np.int64)
+                while len(moving := np.flatnonzero(nodes.left[at] >= 0)):
+                    split = at[moving]
+                    goes_left = features[moving, nodes.feature[split]] <= nodes.threshold[split]
+                    at[moving] = np.where(goes_left, nodes.left[split], nodes.right[split])
+                total += nodes.value[at]
+            return pa.array(1 / (1 + np.exp(-total)) if on_log_odds else total)
+
+        return rows.withColumn(output, predict("features"))
+
+
+def _assemble(splits: Iterator[tuple[str, str]], leaves: Iterator[tuple[int, float, float]]) -> Tree:
+    """The next tree, from its nodes in preorder and the rows, summed gradient and value of its leaves."""
+    nodes = []
+
+    def add_subtree() -> tuple[int, int, float]:
+        position, (feature, threshold) = len(nodes), next(splits)
+        if not feature:
+            rows, gradient, value = next(leaves)
+            nodes.append(Node(value, rows))
+            return position, rows, gradient
+        nodes.append(None)
+        (left, n_left, sum_left), (right, n_right, sum_right) = add_subtree(), add_subtree()
+        rows = n_left + n_right
+        gain = n_left * n_right * ((sum_left / n_left - sum_right / n_right) / rows) ** 2
+        nodes[position] = Node(0.0, rows, gain, left, right, int(feature), float(threshold))
+        return position, rows, sum_left + sum_right
+
+    add_subtree()
+    return nodes
+
+
+def _grow(rows: DataFrame, loss: _Loss, settings: TreeSettings, done: int) -> tuple[list[Tree], DataFrame]:
+    """The trees of the next rounds, and the rows with the `steps` that those add to their score."""
+    learner = RandomForestRegressor(
+        numTrees=min(max(round(_RATE_PER_GRADIENT / settings.learning_rate), 1), settings.max_trees - done),
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf_rows,
+        subsamplingRate=settings.subsample,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        seed=settings.seed * settings.max_trees + done,
+    ).setParams(featuresCol="vector", labelCol="gradient", bootstrap=False)
+    rows = rows.withColumn("gradient", F.expr(loss.gradient))
+    forest = learner.fit(rows.where("NOT validates"))
+    routed = (
+        forest.setPredictionCol("")
+        .setLeafCol("leaves")
+        .transform(rows)
+        .withColumn("leaves", vector_to_array("leaves"))
+    )
+    visits = routed.where("NOT validates").select(
+        "y", "score", "gradient", F.posexplode("leaves").alias("tree", "leaf")
+    )
+    fitted = visits.groupBy("tree", "leaf").agg(
+        F.count("*"), F.sum("gradient"), F.expr(loss.leaf) * settings.learning_rate
+    )
+    leaves = (leaf[2:] for leaf in sorted(zip(*fitted.toArrow().to_pydict().values())))
+    splits = iter(_DESCRIBED_NODE.findall(forest.toDebugString))
+    trees = [_assemble(splits, leaves) for _ in range(learner.getNumTrees())]
+
+    values = constant([[node.value for node in tree if node.left < 0] for tree in trees], "array<array<double>>")
+    steps = F.zip_with(values, "leaves", lambda of_tree, leaf: of_tree[leaf.cast("int")])
+    return trees, checkpoint(routed.select("vector", "y", "validates", "score", steps.alias("steps")))
+
+
+def _total_errors(rows: DataFrame, rounds: int, on_log_odds: bool) -> np.ndarray:
+    """After each of the rows' `steps`, the summed error of the training and of the validation rows."""
+
+    def add_up(matrix: np.ndarray) -> np.ndarray:
+        validates, y, scores = matrix[:, 0], matrix[:, 1:2], matrix[:, 2:].cumsum(axis=1)[:, 1:]
+        errors = np.logaddexp(0, scores) - y * scores if on_log_odds else np.abs(y - scores)
+        return np.column_stack([errors[validates == side].sum(axis=0) for side in (0, 1)])
+
+    return sum_over_batches(rows, F.expr("concat(array(double(validates), y, score), steps)"), add_up, (rounds, 2))
+
+
+def rounds_with_patience(errors: Sequence[float], patience: int) -> tuple[int, int | None]:
+    """The round with the least error, counted from 1, and the one at which patience runs out, if it does."""
+    best = 0
+    for done, error in enumerate(errors, 1):
+        if not best or error < errors[best - 1]:
+            best = done
+        if done - best >= patience:
+            return best, done
+    return best, None
+
+
+def _boost(rows: DataFrame, loss: _Loss, settings: TreeSettings, validates: Column | None = None) -> BoostedTrees:
+    if validates is None:
+        lot = F.pmod(F.xxhash64(F.lit(settings.seed), "features"), F.lit(_ONE_IN_VALIDATES))
+        # Rows that all draw the same lot would leave nothing to learn from.
+        validates = (lot == 0) & F.lit(settings.early_stopping and not rows.where(lot != 0).isEmpty())
+    rows = with_vector(rows).select("vector", "y", validates.alias("validates"))
+    sides = {
+        side: figures for side, *figures in rows.groupBy("validates").agg(F.count("*"), F.expr(loss.start)).take(2)
     }
-    if settings.early_stopping and 0 < validating < size:
-        parameters |= {"validationIndicatorCol": "_validates", "validationTol": _MIN_RELATIVE_PROGRESS}
-    return rows, measured, parameters
+    (n_training, start), (n_validating, _) = (sides.get(side, (0, 0.0)) for side in (False, True))
 
+    rows, trees, curve, best, end = rows.withColumn("score", F.lit(start)), [], np.empty((0, 2)), None, None
+    while n_training and len(trees) < settings.max_trees and end is None:
+        grown, rows = _grow(rows, loss, settings, len(trees))
+        trees += grown
+        curve = np.vstack(
+            [curve, _total_errors(rows, len(grown), loss.on_log_odds) / [n_training, n_validating or np.nan]]
+        )
+        rows = rows.withColumn("score", F.expr("aggregate(steps, score, (total, step) -> total + step)"))
+        if settings.early_stopping and n_validating:
+            best, end = rounds_with_patience(curve[:, 1], settings.patience)
+    return BoostedTrees(start, trees[:best], curve[:end], loss.on_log_odds)
 
-def fit_amount_trees(rows: DataFrame, settings: TreeSettings = TreeSettings()) -> Model:
-    """Learn `y`, aiming at least absolute error.
 
-    Spark fits the first tree by squared error, where a few huge labels would dominate. Labels are
-    therefore capped at their 99th percentile, which moves no median below it.
-    """
-    levels = constant_vector(percent / 100 for percent in range(1, 100))
-    rows, percentiles, parameters = _prepare(rows, settings, F.percentile_approx("y", levels))
-    if not percentiles or percentiles[0] == percentiles[-1]:
-        return Constant(percentiles[0] if percentiles else 0.0)
-    typical_error = min(np.abs(percentiles).mean(), np.std(percentiles) / 2)
-    unit = float(typical_error * _ERRORS_PER_UNIT)
-    labelled = rows.withColumn("label", F.least("y", F.lit(percentiles[-1])) / unit)
-    learner = GBTRegressor(lossType="absolute", stepSize=settings.learning_rate, **parameters)
-    return AmountTrees(rows.sparkSession, learner.fit(labelled), unit)
-
-
-def fit_chance_trees(rows: DataFrame, settings: TreeSettings = TreeSettings()) -> Model:
+def fit_amount_trees(
+    rows: DataFrame, settings: TreeSettings = TreeSettings(), validates: Column | None = None
+) -> BoostedTrees:
+    """Learn `y` from its median on, aiming at least absolute error. `validates` overrides which rows are held out."""
+    return _boost(rows, _ABSOLUTE, settings, validates)
+
+
+def fit_chance_trees(rows: DataFrame, settings: TreeSettings = TreeSettings()) -> BoostedTrees:
     """Learn the probability that `y` is positive."""
-    rows, share, parameters = _prepare(rows.withColumn("y", F.expr("double(y > 0)")), settings, F.avg("y"))
-    if share in (None, 0, 1):
-        return Constant(share or 0.0)
-    learner = GBTClassifier(stepSize=min(settings.learning_rate * _ODDS_STEP_FACTOR, 1.0), **parameters)
-    model = learner.fit(rows.withColumnRenamed("y", "label"))
-    return ChanceTrees(model.setRawPredictionCol("_odds").setProbabilityCol("_chances"))
+    return _boost(rows.withColumn("y", F.expr("double(y > 0)")), _LOGISTIC, settings)

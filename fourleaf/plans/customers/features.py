@@ -16,7 +16,7 @@ from fourleaf.plans.customers.cleaning import Rarity, split_sides
 from fourleaf.plans.customers.feature_catalog import FEATURE_NAMES, FEATURES, Feature
 from fourleaf.plans.customers.history import purchase_histories
 from fourleaf.sources.csv_files import write_report
-from fourleaf.sources.tables import load_tables, small_table
+from fourleaf.sources.tables import load_tables, require_path, small_table
 from fourleaf.workspace import materialize, materialize_measured
 
 # The features that the rules for predictions look at.
@@ -74,14 +74,17 @@ def feature_descriptions(spark: SparkSession) -> DataFrame:
     return small_table(spark, [feature[:2] for feature in FEATURES], "feature string, description string")
 
 
-def load_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table of a data folder, for jobs that build on it."""
+def load_features(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
+    """The feature table that `save_features` left in `features_dir`, or else that of a data folder."""
+    if features_dir:
+        require_path(spark, f"{features_dir}/features/_SUCCESS", "stored feature table")
+        return spark.read.parquet(f"{features_dir}/features").select("cust_id", "side", LABEL, *FEATURE_NAMES)
     return build_features(*load_tables(spark, data_dir, "purchase_lines", "customer_targets"))
 
 
-def load_train_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_train_features(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
     """The labelled rows of the feature table."""
-    return split_sides(load_features(spark, data_dir))[0]
+    return split_sides(load_features(spark, data_dir, features_dir))[0]
 
 
 def save_features(features: DataFrame, out_dir: str) -> None:
@@ -103,6 +106,13 @@ def customer_feature_table(spark: SparkSession, data_dir: str, out_dir: str | No
     return features.to(StructType(fields))
 
 
+def customer_features_as_of(spark: SparkSession, data_dir: str, as_of: datetime.date | str = "2017-06-30") -> DataFrame:
+    """The feature table as it stood on a past day, for backtests. Nothing that happened later has any part in it."""
+    day = datetime.date.fromisoformat(str(as_of))
+    features = build_features(*load_tables(spark, data_dir, "purchase_lines", "customer_targets"), Rarity(), day)
+    return features.select("cust_id", F.lit(day).alias("as_of"), *features.columns[1:])
+
+
 def _load_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchase_histories(*load_tables(spark, data_dir, "purchase_lines", "customer_targets"))
 

@@ -180,10 +180,11 @@ def purchase_histories(
     """One row per customer with side, label and the sums, counts and extremes that features build on.
 
     Ages count back from the latest order on the customer's own side. With `as_of`, they count back
-    from that day, and later lines are ignored.
+    from that day, and later orders and packings are ignored.
     """
     if as_of is not None:
-        lines = lines.where(F.col("order_date") <= as_of)
+        packed = F.when(F.col("pack_date") <= as_of, F.col("pack_date"))
+        lines = lines.where(F.col("order_date") <= as_of).withColumn("pack_date", packed)
     dictionary, (customers, found) = side_by_side(
         lines.sparkSession,
         lambda: cell_dictionary(lines, rarity),

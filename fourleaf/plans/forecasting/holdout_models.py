@@ -30,8 +30,9 @@ DIRECTIONS = {
 }
 
 
-def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_model_rows(spark, data_dir, partial(with_80_10_10_split, id_column="cust_id"), labelled_only=True)
+def _split_rows(spark: SparkSession, data_dir: str, features_dir: str | None) -> DataFrame:
+    assign = partial(with_80_10_10_split, id_column="cust_id")
+    return load_model_rows(spark, data_dir, features_dir, assign, labelled_only=True)
 
 
 def _report(predictions: DataFrame, subset: str, out_dir: str) -> None:
@@ -40,22 +41,28 @@ def _report(predictions: DataFrame, subset: str, out_dir: str) -> None:
 
 
 def clv_log_hurdle(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: TreeSettings = TreeSettings()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: TreeSettings = TreeSettings(),
+    features_dir: str | None = None,
 ) -> DataFrame:
     """A two-stage model whose second stage learns log amounts. Writes its `metrics` on the test subset."""
-    rows = _split_rows(spark, data_dir)
+    rows = _split_rows(spark, data_dir, features_dir)
     scored = fit_hurdle(rows.where("subset = 'train'"), settings, on_log_scale=True).score(rows, "prediction")
     predictions = materialize(scored.select("cust_id", "y", "subset", "probability", "log_amount", "prediction"))
     _report(predictions, "test", out_dir or new_folder(spark, "log-hurdle"))
     return predictions
 
 
-def clv_monotone_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def clv_monotone_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, features_dir: str | None = None
+) -> DataFrame:
     """A model that obeys `DIRECTIONS`, with each prediction before and after raising each such feature.
 
     Writes its `metrics` on the validation subset.
     """
-    rows = _split_rows(spark, data_dir)
+    rows = _split_rows(spark, data_dir, features_dir)
     model = fit_monotone(rows.where("subset = 'train'"), [DIRECTIONS.get(name, 0) for name in FEATURE_NAMES])
 
     def score(customers: DataFrame, output: str) -> DataFrame:

@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fourleaf.functions.text import contains_any
-from fourleaf.learning.explain import Tree, permutation_increases, shapley_values, split_statistics
-from fourleaf.learning.models import Model
-from fourleaf.learning.trees import AmountTrees, TreeSettings, fit_amount_trees
+from fourleaf.learning.explain import permutation_increases, shapley_values, split_statistics
+from fourleaf.learning.trees import BoostedTrees, TreeSettings, fit_amount_trees
 from fourleaf.operators.ordering import top_k
 from fourleaf.operators.splits import with_holdout
 from fourleaf.plans.customers.feature_catalog import FEATURE_NAMES
@@ -33,26 +32,22 @@ THEMES = {
 }
 TOP_FEATURES = 20
 
-# Every training row passes through every tree, so that the nodes' row counts describe the data.
-EXPLAINABLE = TreeSettings(max_trees=12, early_stopping=False, subsample=1.0)
-
 
 @dataclass(frozen=True)
 class _Study:
-    """A model, its trees, and the held-out customers with their number and the model's error on them."""
+    """A model, and the held-out customers with their number and the model's error on them."""
 
-    model: Model
-    trees: list[Tree]
+    model: BoostedTrees
     holdout: DataFrame
     size: int
     mae: float | None
 
 
-def _study(spark: SparkSession, data_dir: str) -> _Study:
-    rows = load_model_rows(spark, data_dir, partial(with_holdout, id_column="cust_id", one_in=5), labelled_only=True)
-    model, holdout = fit_amount_trees(rows.where("NOT held_out"), EXPLAINABLE), rows.where("held_out")
-    size, mae = model.score(holdout, "p").selectExpr("count(*)", "avg(abs(y - p))").first()
-    return _Study(model, model.trees if isinstance(model, AmountTrees) else [], holdout, size, mae)
+def _study(spark: SparkSession, data_dir: str, settings: TreeSettings, features_dir: str | None) -> _Study:
+    assign = partial(with_holdout, id_column="cust_id", one_in=5)
+    rows = load_model_rows(spark, data_dir, features_dir, assign, labelled_only=True)
+    model, holdout = fit_amount_trees(rows.where("NOT held_out"), settings), rows.where("held_out")
+    return _Study(model, holdout, *model.score(holdout, "p").selectExpr("count(*)", "avg(abs(y - p))").first())
 
 
 def feature_theme(name: Column) -> Column:
@@ -60,10 +55,16 @@ def feature_theme(name: Column) -> Column:
     return F.coalesce(*(F.when(contains_any(name, words), theme) for theme, words in THEMES.items()), F.lit("other"))
 
 
-def model_interpretation_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def model_interpretation_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: TreeSettings = TreeSettings(),
+    features_dir: str | None = None,
+) -> DataFrame:
     """Rank the features by the gain of the splits on them. Writes `importance` and the `top_features`."""
-    out_dir, study = out_dir or new_folder(spark, "interpretation"), _study(spark, data_dir)
-    splits = zip(FEATURE_NAMES, *split_statistics(study.trees, len(FEATURE_NAMES)))
+    out_dir, study = out_dir or new_folder(spark, "interpretation"), _study(spark, data_dir, settings, features_dir)
+    splits = zip(FEATURE_NAMES, *split_statistics(study.model.trees, len(FEATURE_NAMES)))
     importance = small_table(spark, splits, "feature string, gain_share double, split_count bigint")
     report = top_k(importance, [], [F.desc("gain_share"), "feature"], len(FEATURE_NAMES)).withColumns(
         {"theme": feature_theme(F.col("feature")), "holdout_mae": F.lit(study.mae).cast("double")}
@@ -75,11 +76,16 @@ def model_interpretation_report(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def permutation_importance(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, repeats: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    repeats: int = 5,
+    settings: TreeSettings = TreeSettings(),
+    features_dir: str | None = None,
 ) -> DataFrame:
     """How much the error grows when each feature is shuffled among the holdout. Writes `importance`."""
-    study = _study(spark, data_dir)
-    _, split_counts = split_statistics(study.trees, len(FEATURE_NAMES))
+    study = _study(spark, data_dir, settings, features_dir)
+    _, split_counts = split_statistics(study.model.trees, len(FEATURE_NAMES))
     increases = np.zeros((len(FEATURE_NAMES), repeats))
     if split_counts.any():
         measured = permutation_increases(study.holdout, study.model, "cust_id", np.flatnonzero(split_counts), repeats)
@@ -94,10 +100,16 @@ def permutation_importance(
     return report
 
 
-def feature_attributions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def feature_attributions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: TreeSettings = TreeSettings(),
+    features_dir: str | None = None,
+) -> DataFrame:
     """Each held-out customer's prediction as a sum of Shapley values. Writes the `mean_contributions`."""
-    study = _study(spark, data_dir)
-    contributions, base_value = shapley_values(study.trees, F.col("features"))
+    study = _study(spark, data_dir, settings, features_dir)
+    contributions, expected_sum = shapley_values(study.model.trees, F.col("features"))
     explained = materialize(
         study.model.score(study.holdout, "prediction").select(
             "cust_id", "prediction", F.col("features").alias("feature_value"), contributions.alias("contribution")
@@ -106,7 +118,7 @@ def feature_attributions(spark: SparkSession, data_dir: str, out_dir: str | None
     attributions = explained.withColumn("feature", F.lit(list(FEATURE_NAMES))).select(
         "cust_id",
         F.inline(F.arrays_zip("feature", "feature_value", "contribution")),
-        F.lit(base_value).alias("base_value"),
+        F.lit(study.model.start + expected_sum).alias("base_value"),
         "prediction",
     )
     means = attributions.groupBy("feature").agg(F.expr("avg(abs(contribution)) AS mean_abs_contribution"))

@@ -85,6 +85,13 @@ def rank_correlation(left, right):
     return 0.0 if min(left.nunique(), right.nunique()) < 2 else left.corr(right)
 
 
+def blended(wide, row):
+    """The blend that a result row describes, of a pandas frame with a column per model."""
+    scores = wide[list(row.subset)].to_numpy()
+    alpha = {"weighted": 1, "median": 0}.get(row.method, row.alpha)
+    return alpha * (0 if row.weights is None else scores @ row.weights) + (1 - alpha) * np.median(scores, axis=1)
+
+
 def principal_axes(centred, k):
     """The first `k` principal axes by a dense SVD, largest entry positive, and their shares of the variance."""
     _, singular, axes = np.linalg.svd(centred, full_matrices=False)

@@ -13,14 +13,15 @@ from fourleaf.learning.explain import permutation_increases, shapley_values
 from fourleaf.learning.hurdle import fit_hurdle
 from fourleaf.learning.linear import fit_monotone, fit_tweedie
 from fourleaf.learning.models import Constant, cross_validate, in_training_layout
-from fourleaf.learning.trees import TreeSettings, fit_amount_trees
+from fourleaf.learning.trees import TreeSettings, fit_amount_trees, rounds_with_patience
 from fourleaf.plans.customers import LABEL
 from fourleaf.plans.customers.feature_catalog import FEATURE_NAMES
-from fourleaf.plans.forecasting import forecasts, holdout_models, interpretation, tuning
+from fourleaf.plans.forecasting import ensemble, forecasts, holdout_models, interpretation, tuning
 from fourleaf.sources.tables import small_table
-from tests.support import rank_correlation, read_report, run_together, stated_rows
+from tests.support import blended, rank_correlation, read_report, run_together, stated_rows
 
 FORECASTS = ("mae", "hurdle", "tweedie", "stratified")
+QUICK = TreeSettings(learning_rate=0.5, max_trees=3)
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +32,7 @@ def out_dir(tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(spark, data_dir, out_dir):
     jobs = {
+        "blend": partial(ensemble.clv_train_and_blend, settings=QUICK),
         "hurdle": forecasts.clv_hurdle_forecast,
         "stratified": partial(forecasts.clv_stratified_forecast, seeds=(42, 7)),
         "mae": forecasts.clv_mae_forecast,
@@ -190,7 +192,7 @@ def test_shapley_values_equal_their_definition(spark):
         teams = (team for size in range(4) for team in combinations(set(range(4)) - {feature}, size))
         return sum((worth(point, {*team, feature}) - worth(point, team)) / 4 / comb(3, len(team)) for team in teams)
 
-    assert base_value == pytest.approx(np.mean([row.p for row in explained]))
+    assert model.start + base_value == pytest.approx(np.mean([row.p for row in explained]))
     for row in explained[:20]:
         assert row.shares == pytest.approx([shapley(row.features, feature) for feature in range(4)], abs=1e-9)
 
@@ -230,6 +232,67 @@ def test_training_stops_early_on_noise(spark):
     assert len(fit_amount_trees(rows, TreeSettings(max_trees=200, min_leaf_rows=2)).trees) < 10
 
 
+@pytest.mark.parametrize(
+    ("errors", "expected"), [([5, 4, 4, 3, 3, 3, 1], (4, 6)), ([5, 6, 7, 1], (1, 3)), ([5, 6, 4, 5], (3, None))]
+)
+def test_patience_outlasts_flat_rounds(errors, expected):
+    assert rounds_with_patience(errors, 2) == expected
+
+
+def test_stopping_with_patience_beats_a_fixed_twenty_trees(spark, data_dir, results):
+    settings = TreeSettings(max_trees=20, early_stopping=False)
+    fixed = forecasts.clv_mae_forecast(spark, data_dir, settings=settings, postprocess="scale_2").toPandas()
+    assert error(results["mae"], "raw_prediction") < error(fixed, "raw_prediction")
+    assert set(fixed.method) == {"scale_2"} and np.allclose(fixed.prediction, 2 * fixed.raw_prediction)
+
+
+def test_rare_large_labels_are_learned_unchanged(spark):
+    rows = learning_rows(spark, [[id < 5] for id in range(1000)], [9000.0] * 5 + [0.0] * 995)
+    model = fit_amount_trees(rows, TreeSettings(learning_rate=1, max_trees=1, min_leaf_rows=5, early_stopping=False))
+    assert model.score(rows, "p").where("p <> y").isEmpty()
+
+
+def test_learning_curves_end_by_patience(spark, data_dir, customers):
+    curves = tuning.clv_learning_curves(spark, data_dir, patience=6)
+    folds = curves.toPandas().set_index("round").groupby("fold")
+    for _, fold in folds:
+        (best,) = fold.index[fold.best]
+        assert fold.index.tolist() == list(range(1, best + 7)) and fold.validation_mae.idxmin() == best
+        assert fold.train_mae[best] < 0.8 * fold.train_mae[1]
+    assert len(folds) == 5 and folds.validation_mae.min().mean() < 0.78 * median_error(
+        customers.rename(columns={LABEL: "y"})
+    )
+    trees = np.ceil(folds.validation_mae.idxmin().mean())
+    assert tuning.tuned_tree_count(curves) == TreeSettings(max_trees=trees, early_stopping=False)
+
+
+def test_three_members_are_published_and_blended(results, customers, out_dir):
+    final = results["blend"].set_index("cust_id").loc[customers.index]
+    members, chosen = ["hurdle_hard", "mae", "tweedie"], final.iloc[0]
+    raw, scores = (pd.DataFrame(final[name].tolist(), final.index, members) for name in ("raw_scores", "scores"))
+    damped = raw.mul(np.select([customers.recency_days > 500, customers.recency_days > 400], [0, 0.2], 1), axis=0)
+    assert np.allclose(scores, damped.where(damped >= 5, 0)) and (raw.hurdle_hard == 0).mean() > 0.3
+    assert np.allclose(raw.tweedie, results["tweedie"].set_index("cust_id").raw_prediction[raw.index])
+    assert np.allclose(final.blend, blended(scores, chosen))
+    train = final.dropna(subset="y")
+    assert error(train, "prediction") <= error(train, "blend") + 1e-9 < 0.85 * median_error(train)
+    assert sorted(read_report(out_dir / "blend/experiment_log").model) == ["ensemble", *members]
+
+
+@pytest.mark.parametrize(
+    ("job", "option"),
+    [
+        (ensemble.clv_train_and_blend, "postprocess"),
+        (ensemble.clv_train_and_blend, "hurdle"),
+        (forecasts.clv_hurdle_forecast, "publish"),
+        (forecasts.clv_tweedie_forecast, "postprocess"),
+    ],
+)
+def test_unknown_options_are_refused(spark, tiny_dir, job, option):
+    with pytest.raises(ValueError, match="sideways"):
+        job(spark, tiny_dir, **{option: "sideways"})
+
+
 @pytest.mark.parametrize("labels", [[], [0.0, 0.0], [7.0], [0.0, -2.0, 3.0, 50.0]])
 @pytest.mark.parametrize(
     "fit", [fit_hurdle, fit_tweedie, partial(fit_monotone, directions=[1, 0])], ids=["hurdle", "tweedie", "monotone"]
