@@ -1,6 +1,6 @@
 """Communities by the Louvain method, with all nodes choosing at once.
 
-Nodes move to the neighbouring community that raises modularity most; after a few sweeps the
+Nodes move to the neighbouring community that raises modularity most; once they have settled, the
 communities become the nodes of a smaller graph, and so on. Simultaneous moves can undo each other,
 so a seeded coin holds some nodes back in every sweep.
 (Blondel, Guillaume, Lambiotte and Lefebvre, "Fast unfolding of communities in large networks", 2008.)
@@ -8,6 +8,10 @@ so a seeded coin holds some nodes back in every sweep.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,21 +19,18 @@ from fourleaf.operators.graph.links import NEIGHBOR, NODE, contract, regroup
 from fourleaf.operators.joins import lookup_join
 from fourleaf.operators.ordering import top_k
 from fourleaf.operators.splits import SEED
-from fourleaf.workspace import materialize, materialize_measured
+from fourleaf.workspace import materialize, scratch
 
-_SWEEPS_PER_LEVEL = 3
-_FINAL_SWEEPS = 2
-_MAX_LEVELS = 30
-_MOVE_PERCENT = 70
-_MIN_GAIN = 0.004
+ATTEMPTS = 3
+MIN_GAIN = 0.004
 
-# Chance matters most in small networks. They are tried several times side by side, within this many links.
-_MAX_ATTEMPTS = 8
-_LINKS_FOR_ATTEMPTS = 16_000
+_MOVE_PERCENT = 70
+# Sweeps that cut the promised gain by less than this are mostly undoing each other.
+_SETTLING = 0.6
 
 
-def _sweep(links: DataFrame, state: DataFrame, draw: str, uphill_only: bool) -> tuple[DataFrame, float]:
-    """Let nodes change `group`. Also returns the modularity that all best moves promise together."""
+def _sweep(links: DataFrame, state: DataFrame, draw: str, uphill_only: bool) -> tuple[DataFrame, dict[str, float]]:
+    """Let nodes change `group`. Also returns, per network, the modularity that all best moves promise together."""
     volumes = state.groupBy("network", F.col("group").alias("target")).agg(F.sum("degree").alias("volume"))
     homes = state.selectExpr(*NODE, "group AS target")
     ties = (
@@ -51,8 +52,32 @@ def _sweep(links: DataFrame, state: DataFrame, draw: str, uphill_only: bool) ->
         # While every node is alone, two would otherwise just trade places.
         moves += f" AND (best.volume, best.lot) > (degree, xxhash64('{draw}', network, group))"
     moved = choices.selectExpr(*NODE, f"IF({moves}, best.target, group) AS group", "degree", "total", "gain")
-    state, found = materialize_measured(moved, gain=F.sum("gain"))
-    return state.drop("gain"), found["gain"] or 0.0
+    state = materialize(moved)
+    return state, dict(zip(*state.groupBy("network").sum("gain").toArrow().to_pydict().values()))
+
+
+def _of(df: DataFrame, networks: Collection[str]) -> DataFrame:
+    return df.where(F.col("network").isin(*networks))
+
+
+def _settle(links: DataFrame, state: DataFrame, draw: str, alone: bool, min_gain: float) -> tuple[DataFrame, list[str]]:
+    """Sweep each network until its moves promise too little or stop settling.
+
+    Returns the nodes' groups, and the networks in which there was anything to gain at first.
+    """
+    state, gains = _sweep(links, state, draw, uphill_only=alone)
+    moving = promising = [network for network, gain in gains.items() if gain >= min_gain]
+    finished = [_of(state, gains.keys() - moving)]
+    while moving:
+        before = gains
+        state, gains = _sweep(_of(links, moving), _of(state, moving).drop("gain"), f"{draw}:{len(finished)}", False)
+        moving = [
+            network
+            for network, gain in gains.items()
+            if min_gain <= gain < _SETTLING * before[network] or len(finished) == 1
+        ]
+        finished.append(_of(state, gains.keys() - moving))
+    return reduce(DataFrame.union, finished).select(*NODE, "group"), promising
 
 
 def _singletons(links: DataFrame, totals: DataFrame) -> DataFrame:
@@ -60,25 +85,20 @@ def _singletons(links: DataFrame, totals: DataFrame) -> DataFrame:
     return materialize(lookup_join(degrees, totals, "network", keys_like=links).withColumn("group", F.col("node")))
 
 
-def _partition(links: DataFrame, totals: DataFrame, seed: int) -> DataFrame:
-    """Each node's `group`, after moving and contracting until no move is worth it."""
-    nodes = _singletons(links, totals)
-    groupings, coarse, state = [], links, nodes
-    for level in range(_MAX_LEVELS):
-        state, gain = _sweep(coarse, state, f"{seed}:{level}", uphill_only=True)
-        if gain < _MIN_GAIN:
-            break
-        for sweep in range(1, _SWEEPS_PER_LEVEL):
-            state, _ = _sweep(coarse, state, f"{seed}:{level}:{sweep}", uphill_only=False)
-        groupings.append(state.select(*NODE, "group"))
-        coarse = materialize(contract(coarse, groupings[-1]))
-        state = _singletons(coarse, totals)
+def _partition(links: DataFrame, totals: DataFrame, min_gain: float, seed: int) -> DataFrame:
+    """Each node's `group`, after moving and contracting each network until no move in it is worth it."""
+    groupings, coarse = [], links
+    for level in count():
+        with scratch(links.sparkSession) as keep:
+            groups, promising = _settle(coarse, _singletons(coarse, totals), f"{seed}:{level}", True, min_gain)
+            groupings.append(keep(groups))
+            if not promising:
+                break
+            coarse = keep(contract(_of(coarse, promising), groupings[-1]))
 
     # Single nodes get a last say, which mends early choices that contraction had frozen.
-    state = materialize(nodes.drop("group").join(regroup(groupings), NODE)) if groupings else nodes
-    for sweep in range(_FINAL_SWEEPS):
-        state, _ = _sweep(links, state, f"{seed}:final:{sweep}", uphill_only=False)
-    return state.select(*NODE, "group")
+    state = materialize(_singletons(links, totals).drop("group").join(regroup(groupings), NODE))
+    return materialize(_settle(links, state, f"{seed}:final", False, min_gain)[0])
 
 
 def modularity(links: DataFrame, groups: DataFrame) -> DataFrame:
@@ -91,21 +111,24 @@ def modularity(links: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def louvain_communities(links: DataFrame, seed: int = SEED) -> DataFrame:
-    """Per network and node: `community`, named by its lowest node, and the network's `modularity`."""
-    count = f"int(least({_MAX_ATTEMPTS}, greatest(1, {_LINKS_FOR_ATTEMPTS} DIV size)))"
-    attempt_names = f"transform(sequence(1, {count}), n -> n || ':' || network)"
-    attempts = materialize(
-        links.groupBy("network")
-        .agg(F.count("*").alias("size"), F.sum("weight").alias("total"))
-        .selectExpr("network", "total", f"explode({attempt_names}) AS attempt")
-    )
-    repeated = lookup_join(links, attempts, "network")
-    copies = materialize(repeated.selectExpr("attempt AS network", "node", "neighbor", "weight"))
-    groups = _partition(copies, attempts.selectExpr("attempt AS network", "total"), seed)
-
-    scores = modularity(copies, groups).withColumnRenamed("network", "attempt").join(attempts, "attempt")
-    winners = materialize(top_k(scores, ["network"], [F.round("modularity", 12).desc(), "attempt"], 1))
-    names = groups.groupBy("network", "group").agg(F.min("node").alias("community"))
-    named = lookup_join(groups, names, ["network", "group"]).withColumnRenamed("network", "attempt")
-    return lookup_join(named, winners, "attempt").select(*NODE, "community", "modularity")
+def louvain_communities(
+    links: DataFrame, attempts: int = ATTEMPTS, min_gain: float = MIN_GAIN, seed: int = SEED
+) -> DataFrame:
+    """Per network and node: `community`, named by its lowest node, and the network's `modularity`.
+
+    Every network gets the best of `attempts` runs side by side, each of which goes on until all its moves together
+    promise less modularity than `min_gain`. Its result depends neither on its size nor on the other networks.
+    """
+    names = f"explode(transform(sequence(1, {attempts}), n -> n || ':' || network)) AS attempt"
+    with scratch(links.sparkSession) as keep:
+        runs = materialize(links.groupBy("network").agg(F.sum("weight").alias("total")).selectExpr("*", names))
+        copies = materialize(
+            links.selectExpr(names, "node", "neighbor", "weight").withColumnRenamed("attempt", "network")
+        )
+        groups = _partition(copies, runs.selectExpr("attempt AS network", "total"), min_gain, seed)
+
+        scores = modularity(copies, groups).withColumnRenamed("network", "attempt").join(runs, "attempt")
+        winners = materialize(top_k(scores, ["network"], [F.round("modularity", 12).desc(), "attempt"], 1))
+        lowest = groups.groupBy("network", "group").agg(F.min("node").alias("community"))
+        named = lookup_join(groups, lowest, ["network", "group"]).withColumnRenamed("network", "attempt")
+        return keep(lookup_join(named, winners, "attempt").select(*NODE, "community", "modularity"))

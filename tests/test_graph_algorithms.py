@@ -6,12 +6,13 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from fourleaf.operators.graph.communities import louvain_communities
 from fourleaf.operators.graph.components import connected_components
 from fourleaf.operators.graph.links import undirected_links
 from fourleaf.operators.graph.paths import betweenness, path_statistics
 from fourleaf.plans.graph import networks
 from fourleaf.sources.tables import small_table
-from fourleaf.workspace import materialize
+from fourleaf.workspace import concurrently, materialize, side_by_side
 from tests.support import assert_same_rows, run_together, stated_rows
 
 
@@ -179,9 +180,55 @@ def test_sampled_sources_estimate_well(spark):
 
     (statistics,), far = path_statistics(links, max_sources=5).collect(), distances(graph)
     assert statistics.diameter == max(far) and statistics.avg_path_length == pytest.approx(sum(far) / len(far), rel=0.2)
+    assert path_statistics(links, max_sources=64).first().avg_path_length == pytest.approx(
+        sum(far) / len(far), rel=0.05
+    )
     estimates, exact = {
         row.node: row.betweenness for row in betweenness(links, max_sources=100).collect()
     }, plain_betweenness(graph)
     assert sum(estimates.values()) == pytest.approx(sum(exact.values()), rel=0.1)
     for node, score in exact.items():
         assert estimates[node] == pytest.approx(score, abs=0.05 * 159 * 158 / 2 if score else 0)
+
+
+def tree_distances(parents):
+    """The summed distances of all pairs in a tree whose nodes come after their parents; node 0 is the root."""
+    below = [1] * (len(parents) + 1)
+    for node, parent in reversed(list(enumerate(parents, 1))):
+        below[parent] += below[node]
+    return sum(size * (below[0] - size) for size in below)
+
+
+def test_a_remote_chain_breaks_no_error_bound_under_any_numbering(spark):
+    chain = list(range(40))
+    trees = {"small core": chain + [0] * 5000, "large core": chain + [0] * 4480 + list(range(41, 561))}
+    copies = {
+        f"{name}:{n}": [(100_000 * n + node, 100_000 * n + parent) for node, parent in enumerate(parents, 1)]
+        for name, parents in trees.items()
+        for n in range(12)
+    }
+    links = links_of(spark, **copies)
+    statistics, totals = side_by_side(
+        spark,
+        lambda: path_statistics(links).collect(),
+        lambda: dict(betweenness(links, max_sources=512).groupBy("network").sum("betweenness").collect()),
+    )
+    assert len(statistics) == 24
+    for row in statistics:
+        summed, pairs = tree_distances(trees[row.network.partition(":")[0]]), 5041 * 5040 / 2
+        assert row.avg_path_length == pytest.approx(summed / pairs, rel=0.01)
+        assert totals[row.network] == pytest.approx(summed - pairs, rel=0.02)
+
+
+def test_communities_of_a_large_network_and_of_a_small_one_beside_it(spark):
+    chance = random.Random(3)
+    large = [(n, n - n % 40 + chance.randrange(40)) for n in range(3000) for _ in range(2)]
+    large += [(n, chance.randrange(3000)) for n in range(3000)]
+    ring = list(pairwise([*range(30), 0]))
+    both, alone = concurrently(
+        spark,
+        lambda edges: louvain_communities(links_of(spark, **edges)),
+        [{"large": large, "ring": ring}, {"ring": ring}],
+    )
+    assert both.where("network = 'large'").first().modularity > sequential_louvain(unweighted(large)) - 0.03
+    assert_same_rows(both.where("network = 'ring'").collect(), alone.collect())
