@@ -1,0 +1,102 @@
+"""Exact top-k search for any score that can be computed for a block of queries and a batch of items at once.
+
+Pairs never become rows: a task scores its block against its items and passes on only each query's best few.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fourleaf.operators.retrieval import SCORE_DECIMALS, best_matches
+
+QUERIES_PER_BLOCK = 2_000
+ITEMS_PER_SHARD = 200_000
+
+# From a block of queries to a function that scores a batch of items: a row per query and a column per item.
+BlockScorer = Callable[[pa.Table], Callable[[pa.RecordBatch], np.ndarray]]
+
+_ITEMS_PER_PRODUCT = 2_000
+_SCORED = "query bigint, item bigint, score double"
+_SCORED_ARROW = pa.schema({"query": pa.int64(), "item": pa.int64(), "score": pa.float64()})
+
+
+def _distance(scores: np.ndarray) -> np.ndarray:
+    return np.rint(scores * -(10.0**SCORE_DECIMALS))
+
+
+def _nearest_columns(distance: np.ndarray, k: int) -> np.ndarray:
+    """Exactly `k` columns per row, the first of those that tie, so even a batch of copies yields no more."""
+    limit = np.partition(distance, k - 1, axis=1)[:, k - 1 : k]
+    closer, tied = distance < limit, distance == limit
+    tied &= tied.cumsum(axis=1, dtype=np.int32) <= k - closer.sum(axis=1, keepdims=True)
+    return np.nonzero(closer | tied)[1].reshape(-1, k)
+
+
+def _best_in_task(queries: pa.Table, batches: Iterable[pa.RecordBatch], scorer: BlockScorer, k: int) -> pa.Table:
+    if not queries.num_rows:
+        return _SCORED_ARROW.empty_table()
+    score, restricted = scorer(queries), np.asarray(queries["restricted"])
+    items, scores = np.empty((len(queries), 0), np.int64), np.empty((len(queries), 0))
+    for whole in batches:
+        for start in range(0, len(whole), _ITEMS_PER_PRODUCT):
+            batch = whole.slice(start, _ITEMS_PER_PRODUCT).sort_by("item")
+            offered = score(batch)
+            offered[np.ix_(restricted, ~np.asarray(batch["eligible"]))] = -np.inf
+            nearest = _nearest_columns(_distance(offered), min(k, len(batch)))
+            items = np.hstack([items, np.asarray(batch["item"])[nearest]])
+            scores = np.hstack([scores, np.take_along_axis(offered, nearest, axis=1)])
+            kept = np.lexsort((items, _distance(scores)))[:, :k]
+            items, scores = np.take_along_axis(items, kept, axis=1), np.take_along_axis(scores, kept, axis=1)
+    found = np.nonzero(scores > -np.inf)
+    return pa.table([np.asarray(queries["query"])[found[0]], items[found], scores[found]], _SCORED_ARROW)
+
+
+def match_blocks(
+    queries: DataFrame, items: DataFrame, scorer: BlockScorer, k: int, within: Sequence[str] = ()
+) -> DataFrame:
+    """Compare the queries and items that agree on the columns `within`, in groups of bounded size.
+
+    Both sides have the columns `blocks` and `shards`: into how many parts the queries and the items
+    are cut. A shuffle brings each block to each shard.
+    """
+
+    def compare(block: pa.Table, shard: pa.Table) -> pa.Table:
+        return _best_in_task(block, shard.to_batches(), scorer, k)
+
+    blocks = queries.selectExpr("*", "pmod(hash(query), blocks) AS block", "explode(sequence(0, shards - 1)) AS shard")
+    shards = items.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block", "pmod(hash(item), shards) AS shard")
+    blocks, shards = (side.drop("blocks", "shards").groupBy(*within, "block", "shard") for side in (blocks, shards))
+    return best_matches(blocks.cogroup(shards).applyInArrow(compare, _SCORED), k)
+
+
+def best_items(
+    queries: DataFrame,
+    items: DataFrame,
+    scorer: BlockScorer,
+    k: int,
+    queries_per_block: int = QUERIES_PER_BLOCK,
+    items_per_shard: int = ITEMS_PER_SHARD,
+) -> DataFrame:
+    """The `k` best items of every query.
+
+    One block of queries is sent to the items where they lie. More queries go through `match_blocks`.
+    """
+    block = queries.limit(queries_per_block + 1).toArrow()
+    if len(block) <= queries_per_block:
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from _best_in_task(block, batches, scorer, k).to_batches()
+
+        return best_matches(items.mapInArrow(compare, _SCORED), k)
+
+    cuts = {
+        "blocks": F.lit(math.ceil(queries.count() / queries_per_block)),
+        "shards": F.lit(max(math.ceil(items.count() / items_per_shard), 1)),
+    }
+    return match_blocks(queries.withColumns(cuts), items.withColumns(cuts), scorer, k)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourleaf.operators.joins import lookup_join
-from fourleaf.operators.retrieval import best_matches
-from fourleaf.operators.sizing import shuffle_partitions
+from fourleaf.operators.retrieval.blocks import best_items
 from fourleaf.workspace import materialize, materialize_measured
 
 # The usual BM25 constants, and the share of the mean idf that a negative idf is replaced by.
@@ -17,9 +21,8 @@ K1 = 1.5
 B = 0.75
 COMMON_TERM_SHARE = 0.25
 
-# Splitting at every single blank keeps empty tokens, and leaves the blank as a term no text has.
+# Splitting at every single blank keeps empty tokens.
 _TOKENS = "split(lower(text), ' ')"
-_FILLER_TERM = "' '"
 
 
 def _postings(documents: DataFrame) -> DataFrame:
@@ -34,6 +37,33 @@ def _postings(documents: DataFrame) -> DataFrame:
     )
 
 
+def _by_term(lists: pa.Array, terms: pa.Array, vocabulary: pa.Array) -> list[np.ndarray]:
+    """For each term of the vocabulary, two rows: which of the `lists` have it among their `terms`, and how often."""
+    term = pc.index_in(terms, vocabulary)
+    holder = pc.list_parent_indices(lists).filter(term.is_valid()).to_numpy()
+    pairs, counts = np.unique(term.drop_null().to_numpy().astype(np.int64) * len(lists) + holder, return_counts=True)
+    starts = pairs.searchsorted(np.arange(1, len(vocabulary)) * len(lists))
+    return np.split(np.stack([pairs % len(lists), counts]), starts, axis=1)
+
+
+def _bm25_scorer(queries: pa.Table, mean_length: float) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """A block scorer that adds up, term by term, only the pairs of a query and an item that both have the term."""
+    lists = queries["terms"].combine_chunks()
+    terms, idfs = lists.flatten().flatten()
+    vocabulary = terms.unique().sort()
+    asked, idfs = _by_term(lists, terms, vocabulary), idfs.take(pc.index_in(vocabulary, terms)).to_numpy()
+
+    def score(items: pa.RecordBatch) -> np.ndarray:
+        scores, tokens = np.zeros((len(queries), len(items))), items["tokens"]
+        damping = K1 * (1 - B + B * pc.list_value_length(tokens).to_numpy() / mean_length)
+        for idf, (askers, repeats), (holders, tf) in zip(idfs, asked, _by_term(tokens, tokens.flatten(), vocabulary)):
+            if len(holders):
+                scores[askers[:, None], holders] += np.outer(idf * repeats, tf * (K1 + 1) / (tf + damping[holders]))
+        return scores
+
+    return score
+
+
 @dataclass(frozen=True)
 class Bm25Index:
     """Tokenised `documents`, and `terms` with their `doc_freq` and `idf`."""
@@ -63,38 +93,20 @@ class Bm25Index:
         entries = lookup_join(_postings(self.documents), self.terms, "term")
         return entries.select("term", "item", "tf", "doc_length", "doc_freq", "idf")
 
-    def search(self, queries: DataFrame, k: int) -> DataFrame:
-        """The best `k` items for each row of (query, restricted, text), filled up with items that score 0."""
-        tokens = queries.selectExpr("query", "restricted", f"explode({_TOKENS}) AS term")
-        weights = materialize(
-            lookup_join(tokens, self.terms, "term")
-            .groupBy("query", "restricted", "term")
-            .agg(F.sum("idf").alias("weight"))
-            .union(queries.selectExpr("query", "restricted", _FILLER_TERM, "0D"))
-        )
-        occurrences = self.documents.selectExpr("item", "eligible", "size(tokens) AS length", "explode(tokens) AS term")
-        hits = lookup_join(occurrences, weights.select("term").distinct(), "term", "semi").unionByName(
-            self._fillers(k).selectExpr("*", "0 AS length", f"{_FILLER_TERM} AS term")
-        )
-        # With an item's hits in one partition, the far more numerous (query, item) pairs are summed
-        # and cut to the best where they arise.
-        damping = f"{K1}D * ({1 - B}D + {B}D * length / {self.mean_length}D)"
-        strengths = (
-            hits.repartition(shuffle_partitions(hits), "item")
-            .groupBy(*hits.columns)
-            .agg(F.expr(f"count(*) * {K1 + 1}D / (count(*) + {damping}) AS strength"))
-        )
-        scored = (
-            lookup_join(strengths, weights, "term", keys_like=hits)
-            .where("eligible OR NOT restricted")
-            .groupBy("query", "item")
-            .agg(F.expr("sum(weight * strength) AS score"))
+    def search(self, queries: DataFrame, k: int, **limits: int) -> DataFrame:
+        """The best `k` items for each row of (query, restricted, text); items that match no term score 0.
+
+        Each distinct search is scored once. `limits` are the sizes of blocks and shards in `best_items`.
+        """
+        search = ["text", "restricted"]
+        distinct = materialize(queries.groupBy(*search).agg(F.min("query").alias("query")))
+        weights = (
+            lookup_join(distinct.selectExpr("query", f"explode({_TOKENS}) AS term"), self.terms, "term")
+            .groupBy("query")
+            .agg(F.expr("sort_array(collect_list(struct(term, idf))) AS terms"))
         )
-        return best_matches(scored, k)
-
-    def _fillers(self, k: int) -> DataFrame:
-        """The items that can reach a top `k` without matching any term."""
-        items = self.documents.select("item", "eligible")
-        if not self.terms.where("idf < 0").isEmpty():
-            return items
-        return items.orderBy("item").limit(k).union(items.where("eligible").orderBy("item").limit(k)).distinct()
+        weighted = distinct.select("query", "restricted").join(weights, "query", "left")
+        scorer = partial(_bm25_scorer, mean_length=self.mean_length)
+        matches = best_items(weighted, self.documents, scorer, k, **limits).withColumnRenamed("query", "first")
+        askers = lookup_join(queries.select("query", *search), distinct.withColumnRenamed("query", "first"), search)
+        return lookup_join(askers.drop(*search), materialize(matches), "first").drop("first")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,30 +15,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourleaf.operators.joins import lookup_join
-from fourleaf.operators.retrieval.cosine import (
-    ITEM_COLUMNS,
-    ITEMS_PER_SHARD,
-    QUERIES_PER_BLOCK,
-    QUERY_COLUMNS,
-    match_blocks,
-    nearest_items,
-    unit_vectors,
-)
+from fourleaf.operators.ordering import top_k
+from fourleaf.operators.retrieval.blocks import ITEMS_PER_SHARD, QUERIES_PER_BLOCK, match_blocks
+from fourleaf.operators.retrieval.cosine import ITEM_COLUMNS, QUERY_COLUMNS, cosine_scorer, nearest_items, unit_vectors
 from fourleaf.operators.splits import SEED, uniform_draw
 from fourleaf.workspace import materialize
 
-MAX_CELLS = 1024
-_TRAINING_ITEMS_PER_CELL = 40
-_KMEANS_PASSES = 5
+RECALL = 0.99
+AUDITED_QUERIES = 32
+TRAINING_ITEMS_PER_CELL = 256
 
+_KMEANS_TOLERANCE = 0.01
+_VECTORS_AT_ONCE = 256
 
-def _centroids(items: DataFrame, size: int, seed: int) -> np.ndarray:
-    cells = min(math.isqrt(size) + 1, MAX_CELLS)
-    sample = items.where(uniform_draw("item", seed, "cells") < cells * _TRAINING_ITEMS_PER_CELL / size)
+
+def _centroids(items: DataFrame, size: int, training_items_per_cell: int, seed: int) -> np.ndarray:
+    cells = math.isqrt(size) + 1
+    sample = items.where(uniform_draw("item", seed, "cells") < cells * training_items_per_cell / size)
     vectors = sample.select(array_to_vector("vector").alias("raw"))
     directions = Normalizer(inputCol="raw", outputCol="features").transform(vectors)
     # Unlike the block solver, the row solver copes with fewer distinct vectors than cells.
-    learner = KMeans(k=cells, maxIter=_KMEANS_PASSES, initMode="random", solver="row", seed=seed)
+    learner = KMeans(k=cells, tol=_KMEANS_TOLERANCE, initMode="random", solver="row", seed=seed)
     return np.array(learner.fit(materialize(directions.drop("raw"))).clusterCenters())
 
 
@@ -47,6 +44,17 @@ def _remoteness(rows: pa.RecordBatch, centroids: np.ndarray) -> np.ndarray:
     return (centroids**2).sum(axis=1) / 2 - unit_vectors(rows) @ centroids.T
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, _VECTORS_AT_ONCE) for batch in batches for at in range(0, len(batch), _VECTORS_AT_ONCE))
+
+
+def _routes(queries: pa.RecordBatch, centroids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each query's cells from the nearest on, the items open to it in each, and those in all before."""
+    route = _remoteness(queries, centroids).argsort(axis=1)
+    on_offer = np.take_along_axis(sizes[np.asarray(queries["restricted"]).astype(int)], route, axis=1)
+    return route, on_offer, on_offer.cumsum(axis=1) - on_offer
+
+
 @dataclass(frozen=True)
 class CellIndex:
     """`items` with their `cell`, the cells' `centroids`, and `sizes`: all and eligible items per cell."""
@@ -56,17 +64,19 @@ class CellIndex:
     sizes: np.ndarray
 
     @classmethod
-    def build(cls, items: DataFrame, seed: int = SEED) -> CellIndex:
+    def build(
+        cls, items: DataFrame, training_items_per_cell: int = TRAINING_ITEMS_PER_CELL, seed: int = SEED
+    ) -> CellIndex:
         """Learn about sqrt(n) cells by k-means on a sample, and file every item under its nearest."""
         items = items.select(*ITEM_COLUMNS)
         size = items.count()
         with_cell = items.withColumn("cell", F.lit(0).cast("long"))
         if not size:
             return cls(with_cell, np.empty((0, 0)), np.empty((2, 0)))
-        centroids = _centroids(items, size, seed)
+        centroids = _centroids(items, size, training_items_per_cell, seed)
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in _slices(batches):
                 yield batch.append_column("cell", _remoteness(batch, centroids).argmin(axis=1))
 
         filed = materialize(items.mapInArrow(assign, with_cell.schema))
@@ -75,22 +85,41 @@ class CellIndex:
             sizes[:, cell] = counts
         return cls(filed, centroids, sizes)
 
-    def search(self, queries: DataFrame, k: int, share: float = 0.1, min_items: int = 200) -> DataFrame:
-        """The best `k` items of every query, with their true cosine.
+    def items_to_see(self, queries: DataFrame, k: int, recall: float, audited: int) -> np.ndarray:
+        """How many items an open and a restricted query must see to find the share `recall` of its true best.
 
-        A query visits cells from the nearest on until it has seen `share` of the items open to it,
-        and at least `min_items`. A restricted query therefore travels further.
+        It is measured by an exact search for `audited` random queries of either kind.
+        """
+        sample = materialize(
+            top_k(queries.select(*QUERY_COLUMNS), ["restricted"], [F.xxhash64("query")], audited).drop("rank")
+        )
+        homes = lookup_join(
+            self.items.select("item", "cell"), materialize(nearest_items(sample, self.items, k)), "item"
+        )
+        truths, passed = homes.join(sample, "query").toArrow(), ([], [])
+        for batch in _slices(truths.to_batches()):
+            route, _, seen_before = _routes(batch, self.centroids, self.sizes)
+            for kind, seen in zip(
+                batch["restricted"].to_pylist(), seen_before[route == np.asarray(batch["cell"])[:, None]]
+            ):
+                passed[kind].append(seen)
+        return np.array([max(np.quantile(seen or [0], recall, method="higher") + 1, k) for seen in passed])
+
+    def search(self, queries: DataFrame, k: int, recall: float = RECALL, audited: int = AUDITED_QUERIES) -> DataFrame:
+        """About the share `recall` of the best `k` items of every query, with their true cosine.
+
+        A query visits cells from the nearest on until it has seen `items_to_see` of the items open to it.
         """
         centroids, sizes = self.centroids, self.sizes
         if not len(centroids):
             return nearest_items(queries, self.items, k)
+        wanted = self.items_to_see(queries, k, recall, audited)
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                route = _remoteness(batch, centroids).argsort(axis=1)
-                on_offer = np.take_along_axis(sizes[np.asarray(batch["restricted"]).astype(int)], route, axis=1)
-                wanted = np.maximum(share * on_offer.sum(axis=1, keepdims=True), max(min_items, k))
-                rows, stops = np.nonzero((on_offer.cumsum(axis=1) - on_offer < wanted) & (on_offer > 0))
+            for batch in _slices(batches):
+                route, on_offer, seen_before = _routes(batch, centroids, sizes)
+                enough = wanted[np.asarray(batch["restricted"]).astype(int), None]
+                rows, stops = np.nonzero((seen_before < enough) & (on_offer > 0))
                 yield batch.take(rows).append_column("cell", route[rows, stops])
 
         queries = queries.select(*QUERY_COLUMNS)
@@ -99,4 +128,5 @@ class CellIndex:
         shards = F.get(F.lit(np.ceil(sizes[0] / ITEMS_PER_SHARD).astype(np.int32)), F.col("cell").cast("int"))
         splits = visits.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {QUERIES_PER_BLOCK})) AS blocks"))
         splits = splits.withColumn("shards", shards)
-        return match_blocks(lookup_join(visits, splits, "cell"), lookup_join(self.items, splits, "cell"), k, ["cell"])
+        sides = (lookup_join(side, splits, "cell") for side in (visits, self.items))
+        return match_blocks(*sides, cosine_scorer, k, ["cell"])

@@ -1,33 +1,19 @@
-"""Exact nearest neighbours by cosine similarity. Queries and items have a non-zero `vector`.
-
-Pairs never become rows: a task multiplies a block of queries with a batch of items and passes on
-only each query's best few.
-"""
+"""Exact nearest neighbours by cosine similarity. Queries and items have a non-zero `vector`."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fourleaf.operators.batches import as_matrix
-from fourleaf.operators.retrieval import SCORE_DECIMALS, best_matches
-
-QUERIES_PER_BLOCK = 2_000
-ITEMS_PER_SHARD = 200_000
+from fourleaf.operators.retrieval.blocks import best_items
 
 QUERY_COLUMNS = ("query", "restricted", "vector")
 ITEM_COLUMNS = ("item", "eligible", "vector")
 
-_ITEMS_PER_PRODUCT = 2_000
-_SCORED = "query bigint, item bigint, score double"
-_SCORED_ARROW = pa.schema({"query": pa.int64(), "item": pa.int64(), "score": pa.float64()})
-_BARRED = -2.0
-
 
 def unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The rows' vectors, scaled to length 1."""
@@ -35,73 +21,12 @@ def unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _distance(scores: np.ndarray) -> np.ndarray:
-    return np.rint(scores * -(10.0**SCORE_DECIMALS))
-
-
-def _best_in_task(queries: pa.Table, batches: Iterable[pa.RecordBatch], k: int) -> pa.Table:
-    """Each query's `k` most similar items among the batches."""
-    if not queries.num_rows:
-        return _SCORED_ARROW.empty_table()
-    directions, restricted = unit_vectors(queries), np.asarray(queries["restricted"])
-    items, scores = np.empty((len(queries), 0), np.int64), np.empty((len(queries), 0))
-    for whole in batches:
-        for start in range(0, len(whole), _ITEMS_PER_PRODUCT):
-            batch = whole.slice(start, _ITEMS_PER_PRODUCT).sort_by("item")
-            similarity = directions @ unit_vectors(batch).T
-            similarity[np.ix_(restricted, ~np.asarray(batch["eligible"]))] = _BARRED
-            # The fraction breaks ties by item id, so even a batch of copies yields only k rows.
-            order = _distance(similarity) + np.arange(len(batch)) / len(batch)
-            nearest = order.argpartition(min(k, len(batch)) - 1, axis=1)[:, :k]
-            items = np.hstack([items, np.asarray(batch["item"])[nearest]])
-            scores = np.hstack([scores, np.take_along_axis(similarity, nearest, axis=1)])
-            kept = np.lexsort((items, _distance(scores)))[:, :k]
-            items, scores = np.take_along_axis(items, kept, axis=1), np.take_along_axis(scores, kept, axis=1)
-    found = np.nonzero(scores > _BARRED)
-    return pa.table([np.asarray(queries["query"])[found[0]], items[found], scores[found]], _SCORED_ARROW)
-
-
-def match_blocks(queries: DataFrame, items: DataFrame, k: int, within: Sequence[str] = ()) -> DataFrame:
-    """Compare the queries and items that agree on the columns `within`, in groups of bounded size.
-
-    Both sides have the columns `blocks` and `shards`: into how many parts the queries and the items
-    are cut. A shuffle brings each block to each shard.
-    """
-
-    def compare(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _best_in_task(block, shard.to_batches(), k)
-
-    keys = [*within, "block", "shard"]
-    blocks = queries.selectExpr(
-        *within, "pmod(hash(query), blocks) AS block", "explode(sequence(0, shards - 1)) AS shard", *QUERY_COLUMNS
-    )
-    shards = items.selectExpr(
-        *within, "explode(sequence(0, blocks - 1)) AS block", "pmod(hash(item), shards) AS shard", *ITEM_COLUMNS
-    )
-    return best_matches(blocks.groupBy(*keys).cogroup(shards.groupBy(*keys)).applyInArrow(compare, _SCORED), k)
-
-
-def nearest_items(
-    queries: DataFrame,
-    items: DataFrame,
-    k: int,
-    queries_per_block: int = QUERIES_PER_BLOCK,
-    items_per_shard: int = ITEMS_PER_SHARD,
-) -> DataFrame:
-    """The `k` most similar items of every query.
-
-    One block of queries is sent to the items where they lie. More queries go through `match_blocks`.
-    """
-    block = queries.select(*QUERY_COLUMNS).limit(queries_per_block + 1).toArrow()
-    if len(block) <= queries_per_block:
-
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from _best_in_task(block, batches, k).to_batches()
+def cosine_scorer(queries: pa.Table) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """A block scorer that multiplies two matrices."""
+    directions = unit_vectors(queries)
+    return lambda items: directions @ unit_vectors(items).T
 
-        return best_matches(items.select(*ITEM_COLUMNS).mapInArrow(compare, _SCORED), k)
 
-    cuts = {
-        "blocks": F.lit(math.ceil(queries.count() / queries_per_block)),
-        "shards": F.lit(max(math.ceil(items.count() / items_per_shard), 1)),
-    }
-    return match_blocks(queries.withColumns(cuts), items.withColumns(cuts), k)
+def nearest_items(queries: DataFrame, items: DataFrame, k: int, **limits: int) -> DataFrame:
+    """The `k` most similar items of every query. `limits` are the sizes of blocks and shards in `best_items`."""
+    return best_items(queries.select(*QUERY_COLUMNS), items.select(*ITEM_COLUMNS), cosine_scorer, k, **limits)

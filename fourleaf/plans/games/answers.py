@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fourleaf.operators.inference import ModelLoader, model_output
 from fourleaf.operators.joins import lookup_join
 from fourleaf.plans.games.catalog import best_reviews, voted_tags
 from fourleaf.plans.games.recommend import pick_games
@@ -25,14 +24,6 @@ Player Reviews:
 NO_REVIEWS = "No English reviews available."
 NO_PRICE = "Free/Unknown"
 
-ANSWER_PROMPT = """A player asked for: %s
-
-These games were found, best first:
-
-%s
-
-Recommend them briefly and in this order. Support each with its price, tags and what reviewers say,
-and do not hide the complaints."""
 PLAIN_ANSWER = "Have a look at %s: they seem to fit your search for %s."
 # What a request without games is told, by its status.
 REFUSALS = {
@@ -80,17 +71,12 @@ def build_contexts(picks: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def write_answers(requests: DataFrame, contexts: DataFrame, load_writer: ModelLoader | None = None) -> DataFrame:
-    """An `answer` for every parsed request. Without a writer, or where it fails, it just names the games."""
-    asked = requests.select("request_id", "status", "raw_query").join(contexts, "request_id", "left")
-    answer = F.format_string(PLAIN_ANSWER, "fallback_names", "raw_query")
-    if load_writer is not None:
-        prompt = F.format_string(ANSWER_PROMPT, "raw_query", "context")
-        answer = F.coalesce(model_output(load_writer, [prompt], "string", tolerant=True), answer)
-    answered = asked.where("context IS NOT NULL").select("request_id", answer.alias("answer"))
+def write_answers(requests: DataFrame, contexts: DataFrame) -> DataFrame:
+    """An `answer` for every parsed request: a sentence that names its first games, or a refusal."""
+    named = F.when(F.col("fallback_names").isNotNull(), F.format_string(PLAIN_ANSWER, "fallback_names", "raw_query"))
     refusals = (F.when(F.col("status") == status, text) for status, text in REFUSALS.items())
-    everyone = requests.select("request_id", "status").join(answered, "request_id", "left")
-    return everyone.withColumn("answer", F.coalesce("answer", *refusals))
+    everyone = requests.join(contexts, "request_id", "left")
+    return everyone.select("request_id", "status", F.coalesce(named, *refusals).alias("answer"))
 
 
 def _load_contexts(spark: SparkSession, data_dir: str, requests: DataFrame) -> DataFrame:
@@ -103,7 +89,7 @@ def recommendation_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_contexts(spark, data_dir, load_requests(spark, data_dir))
 
 
-def recommendation_answers(spark: SparkSession, data_dir: str, load_writer: ModelLoader | None = None) -> DataFrame:
-    """The reply to every request: a refusal, a language model's text, or a sentence naming three games."""
+def recommendation_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reply to every request: a refusal, or a sentence naming three games."""
     requests = load_requests(spark, data_dir)
-    return write_answers(requests, _load_contexts(spark, data_dir, requests), load_writer)
+    return write_answers(requests, _load_contexts(spark, data_dir, requests))

@@ -16,21 +16,21 @@ from fourleaf.workspace import materialize
 RECOMMENDATIONS = 5
 SHOWN_TAGS = 8
 
-# From the search string and a game's document to their relevance: any column expression or UDF.
-Scorer = Callable[[Column, Column], Column]
+# Adds `relevance` to rows that have a `search_string` and a game's `document`.
+Scorer = Callable[[DataFrame], DataFrame]
 
 # Whoever asks for games like one they name does not want that one back.
 _IS_NAMED = "contains(lower(raw_query), lower(name))"
 
 
-def term_overlap(search_string: Column, document: Column) -> Column:
+def term_overlap(pairs: DataFrame) -> DataFrame:
     """A scorer that needs no model: the share of the search's words that the document has."""
 
-    def words(text: Column) -> Column:
+    def words(text: str) -> Column:
         return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0))
 
-    wanted = words(search_string)
-    return F.size(F.array_intersect(wanted, words(document))) / F.greatest(F.size(wanted), F.lit(1))
+    shared = F.array_intersect(words("search_string"), words("document"))
+    return pairs.withColumn("relevance", F.size(shared) / F.greatest(F.size(words("search_string")), F.lit(1)))
 
 
 def _with_details(candidates: DataFrame, search: GameSearch, requests: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def scored_candidates(search: GameSearch, requests: DataFrame, scorer: Scorer |
     request = "OVER (PARTITION BY request_id)"
     score = f"1 - (fused_rank - 1) / count(*) {request}"
     if scorer is not None:
-        candidates = candidates.withColumn("relevance", scorer(F.col("search_string"), search_document()))
+        candidates = scorer(candidates.withColumn("document", search_document()))
         score = f"IF(bool_and(relevance IS NOT NULL) {request}, relevance, {score})"
     return candidates.withColumn("score", F.expr(score))
 
@@ -93,12 +93,17 @@ def recommend_games(spark: SparkSession, data_dir: str, scorer: Scorer | None =
     return recommend(load_search(spark, data_dir), load_requests(spark, data_dir), scorer)
 
 
-def rerank_candidates(spark: SparkSession, data_dir: str, scorer: Scorer = term_overlap) -> DataFrame:
-    """All fused candidates, re-ordered by a scorer. For a pretrained one, see `text_models.model_scorer`."""
-    candidates = scored_candidates(load_search(spark, data_dir), load_requests(spark, data_dir), scorer)
+def rerank(search: GameSearch, requests: DataFrame, scorer: Scorer) -> DataFrame:
+    """All fused candidates of each request, in the order of a scorer."""
+    candidates = scored_candidates(search, requests, scorer)
     return _ranked(candidates, CANDIDATES).select("request_id", "rank", "appid", "score", "fused_rank")
 
 
+def rerank_by_word_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All fused candidates, re-ordered by the share of the search's words that their document has."""
+    return rerank(load_search(spark, data_dir), load_requests(spark, data_dir), term_overlap)
+
+
 def search_stage_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every request through the stages, to see where candidates come from and where they are lost."""
     search, requests = load_search(spark, data_dir), load_requests(spark, data_dir)

@@ -65,6 +65,11 @@ class GameSearch:
     def _cells(self) -> CellIndex:
         return CellIndex.build(self._vectors)
 
+    def prepared(self) -> GameSearch:
+        """Build the tables of a hybrid search now, so that they outlive the scratch space of later requests."""
+        side_by_side(self.games.sparkSession, lambda: self.keywords, lambda: self._vectors)
+        return self
+
     def by_keywords(self, requests: DataFrame) -> DataFrame:
         """The games with the highest BM25 `score`."""
         return _as_games(self.keywords.search(_queries(requests), self._candidates), "score")
@@ -115,7 +120,7 @@ def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_search_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About the 30 nearest games per request, found by looking at a tenth of the catalog."""
+    """About the 30 nearest games per request, from as much of the catalog as a measured recall needs."""
     matches = load_search(spark, data_dir).by_nearby_cells(load_requests(spark, data_dir))
     return matches.select("request_id", "appid", "rank", "similarity")
 

@@ -1,50 +1,48 @@
-"""The steps of search that need a pretrained model. The library ships none; callers bring their own.
-
-Each function makes an input that the other jobs read, and stores the model's outputs so that it runs once.
-"""
+"""The steps of search that run the pretrained text model: vectors for games and requests, and re-ranking."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fourleaf.functions.text import strip
-from fourleaf.operators.inference import ModelLoader, model_output
 from fourleaf.operators.joins import lookup_join
+from fourleaf.operators.word_vectors import encode_texts, with_relevance
 from fourleaf.plans.games.catalog import search_document, typed_catalog
-from fourleaf.plans.games.recommend import Scorer
-from fourleaf.plans.games.requests import OFF_TOPIC
+from fourleaf.plans.games.recommend import Scorer, rerank
+from fourleaf.plans.games.search import load_requests, load_search
+from fourleaf.sources.tables import load_table, load_tables
 from fourleaf.workspace import materialize
 
-REWRITE_PROMPT = f"""Turn this request to a game store into search keywords: %s
-
-Add the genres, mechanics and themes that it implies. Reply with nothing but JSON like
-{{"search_string": "keywords", "filters": {{"is_free": false}}}}, where is_free is true only if it asks
-for free games. If it is not about games, reply {OFF_TOPIC}."""
 
+def embed_documents(games: DataFrame, model: DataFrame) -> DataFrame:
+    """Every catalog game's search document as an `embedding`, which is null if the model knows none of its words."""
+    documents = typed_catalog(games).select("appid", search_document().alias("text"))
+    return documents.select("appid").join(encode_texts(documents, ["appid"], model), "appid", "left")
 
-def embed_documents(games: DataFrame, load_encoder: ModelLoader) -> DataFrame:
-    """Rows for `game_vectors`: every catalog game's search document, encoded."""
-    embedding = model_output(load_encoder, [search_document()], "array<float>")
-    written = F.localtimestamp().alias("embedded_at")
-    return materialize(typed_catalog(games).select("appid", written, embedding.alias("embedding")))
 
+def as_vector_writes(embedded: DataFrame) -> DataFrame:
+    """Embedded games as rows for `game_vectors`, written now."""
+    return materialize(embedded.select("appid", F.localtimestamp().alias("embedded_at"), "embedding"))
 
-def rewrite_queries(requests: DataFrame, load_model: ModelLoader) -> DataFrame:
-    """Set `rewrite_response`, asking once per distinct query. It is null where the model fails."""
-    typed = requests.drop("rewrite_response").withColumn("_text", strip(F.col("query")))
-    reply = model_output(load_model, [F.format_string(REWRITE_PROMPT, "_text")], "string", tolerant=True)
-    replies = typed.select("_text").where("_text <> ''").distinct().withColumn("rewrite_response", reply)
-    return lookup_join(typed, materialize(replies), "_text", "left").drop("_text")
 
-
-def embed_requests(parsed: DataFrame, load_encoder: ModelLoader) -> DataFrame:
+def embed_requests(parsed: DataFrame, model: DataFrame) -> DataFrame:
     """Set the `query_vector` of parsed requests, encoding each distinct search string once."""
-    vector = model_output(load_encoder, [F.col("search_string")], "array<float>")
-    vectors = parsed.select("search_string").dropna().distinct().withColumn("query_vector", vector)
+    strings = parsed.selectExpr("search_string", "search_string AS text").distinct()
+    vectors = encode_texts(strings, ["search_string"], model).withColumnRenamed("embedding", "query_vector")
     return lookup_join(parsed.drop("query_vector"), materialize(vectors), "search_string", "left")
 
 
-def model_scorer(load_model: ModelLoader) -> Scorer:
-    """A re-ranker from a model of (search strings, documents). Where it fails, the fused order stays."""
-    return lambda search_string, document: model_output(load_model, [search_string, document], "double", tolerant=True)
+def model_scorer(model: DataFrame) -> Scorer:
+    """A re-ranker that matches each word of the search string with the closest word of the game's document."""
+    return lambda pairs: with_relevance(materialize(pairs), "search_string", "document", model)
+
+
+def embed_game_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every game's search document into a sentence vector with the pretrained text model."""
+    return embed_documents(*load_tables(spark, data_dir, "games", "text_model"))
+
+
+def rerank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All fused candidates, re-ordered by the pretrained text model's relevance of their document."""
+    scorer = model_scorer(load_table(spark, data_dir, "text_model"))
+    return rerank(load_search(spark, data_dir), load_requests(spark, data_dir), scorer)

@@ -34,4 +34,6 @@ SCHEMAS = {
         edge_id bigint, src bigint, dst bigint, edge_type string, action string, doc_id string,
         claim_id bigint, sequence_order int""",
     "name_aliases": "variant string, canonical string, label string",
+    "text_model": "token string, weight double, embedding array<float>",
+    "image_network": "filter_id bigint, layer int, channel int, bias double, weights array<float>",
 }

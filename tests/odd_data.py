@@ -21,6 +21,8 @@ NEVER_NULL = {
     "graph_nodes": {"label", "node_id"},
     "graph_edges": {"dst", "edge_id", "edge_type", "src"},
     "name_aliases": {"canonical", "label", "variant"},
+    "text_model": {"embedding", "token", "weight"},
+    "image_network": {"bias", "channel", "filter_id", "layer", "weights"},
 }
 # In these columns, one value is given to a third of the rows.
 HOT_COLUMNS = {

@@ -1,16 +1,20 @@
 """The catalog, the index and search. All games, requests, replies and models here are made up for the tests."""
 
 from datetime import datetime
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from fourleaf.operators.retrieval import blocks
+from fourleaf.operators.retrieval.cells import AUDITED_QUERIES, RECALL, CellIndex
 from fourleaf.operators.retrieval.cosine import nearest_items
 from fourleaf.plans.games import answers, catalog, indexing, recommend, search, text_models
 from fourleaf.plans.games.requests import parse_requests, parse_search_requests
-from fourleaf.sources.tables import load_table, small_table
+from fourleaf.sources.tables import load_table, load_tables, small_table
+from fourleaf.workspace import materialize
 from tests.support import assert_matches_statement, assert_same_rows, principal_axes, stated_rows, write_tables
 
 
@@ -131,8 +135,9 @@ def test_projection_agrees_with_a_dense_svd(spark, data_dir):
     assert np.allclose(projected[["x", "y"]], centred @ principal_axes(centred, 2)[0].T, atol=1e-7)
 
 
-def test_reranking_reorders_the_fused_candidates(spark, tiny_dir):
-    reranked = recommend.rerank_candidates(spark, tiny_dir).toPandas().sort_values(["request_id", "rank"])
+@pytest.mark.parametrize("job", [text_models.rerank_candidates, recommend.rerank_by_word_overlap])
+def test_reranking_reorders_the_fused_candidates(spark, tiny_dir, job):
+    reranked = job(spark, tiny_dir).toPandas().sort_values(["request_id", "rank"])
     fused = {(row["request_id"], row["appid"], row["rank"]) for row in stated_rows(tiny_dir, "hybrid_search")}
     assert set(zip(reranked.request_id, reranked.appid, reranked.fused_rank)) == fused
     assert reranked.groupby("request_id").score.is_monotonic_decreasing.all()
@@ -146,41 +151,58 @@ def test_every_request_gets_an_answer(spark, tiny_dir):
     assert all(names.get(id, answers.REFUSALS[status]) in answer for id, status, answer in replies)
 
 
-def test_search_with_the_callers_models(spark, tmp_path):
-    def encoder():
-        return lambda texts: [[text.lower().count("kart"), text.lower().count("farm"), *[0.01] * 62] for text in texts]
+def test_search_with_a_text_model(spark, tmp_path):
+    words = {"kart": (1, [2, 0]), "farm": (1, [0, 1]), "quiet": (3, [1, 1]), "racing": (2, [4, 3]), "my": (1, [0, -1])}
+    model = [{"token": word, "weight": weight, "embedding": [*at, *[0] * 62]} for word, (weight, at) in words.items()]
+    games = [{"appid": id, "name": name} for id, name in enumerate(["Quiet Farm", "Kart!", "Unheard of"], 1)]
+    requests = [request(1, "my Racing racing"), request(2, "taxes"), request(3, None)]
+    folder = write_tables(tmp_path, games=games, search_requests=requests, text_model=model)
+    games, requests, model = load_tables(spark, folder, "games", "search_requests", "text_model")
 
-    def rewriter():
-        return lambda prompts: [
-            '{"search_string": "kart"}' if "racing" in prompt else "NOT_RELEVANT" for prompt in prompts
-        ]
-
-    def by_length():
-        return lambda searches, documents: [float(len(document)) for document in documents]
-
-    def writer():
-        return lambda prompts: [f"{prompt.count('Rank #')} games" for prompt in prompts]
-
-    def broken():
-        return lambda *inputs: 1 / 0
+    embedded = text_models.embed_game_documents(spark, folder)
+    assert_same_rows(
+        embedded.selectExpr("appid", "slice(embedding, 1, 2)").collect(),
+        [(1, [0.6, 0.8]), (2, [1, 0]), (3, None)],
+        1e-6,
+    )
+    engine = search.GameSearch(games, indexing.index_entries(games, text_models.as_vector_writes(embedded)))
+    parsed = text_models.embed_requests(parse_requests(requests), model)
+    shown = recommend.recommend(engine, parsed, text_models.model_scorer(model), "https://store.example/%d")
+    # "racing" weighs 4 and "my" 1. The model knows no word of the second request, which keeps its fused order.
+    assert sorted(shown.where("rank < 3").select("request_id", "rank", "score", "store_page").collect()) == [
+        (1, 1, round((4 * 1.4 - 1) / 5 / 2**0.5, 4), "https://store.example/1"),
+        (1, 2, 0.64, "https://store.example/2"),
+        (2, 1, 1, "https://store.example/1"),
+        (2, 2, 0.6667, "https://store.example/2"),
+        (3, 0, None, None),
+    ]
 
-    games = [{"appid": 1, "name": "Quiet Farm"}, {"appid": 2, "name": "Kart"}]
-    requests = [request(1, "racing"), request(2, "my taxes"), request(3, None)]
-    folder = write_tables(tmp_path, games=games, search_requests=requests, game_reviews=[])
-    games = load_table(spark, folder, "games")
-    engine = search.GameSearch(games, indexing.index_entries(games, text_models.embed_documents(games, encoder)))
-    rewritten = text_models.rewrite_queries(load_table(spark, folder, "search_requests"), rewriter)
-    parsed = text_models.embed_requests(parse_requests(rewritten), encoder)
 
-    shown = recommend.recommend(engine, parsed, text_models.model_scorer(by_length), "https://store.example/%d")
-    assert sorted(shown.select("request_id", "rank", "status", "store_page").collect()) == [
-        (1, 1, "ok", "https://store.example/1"),
-        (1, 2, "ok", "https://store.example/2"),
-        (2, 0, "off_topic", None),
-        (3, 0, "empty", None),
-    ]
-    picks = recommend.pick_games(engine, parsed, text_models.model_scorer(broken))
-    assert sorted(picks.select("rank", "appid", "score").collect()) == [(1, 2, 1.0), (2, 1, 0.5)]
-    contexts = answers.build_contexts(picks, load_table(spark, folder, "game_reviews"))
-    assert min(answers.write_answers(parsed, contexts, writer).collect()).answer == "2 games"
-    assert "Kart, Quiet Farm" in min(answers.write_answers(parsed, contexts, broken).collect()).answer
+def test_keyword_search_in_blocks_shuffles_only_winners(cluster, tiny_dir):
+    requests = search.load_requests(cluster, tiny_dir).where("status = 'ok'")
+    queries = requests.selectExpr("request_id AS query", "free_only AS restricted", "search_string AS text")
+    index = search.load_search(cluster, tiny_dir).keywords
+    with mock.patch.object(blocks, "best_matches", wraps=blocks.best_matches) as ranking:
+        found = index.search(queries, 5, queries_per_block=60, items_per_shard=index.documents.count() // 2 + 1)
+    expected = [row.values() for row in stated_rows(tiny_dir, "keyword_search") if row["rank"] <= 5]
+    assert_same_rows(found.collect(), expected)
+    assert ranking.call_args.args[0].groupBy("query").count().agg(F.max("count")).first()[0] == 2 * 5
+
+
+def test_the_share_of_items_compared_falls_as_the_catalog_grows(spark):
+    chance = np.random.default_rng(1)
+    vectors = enumerate(chance.normal(size=(200, 8)).tolist())
+    queries = small_table(spark, vectors, "query bigint, vector array<double>").withColumn("restricted", F.lit(False))
+    shares = []
+    for size in (1000, 30_000):
+        items = small_table(
+            spark, enumerate(chance.normal(size=(size, 8)).tolist()), "item bigint, vector array<double>"
+        )
+        index = CellIndex.build(materialize(items.withColumn("eligible", F.lit(True))))
+        shares.append(index.items_to_see(queries, 10, RECALL, AUDITED_QUERIES)[0] / size)
+        found, exact = (
+            {(row.query, row.item) for row in df.collect()}
+            for df in (index.search(queries, 10), nearest_items(queries, index.items, 10))
+        )
+        assert len(found & exact) > 0.95 * len(exact)
+    assert shares[1] < shares[0] / 3
