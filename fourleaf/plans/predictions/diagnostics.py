@@ -13,7 +13,6 @@ from fourleaf.operators.correlation import correlation_matrix
 from fourleaf.operators.ordering import top_k, with_position
 from fourleaf.operators.profiling import histogram
 from fourleaf.operators.quantiles import box_plot
-from fourleaf.operators.sizing import collect_at_most
 from fourleaf.operators.splits import SEED, shuffle_key
 from fourleaf.plans.customers.exploration import REVENUE_SEGMENTS, revenue_segment
 from fourleaf.plans.customers.features import load_churn_signals
@@ -22,7 +21,6 @@ from fourleaf.workspace import side_by_side
 
 # Days of silence by their upper edge, which belongs to the bin.
 RECENCY_BINS = ((30, "0-30"), (90, "31-90"), (180, "91-180"), (365, "181-365"), (500, "366-500"), (10000, "500+"))
-MAX_CORRELATED_MODELS = 200
 
 
 def _for_each_bin(df: DataFrame, column: str, bins: Sequence[tuple[float, str]]) -> DataFrame:
@@ -67,7 +65,7 @@ def error_by_recency(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_prediction_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike the models' predictions are on their common customers; the less, the more a blend helps."""
     pairing = load_pairing(spark, data_dir)
-    models = sorted(row.model for row in collect_at_most(pairing.models, MAX_CORRELATED_MODELS, "models"))
+    models = sorted(pairing.models.toArrow()["model"].to_pylist())
     common = (
         pairing.pairs.groupBy("cust_id")
         .agg(F.expr("sort_array(collect_list(struct(model, p))).p AS scores"))
