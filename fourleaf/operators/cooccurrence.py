@@ -37,6 +37,14 @@ def _pairs_around_crowds(left: DataFrame, right: DataFrame, key: str, crowded: D
     return ordinary.unionByName(lookup_join(half_shared, right_crowd, right.columns, "semi"))
 
 
+def _all_pairs(left: DataFrame, right: DataFrame, key: str, crowded: DataFrame) -> DataFrame:
+    """One row per shared key for every pair. Of a crowded key it is the right members that are spread over tasks."""
+    left = materialize(left)
+    ordinary = lookup_join(left, lookup_join(right, crowded, key, "anti"), key)
+    right_crowd, left_crowd = (materialize(lookup_join(side, crowded, key, "semi")) for side in (right, left))
+    return ordinary.unionByName(lookup_join(right_crowd, left_crowd, key))
+
+
 def count_shared_keys(
     left: DataFrame,
     right: DataFrame,
@@ -53,8 +61,10 @@ def count_shared_keys(
     """
     right = materialize(right)
     crowded = right.groupBy(key).count().where(F.col("count") > max_fan_out).select(key)
-    if at_least < 2 or crowded.isEmpty():
+    if crowded.isEmpty():
         shared = lookup_join(left, right, key, keys_like=keys_like)
+    elif at_least < 2:
+        shared = _all_pairs(left, right, key, materialize(crowded))
     else:
         shared = _pairs_around_crowds(left, right, key, materialize(crowded), at_least)
     counts = shared.groupBy(*_member(left, key), *_member(right, key)).count()

@@ -34,6 +34,11 @@ class PropertyGraph:
         """The given edges with just the nodes at their ends."""
         return PropertyGraph(self.nodes.join(endpoints(edges).distinct(), "node_id", "semi"), edges)
 
+    def with_edges(self, edges: DataFrame) -> PropertyGraph:
+        """The graph with those of the edges whose id it does not use already."""
+        new = edges.join(self.edges, "edge_id", "anti")
+        return PropertyGraph(self.nodes, self.edges.unionByName(new, allowMissingColumns=True))
+
     def upsert_edges(self, edge_type: str, edges: DataFrame) -> PropertyGraph:
         """Insert or replace edges of (src, dst, properties), keyed by type and ends.
 

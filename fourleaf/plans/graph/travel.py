@@ -99,8 +99,9 @@ def visited_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def visit_network(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Weighted visits with variant places merged, upserted into the graph stored in `out_dir`.
 
-    The store starts as a copy of the input graph and loses the merged variants. Each new version
-    has an `export` of the visits and their nodes. A rerun stores the same graph; see also `undo_visits`.
+    Each version is a copy of the current input graph without the merged variants, in which a visit keeps
+    the edge id that it had in the version before. It has an `export` of the visits and their nodes. A rerun
+    on the same input stores the same graph; see also `undo_visits`.
     """
     graph = load_graph(spark, data_dir)
     visits, merges = canonical_visits(graph, load_table(spark, data_dir, "name_aliases"))
@@ -109,7 +110,10 @@ def visit_network(spark: SparkSession, data_dir: str, out_dir: str | None = None
     # In a chain of aliases, a variant can itself receive visits; it must then stay.
     emptied = merges.join(visits.select("location_id").distinct(), "location_id", "anti").select("location_id")
     store = GraphStore(spark, out_dir or new_folder(spark, "visit-graph"))
-    version = store.save((store.load() or graph).without_nodes(emptied).upsert_edges(VISITED, edges))
+    merged, earlier = graph.without_nodes(emptied), store.load()
+    if earlier:
+        merged = merged.with_edges(earlier.typed(VISITED).join(edges, ["src", "dst"], "semi"))
+    version = store.save(merged.upsert_edges(VISITED, edges))
     export_graph(graph.spanned_by(edges), f"{version}/export")
     return visits
 

@@ -5,9 +5,9 @@ from fourleaf.sources.graph_store import GraphStore
 from tests.support import assert_matches_statement, assert_same_rows, read_report, write_tables
 
 
-def claim_graph(folder):
+def claim_graph(folder, more_places=()):
     """A made-up graph: Ann is placed twice at each of five places, whose aliases form a chain."""
-    places = {10: "Old Town", 11: "Town", 12: "City", 13: "City", 14: "Nowhere Inn"}
+    places = {10: "Old Town", 11: "Town", 12: "City", 13: "City", 14: "Nowhere Inn", **dict(more_places)}
     nodes = [{"node_id": id, "label": "Entity", "name": name} for id, name in ((1, "Ann"), (2, "Bo"))]
     nodes += [{"node_id": id, "label": "Location", "name": name} for id, name in places.items()]
     edges = [(1, 2, "RELATED_TO", "Flew With")]
@@ -46,6 +46,17 @@ def test_visits_are_upserted_rerun_and_undone(spark, tmp_path):
     assert_same_rows(store.load().edges.collect(), first.edges.where("edge_type <> 'VISITED'").collect())
 
 
+def test_a_rerun_on_grown_input_stores_both_ends_of_every_visit(spark, tmp_path):
+    store = GraphStore(spark, f"{tmp_path}/store")
+    travel.visit_network(spark, claim_graph(tmp_path), store.path)
+    travel.visit_network(spark, claim_graph(tmp_path, {15: "New Port"}), store.path)
+    graph = store.load()
+    visits = graph.typed("VISITED").collect()
+    assert sorted((row.dst, row.weight) for row in visits) == [(11, 2), (12, 6), (14, 2), (15, 2)]
+    assert {end for row in visits for end in (row.src, row.dst)} <= {row.node_id for row in graph.nodes.collect()}
+    assert graph.edges.select("edge_id").distinct().count() == graph.edges.count()
+
+
 def test_cotravel_export_has_edges_and_their_nodes(spark, tiny_dir, tmp_path):
     trips = travel.cotravel_network(spark, tiny_dir, str(tmp_path)).toPandas()
     assert sorted(read_report(tmp_path / "edges").edge_id) == sorted(trips.edge_id)
