@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,31 +11,50 @@ from pyspark.sql.types import StructType
 
 from fourleaf.operators.ordering import top_k
 from fourleaf.sources.tables import matching_paths, small_table
+from fourleaf.workspace import claim_folder, remove_own_folder
+
+BATCHES_PER_SNAPSHOT = 8
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """Upserts are appended as numbered batches, and a read takes each key from its latest batch.
 
     An upsert costs only its own rows. Writing a batch again after a failure leaves copies that a
     read folds into one, so a writer that repeats its last batch applies every row exactly once.
     A table has one writer at a time.
+
+    Every few batches the current rows are stored as a snapshot, and reads start from the newest one. The
+    writer then removes those of its own folders that the snapshot before had already replaced, which
+    leaves readers time to finish. What an earlier writer left is never removed, only passed over.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
-    keys: Sequence[str]
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+    ):
+        self.spark, self.path, self.schema, self.keys = spark, path, schema, keys
+        self._batches_per_snapshot = batches_per_snapshot
+        self._own_folders: dict[str, int] = {}
 
     def batches(self) -> list[int]:
-        """The numbers of the batches written so far."""
-        return sorted(int(folder.rpartition("=")[2]) for folder in matching_paths(self.spark, f"{self.path}/batch=*"))
+        """The numbers of the batches that are stored."""
+        return self._numbered("batch")
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Insert or replace `rows`, which hold each key once, as the given batch or the next one."""
         if batch is None:
             batch = max(self.batches(), default=-1) + 1
-        rows.to(StructType.fromDDL(self.schema)).write.parquet(f"{self.path}/batch={batch}", mode="append")
+        self._write(rows, "batch", batch)
+        previous = self._newest_snapshot()
+        if batch - previous >= self._batches_per_snapshot:
+            self._write(self.read(), "snapshot", batch)
+            for folder in [folder for folder, number in self._own_folders.items() if number < previous]:
+                remove_own_folder(self.spark, folder)
+                del self._own_folders[folder]
 
     def stored_keys(self) -> DataFrame:
         """The keys in the table, possibly repeated: all that an anti join needs."""
@@ -45,14 +64,21 @@ class KeyedTable:
         """The current row of every key."""
         return top_k(self._history(), self.keys, [F.desc("batch")], 1, "_newest").drop("batch", "_newest")
 
-    def compact_to(self, path: str) -> KeyedTable:
-        """Copy the current rows to a new table, which the writer can carry on with."""
-        compacted = KeyedTable(self.spark, path, self.schema, self.keys)
-        compacted.upsert(self.read(), max(self.batches(), default=0))
-        return compacted
+    def _numbered(self, kind: str, marker: str = "") -> list[int]:
+        found = matching_paths(self.spark, f"{self.path}/{kind}=*{marker}")
+        return sorted(int(path.removesuffix(marker).rpartition("=")[2]) for path in found)
+
+    def _newest_snapshot(self) -> int:
+        return max(self._numbered("snapshot", "/_SUCCESS"), default=-1)
+
+    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
+        folder = f"{self.path}/{kind}={number}"
+        if claim_folder(self.spark, folder):
+            self._own_folders[folder] = number
+        rows.to(StructType.fromDDL(self.schema)).write.parquet(folder, mode="append")
 
     def _history(self) -> DataFrame:
-        schema = f"{self.schema}, batch bigint"
-        if not self.batches():
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+        snapshot, reader = self._newest_snapshot(), self.spark.read.schema(self.schema)
+        parts = [("snapshot", snapshot)] * (snapshot >= 0) + [("batch", n) for n in self.batches() if n > snapshot]
+        tables = (reader.parquet(f"{self.path}/{kind}={n}").withColumn("batch", F.lit(n)) for kind, n in parts)
+        return reduce(DataFrame.union, tables, small_table(self.spark, [], f"{self.schema}, batch bigint"))

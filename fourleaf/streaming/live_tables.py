@@ -63,6 +63,7 @@ def live_answers(search: GameSearch, out_dir: str) -> LiveTable:
     """The recommendations for a stream of requests. All batches share the search's indexes."""
     schema = "request_id bigint, rank int, status string, appid bigint, score double"
     table = KeyedTable(search.games.sparkSession, f"{out_dir}/table", schema, ["request_id", "rank"])
+    search.prepared()
 
     def answer(requests: DataFrame) -> DataFrame:
         return recommend(search, materialize(parse_requests(requests)))

@@ -12,10 +12,14 @@ from pyspark.sql.types import StructType
 
 from fourleaf.sources.keyed_table import KeyedTable
 from fourleaf.sources.tables import load_table, matching_paths, table_path
+from fourleaf.workspace import scratch
 
 BACKFILL_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -38,14 +42,23 @@ class LiveTable:
     on_batch: Transform = _unchanged
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer for any streaming source; choose a trigger and start it."""
+        """A writer for any streaming source; choose a trigger and start it.
+
+        State grows with the number of keys, so it goes to RocksDB unless the session has chosen a store.
+        """
+        if stream.sparkSession.conf.get(_STATE_STORE_SETTING, None) is None:
+            stream.sparkSession.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
         return (
             self.on_stream(stream.select(*self.columns))
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(lambda rows, batch: self.table.upsert(self.on_batch(rows), batch))
+            .foreachBatch(self._apply)
         )
 
+    def _apply(self, rows: DataFrame, batch: int) -> None:
+        with scratch(self.table.spark):
+            self.table.upsert(self.on_batch(rows), batch)
+
     def catch_up(self, path: str, schema: StructType | str, files_per_batch: int = MAX_FILES_PER_BATCH) -> None:
         """Resume from the checkpoint, take in the Parquet files that are new at `path`, and stop."""
         files = self.table.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)

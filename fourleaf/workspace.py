@@ -19,7 +19,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Only `materialize` adds to these, so nothing but its own, freshly named folders can ever be removed.
+# The folders that this process has made for itself. No other is ever removed.
+_OWN_FOLDERS: set[str] = set()
 _FOLDER_OF_STAGE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _FOLDERS_OF_SCOPE: ContextVar[set[str]] = ContextVar("folders_of_scope")
 
@@ -42,6 +43,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/fourleaf-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def claim_folder(spark: SparkSession, folder: str) -> bool:
+    """Make a folder that may be removed later. If something is there already, leave it alone and return False."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path) or not files.mkdirs(path):
+        return False
+    _OWN_FOLDERS.add(folder)
+    return True
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that `materialize` or `claim_folder` made in this process. Any other is a KeyError."""
+    _OWN_FOLDERS.remove(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Cut the lineage of `df`, keeping its partitions and the order of rows within them."""
     shared_folder(df.sparkSession)
@@ -56,23 +74,19 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = new_folder(df.sparkSession, "stage")
     df.write.parquet(path)
+    _OWN_FOLDERS.add(path)
     stage = df.sparkSession.read.schema(df.schema).parquet(path)
     _FOLDER_OF_STAGE[stage] = path
     _FOLDERS_OF_SCOPE.get(set()).add(path)
     return stage
 
 
-def _remove_stage_folder(spark: SparkSession, folder: str) -> None:
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-
-
 def release(*stages: DataFrame) -> None:
     """Remove tables that `materialize` returned and that nothing will read again. Other frames are ignored."""
     for stage in stages:
         if folder := _FOLDER_OF_STAGE.pop(stage, None):
             _FOLDERS_OF_SCOPE.get(set()).discard(folder)
-            _remove_stage_folder(stage.sparkSession, folder)
+            remove_own_folder(stage.sparkSession, folder)
 
 
 @contextmanager
@@ -95,7 +109,7 @@ def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     finally:
         _FOLDERS_OF_SCOPE.reset(token)
         for folder in own:
-            _remove_stage_folder(spark, folder)
+            remove_own_folder(spark, folder)
 
 
 def _measured(

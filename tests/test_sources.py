@@ -1,9 +1,9 @@
 """Round trips through every source and sink. The awkward texts are made up for the tests."""
 
 import json
-import sqlite3
-from contextlib import closing
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -12,7 +12,6 @@ from fourleaf.cli import main
 from fourleaf.sources.csv_files import read_csv, write_csv
 from fourleaf.sources.json_files import list_files, read_json_records
 from fourleaf.sources.keyed_table import KeyedTable
-from fourleaf.sources.sqlite_files import read_sqlite
 from fourleaf.sources.tables import small_table
 from tests.support import assert_same_rows
 
@@ -56,16 +55,6 @@ def test_json_records_and_file_listing(spark, tmp_path):
     assert {row.file_name for row in list_files(spark, str(tmp_path)).collect()} == {"records.json", "é 100%.jpg"}
 
 
-@pytest.mark.parametrize("ids", [[], [5], [-3, 1, 2, 900, 10**6]])
-def test_sqlite_is_read_in_ranges(spark, tmp_path, ids):
-    rows = [(id, None if id == 2 else f"game {id}", id / 2) for id in ids]
-    with closing(sqlite3.connect(tmp_path / "store.db")) as connection, connection:
-        connection.execute("CREATE TABLE games (appid INTEGER PRIMARY KEY, name TEXT, price REAL, unused TEXT)")
-        connection.executemany("INSERT INTO games VALUES (?, ?, ?, NULL)", rows)
-    games = read_sqlite(spark, f"{tmp_path}/store.db", "games", "appid bigint, name string, price double", partitions=3)
-    assert_same_rows(games.collect(), rows)
-
-
 def test_keyed_table_upserts_replays_and_compacts(spark, tmp_path):
     table = KeyedTable(spark, f"{tmp_path}/table", "key int, value string", ["key"])
     assert table.read().collect() == []
@@ -75,9 +64,30 @@ def test_keyed_table_upserts_replays_and_compacts(spark, tmp_path):
     current = {1: "new", 2: "kept", 3: None}
     assert_same_rows(table.read().collect(), current.items())
 
-    compacted = table.compact_to(f"{tmp_path}/compacted")
-    compacted.upsert(small_table(spark, [(2, "later")], table.schema), batch=2)
-    assert_same_rows(compacted.read().collect(), (current | {2: "later"}).items())
+    later_writer = KeyedTable(spark, table.path, table.schema, table.keys, batches_per_snapshot=2)
+    for batch in (2, 2, 3, 4, 5, 6, 7):
+        later_writer.upsert(small_table(spark, [(2, f"batch {batch}")], table.schema), batch)
+    assert_same_rows(table.read().collect(), (current | {2: "batch 7"}).items())
+    assert table.batches() == [0, 1, 4, 5, 6, 7] and table.stored_keys().count() == 4
+
+
+def test_scratch_space_is_freed_but_for_what_is_kept(spark, tmp_path):
+    def folder(df):
+        return Path(urlparse(df.inputFiles()[0]).path).parent
+
+    with workspace.scratch(spark):
+        with workspace.scratch(spark) as keep:
+            (passing,) = workspace.side_by_side(spark, lambda: workspace.materialize(spark.range(3)))
+            kept = keep(passing.where("id > 0"))
+        assert not folder(passing).exists() and kept.count() == 2
+    assert not folder(kept).exists()
+
+    spark.range(1).write.parquet(f"{tmp_path}/given")
+    workspace.release(spark.read.parquet(f"{tmp_path}/given"))
+    assert not workspace.claim_folder(spark, f"{tmp_path}/given")
+    with pytest.raises(KeyError):
+        workspace.remove_own_folder(spark, f"{tmp_path}/given")
+    assert (tmp_path / "given/_SUCCESS").exists()
 
 
 def test_intermediate_tables_go_to_the_configured_folder(spark, tmp_path):

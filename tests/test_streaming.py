@@ -2,14 +2,16 @@
 
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fourleaf.sources.keyed_table import KeyedTable
+from fourleaf.sources.keyed_table import BATCHES_PER_SNAPSHOT, KeyedTable
 from fourleaf.sources.schemas import SCHEMAS
 from fourleaf.sources.tables import load_table, table_path
 from fourleaf.streaming import live_tables
+from fourleaf.workspace import materialize, shared_folder
 from tests.support import assert_matches_statement, write_tables
 
 
@@ -34,7 +36,7 @@ def test_a_crash_between_write_and_commit_applies_nothing_twice(spark, tmp_path)
     deliver(landing, "first", purchase_lines=[line(20, 10.0, "A"), line(20, None, None)])
     live.catch_up(f"{landing}/*", SCHEMAS["purchase_lines"])
     deliver(landing, "late", purchase_lines=[line(20, 10.0, "A"), line(1, 40.0, "a")])
-    crashing = replace(live, table=CrashesAfterWriting(**vars(live.table)))
+    crashing = replace(live, table=CrashesAfterWriting(spark, live.table.path, live.table.schema, live.table.keys))
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         crashing.catch_up(f"{landing}/*", SCHEMAS["purchase_lines"])
     live.catch_up(f"{landing}/*", SCHEMAS["purchase_lines"])
@@ -71,3 +73,23 @@ def test_a_table_of_many_files_is_streamed_in_place(spark, tiny_dir, tmp_path):
     live = live_tables.live_game_vectors(spark, f"{tmp_path}/live")
     assert_matches_statement(live.backfill(str(tmp_path), "game_vectors"), tiny_dir, "latest_game_vectors")
     assert live.table.batches() == [0, 1, 2] and not (tmp_path / "live/landing").exists()
+
+
+def test_stages_and_batches_do_not_pile_up(spark, tmp_path):
+    def staged(rows):
+        folders.append((len(set(shared.glob("*/stage-*")) - stages_before), len(live.table.batches())))
+        return materialize(rows)
+
+    shared, folders, session = Path(shared_folder(spark).removeprefix("file:")), [], spark.newSession()
+    stages_before = set(shared.glob("*/stage-*"))
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    live = replace(live_tables.live_game_vectors(session, str(tmp_path)), on_batch=staged)
+    for day in range(1, 26):
+        write = {"appid": day % 5, "embedded_at": datetime(2030, 1, day), "embedding": [day] * 64}
+        deliver(tmp_path / "landing", str(day), game_vectors=[write])
+    live.catch_up(f"{tmp_path}/landing/*", SCHEMAS["game_vectors"], files_per_batch=1)
+
+    stages, batches = zip(*folders)
+    assert stages == (0,) * 25 and max(batches) <= 2 * BATCHES_PER_SNAPSHOT
+    assert sorted(row.embedding[0] for row in live.table.read().collect()) == [21, 22, 23, 24, 25]
+    assert list(tmp_path.glob("checkpoint/state/**/*.zip")) or list(tmp_path.glob("checkpoint/state/**/*.changelog"))
