@@ -11,7 +11,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fourleaf.functions.vectors import constant_vector, dot
+from fourleaf.functions.vectors import constant, constant_vector, dot
 
 
 @dataclass(frozen=True)
@@ -27,6 +27,12 @@ class PrincipalComponents:
         """The vector's coordinate along a component, counted from 0."""
         return dot(_centred(vector, self.mean), constant_vector(self.axes[component] * self.scale))
 
+    def scores(self, vector: Column) -> Column:
+        """The vector's coordinates along all components."""
+        axes = constant((self.axes * self.scale).tolist(), "array<array<double>>")
+        centred = F.array_repeat(_centred(vector, self.mean), len(self.axes))
+        return F.zip_with(centred, axes, dot)
+
 
 def _centred(vector: Column, mean: np.ndarray) -> Column:
     return F.zip_with(vector, constant_vector(mean), lambda value, centre: value - centre)

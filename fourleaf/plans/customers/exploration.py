@@ -1,14 +1,20 @@
-"""Exploring the features of the labelled customers: the numbers behind the usual plots."""
+"""Exploring the features of the labelled customers: the numbers behind the usual plots.
+
+Every job can read the features from `features_dir`, the `out_dir` of an earlier `customer_feature_table`.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fourleaf.functions.numeric import log_amount, pearson, right_closed_bin
+from fourleaf.operators.batches import as_matrix
 from fourleaf.operators.correlation import correlation_matrix
+from fourleaf.operators.neighbor_map import fit_layout, map_position
 from fourleaf.operators.ordering import top_k
 from fourleaf.operators.pca import PrincipalComponents, fit_pca
 from fourleaf.operators.profiling import NEAR_ZERO, histogram, long_form, numeric_summary, quantile_estimates
@@ -35,6 +41,16 @@ HISTOGRAM_FEATURES = (
 )
 OUTLIER_FEATURES = ("total_spent", "avg_order_value", "revenue_last_90d", "n_orders")
 SCATTER_FEATURES = ("recency_days", "total_spent", "orders_per_day", "return_rate")
+MAP_FEATURES = (
+    "n_orders",
+    "recency_days",
+    "total_spent",
+    "customer_lifetime_days",
+    "unique_months",
+    "favorite_brand_freq",
+    "revenue_std",
+    "recency_tenure_ratio",
+)
 
 # In name order, so that a tie for a component's largest entry goes to the first name.
 _PCA_FEATURES = sorted(FEATURE_NAMES)
@@ -51,49 +67,55 @@ def label_correlations(train: DataFrame, features: Sequence[str] = FEATURE_NAMES
     return values.groupBy("feature").agg(pearson("value", LABEL).alias("correlation"))
 
 
-def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_summary(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
     """Centre, spread, exact quartiles, skew and share of zeros of every feature and the label."""
-    return numeric_summary(load_train_features(spark, data_dir).drop("cust_id"))
+    return numeric_summary(load_train_features(spark, data_dir, features_dir).drop("cust_id"))
 
 
-def feature_quantile_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_quantile_estimates(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
     """Sketched quartiles of every feature and the label, for when a sort costs too much."""
-    return quantile_estimates(load_train_features(spark, data_dir), [*FEATURE_NAMES, LABEL])
+    return quantile_estimates(load_train_features(spark, data_dir, features_dir), [*FEATURE_NAMES, LABEL])
 
 
-def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_label_correlation(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
     """All features, ranked by their linear correlation with future revenue."""
     order = [F.round("correlation", 9).desc_nulls_last(), "feature"]
-    return top_k(label_correlations(load_train_features(spark, data_dir)), [], order, len(FEATURE_NAMES))
+    return top_k(label_correlations(load_train_features(spark, data_dir, features_dir)), [], order, len(FEATURE_NAMES))
 
 
-def top_feature_correlation_matrix(spark: SparkSession, data_dir: str, k: int = 14) -> DataFrame:
+def top_feature_correlation_matrix(
+    spark: SparkSession, data_dir: str, k: int = 14, features_dir: str | None = None
+) -> DataFrame:
     """How the label and the `k` features most correlated with it correlate with each other."""
-    train = load_train_features(spark, data_dir)
+    train = load_train_features(spark, data_dir, features_dir)
     strongest = label_correlations(train).dropna().orderBy(F.round(F.abs("correlation"), 9).desc(), "feature").take(k)
     names = [LABEL, *(row.feature for row in strongest)]
     matrix = correlation_matrix(train, F.array(*names), names).dropna()
     return matrix.selectExpr("a AS variable_a", "b AS variable_b", "correlation")
 
 
-def feature_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+def feature_histograms(
+    spark: SparkSession, data_dir: str, bins: int = 50, features_dir: str | None = None
+) -> DataFrame:
     """Histograms of the label, its logarithm and six key features, with and without their zeros."""
-    train = load_train_features(spark, data_dir).withColumn("log_revenue", log_amount(F.col(LABEL)))
+    train = load_train_features(spark, data_dir, features_dir).withColumn("log_revenue", log_amount(F.col(LABEL)))
     values = long_form(train, [*HISTOGRAM_FEATURES, LABEL, "log_revenue"])
     both = values.withColumn("with_zeros", F.expr("explode(IF(value = 0, array(true), array(true, false)))"))
     return histogram(both, ["variable", "with_zeros"], "value", bins).withColumnRenamed("n", "n_customers")
 
 
-def feature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_outliers(spark: SparkSession, data_dir: str, features_dir: str | None = None) -> DataFrame:
     """Box-plot figures and outlier counts of the main spending features."""
-    values = long_form(load_train_features(spark, data_dir), OUTLIER_FEATURES, name="feature")
+    values = long_form(load_train_features(spark, data_dir, features_dir), OUTLIER_FEATURES, name="feature")
     return box_plot(values, ["feature"], "value", tolerance=NEAR_ZERO)
 
 
-def feature_scatter_sample(spark: SparkSession, data_dir: str, size: int = 1000, seed: int = SEED) -> DataFrame:
+def feature_scatter_sample(
+    spark: SparkSession, data_dir: str, size: int = 1000, seed: int = SEED, features_dir: str | None = None
+) -> DataFrame:
     """A repeatable sample of customers, for plots of the key features against future revenue."""
     shuffled = [shuffle_key("cust_id", seed, "scatter"), "cust_id"]
-    sample = load_train_features(spark, data_dir).orderBy(*shuffled).limit(size)
+    sample = load_train_features(spark, data_dir, features_dir).orderBy(*shuffled).limit(size)
     return long_form(sample, SCATTER_FEATURES, keep=["cust_id", LABEL], name="feature")
 
 
@@ -106,10 +128,14 @@ def _fit_behaviour(train: DataFrame, components: int) -> PrincipalComponents:
 
 
 def customer_pca_loadings(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, components: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    components: int = 10,
+    features_dir: str | None = None,
 ) -> DataFrame:
     """The main directions of customer behaviour and each feature's part in them. Writes `loadings`."""
-    pca = _fit_behaviour(load_train_features(spark, data_dir), components)
+    pca = _fit_behaviour(load_train_features(spark, data_dir, features_dir), components)
     rows = (
         (number, feature, loading, share)
         for number, (axis, share) in enumerate(zip(pca.axes, pca.explained_share), 1)
@@ -120,9 +146,11 @@ def customer_pca_loadings(
     return loadings
 
 
-def customer_pca_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def customer_pca_segments(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, features_dir: str | None = None
+) -> DataFrame:
     """Every labelled customer on a two-dimensional behaviour map, by segment. Writes `customers`."""
-    train = load_train_features(spark, data_dir)
+    train = load_train_features(spark, data_dir, features_dir)
     pca = _fit_behaviour(train, 2)
     revenue = F.col(LABEL)
     placed = materialize(
@@ -136,3 +164,30 @@ def customer_pca_segments(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
     write_csv(placed, f"{out_dir or new_folder(spark, 'pca')}/customers")
     return placed
+
+
+def customer_tsne_map(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    components: int = 30,
+    perplexity: float = 40,
+    landmarks: int = 2000,
+    features_dir: str | None = None,
+) -> DataFrame:
+    """Every labelled customer on a t-SNE map that keeps similar ones together, by segment. Writes `customers`.
+
+    The map is laid out on at most `landmarks` random customers, and all are placed relative to those.
+    """
+    train, revenue = load_train_features(spark, data_dir, features_dir), F.col(LABEL)
+    point = _fit_behaviour(train, components).scores(_behaviour())
+    marks = revenue.alias("revenue"), F.when(revenue > -1, revenue_segment(revenue)).alias("segment"), *MAP_FEATURES
+    points = materialize(train.select("cust_id", point.alias("point"), *marks))
+    sample = points.orderBy(shuffle_key("cust_id", SEED, "landmarks")).limit(landmarks).toArrow()["point"]
+    anchors = as_matrix(sample) if len(sample) else np.zeros((1, components))
+    place = map_position(F.col("point"), anchors, fit_layout(anchors, perplexity))
+    placed = materialize(
+        points.select("cust_id", place[0].alias("tsne1"), place[1].alias("tsne2"), *points.columns[2:])
+    )
+    write_csv(placed, f"{out_dir or new_folder(spark, 'tsne')}/customers")
+    return placed

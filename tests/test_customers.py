@@ -84,6 +84,8 @@ def test_feature_table_is_delivered_with_descriptions(spark, data_dir, tmp_path)
     sides = [spark.read.parquet(f"{tmp_path}/features/side={side}").columns for side in ("train", "score")]
     assert sides[0] == sides[1] == ["cust_id", LABEL, *FEATURE_NAMES]
     assert set(read_report(tmp_path / "descriptions").feature) == set(FEATURE_NAMES)
+    summary = exploration.feature_summary(spark, "no raw tables here", features_dir=str(tmp_path))
+    assert_matches_statement(summary, data_dir, "feature_summary")
 
 
 def test_holdout_and_folds_are_independent(spark, data_dir):
@@ -149,3 +151,22 @@ def test_scatter_sample_holds_true_values(spark, data_dir, train):
     sample = exploration.feature_scatter_sample(spark, data_dir, size=50).collect()
     assert len({row.cust_id for row in sample}) == 50 and len(sample) == 200
     assert all(row.value == pytest.approx(train.at[row.cust_id, row.feature]) for row in sample)
+
+
+def test_the_tsne_map_keeps_neighbourhoods(spark, data_dir, train, tmp_path):
+    values = train[sorted(FEATURE_NAMES)].astype(float)
+    standard = ((values - values.mean()) / values.std(ddof=0)).fillna(0).to_numpy()
+    placed = (
+        exploration.customer_tsne_map(spark, data_dir, str(tmp_path))
+        .toPandas()
+        .set_index("cust_id")
+        .loc[train.index]
+    )
+
+    def nearest(points, count):
+        apart = (points**2).sum(axis=1) - 2 * points @ points.T + np.diag(np.full(len(points), np.inf))
+        return apart.argsort(kind="stable").argsort() < count
+
+    true = nearest(standard @ principal_axes(standard, 30)[0].T, -(-len(train) // 50))
+    assert true[nearest(placed[["tsne1", "tsne2"]].to_numpy(), 10)].mean() > 0.7
+    assert len(read_report(tmp_path / "customers")) == len(train) and np.allclose(placed.total_spent, train.total_spent)
