@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -9,8 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WHITE = r"\p{IsWhite_Space}"
-# The lengths keep every match finite as a double.
-_DECIMAL = r"[+-]?(?:[0-9]{1,200}(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]{1,2})?"
+_DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def strip(text: Column) -> Column:
@@ -34,7 +34,8 @@ def label_tokens(text: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """The finite number that the text spells, else null ('XS', '38,5', 'NaN', '38d')."""
-    return F.regexp_extract(text, rf"\A{_WHITE}*+({_DECIMAL}){_WHITE}*+\z", 1).try_cast("double")
+    number = F.regexp_extract(text, rf"\A{_WHITE}*+({_DECIMAL}){_WHITE}*+\z", 1).try_cast("double")
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def contains_any(text: Column, fragments: Sequence[str]) -> Column:

@@ -26,8 +26,8 @@ def is_tiny(df: DataFrame) -> bool:
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the table is tiny, or its estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(df) <= max(df.sparkSession._jconf.autoBroadcastJoinThreshold(), _tiny_bytes(df))
+    """Whether the table's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_it_fits(df: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ def test_tokens_are_distinct_and_sorted_by_code_point(evaluate):
 def test_only_finite_decimals_are_numbers(evaluate):
     junk = dict.fromkeys(["XS", "38,5", "36-37", "", "NaN", "Infinity", "1e999", "38d", "0x1p3", "٣٨", None])
     check(evaluate, text.parse_decimal, {"38.5": 38.5, "\xa0 40\n": 40.0, "-.5": -0.5, "4e1": 40.0} | junk)
+    check(evaluate, text.parse_decimal, {"1e100": 1e100, "0" * 300 + "7": 7.0, "9" * 400: None})
 
 
 def test_strip_knows_unicode_white_space(evaluate):
