@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fourleaf import plans
 from fourleaf.cli import find_jobs
@@ -25,16 +26,38 @@ STATEMENTS |= {
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def assert_scalable(df):
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+@pytest.fixture(scope="module")
+def inspected_stages(spark):
+    """Holds every table that a job writes or checkpoints on its way to the same standard as its result."""
+
+    def inspecting(method, frame_of):
+        def inspected(owner, *arguments, **options):
+            assert_scalable(frame_of(owner))
+            return method(owner, *arguments, **options)
+
+        return inspected
+
+    frames = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", inspecting(DataFrameWriter.parquet, lambda writer: writer._df))
+        patch.setattr(frames, "checkpoint", inspecting(frames.checkpoint, lambda df: df))
+        yield
+
+
 @pytest.fixture(scope="module")
-def checks(request, spark, cluster, data_dir, odd_dir):
+def checks(request, spark, cluster, data_dir, odd_dir, inspected_stages):
     """The selected cases, already running a few at a time."""
     setups = {"ordinary": (spark, data_dir), "odd": (cluster, odd_dir)}
 
     def check(job, data):
         session, folder = setups[data]
         result = JOBS[job](session, folder)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+        assert_scalable(result)
         assert_matches_statement(result, folder, STATEMENTS[job])
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
