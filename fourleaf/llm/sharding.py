@@ -25,9 +25,9 @@ from fourleaf.workspace import materialize, scratch
 
 ROW_OVERHEAD_BYTES = 16
 
-_SAMPLES_PER_PART = 32
+_SAMPLES_PER_RANGE = 1024
 _RANGES_PER_SHARE = 4
-_LEAST_PARTS = 32
+_MOST_PARTS = 64
 _FIRST_TIE, _LAST_TIE = -(1 << 63), (1 << 63) - 1
 
 # A place in the order: the key, and a hash of the row's id that orders rows with equal keys.
@@ -75,8 +75,10 @@ def _overfull(ranges: list[_Range], shards: int, tasks: int, tolerance: float) -
         # Cutting equal keys apart gains nothing unless they outweigh the largest row, which cannot be cut.
         one_key = candidate.first[0] == candidate.last[0]
         divisible = not one_key or (candidate.first != candidate.last and candidate.size > largest_row)
-        if divisible and (candidate.size > most or overhang > tolerance * share / 2):
-            overfull[candidate] = max(_LEAST_PARTS, math.ceil(_RANGES_PER_SHARE * candidate.size / most))
+        if divisible and overhang > tolerance * share / 2:
+            overfull[candidate] = _MOST_PARTS
+        elif divisible and candidate.size > most:
+            overfull[candidate] = min(_MOST_PARTS, math.ceil(_RANGES_PER_SHARE * candidate.size / most))
     return overfull
 
 
@@ -84,7 +86,7 @@ def _splitters(ranged: DataFrame, overfull: dict[_Range, int], seed: int) -> dic
     """New boundaries inside each overfull range: the quantiles of a size-weighted sample of its rows."""
     parts, spacing = ([0] * (max(overfull).number + 1) for _ in range(2))
     for full, wanted in overfull.items():
-        parts[full.number], spacing[full.number] = wanted, full.size / (wanted * _SAMPLES_PER_PART)
+        parts[full.number], spacing[full.number] = wanted, full.size / _SAMPLES_PER_RANGE
     settings = {
         "parts": F.get(constant(parts, "array<int>"), F.col("range")),
         "spacing": F.get(constant(spacing, "array<double>"), F.col("range")),
