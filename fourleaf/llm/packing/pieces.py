@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -29,28 +30,35 @@ _WORDS_PER_CALL = 256
 _PROBE = " One word,\tthen  two:\n3 4\r\n it 's\v!\f? "
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Split at white space, and before a full stop or comma after a letter, which leaves far fewer distinct words."""
+    return split_words(pc.replace_substring_regex(texts, r"([A-Za-z])([.,])", r"\1 \2"))
+
+
 def _text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
     """A function from texts to packed ids. If the tokenizer drops white space, each distinct word is encoded once."""
 
-    def ids_of(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+    def ids_of(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    by_word = np.concatenate([ids_of(word) for word in _words(pa.array([_PROBE]))[0].to_pylist()])
+    if not np.array_equal(ids_of(_PROBE), by_word):
+        return lambda texts: pa.array([ids_of(text).tobytes() for text in texts.to_pylist()])
 
-    if ids_of(_PROBE) != [id_ for word in _PROBE.split() for id_ in ids_of(word)]:
-        return lambda texts: pa.array([np.array(ids_of(text), "<u4").tobytes() for text in texts.to_pylist()])
+    # No word holds a line feed, so as a token of its own it marks where the ids of each word end.
+    tokenizer.add_special_tokens(["\n"])
 
     def encode_words(words: pa.Array) -> pa.Array:
-        ids, lengths, words = [], [], words.to_numpy(zero_copy_only=False).tolist()
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            lengths += np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)).tolist()
-        return binary_array(np.array(ids, "<u4"), offsets_of(lengths))
+        words = words.to_numpy(zero_copy_only=False)
+        groups = np.array_split(words, len(words) // _WORDS_PER_CALL + 1)
+        ids = np.concatenate([ids_of("\n".join([*group, ""])) for group in groups])
+        ends = np.flatnonzero(ids == tokenizer.token_to_id("\n"))
+        return binary_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(words))))
 
     cache = WordCache(encode_words)
 
     def encode_texts(texts: pa.Array) -> pa.Array:
-        words, offsets = split_words(texts)
+        words, offsets = _words(texts)
         return concatenated(cache(words), offsets)
 
     return encode_texts
