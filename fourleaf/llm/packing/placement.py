@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fourleaf.llm.packing.patterns import Layout, plan_layouts
 from fourleaf.operators.ordering import with_position
 from fourleaf.sources.tables import small_table
-from fourleaf.workspace import materialize, release
+from fourleaf.workspace import materialize
 
 _RUNS = "length bigint, first bigint, last bigint, copies bigint, first_sequence bigint, first_offset bigint"
 
@@ -52,17 +52,25 @@ def pack_pieces(
     repeated rows each get a place of their own. A piece whose length is null or 0 gets nulls; one that is
     negative or exceeds the capacity is an error. An empty table stays empty.
     """
-    stored = materialize(pieces.select(F.col("length").cast("bigint"), F.struct("*").alias("piece")))
-    runs = small_table(pieces.sparkSession, _runs(plan_layouts(_length_histogram(stored, capacity), depth)), _RUNS)
-    numbered = with_position(stored, ["length"], [F.col("piece")[name] for name in order])
-    release(stored)
-
-    run = runs.select(F.struct("*").alias("run"))
-    placed = numbered.join(F.broadcast(run), F.expr("length = run.length AND position BETWEEN run.first AND run.last"), "left")
-    sequence = F.expr("run.first_sequence + (position - run.first) div run.copies")
-    offset = F.expr("run.first_offset + (position - run.first) % run.copies * length")
-    whole = F.col("piece").withField("sequence_id", sequence).withField("offset", offset)
-    return placed.select(whole.alias("piece")).select("piece.*")
+    row = F.monotonically_increasing_id().alias("row")
+    stored = materialize(pieces.select(row, F.col("length").cast("bigint"), F.struct("*").alias("piece")))
+    layouts = plan_layouts(_length_histogram(stored, capacity), depth)
+    runs = small_table(pieces.sparkSession, _runs(layouts), _RUNS).select(F.struct("*").alias("run"))
+
+    # Only the pieces' keys are numbered, so their ids are shuffled once, when they meet their places.
+    keys = stored.select("row", "length", F.struct(*(F.col("piece")[name] for name in order)).alias("key"))
+    in_run = F.expr("length = run.length AND position BETWEEN run.first AND run.last")
+    places = (
+        with_position(keys, ["length"], ["key", "row"])
+        .join(F.broadcast(runs), in_run)
+        .selectExpr(
+            "row",
+            "run.first_sequence + (position - run.first) div run.copies AS sequence_id",
+            "run.first_offset + (position - run.first) % run.copies * length AS offset",
+        )
+    )
+    whole = F.col("piece").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
+    return stored.join(places, "row", "left").select(whole.alias("piece")).select("piece.*")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
