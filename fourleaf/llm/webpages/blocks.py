@@ -30,6 +30,8 @@ HINT_WORDS = {
     "byline": "byline meta share sharing social tags".split(),
     "comment": "comment comments discussion replies reply respond responses".split(),
 }
+# The hint words that also count at the start or end of a longer word, as in "topnav" or "cookiebar".
+COMPOUNDING_HINTS = "advert banner comments comment content cookie footer header menu nav sidebar widget".split()
 
 TRAITS = (*CONTAINER_TAGS, *LEAF_TAGS, "figure", "table", *(f"{hint} hint" for hint in HINT_WORDS))
 _BITS = {trait: 1 << bit for bit, trait in enumerate(TRAITS)}
@@ -41,7 +43,14 @@ SIDE_TRAITS |= sum(_BITS[f"{hint} hint"] for hint in HINT_WORDS if hint != "cont
 
 _BREAKING_TAGS = frozenset([*CONTAINER_TAGS, *LEAF_TAGS, *GROUPING_TAGS, "br", "hr"])
 # The open blocks that a start tag ends without an end tag, besides a paragraph.
-_ENDED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+_ENDED_BY = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 _MARKUP = re.compile(
     rf"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|({"|".join(RAW_TAGS)})(?=[\s/>]).*?(?:</\1\s*>|\Z)"""
     r"""|(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?)""",
@@ -49,6 +58,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"\b(?:has|no|with|without)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
+_COMPOUND = re.compile("^(?:{0})(?!ary)|(?:{0})$".format("|".join(COMPOUNDING_HINTS)))
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -87,7 +97,8 @@ def _read_attributes(attributes: str) -> tuple[int, bool]:
         name = name.lower()
         hidden |= name == "hidden" or (name == "style" and bool(_INVISIBLE.search(value)))
         for word in _NAME_WORD.findall(value) if name in ("class", "id", "role") else ():
-            hints |= _HINT_BITS.get(word.lower(), 0)
+            for part in (word.lower(), *_COMPOUND.findall(word.lower())):
+                hints |= _HINT_BITS.get(part, 0)
     return hints, hidden
 
 
@@ -97,9 +108,12 @@ def _enter(path: Path, tag: str, attributes: str, number: int) -> Path:
     if tag not in _BREAKING_TAGS:
         return path._replace(in_link=path.in_link or tag == "a", unseen=unseen)
     own = _BITS.get(tag, 0) | (0 if tag in ("html", "body") else hints)
-    containers = (path.depth + 1, number, path.container) if tag in CONTAINER_TAGS else (path.depth, path.container, path.outer)
-    side = (number, False) if own & SIDE_TRAITS else (path.side, path.main_in_side or bool(path.side and own & MAIN_TRAITS))
-    return Path(path.traits | own, tag, *containers, *side, path.in_link, unseen)
+    path = path._replace(traits=path.traits | own, leaf=tag, unseen=unseen)
+    if tag in CONTAINER_TAGS:
+        path = path._replace(depth=path.depth + 1, container=number, outer=path.container)
+    if own & SIDE_TRAITS:
+        return path._replace(side=number, main_in_side=False)
+    return path._replace(main_in_side=True) if path.side and own & MAIN_TRAITS else path
 
 
 class _Reader:

@@ -27,7 +27,9 @@ SAMPLE_PAGE_BYTES = 200_000
 RESTYLED_PAGES = 1500
 
 
-def train_labeller(sample: Iterable[str], labelled: Iterable[LabelledPage] = (), restyled: int = RESTYLED_PAGES) -> Weights:
+def train_labeller(
+    sample: Iterable[str], labelled: Iterable[LabelledPage] = (), restyled: int = RESTYLED_PAGES
+) -> Weights:
     """Train on the pages of `sample` that label themselves, on its texts in other layouts, and on `labelled` pages."""
     parsed = [leaf_blocks(page) for page in sample]
     prose = [block.text for blocks in parsed for block in blocks if block.linked < 0.5]

@@ -20,7 +20,7 @@ _WEIGHT_DECAY = 0.01
 
 
 class Weights(NamedTuple):
-    """The gates are in the order input, forget, output, candidate. `direct` leads from an item straight to its logit."""
+    """The gates are input, forget, output and candidate. `direct` leads from an item straight to its logit."""
 
     inputs: np.ndarray
     recurrent: np.ndarray
@@ -114,12 +114,16 @@ def train(sequences: Sequence[np.ndarray], labels: Sequence[np.ndarray], size: i
     means, squares = ([np.zeros_like(part) for part in weights] for _ in range(2))
     lengths, batches = np.array(list(map(len, sequences))), []
     for _ in range(epochs):
-        similar = np.array_split(np.argsort(lengths * random.uniform(1, 3, len(lengths))), -(-len(lengths) // _SEQUENCES_PER_STEP))
+        similar = np.array_split(
+            np.argsort(lengths * random.uniform(1, 3, len(lengths))), -(-len(lengths) // _SEQUENCES_PER_STEP)
+        )
         batches += [similar[number] for number in random.permutation(len(similar))]
     for step, batch in enumerate(batches, 1):
         vectors, wanted = (np.concatenate([values[number] for number in batch]) for values in (sequences, labels))
         rate = _LEARNING_RATE * (1 - (step - 1) / len(batches))
-        for part, slope, mean, square in zip(weights, gradients(weights, vectors, offsets_of(lengths[batch]), wanted), means, squares):
+        for part, slope, mean, square in zip(
+            weights, gradients(weights, vectors, offsets_of(lengths[batch]), wanted), means, squares
+        ):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             part -= rate * (mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8) + _WEIGHT_DECAY * part)

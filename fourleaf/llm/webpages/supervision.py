@@ -10,13 +10,41 @@ from __future__ import annotations
 import html
 import random
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 from fourleaf.llm.webpages.blocks import HINT_WORDS, MAIN_TRAITS, Block, leaf_blocks
 
+Option = TypeVar("Option")
+
 _MAIN_MARK = "\ue000"
 _LEAST_TEXTS = 100
-_ELEMENTS = {"content": ("article", "main"), "menu": ("nav",), "masthead": ("header",), "colophon": ("footer",), "sidebar": ("aside",)}
+_ELEMENTS = {
+    "content": ("article", "main"),
+    "menu": ("nav",),
+    "masthead": ("header",),
+    "colophon": ("footer",),
+    "sidebar": ("aside",),
+}
+_BRAND_FRAMES = ("<h1>{}</h1>", "<h1><a>{}</a></h1>", "<div>{}</div>", "<p>{}</p>")
+_COMMENT_FRAMES = ("<div>{}</div>", "<li>{}</li>", "{}")
+_MISLEADING_COMMENT_FRAMES = ("<article>{}</article>", "<div class='content'>{}</div>")
+# An item, and what stands around all items.
+_LINK_LISTS = (("<li><a>{}</a></li>", "<ul>{}</ul>"), ("<a>{}</a> | ", "<div>{}</div>"), ("<p><a>{}</a></p>", "{}"))
+# An item, how many of them, their most words, and what stands around them.
+_ARTICLE_INSERTS = (
+    ("<h2>{}</h2>", 1, 8, "{}"),
+    ("<h3>{}</h3>", 1, 8, "{}"),
+    ("<h4>{}</h4>", 1, 8, "{}"),
+    ("<li>{}</li>", 3, 20, "<ul>{}</ul>"),
+    ("<dd>{}</dd>", 2, 20, "<dl>{}</dl>"),
+    ("<th>{}</th>", 2, 3, "<table><tr>{}</tr></table>"),
+    ("<td>{}</td>", 4, 8, "<table><tr>{}</tr></table>"),
+    ("<blockquote>{}</blockquote>", 1, None, "{}"),
+    ("<pre>{}</pre>", 1, None, "{}"),
+    ("<p>{}</p>", 2, None, "<section>{}</section>"),
+    ("<p>{}</p>", 1, None, "<div>{}</div>"),
+    ("<figcaption>{}</figcaption>", 1, 12, "<figure>{}</figure>"),
+)
 
 
 class LabelledPage(NamedTuple):
@@ -39,77 +67,97 @@ class _Layout:
 
     def __init__(self, texts: Sequence[list[str]], seed: int):
         self._texts, self._random = texts, random.Random(seed)
-        self._markup = self._random.choice(["elements", "elements", "names", "names", "bare"])
+        markup = self._one_of("elements", "elements", "names", "names", "neither")
+        self._has_elements, self._has_hints = markup == "elements", markup != "neither"
+
+    def _one_of(self, *options: Option) -> Option:
+        return self._random.choice(options)
+
+    def _happens(self, chance: float) -> bool:
+        return self._random.random() < chance
 
     def _some(self, chance: float, *parts: str) -> str:
-        return "".join(part for part in parts if self._random.random() < chance)
+        return "".join(part for part in parts if self._happens(chance))
 
-    def _words(self, most: int | None = None) -> str:
-        return " ".join(self._random.choice(self._texts)[: most and self._random.randint(1, most)])
+    def _words(self, frame: str = "{}", most: int | None = None) -> str:
+        return frame.format(" ".join(self._random.choice(self._texts)[: most and self._random.randint(1, most)]))
+
+    def _names(self, role: str) -> str:
+        """Like "sidebar", or like "post-comments", where the first word misleads."""
+        return self._some(0.15, f"{self._one_of(*HINT_WORDS['content'])}-") + self._one_of(*HINT_WORDS[role])
 
     def _region(self, role: str, inner: str) -> str:
-        if self._markup == "elements" and role in _ELEMENTS:
-            tag, named = self._random.choice(_ELEMENTS[role]), self._random.random() < 0.3
+        if self._has_elements and role in _ELEMENTS:
+            tag, named = self._one_of(*_ELEMENTS[role]), self._happens(0.3)
         else:
-            tag, named = self._random.choice(["div", "div", "div", "section", "td"]), self._markup != "bare"
-        inner = f"<div>{inner}</div>" if self._random.random() < 0.2 else inner
-        region = f"<{tag} class='{self._random.choice(HINT_WORDS[role]) if named else ''}'>{inner}</{tag}>"
+            tag, named = self._one_of("div", "div", "div", "section", "td"), self._has_hints
+        inner = f"<div>{inner}</div>" if self._happens(0.2) else inner
+        region = f"<{tag} class='{self._names(role) if named else ''}'>{inner}</{tag}>"
         return f"<table><tr>{region}</tr></table>" if tag == "td" else region
 
     def _links(self, words: int) -> str:
-        item, around = self._random.choice([("<li>{}</li>", "<ul>{}</ul>"), ("{} | ", "<div>{}</div>"), ("<p>{}</p>", "{}")])
-        return around.format("".join(item.format(f"<a>{self._words(words)}</a>") for _ in range(self._random.randint(2, 7))))
+        item, around = self._one_of(*_LINK_LISTS)
+        return around.format("".join(self._words(item, words) for _ in range(self._random.randint(2, 7))))
 
     def _aside(self, role: str) -> str:
-        prose = self._random.choice(["{}", "<p>{}</p>"]).format(self._words(20 if self._markup == "bare" else 150))
-        extras = self._some(0.25, self._links(6), f"<button>{self._words(2)}</button>")
-        return self._region(role, self._some(0.3, f"<h3>{self._words(3)}</h3>") + prose + extras)
+        if self._has_hints and self._happens(0.15):
+            return self._words(f"<p class='{self._names(role)}'>{{}}</p>")
+        prose = self._words(self._one_of("{}", "<p>{}</p>"), 150 if self._has_hints else 20)
+        extras = self._some(0.25, self._links(6), self._words("<button>{}</button>", 2))
+        return self._region(role, self._some(0.3, self._words("<h3>{}</h3>", 3)) + prose + extras)
 
     def _form(self) -> str:
-        return f"<form>{self._some(0.5, f'<p>{self._words(30)}</p>')}<label>{self._words(3)}</label><button>{self._words(2)}</button></form>"
+        fields = self._words("<label>{}</label>", 3) + self._words("<button>{}</button>", 2)
+        invitation = self._some(0.5, self._words(self._one_of("{}", "<p>{}</p>"), 30))
+        return f"<form>{invitation}{fields}</form>"
 
     def _comments(self) -> str:
-        frames = ["<div>{}</div>", "<li>{}</li>", "{}"] + ["<article>{}</article>", "<div class='content'>{}</div>"] * (self._markup != "bare")
-        frame, signed = self._random.choice(frames), self._random.random() < 0.7
-        entries = (f"<div>{self._words(3)}</div>" * signed + f"<p>{self._words()}</p>" for _ in range(self._random.randint(1, 7)))
-        return self._region("comment", self._some(0.6, f"<h2>{self._words(2)}</h2>") + "".join(map(frame.format, entries)))
+        frame = self._one_of(*_COMMENT_FRAMES, *_MISLEADING_COMMENT_FRAMES * self._has_hints)
+        author, count = self._one_of("<div>{}</div>", "<h4>{}</h4>", ""), self._random.randint(1, 7)
+        entries = "".join(frame.format(self._words(author, 3) + self._words("<p>{}</p>")) for _ in range(count))
+        return self._region("comment", self._some(0.6, self._words("<h2>{}</h2>", 2)) + entries)
+
+    def _main(self, frame: str, most: int | None = None) -> str:
+        return frame.format(_MAIN_MARK + self._words(most=most) + self._some(0.15, self._words(" <a>{}</a>", 4)))
+
+    def _insert(self) -> str:
+        """Something between two paragraphs, which may or may not belong to the article."""
+        if self._has_hints and self._happens(0.4):
+            role = self._one_of("advert", "advert", "sidebar", "notice", "byline", "colophon")
+            return self._form() if self._happens(0.2) else self._aside(role)
+        if self._happens(0.15):
+            return self._region("byline", self._links(2))
+        item, count, most, around = self._one_of(*_ARTICLE_INSERTS)
+        return around.format("".join(self._main(item, most) for _ in range(count)))
 
     def _article(self) -> str:
-        def main(frame: str, most: int | None = None) -> str:
-            return frame.format(_MAIN_MARK + self._words(most) + self._some(0.15, f" <a>{self._words(4)}</a>"))
-
-        paragraph = self._random.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "{}<br>"])
-        inserts = [
-            lambda: main(self._random.choice(["<h2>{}</h2>", "<h3>{}</h3>", "<h4>{}</h4>"]), 8),
-            lambda: f"<ul>{''.join(main('<li>{}</li>', 20) for _ in range(3))}</ul>",
-            lambda: f"<table><tr>{main('<th>{}</th>', 3)}{main('<td>{}</td>', 8)}{main('<td>{}</td>', 8)}</tr></table>",
-            lambda: main(self._random.choice(["<blockquote>{}</blockquote>", "<pre>{}</pre>", "<section><p>{}</p></section>"])),
-            lambda: main("<figure><figcaption>{}</figcaption></figure>", 12),
-            lambda: self._region("byline", self._links(2)),
-        ]
-        if self._markup != "bare":
-            inserts += [lambda: self._aside(self._random.choice(["advert", "sidebar", "notice", "byline", "colophon"]))] * 3 + [self._form]
-        headline = self._random.choice(["<h1>{}</h1>"] * 5 + ["<h2>{}</h2>"] + ["<header><h1>{}</h1></header>"] * (self._markup == "elements"))
-        parts = [self._some(0.8, main(headline, 12))]
-        for _ in range(self._random.choice([1, 1, 2, 3, 4, 6, 9, 14, 24])):
-            parts += [main(paragraph), self._random.choice(inserts)() if self._random.random() < 0.25 else ""]
+        headline = self._main(self._one_of(*["<h1>{}</h1>"] * 6, "<h2>{}</h2>", "<h1><a>{}</a></h1>"), 12)
+        if self._has_hints and self._happens(0.2):
+            headline = self._region("masthead", headline)
+        paragraph, parts = self._one_of(*["<p>{}</p>"] * 6, "<div>{}</div>", "{}<br>"), [self._some(0.8, headline)]
+        for _ in range(self._one_of(1, 1, 2, 3, 4, 6, 9, 14, 24)):
+            parts += [self._main(paragraph), self._insert() if self._happens(0.25) else ""]
         return "".join(parts)
 
     def page(self) -> str:
         """Now and then it is nothing but the article, or has none."""
-        article, fullness = self._article(), self._random.choice([0, 0.2, 0.4, 0.4, 0.6, 0.6])
-        if self._random.random() < (0.9 if fullness else 0.4):
+        article, fullness = self._article(), self._one_of(0, 0.2, 0.4, 0.4, 0.6, 0.6)
+        if self._happens(0.9 if fullness else 0.4):
             article = self._region("content", article + self._some(fullness / 3, self._comments()))
-        brand = self._random.choice(["<h1>{}</h1>", "<h1><a>{}</a></h1>", "<div>{}</div>", "<p>{}</p>"]).format(self._words(6))
-        above = [self._aside("notice"), self._region("masthead", brand), self._region("menu", self._links(2)), self._aside("advert")]
-        below = [self._comments(), self._form(), self._region("sidebar", self._links(8)), self._aside("sidebar"), self._aside("advert")]
-        middle = self._some(fullness / 3, self._aside("sidebar")) + self._some(1 if self._markup == "bare" else 0.94, article)
-        middle += self._some(fullness, *self._random.sample(below, len(below)))
-        if self._random.random() < 0.3:
+        below = [self._comments(), self._form(), self._region("sidebar", self._links(8))]
+        below += map(self._aside, ("sidebar", "advert", "notice"))
+        self._random.shuffle(below)
+        middle = self._some(fullness / 3, self._aside("sidebar"))
+        middle += self._some(0.94 if self._has_hints else 1, article) + self._some(fullness, *below)
+        if self._happens(0.3):
             middle = self._region("content", middle)
+
+        brand = self._region("masthead", self._words(self._one_of(*_BRAND_FRAMES), 6))
+        above = self._aside("notice"), brand, self._region("menu", self._links(2)), self._aside("advert")
         body = self._some(1.5 * fullness, *above) + middle + self._some(1.5 * fullness, self._aside("colophon"))
-        wrapped = fullness and _MAIN_MARK in body and self._random.random() < 0.05
-        return ("<body><form>{}</form></body>" if wrapped else self._random.choice(["<body>{}</body>"] * 3 + ["{}"])).format(body)
+        if fullness and _MAIN_MARK in body and self._happens(0.05):
+            body = f"<form>{body}</form>"
+        return f"<body>{body}</body>" if self._happens(0.75) else body
 
 
 def restyled_pages(texts: Sequence[str], count: int) -> Iterator[LabelledPage]:
