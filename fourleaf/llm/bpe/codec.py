@@ -25,7 +25,15 @@ from fourleaf.llm.bpe.merges import ByteBpe, Merger
 from fourleaf.llm.bpe.splitting import WordSplitter
 from fourleaf.llm.bpe.transducer import Transducer, compile_transducer
 from fourleaf.llm.frames import readable
-from fourleaf.llm.texts import ChunkFunction, WordCache, buffers, chunks, concatenated, in_small_batches, with_text_columns
+from fourleaf.llm.texts import (
+    ChunkFunction,
+    WordCache,
+    buffers,
+    chunks,
+    concatenated,
+    in_small_batches,
+    with_text_columns,
+)
 from fourleaf.workspace import materialize, new_folder, scratch
 
 LEXICON_WORDS = 100_000
@@ -100,7 +108,9 @@ def build_lexicon(docs: DataFrame, bpe: ByteBpe, text: str = "text", max_words:
     ids = (tuple(np.frombuffer(packed, "<u4").tolist()) for packed in Merger(bpe)(words).to_pylist())
     entries = dict(zip(words.to_pylist(), ids)) | {token: (id_,) for token, id_ in bpe.special_ids.items()}
     spark = docs.sparkSession
-    return Lexicon(spark.sparkContext.broadcast(tuple(bpe)), _distribute(spark, compile_transducer(entries)), len(entries))
+    return Lexicon(
+        spark.sparkContext.broadcast(tuple(bpe)), _distribute(spark, compile_transducer(entries)), len(entries)
+    )
 
 
 def text_encoder(bpe: ByteBpe, transducer: Transducer) -> Callable[[pa.Array], pa.Array]:

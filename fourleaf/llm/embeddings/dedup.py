@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -28,20 +28,22 @@ from pyspark.sql import functions as F
 from fourleaf.llm.embeddings.clusters import fit_centroids, nearest_clusters
 from fourleaf.llm.embeddings.flat_graph import build_graph, padded_lists, pair_cosines, range_search
 from fourleaf.llm.frames import bounded_sample
-from fourleaf.llm.linking import LinkTally, smallest_reachable
+from fourleaf.llm.linking import LinkTally, equal_classes, with_groups
 from fourleaf.llm.texts import offsets_of
 from fourleaf.operators.batches import as_matrix, sum_over_batches
 from fourleaf.operators.joins import lookup_join
 from fourleaf.operators.sizing import shuffle_partitions
-from fourleaf.workspace import materialize, materialize_measured, scratch
+from fourleaf.sources.tables import small_table
+from fourleaf.workspace import materialize, scratch
 
-_LOG = logging.getLogger(__name__)
+log = logging.getLogger(__name__)
 
 _SAMPLE_PER_CENTROID = 32
 _SHARD_FILLING = 0.7
 # The search also passes through vectors that are this much less similar than a link needs.
 _RANGE_MARGIN = 0.05
-_AUDITED_AT_ONCE = 256
+_ROWS_AT_ONCE = 256
+_TALLY_SCHEMA = "node bigint, id bigint, partners bigint, links bigint, leader bigint"
 
 
 @dataclass(frozen=True)
@@ -73,55 +75,76 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _shard_members(distinct: DataFrame, count: int, index: GraphIndex) -> DataFrame:
-    """A row per vector and `cluster`, with all its `clusters`, and its `shard` among the cluster's `shards`."""
-    per_half = math.ceil(math.sqrt(count * index.overlap / (index.shard_rows * _SHARD_FILLING)))
+def _directions(vectors: pa.Array) -> np.ndarray:
+    return _unit(as_matrix(vectors))
+
+
+def _with_clusters(distinct: DataFrame, index: GraphIndex) -> DataFrame:
+    per_half = math.ceil(math.sqrt(distinct.count() * index.overlap / (index.shard_rows * _SHARD_FILLING)))
     sample = bounded_sample(distinct, max(index.sample_rows, _SAMPLE_PER_CENTROID * per_half), "vector").toArrow()
-    centroids = distinct.sparkSession.sparkContext.broadcast(fit_centroids(_unit(as_matrix(sample["vector"])), per_half))
+    centroids = distinct.sparkSession.sparkContext.broadcast(fit_centroids(_directions(sample["vector"]), per_half))
 
     @F.arrow_udf("array<bigint>")
     def clusters_of(vectors: pa.Array) -> pa.Array:
-        return pa.array(nearest_clusters(_unit(as_matrix(vectors)), centroids.value, index.overlap).tolist())
+        return pa.array(nearest_clusters(_directions(vectors), centroids.value, index.overlap).tolist())
+
+    return materialize(distinct.withColumn("clusters", clusters_of("vector")))
+
 
-    members = materialize(distinct.withColumn("clusters", clusters_of("vector"))).withColumn("cluster", F.explode("clusters"))
-    sizes = members.groupBy("cluster").agg(F.ceil(F.count("*") / index.shard_rows).alias("shards"))
-    return lookup_join(members, materialize(sizes), "cluster").withColumn("shard", F.expr("pmod(xxhash64(node, cluster), shards)"))
+def _dealt_to_shards(clustered: DataFrame, splits: DataFrame) -> DataFrame:
+    """A row per vector and `cluster`, with its `shard` among the `shards` that `splits` gives the cluster."""
+    members = lookup_join(clustered.withColumn("cluster", F.explode("clusters")), splits, "cluster")
+    return members.withColumn("shard", F.expr("pmod(xxhash64(vector, cluster), shards)"))
+
+
+def _per_group(df: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    # A group is much work for its few bytes, so Spark must not merge the partitions by their size.
+    return df.repartition(shuffle_partitions(df), *keys).groupBy(*keys).applyInArrow(work, schema)
 
 
 def _united_adjacency(members: DataFrame, beam: int) -> DataFrame:
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("id")
-        graph = build_graph(_unit(as_matrix(shard["vector"])).astype(np.float32), beam)
+        graph = build_graph(_directions(shard["vector"]).astype(np.float32), beam)
         offsets, nodes = offsets_of((graph >= 0).sum(axis=1)).astype(np.int32), shard["node"].to_numpy()
         return pa.table({"node": nodes, "neighbors": pa.ListArray.from_arrays(offsets, nodes[graph[graph >= 0]])})
 
-    shards = members.select("cluster", "shard", "node", "id", "vector").repartition(shuffle_partitions(members), "cluster", "shard")
-    lists = shards.groupBy("cluster", "shard").applyInArrow(build, "node bigint, neighbors array<bigint>")
-    return lists.groupBy("node").agg(F.expr("sort_array(array_distinct(flatten(collect_list(neighbors)))) AS neighbors"))
+    lists = _per_group(members, ["cluster", "shard"], build, "node bigint, neighbors array<bigint>")
+    united = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbors"))))
+    return lists.groupBy("node").agg(united.alias("neighbors"))
 
 
-def _search_shard(shard: pa.Table, vectors: np.ndarray, queries: np.ndarray, beam: int, threshold: float) -> np.ndarray:
+def _search_shard(shard: pa.Table, queries: pa.Table, beam: int, threshold: float) -> np.ndarray:
+    """What each query finds in range along those united edges that stay inside the shard."""
     lists = shard["neighbors"].combine_chunks()
     targets = pc.index_in(lists.flatten(), shard["node"].combine_chunks())
-    graph = padded_lists(lists.value_parent_indices().filter(targets.is_valid()).to_numpy(), targets.drop_null().to_numpy(), len(shard))
-    return range_search(vectors.astype(np.float32), graph, queries.astype(np.float32), beam, threshold - _RANGE_MARGIN)
+    sources = lists.value_parent_indices().filter(targets.is_valid())
+    graph = padded_lists(sources.to_numpy(), targets.drop_null().to_numpy(), len(shard))
+    indexed, asking = (_directions(rows["vector"]).astype(np.float32) for rows in (shard, queries))
+    return range_search(indexed, graph, asking, beam, threshold - _RANGE_MARGIN)
 
 
-def _link_shards(table: pa.Table, beam: int, threshold: float) -> pa.Table:
-    """The tally of the links inside one shard, or between two shards of a cluster."""
-    table = table.sort_by([("shard", "ascending"), ("id", "ascending")])
-    vectors, split = _unit(as_matrix(table["vector"])), pc.sum(pc.less(table["shard"], table["high"])).as_py()
+def _candidate_pairs(table: pa.Table, beam: int, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of which either finds the other: inside the table's one shard, or between its two."""
+    split = pc.sum(pc.less(table["shard"], table["high"])).as_py()
     if split:
-        forth = _search_shard(table[split:], vectors[split:], vectors[:split], beam, threshold)
-        found = forth | _search_shard(table[:split], vectors[:split], vectors[split:], beam, threshold).T
+        low, high = table[:split], table[split:]
+        found = _search_shard(high, low, beam, threshold) | _search_shard(low, high, beam, threshold).T
     else:
-        found = _search_shard(table, vectors, vectors, beam, threshold)
+        found = _search_shard(table, table, beam, threshold)
         found = np.triu(found | found.T, 1)
+    for first in range(0, len(found), _ROWS_AT_ONCE):
+        rows, columns = found[first : first + _ROWS_AT_ONCE].nonzero()
+        yield first + rows, split + columns
+
 
-    clusters, tally = as_matrix(table["clusters"]), LinkTally(table["copies"].to_numpy())
+def _link_shards(table: pa.Table, beam: int, threshold: float) -> pa.Table:
+    """The tally of the verified pairs that share no cluster of a lower number."""
+    table = table.sort_by([("shard", "ascending"), ("id", "ascending")])
+    vectors, clusters = _directions(table["vector"]), as_matrix(table["clusters"])
     earlier = np.where(clusters < table["cluster"][0].as_py(), clusters, -1)
-    for first in range(0, len(found), _AUDITED_AT_ONCE):
-        one, other = np.add(found[first : first + _AUDITED_AT_ONCE].nonzero(), [[first], [split]])
+    tally = LinkTally(table["copies"].to_numpy())
+    for one, other in _candidate_pairs(table, beam, threshold):
         counted_here = ~(earlier[one, :, None] == clusters[other, None, :]).any(axis=(1, 2))
         one, other = one[counted_here], other[counted_here]
         verified = pair_cosines(vectors, one, vectors, other) >= threshold
@@ -130,44 +153,49 @@ def _link_shards(table: pa.Table, beam: int, threshold: float) -> pa.Table:
     return pa.table({"node": table["node"], "id": table["id"], **columns}).filter(tally.links > 0)
 
 
-def _find_links(distinct: DataFrame, count: int, threshold: float, index: GraphIndex) -> DataFrame:
-    members = _shard_members(distinct, count, index)
-    paired = members.join(_united_adjacency(members, index.beam), "node").withColumn("partner", F.expr("explode(sequence(0, shards - 1))"))
-    paired = paired.withColumns({"low": F.least("shard", "partner"), "high": F.greatest("shard", "partner")})
-    pairs = paired.repartition(shuffle_partitions(paired), "cluster", "low", "high").groupBy("cluster", "low", "high")
-
+def _find_links(distinct: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:
     def link(table: pa.Table) -> pa.Table:
         return _link_shards(table, index.beam, threshold)
 
-    return materialize(pairs.applyInArrow(link, "node bigint, id bigint, partners bigint, links bigint, leader bigint"))
+    with scratch(distinct.sparkSession) as keep:
+        clustered = _with_clusters(distinct, index)
+        sizes = clustered.select(F.explode("clusters").alias("cluster")).groupBy("cluster").count()
+        splits = materialize(sizes.selectExpr("cluster", f"ceil(count / {index.shard_rows}) AS shards"))
+        indexed = clustered.join(_united_adjacency(_dealt_to_shards(clustered, splits), index.beam), "node")
+        paired = (
+            _dealt_to_shards(materialize(indexed), splits)
+            .withColumn("partner", F.expr("explode(sequence(0, shards - 1))"))
+            .withColumns({"low": F.least("shard", "partner"), "high": F.greatest("shard", "partner")})
+        )
+        return keep(_per_group(paired, ["cluster", "low", "high"], link, _TALLY_SCHEMA))
 
 
-def _audited_recall(distinct: DataFrame, linked: DataFrame, threshold: float, sample_rows: int) -> float:
+def _audited_recall(distinct: DataFrame, tallies: DataFrame, threshold: float, sample_rows: int) -> float:
     """Every link found is a true one, so counting a vector's partners is enough to know how many were missed."""
-    sample = bounded_sample(distinct, sample_rows, "id", "vector").toArrow()
-    probes, nodes = distinct.sparkSession.sparkContext.broadcast(_unit(as_matrix(sample["vector"]))), sample["node"].to_pylist()
+    spark, sample = distinct.sparkSession, bounded_sample(distinct, sample_rows, "id", "vector").toArrow()
+    probes, nodes = spark.sparkContext.broadcast(_directions(sample["vector"])), sample["node"].to_pylist()
 
     def count_partners(vectors: np.ndarray) -> np.ndarray:
-        blocks = np.array_split(_unit(vectors), len(vectors) // _AUDITED_AT_ONCE + 1)
+        blocks = np.array_split(_unit(vectors), len(vectors) // _ROWS_AT_ONCE + 1)
         return sum((block @ probes.value.T >= threshold).sum(axis=0) for block in blocks)
 
     true = sum_over_batches(distinct, F.col("vector"), count_partners, (len(nodes),)) - 1
-    probed = linked.join(F.broadcast(distinct.sparkSession.createDataFrame(sample.select(["node"]))), "node")
+    probed = tallies.join(F.broadcast(spark.createDataFrame(sample.select(["node"]))), "node")
     found = dict(probed.groupBy("node").agg(F.sum("partners")).take(len(nodes)))
     shares = [min(found.get(node, 0) / partners, 1) for node, partners in zip(nodes, true) if partners > 0]
     return float(np.mean(shares or [1]))
 
 
-def _audited_links(distinct: DataFrame, count: int, threshold: float, index: GraphIndex) -> tuple[DataFrame, float]:
-    linked, recall = distinct.selectExpr("node", "id", "0L AS links", "id AS leader"), 1.0
-    for _ in range(index.attempts if count > 1 else 0):
-        linked = _find_links(distinct, count, threshold, index)
-        recall = _audited_recall(distinct, linked, threshold, index.sample_rows)
-        _LOG.log(logging.INFO if recall >= index.min_recall else logging.WARNING, "Recall %.3f with %s", recall, index)
+def _audited_links(distinct: DataFrame, threshold: float, index: GraphIndex) -> tuple[DataFrame, float]:
+    tallies, recall = small_table(distinct.sparkSession, [], _TALLY_SCHEMA), 1.0
+    for _ in range(0 if distinct.isEmpty() else index.attempts):
+        tallies = _find_links(distinct, threshold, index)
+        recall = _audited_recall(distinct, tallies, threshold, index.sample_rows)
         if recall >= index.min_recall:
             break
+        log.warning("Recall is only %.3f with %s", recall, index)
         index = replace(index, overlap=2 * index.overlap, beam=2 * index.beam)
-    return linked, recall
+    return tallies, recall
 
 
 def _comparable(rows: DataFrame, vector: str, identity: str) -> DataFrame:
@@ -178,7 +206,9 @@ def _comparable(rows: DataFrame, vector: str, identity: str) -> DataFrame:
     commonest = lengths.orderBy(F.desc("count"), F.desc("length")).first()
     comparable = F.expr(usable) & (F.size("vector") == (commonest["length"] if commonest else 0))
     digest = F.struct(F.xxhash64("vector").alias("high"), F.xxhash64(F.lit(1), "vector").alias("low"))
-    return given.select("id", F.when(comparable, F.col("vector")).alias("vector"), F.when(comparable, digest).alias("digest"))
+    return given.select(
+        "id", F.when(comparable, F.col("vector")).alias("vector"), F.when(comparable, digest).alias("digest")
+    )
 
 
 def embedding_near_duplicates(
@@ -197,15 +227,9 @@ def embedding_near_duplicates(
     """
     given = _comparable(rows, vector, identity)
     with scratch(rows.sparkSession) as keep:
-        classes = given.where("vector IS NOT NULL").groupBy("digest", "vector").agg(F.expr("min(id) AS id"), F.expr("count(*) AS copies"))
-        classes, size = materialize_measured(classes.withColumn("node", F.monotonically_increasing_id()), rows=F.count("*"))
-        linked, recall = _audited_links(classes.drop("digest"), size["rows"], threshold, index)
-
-        components = smallest_reachable(linked.select("id", "leader")).toDF("id", "component")
-        links = linked.groupBy("node").agg(F.sum("links").alias("links"))
-        outcome = classes.join(links, "node", "left").where("copies > 1 OR links > 0").join(components, "id", "left")
-        outcome = outcome.selectExpr("digest", "coalesce(component, id) AS lowest", "ifnull(links, 0) + copies - 1 AS n")
-        result = lookup_join(given.drop("vector"), materialize(outcome), "digest", "left").selectExpr(
-            "id", "ifnull(n, 0) AS n_links", "coalesce(lowest, id) AS component_id", "coalesce(lowest = id, true) AS kept"
-        )
-        return NearDuplicates(keep(result.withColumnRenamed("id", identity)), recall)
+        classes = equal_classes(given.where("vector IS NOT NULL"), ["digest", "vector"])
+        tallies, recall = _audited_links(classes.drop("digest"), threshold, index)
+        grouped = with_groups(given.drop("vector"), classes, tallies, ["digest"])
+        kept = F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
+        result = grouped.select(F.col("id").alias(identity), "n_links", "component_id", kept)
+        return NearDuplicates(keep(result), recall)

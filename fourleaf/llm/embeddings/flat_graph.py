@@ -80,8 +80,8 @@ def robust_prune(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray)
     A candidate is left out if a chosen one is closer to it than the node is. Places that are then still free go
     to those for which no chosen one is `ALPHA` times closer.
     """
-    rows = np.repeat(nodes, candidates.shape[1])
-    distance = np.where(candidates == _NONE, np.inf, 1 - pair_cosines(vectors, rows, vectors, candidates.ravel()).reshape(candidates.shape))
+    cosines = pair_cosines(vectors, np.repeat(nodes, candidates.shape[1]), vectors, candidates.ravel())
+    distance = np.where(candidates == _NONE, np.inf, 1 - cosines.reshape(candidates.shape))
     order = np.argsort(distance)
     candidates, distance = np.take_along_axis(candidates, order, axis=1), np.take_along_axis(distance, order, axis=1)
     step = max(_VALUES_AT_ONCE // vectors.shape[1] // candidates.shape[1], 1)
@@ -93,7 +93,8 @@ def robust_prune(vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray)
     # These distances are squared, and so is the factor.
     for factor in (1, ALPHA**2):
         for column in range(candidates.shape[1]):
-            taking = np.flatnonzero((factor * to_chosen[:, column] > distance[:, column]) & ~chosen[:, column] & (count < DEGREE))
+            uncovered = factor * to_chosen[:, column] > distance[:, column]
+            taking = np.flatnonzero(uncovered & ~chosen[:, column] & (count < DEGREE))
             chosen[taking, column] = True
             count[taking] += 1
             to_chosen[taking] = np.minimum(to_chosen[taking], apart[taking, column])
@@ -124,7 +125,9 @@ def build_graph(vectors: np.ndarray, beam: int) -> np.ndarray:
     return graph
 
 
-def range_search(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int, min_cosine: float) -> np.ndarray:
+def range_search(
+    vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int, min_cosine: float
+) -> np.ndarray:
     """Marks for each query the nodes found at `min_cosine` or more.
 
     The greedy walk from the medoids leads into the range. From there the search expands along the edges of every

@@ -24,9 +24,8 @@ from fourleaf.llm.frames import broadcast_ids
 from fourleaf.llm.jaccard.neighborhoods import neighborhoods, part_keys
 from fourleaf.llm.jaccard.shingles import FINGERPRINT, fingerprints, shingle_sets
 from fourleaf.llm.jaccard.signature_tree import similar_pairs
-from fourleaf.llm.linking import LinkTally, smallest_reachable
+from fourleaf.llm.linking import LinkTally, equal_classes, with_groups
 from fourleaf.llm.texts import ChunkFunction, binary_array, buffers, run_starts, with_text_columns
-from fourleaf.operators.joins import lookup_join
 from fourleaf.operators.ordering import with_running_sum
 from fourleaf.workspace import materialize, materialize_measured, release, scratch
 
@@ -62,7 +61,7 @@ def _with_partner_chunks(candidates: DataFrame, threshold: Fraction, chunk_shing
     """Add each class's `chunk`, and the `partners` of that chunk in its neighbourhood, itself among them."""
     weighed = candidates.withColumn("weight", F.col("n_shingles") + _SET_OVERHEAD)
     summed = with_running_sum(weighed, [], ["neighborhood", "n_shingles", *FINGERPRINT], "weight")
-    chunked = materialize(summed.select(*candidates.columns, F.expr(f"(running - weight) div {chunk_shingles} AS chunk")))
+    chunked = materialize(summed.selectExpr(*candidates.columns, f"(running - weight) div {chunk_shingles} AS chunk"))
     roots = chunked.groupBy("neighborhood", "chunk").agg(
         (F.min("n_shingles") * threshold.numerator).alias("least"),
         (F.max("n_shingles") * threshold.denominator).alias("most"),
@@ -83,30 +82,31 @@ def _with_shingles(classes: DataFrame, texts: DataFrame, width: int) -> DataFram
     return sets.dropDuplicates(["id", *FINGERPRINT]).join(classes, ["id", *FINGERPRINT])
 
 
+def _link_neighborhood(sets: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
+    """The tally of the links among the classes that a task holds of one neighbourhood."""
+    data, offsets = buffers(sets["shingles"])
+    tally = LinkTally(sets["copies"].to_numpy())
+    for pairs in similar_pairs(data.view(np.uint64), offsets // 8, np.asarray(sets["side"]), threshold):
+        tally.add(*pairs)
+    lines = {"node": sets["node"], "id": sets["id"], "links": tally.links, "leader": sets["id"].take(tally.leader)}
+    return pa.record_batch(lines).filter(tally.links > 0)
+
+
 def _join_chunks(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per pair of chunks and linked class: its `links` to documents there, and a `leader` that it is connected to."""
+    """Bring each chunk to each of its partners, and tally the links there."""
 
     def join_pair(table: pa.Table) -> pa.Table:
-        table = table.sort_by("neighborhood")
-        data, byte_offsets = buffers(table["shingles"].combine_chunks())
-        shingles, offsets, sides = data.view(np.uint64), byte_offsets // 8, table["side"].to_numpy()
-        bounds, links = [*np.flatnonzero(run_starts(table["neighborhood"].to_numpy())), len(table)], []
-        copies, leaders = table["copies"].to_numpy(), []
-        for first, end in pairwise(bounds):
-            own, tally = offsets[first : end + 1], LinkTally(copies[first:end])
-            for pairs in similar_pairs(shingles[own[0] : own[-1]], own - own[0], sides[first:end], threshold):
-                tally.add(*pairs)
-            links.append(tally.links)
-            leaders.append(first + tally.leader)
-        links, leader = np.concatenate(links), table["id"].take(np.concatenate(leaders))
-        linked = table.select(["id", *FINGERPRINT]).append_column("links", [links]).append_column("leader", leader)
-        return linked.filter(links > 0)
-
-    paired = sets.withColumn("partner", F.explode("partners")).selectExpr(
-        *("neighborhood", "id", *FINGERPRINT, "copies", "shingles"),
-        *("least(chunk, partner) AS low", "greatest(chunk, partner) AS high", "chunk > partner AS side"),
+        (rows,) = table.sort_by("neighborhood").combine_chunks().to_batches()
+        bounds = [*np.flatnonzero(run_starts(rows["neighborhood"].to_numpy())), len(rows)]
+        return pa.Table.from_batches(_link_neighborhood(rows[first:end], threshold) for first, end in pairwise(bounds))
+
+    return (
+        sets.withColumn("partner", F.explode("partners"))
+        .withColumns({"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")})
+        .selectExpr("low", "high", "chunk > partner AS side", "neighborhood", "node", "id", "copies", "shingles")
+        .groupBy("low", "high")
+        .applyInArrow(join_pair, "node bigint, id bigint, links bigint, leader bigint")
     )
-    return paired.groupBy("low", "high").applyInArrow(join_pair, f"id bigint, {_PRINT_SCHEMA}, links bigint, leader bigint")
 
 
 def jaccard_join(
@@ -127,26 +127,20 @@ def jaccard_join(
     exact = Fraction(threshold).limit_denominator(10_000)
     if not 0 < exact <= 1 or width < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and the width at least 1.")
-    texts = docs.select(F.col(identity).cast("bigint").alias("id"), F.when(F.col(identity).isNotNull(), F.col(text)))
-    texts = texts.toDF("id", "text")
+    identified_text = F.when(F.col(identity).isNotNull(), F.col(text))
+    texts = docs.select(F.col(identity).cast("bigint").alias("id"), identified_text.alias("text"))
     with scratch(docs.sparkSession) as keep:
         keyed = materialize(_describe(texts, width, exact))
         described = materialize(keyed.drop("keys"))
-        nearby = neighborhoods(keyed.selectExpr(f"{FINGERPRINT[0]} AS node", "keys")).toDF(FINGERPRINT[0], "neighborhood")
+        # Half a fingerprint will do here: sets that share one merely end up in one neighbourhood.
+        nearby = neighborhoods(keyed.selectExpr(f"{FINGERPRINT[0]} AS node", "keys"))
         release(keyed)
 
-        classes = described.where("n_shingles > 0").groupBy(*FINGERPRINT, "n_shingles")
-        classes = materialize(classes.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-        candidates = _with_partner_chunks(materialize(classes.join(nearby, FINGERPRINT[0])), exact, chunk_shingles)
-        linked = materialize(_join_chunks(_with_shingles(candidates, texts, width), exact))
-
-        components = smallest_reachable(linked.select("id", "leader")).toDF("id", "component")
-        links = linked.groupBy(*FINGERPRINT).agg(F.sum("links").alias("links"))
-        outcome = classes.join(links, list(FINGERPRINT), "left").where("copies > 1 OR links > 0").join(components, "id", "left")
-        outcome = outcome.selectExpr(*FINGERPRINT, "coalesce(component, id) AS lowest", "ifnull(links, 0) + copies - 1 AS n")
-        rows = lookup_join(described, materialize(outcome), FINGERPRINT, "left")
-        result = rows.selectExpr("id", "n_shingles", "coalesce(lowest, id) AS component_id", "ifnull(n, 0) AS n_links")
-        return keep(result.withColumnRenamed("id", identity))
+        classes = equal_classes(described.where("n_shingles > 0"), [*FINGERPRINT, "n_shingles"])
+        candidates = materialize(classes.join(nearby.withColumnRenamed("node", FINGERPRINT[0]), FINGERPRINT[0]))
+        sets = _with_shingles(_with_partner_chunks(candidates, exact, chunk_shingles), texts, width)
+        grouped = with_groups(described, classes, materialize(_join_chunks(sets, exact)), FINGERPRINT)
+        return keep(grouped.select(F.col("id").alias(identity), "n_shingles", "component_id", "n_links"))
 
 
 def drop_near_duplicates(
@@ -159,7 +153,8 @@ def drop_near_duplicates(
     linked = jaccard_join(docs, width, threshold, text, identity).where("n_links > 0")
     verdicts = linked.groupBy(identity).agg(F.min("component_id").alias("component_id"), F.count("*").alias("n_rows"))
     leads = F.col("component_id") == F.col(identity)
-    removed, size = materialize_measured(verdicts.where(~leads | (F.col("n_rows") > 1)), all=F.count("*"), repeated=F.count_if(leads))
+    surplus = verdicts.where(~leads | (F.col("n_rows") > 1))
+    removed, size = materialize_measured(surplus, all=F.count("*"), repeated=F.count_if(leads))
     kept = docs.join(broadcast_ids(removed.select(identity), size["all"]), identity, "anti")
     if size["repeated"]:
         repeated = docs.join(broadcast_ids(removed.where(leads).select(identity), size["repeated"]), identity, "semi")

@@ -79,8 +79,8 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run = np.cumsum(first := run_starts(key)) - 1
         holders, anchor = np.bincount(run), node[first]
         holders[[0, -1]], anchor[[0, -1]] = _UNCOUNTED, key[[0, -1]]
-        rows = np.flatnonzero(holders[run] > 1)
-        yield pa.record_batch({"key": key[rows], "node": node[rows], "holders": holders[run[rows]], "anchor": anchor[run[rows]]})
+        rows = pa.record_batch({"key": key, "node": node, "holders": holders[run], "anchor": anchor[run]})
+        yield rows.filter(holders[run] > 1)
 
 
 def neighborhoods(keyed: DataFrame) -> DataFrame:
@@ -93,5 +93,6 @@ def neighborhoods(keyed: DataFrame) -> DataFrame:
     shared = ordered.mapInArrow(_shared_keys, "key bigint, node bigint, holders bigint, anchor bigint")
     leveled = shared.withColumn("parts", F.expr(f"shiftleft(1L, int(key & {(1 << _LEVEL_BITS) - 1}))"))
     commonest_first = Window.partitionBy("node", "parts").orderBy(F.desc("holders"), "key")
-    telling = leveled.withColumn("rank", F.dense_rank().over(commonest_first)).where(f"rank > parts div {_PARTS_PER_SPARE}")
+    ranked = leveled.withColumn("rank", F.dense_rank().over(commonest_first))
+    telling = ranked.where(f"rank > parts div {_PARTS_PER_SPARE}")
     return smallest_reachable(telling.select("node", "anchor")).withColumnRenamed("component", "neighborhood")

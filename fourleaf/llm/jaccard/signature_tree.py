@@ -69,10 +69,14 @@ def _traverse(left: list[Nodes], right: list[Nodes], threshold: Fraction) -> Ite
         a, b = children = (pairs[:, :, None] * _FAN_OUT + child_pairs).reshape(2, -1)
         exist = (a < len(left[level - 1].smallest)) & (b < len(right[level - 1].smallest))
         children = children[:, exist & (a <= b) if left is right else exist]
-        waiting += [(level - 1, children[:, at : at + pairs_at_once]) for at in range(0, children.shape[1], pairs_at_once)]
+        waiting += [
+            (level - 1, children[:, at : at + pairs_at_once]) for at in range(0, children.shape[1], pairs_at_once)
+        ]
 
 
-def similar_pairs(shingles: np.ndarray, offsets: np.ndarray, sides: np.ndarray, threshold: Fraction) -> Iterator[np.ndarray]:
+def similar_pairs(
+    shingles: np.ndarray, offsets: np.ndarray, sides: np.ndarray, threshold: Fraction
+) -> Iterator[np.ndarray]:
     """All pairs of non-empty sets with a Jaccard similarity of at least `threshold`, as two rows of positions.
 
     If `sides` marks some of the sets, only pairs of a marked and an unmarked one count.

@@ -58,7 +58,9 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
     """Each document's place in shards of near equal bytes, with its size and a checksum of its text."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
-    manifest = materialize(docs.select("doc_id", stored_size().alias("size"), checksum, F.xxhash64("text").alias("key")))
+    manifest = materialize(
+        docs.select("doc_id", stored_size().alias("size"), checksum, F.xxhash64("text").alias("key"))
+    )
     return assign_shards(manifest, F.col("key"), F.col("size"), shards).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"
     )
@@ -94,7 +96,9 @@ def _spans_of(kind: str) -> Column:
 
 def _span_list(kinds: Iterable[str]) -> Column:
     spans = F.concat(*map(_spans_of, kinds))
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    return F.array_join(
+        F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+    )
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourleaf.llm.frames import readable, spare_name
-from fourleaf.llm.texts import CharacterTable, ChunkFunction, chunks, code_points, in_small_batches, row_sums, with_text_columns
+from fourleaf.llm.texts import (
+    CharacterTable,
+    ChunkFunction,
+    chunks,
+    code_points,
+    in_small_batches,
+    row_sums,
+    with_text_columns,
+)
 
 UNDETERMINED = "und"
 MAX_MODEL_CELLS = 1 << 26

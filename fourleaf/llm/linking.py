@@ -6,11 +6,15 @@ connected to. Adding the counts and connecting members to leaders gives the same
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fourleaf.operators.graph.components import connected_components, lowest_connected
 from fourleaf.operators.graph.links import undirected_links
+from fourleaf.operators.joins import lookup_join
 from fourleaf.workspace import materialize
 
 
@@ -30,6 +34,30 @@ class LinkTally:
 
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:
-    """For two columns of integer ids: each `node` that has an edge to another, and its `component`."""
-    arcs = edges.toDF("src", "dst").selectExpr("'' AS network", "bigint(src) AS src", "bigint(dst) AS dst", "1 AS weight")
+    """For two columns of long ids: each `node` that has an edge to another, and its `component`."""
+    arcs = edges.toDF("src", "dst").selectExpr("'' AS network", "src", "dst", "1 AS weight")
     return connected_components(materialize(undirected_links(arcs))).select("node", "component")
+
+
+def with_groups(rows: DataFrame, classes: DataFrame, tallies: DataFrame, content: Sequence[str]) -> DataFrame:
+    """Add `component_id` and `n_links` to rows that have an `id` and the columns `content`.
+
+    Rows of equal content are linked. `classes` has one line for them, with their lowest `id`, the number of
+    `copies` and a unique `node`. `tallies` are the tasks' lines of `node`, `id`, `links` and the id of a `leader`.
+    """
+    components = smallest_reachable(tallies.select("id", "leader")).toDF("id", "component")
+    linked_classes = (
+        classes.join(tallies.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .where("copies > 1 OR links > 0")
+        .join(components, "id", "left")
+        .selectExpr(*content, "coalesce(component, id) AS lowest", "coalesce(links, 0) + copies - 1 AS links")
+    )
+    return lookup_join(rows, materialize(linked_classes), content, "left").selectExpr(
+        *rows.columns, "coalesce(lowest, id) AS component_id", "coalesce(links, 0) AS n_links"
+    )
+
+
+def equal_classes(rows: DataFrame, content: Sequence[str]) -> DataFrame:
+    """The stored `classes` that `with_groups` needs. Copies are counted within each task before the shuffle."""
+    classes = rows.groupBy(*content).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    return materialize(classes.withColumn("node", F.monotonically_increasing_id()))

@@ -34,7 +34,9 @@ def _promising_patterns(gain: np.ndarray, depth: int) -> np.ndarray:
     totals, best, choices = np.arange(capacity + 1), gain, []
     for _ in range(depth - 2):
         # rest[total, length] is the best gain of fewer places that add up to total - length.
-        rest = sliding_window_view(np.concatenate([best[::-1], np.full(capacity, -np.inf, gain.dtype)]), len(gain))[::-1]
+        rest = sliding_window_view(
+            np.concatenate([best[::-1], np.full(capacity, -np.inf, gain.dtype)]), len(gain)
+        )[::-1]
         choices.append(np.concatenate([(rest[at : at + rows] + gain).argmax(axis=1) for at in totals[::rows]]))
         best = gain[choices[-1]] + best[totals - choices[-1]]
     columns = [totals[1:]]

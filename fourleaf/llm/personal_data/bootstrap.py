@@ -37,16 +37,21 @@ class Trust:
     rounds: int = 5
 
 
+def _pattern(template: str, *words: Column) -> Column:
+    described = F.struct(F.format_string(template, *words).alias("pattern"), F.xxhash64(*words).alias("cue"))
+    return F.when(F.concat(*words).isNotNull(), described)
+
+
 def _patterns() -> Column:
-    """The patterns of a mention, each with `cue`, a hash of its words."""
+    """The patterns of a mention, each with `cue`, a hash of its words. One that lacks a word is null."""
     far_left, left = (F.nullif(F.regexp_extract(F.lower("before"), _WORDS_BEFORE, n), F.lit("")) for n in (1, 2))
     right, far_right = (F.nullif(F.regexp_extract(F.lower("after"), _WORDS_AFTER, n), F.lit("")) for n in (1, 2))
-    templates = {"%s _": [left], "%s %s _": [far_left, left], "_ %s": [right], "_ %s %s": [right, far_right]}
-    described = (
-        F.when(F.concat(*words).isNotNull(), F.struct(F.format_string(template, *words).alias("pattern"), F.xxhash64(*words).alias("cue")))
-        for template, words in templates.items()
+    return F.array(
+        _pattern("%s _", left),
+        _pattern("%s %s _", far_left, left),
+        _pattern("_ %s", right),
+        _pattern("_ %s %s", right, far_right),
     )
-    return F.array(*described)
 
 
 def _cue_counts(texts: DataFrame, cues: DataFrame, n_cues: int) -> DataFrame:
@@ -62,15 +67,31 @@ def _cue_counts(texts: DataFrame, cues: DataFrame, n_cues: int) -> DataFrame:
 def _pattern_graph(mentioned: DataFrame, texts: DataFrame, trust: Trust) -> DataFrame:
     """The edges of the specific patterns that have enough values to be trusted and one to discover."""
     held = mentioned.select("value", "is_seed", F.inline(_patterns())).where("pattern IS NOT NULL")
-    edges = materialize(held.groupBy("pattern", "cue", "value").agg(F.expr("max(is_seed) AS is_seed"), F.expr("count(*) AS n")))
-    totals = edges.groupBy("pattern", "cue").agg(*map(F.expr, ["count(*) AS n_values", "count_if(is_seed) AS seeds", "sum(n) AS hits"]))
-    patterns, size = materialize_measured(totals.where(f"n_values > greatest(seeds, {trust.support})"), rows=F.count("*"))
+    edges = materialize(held.groupBy("pattern", "cue", "value", "is_seed").count())
+    totals = edges.groupBy("pattern", "cue").agg(
+        F.count("*").alias("n_values"), F.count_if("is_seed").alias("n_seeds"), F.sum("count").alias("hits")
+    )
+    promising = totals.where(f"n_values > greatest(n_seeds, {trust.support})")
+    patterns, size = materialize_measured(promising, rows=F.count("*"))
     if size["rows"]:
         counted = patterns.join(_cue_counts(texts, patterns, size["rows"]), "cue")
         patterns = materialize(counted.where(F.col("hits") >= trust.specificity * F.col("occurrences")))
     return lookup_join(edges, patterns, "pattern").select("pattern", "n_values", "value", "is_seed")
 
 
+def _trusted_patterns(graph: DataFrame, found: DataFrame, trust: Trust) -> DataFrame:
+    """The patterns that the seeds and the values `found` so far vouch for, with their `confidence`."""
+    known = F.when(F.col("is_seed"), 1.0).otherwise(F.col("confidence"))
+    # One imagined wrong value keeps a pattern with few values from being certain.
+    confidence = F.sum(known) / (F.max("n_values") + 1)
+    return materialize(
+        lookup_join(graph, found.drop("pattern"), "value", "left")
+        .groupBy("pattern")
+        .agg(confidence.alias("confidence"), F.count(known).alias("support"))
+        .where((F.col("confidence") >= trust.confidence) & (F.col("support") >= trust.support))
+    )
+
+
 def discover_values(mentioned: DataFrame, texts: DataFrame, trust: Trust = Trust()) -> DataFrame:
     """The values that are no seeds but stand in a trusted pattern, with their `confidence` and best `pattern`.
 
@@ -80,11 +101,8 @@ def discover_values(mentioned: DataFrame, texts: DataFrame, trust: Trust = Trust
     graph, size = materialize_measured(_pattern_graph(mentioned, texts, trust), edges=F.count("*"))
     found, belief = graph.selectExpr("value", "0D AS confidence", "pattern").limit(0), 0.0
     for _ in range(trust.rounds if size["edges"] else 0):
-        known = lookup_join(graph, found.drop("pattern"), "value", "left").withColumn("known", F.expr("if(is_seed, 1, confidence)"))
-        # One imagined wrong value keeps a pattern with few values from being certain.
-        scored = known.groupBy("pattern").agg(F.expr("sum(known) / (max(n_values) + 1) AS confidence"), F.expr("count(known) AS support"))
-        trusted = materialize(scored.where((F.col("confidence") >= trust.confidence) & (F.col("support") >= trust.support)))
-        best = lookup_join(graph.where("NOT is_seed"), trusted, "pattern").groupBy("value").agg(F.expr("max(struct(confidence, pattern)) AS best"))
+        vouched = lookup_join(graph.where("NOT is_seed"), _trusted_patterns(graph, found, trust), "pattern")
+        best = vouched.groupBy("value").agg(F.max(F.struct("confidence", "pattern")).alias("best"))
         found, total = materialize_measured(best.select("value", "best.*"), belief=F.expr("ifnull(sum(confidence), 0)"))
         if total["belief"] <= belief * (1 + 1e-9):
             break

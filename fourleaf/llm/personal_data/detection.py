@@ -41,17 +41,19 @@ def find_personal_data(
     texts get an empty array, texts of any length are searched whole, and rows with a null or repeated id get
     the spans of their own text.
     """
-    key = spare_name("key")
+    key, found = spare_name("key"), spare_name("spans")
     texts = docs.select(_document_key(text, identity).alias("document"), readable(text).alias("text"))
     with scratch(docs.sparkSession) as keep:
         mentioned = texts.where(may_hold_mentions(F.col("text"))).select("document", F.inline(mentions(F.col("text"))))
         is_seed = (F.col("kind") != IDENTIFIER) | F.col("value").isin(*seeds)
         mentioned = materialize(mentioned.withColumn("is_seed", is_seed))
-        discovered = lookup_join(mentioned.where("NOT is_seed"), discover_values(mentioned, texts, trust), "value", "semi")
+        discovered = lookup_join(
+            mentioned.where("NOT is_seed"), discover_values(mentioned, texts, trust), "value", "semi"
+        )
         personal = mentioned.where("is_seed").unionByName(discovered).groupBy("document")
         listed = personal.agg(F.sort_array(F.collect_set(F.struct("start", "end", "kind"))).alias("spans"))
         listed, size = materialize_measured(listed, spans=F.expr("ifnull(sum(size(spans)), 0)"))
-        listed = keep(listed).toDF(key, found := spare_name("spans"))
+        listed = keep(listed).toDF(key, found)
     listed = F.broadcast(listed) if size["spans"] <= _BROADCAST_SPANS else listed
     joined = docs.withColumn(key, _document_key(text, identity)).join(listed, key, "left")
     return joined.withColumn(spans, F.coalesce(found, F.array())).drop(key, found)
@@ -60,7 +62,7 @@ def find_personal_data(
 def redact_personal_data(
     docs: DataFrame, text: str = "text", identity: str = "doc_id", seeds: Collection[str] = (), trust: Trust = Trust()
 ) -> DataFrame:
-    """Replace each span of `find_personal_data` by its kind, like `[EMAIL]`. Other texts, null ones too, stay as they are."""
+    """Replace each span of `find_personal_data` by its kind, like `[EMAIL]`. Other texts, and nulls, stay."""
     spans = spare_name("spans")
     redacted = replace_spans(readable(text), F.col(spans), lambda span: F.format_string("[%s]", F.upper(span["kind"])))
     found = find_personal_data(docs, text, identity, spans, seeds, trust)

@@ -77,11 +77,15 @@ def _without_covered_identifiers(spans: Column) -> Column:
     return bound(covered_until(spans), keep)
 
 
+def _valid_matches(text: Column, kind: str, form: Form) -> Column:
+    return F.filter(matches(text, form.pattern, kind), lambda match: form.is_valid(match["value"]))
+
+
 def mentions(text: Column) -> Column:
     """The valid matches of each form, and the identifiers that touch none, with the text `before` and `after`."""
-    certain = [F.filter(matches(text, form.pattern, kind), lambda m: form.is_valid(m["value"])) for kind, form in FORMS.items()]
-    possible = F.filter(matches(text, _IDENTIFIER_PATTERN, IDENTIFIER), lambda m: m["end"] - m["start"] >= _SHORTEST_IDENTIFIER)
-    spans = bound(F.sort_array(F.concat(*certain, possible)), _without_covered_identifiers)
+    forms = FORMS | {IDENTIFIER: Form(_IDENTIFIER_PATTERN, lambda value: F.length(value) >= _SHORTEST_IDENTIFIER)}
+    found = F.concat(*(_valid_matches(text, kind, form) for kind, form in forms.items()))
+    spans = bound(F.sort_array(found), _without_covered_identifiers)
 
     def in_context(span: Column, excerpt: Excerpt) -> Column:
         before = excerpt(F.greatest(span["start"] - _CONTEXT_CHARS, F.lit(0)), span["start"])

@@ -27,7 +27,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """Each element combined with all before it, in a logarithmic number of passes over the array."""
 
     def widen(partial: Column, distance: Column) -> Column:
-        return F.transform(partial, lambda own, at: F.when(at < distance, own).otherwise(combine(partial[at - distance], own)))
+        return F.transform(
+            partial, lambda own, at: F.when(at < distance, own).otherwise(combine(partial[at - distance], own))
+        )
 
     distances = constant([1 << bit for bit in range(31)], "array<int>")
     return bound(values, lambda given: F.aggregate(F.filter(distances, lambda far: far < F.size(given)), given, widen))
@@ -37,7 +39,9 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
     """The leftmost non-overlapping matches as structs of `start`, `end`, `kind` and `value`."""
 
     def describe(value: Column, end: Column) -> Column:
-        return F.struct((end - F.length(value)).alias("start"), end.alias("end"), F.lit(kind).alias("kind"), value.alias("value"))
+        return F.struct(
+            (end - F.length(value)).alias("start"), end.alias("end"), F.lit(kind).alias("kind"), value.alias("value")
+        )
 
     def locate(found: Column) -> Column:
         gaps = F.when(F.size(found) > 0, F.slice(F.split(text, pattern), 1, F.size(found))).otherwise(found)
@@ -71,7 +75,9 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], C
 
     def rebuild(excerpt: Excerpt, covered: Column) -> Column:
         def up_to(span: Column, at: Column) -> Column:
-            return F.when(span["start"] >= covered[at], F.concat(excerpt(covered[at], span["start"]), replacement(span)))
+            return F.when(
+                span["start"] >= covered[at], F.concat(excerpt(covered[at], span["start"]), replacement(span))
+            )
 
         return F.concat(F.array_join(F.transform(spans, up_to), ""), excerpt(covered[F.size(spans)], F.length(text)))
 

@@ -54,7 +54,9 @@ def _range_number(place: Column, boundaries: list[Place], place_type: DataType)
     bounds = F.from_json(F.lit(records), ArrayType(place_type))
     steps = constant([1 << bit for bit in reversed(range(len(boundaries).bit_length()))], "array<int>")
     return F.aggregate(
-        steps, F.lit(0), lambda passed, step: passed + F.when(F.get(bounds, passed + step - 1) <= place, step).otherwise(0)
+        steps,
+        F.lit(0),
+        lambda passed, step: passed + F.when(F.get(bounds, passed + step - 1) <= place, step).otherwise(0),
     )
 
 
@@ -92,7 +94,8 @@ def _splitters(ranged: DataFrame, overfull: dict[_Range, int], seed: int) -> dic
         "spacing": F.get(constant(spacing, "array<double>"), F.col("range")),
     }
     # A row is drawn with probability size / spacing, and then stands for `spacing` bytes, or its own if more.
-    drawn = ranged.withColumns(settings).where(f"parts > 0 AND pmod(xxhash64(place, {seed}), 1e15) / 1e15 * spacing < size")
+    lot = f"(xxhash64(place, {seed}) / pow(2, 64) + 0.5)"
+    drawn = ranged.withColumns(settings).where(f"parts > 0 AND {lot} * spacing < size")
     sample = drawn.groupBy("range", "parts", "place").agg(F.expr("sum(ceil(greatest(size, spacing))) AS weight"))
     whole = Window.partitionBy("range")
     through, total = F.sum("weight").over(whole.orderBy("place")), F.sum("weight").over(whole)
@@ -157,8 +160,9 @@ def assign_shards(
     number = spare_name("range")
     ranged = rows.withColumn(number, _range_number(place, boundaries, weighed.schema["place"].dataType))
     position = F.row_number().over(Window.partitionBy(number).orderBy(place)) - 1
-    shard, start = (constant(v, t)[F.col(number)] for v, t in ((shard_of, "array<int>"), (first_slot, "array<bigint>")))
-    return ranged.withColumns({"shard": shard, "slot": start + position}).drop(number)
+    shard = constant(shard_of, "array<int>")[F.col(number)]
+    slot = constant(first_slot, "array<bigint>")[F.col(number)] + position
+    return ranged.withColumns({"shard": shard, "slot": slot}).drop(number)
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, text: str = "text", identity: str = "doc_id") -> None:

@@ -183,7 +183,7 @@ class CharacterTable:
 
 
 class WordCache:
-    """Applies a costly function of a list of words to the distinct words only, and remembers up to `capacity`."""
+    """Applies a costly function of a list of words to new words only. When it is full, it starts afresh."""
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity_bytes: int = 32 << 20):
         self._compute, self._capacity_bytes = compute, capacity_bytes

@@ -27,7 +27,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for working and result columns.
-CLASHING_NAMES = "id key node range place position size count kind value start language result ids n_words score".split()
+CLASHING_NAMES = "id key node range place position size kind value start language result ids n_words score".split()
 
 
 def words_of(text):

@@ -17,7 +17,9 @@ def unit(vectors):
 
 def at_cosine(vectors, cosine, random):
     noise = random.normal(size=vectors.shape)
-    return cosine * vectors + np.sqrt(1 - cosine**2) * unit(noise - (noise * vectors).sum(axis=1, keepdims=True) * vectors)
+    return cosine * vectors + np.sqrt(1 - cosine**2) * unit(
+        noise - (noise * vectors).sum(axis=1, keepdims=True) * vectors
+    )
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +31,13 @@ def vectors():
     for _ in range(10):
         chain.append(at_cosine(chain[-1], 0.93, random))
     near = at_cosine(np.repeat(loners[400:401], 500, axis=0), 0.96, random)
-    parts = [loners, at_cosine(loners[:150], 0.9001, random), at_cosine(loners[150:300], 0.8999, random), *chain[1:], near]
+    parts = [
+        loners,
+        at_cosine(loners[:150], 0.9001, random),
+        at_cosine(loners[150:300], 0.8999, random),
+        *chain[1:],
+        near,
+    ]
     return random.permutation(np.vstack([*parts, *[near[:1]] * 100]) * 3).astype(np.float32)
 
 
@@ -83,7 +91,9 @@ def test_odd_vectors_link_with_nothing(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [2.0])], [(1, [2.0]), (2, [-1.0])]])
 def test_next_to_no_vectors(spark, rows):
-    assert sorted(embedding_near_duplicates(table(spark, rows)).rows.collect()) == [(id_, 0, id_, True) for id_, _ in rows]
+    assert sorted(
+        embedding_near_duplicates(table(spark, rows)).rows.collect()
+    ) == [(id_, 0, id_, True) for id_, _ in rows]
 
 
 def test_the_job_covers_every_vector(spark, data_dir):

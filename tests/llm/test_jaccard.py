@@ -15,7 +15,15 @@ from fourleaf.llm.jaccard.join import drop_near_duplicates, jaccard_join
 from fourleaf.llm.jaccard.neighborhoods import part_keys
 from fourleaf.llm.jaccard.shingles import shingle_sets
 from fourleaf.llm.jaccard.signature_tree import similar_pairs
-from tests.llm.corpus import ODD_TEXTS, assert_keeps_clashing_columns, documents, prose, smallest_reachable, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_keeps_clashing_columns,
+    documents,
+    prose,
+    smallest_reachable,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import assert_matches_statement, assert_same_rows
 
 THRESHOLDS = st.sampled_from([Fraction(1, 3), Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)])
@@ -27,7 +35,11 @@ def shingles_by_hand(text, width):
 
 
 def links_by_hand(sets, threshold):
-    return [(a, b) for a, b in combinations(range(len(sets)), 2) if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
+    return [
+        (a, b)
+        for a, b in combinations(range(len(sets)), 2)
+        if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
+    ]
 
 
 def edited(text, edits, chance):
@@ -43,7 +55,9 @@ def edited(text, edits, chance):
 def test_traversal_finds_exactly_the_similar_pairs(sets, threshold, two_sided):
     sides = np.arange(len(sets)) % 3 == (1 if two_sided else -1)
     texts = pa.array([" ".join(map(str, members)) for members in sets])
-    found = [tuple(sorted(pair)) for pairs in similar_pairs(*shingle_sets(texts, 1), sides, threshold) for pair in pairs.T]
+    found = [
+        tuple(sorted(pair)) for pairs in similar_pairs(*shingle_sets(texts, 1), sides, threshold) for pair in pairs.T
+    ]
     assert sorted(found) == [(a, b) for a, b in links_by_hand(sets, threshold) if not two_sided or sides[a] != sides[b]]
 
 

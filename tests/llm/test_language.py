@@ -36,7 +36,9 @@ def test_scores_are_those_of_naive_bayes(spark, model):
             likelihood = math.prod((counts[lang][g] + 0.1) / (counts[lang].total() + 0.1 * len(known)) for g in grams)
             odds[lang] = prior * math.sqrt(likelihood)
         assert row.lang_pred == max(odds, key=odds.get)
-        assert row.score == pytest.approx(max(odds.values()) / sum(odds.values()) * len(grams) / len(ngrams(row.text)), rel=1e-4)
+        assert row.score == pytest.approx(
+            max(odds.values()) / sum(odds.values()) * len(grams) / len(ngrams(row.text)), rel=1e-4
+        )
 
 
 def test_odd_rows(spark, model):

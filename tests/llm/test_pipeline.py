@@ -24,7 +24,12 @@ DROPPED_BY = {
 
 @pytest.fixture(scope="module")
 def planted(spark):
-    texts = [*CLEAN.items(), (0, CLEAN[0]), (9, PERSONAL), *(row for rows in DROPPED_BY.values() for row in rows.items())]
+    texts = [
+        *CLEAN.items(),
+        (0, CLEAN[0]),
+        (9, PERSONAL),
+        *(row for rows in DROPPED_BY.values() for row in rows.items()),
+    ]
     rows = [(id_, text, "aa" if id_ % 3 else None, None, len(text or "")) for id_, text in texts]
     return with_clashing_columns(small_table(spark, rows, SCHEMA))
 
@@ -35,7 +40,9 @@ def test_each_stage_removes_its_own_faults(spark, planted):
         docs, left = materialize(stage(spark, docs, "unused")), left - DROPPED_BY[name].keys()
         assert docs.dtypes == planted.dtypes and {row.doc_id for row in docs.collect()} == left
     redacted = CLEAN | {9: PERSONAL.replace("ann@mail.example", "[EMAIL]")}
-    assert sorted(docs.select("doc_id", "text", "n_chars").collect()) == [(*row, len(row[1])) for row in redacted.items()]
+    assert sorted(
+        docs.select("doc_id", "text", "n_chars").collect()
+    ) == [(*row, len(row[1])) for row in redacted.items()]
     assert_keeps_clashing_columns(docs.collect())
 
 
@@ -45,7 +52,9 @@ def test_a_run_packs_the_redacted_survivors(spark, planted, tmp_path):
     library = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
     texts = CLEAN | {9: PERSONAL.replace("ann@mail.example", "[EMAIL]")}
     found = pieces.groupby("doc_id").ids.agg(lambda parts: np.frombuffer(b"".join(parts), "<u4").tolist())
-    assert found.to_dict() == {id_: [*library.encode(text, add_special_tokens=False).ids, 0] for id_, text in texts.items()}
+    assert found.to_dict() == {
+        id_: [*library.encode(text, add_special_tokens=False).ids, 0] for id_, text in texts.items()
+    }
     assert pieces.groupby("sequence_id").length.sum().max() == 2048
 
 

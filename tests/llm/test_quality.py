@@ -8,9 +8,26 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fourleaf.llm import jobs
-from fourleaf.llm.quality import DEFAULT_RULES, Rule, RuleProfile, judge_quality, keep_good_texts, order_rules, profile_rules, run_cascade
+from fourleaf.llm.quality import (
+    DEFAULT_RULES,
+    Rule,
+    RuleProfile,
+    judge_quality,
+    keep_good_texts,
+    order_rules,
+    profile_rules,
+    run_cascade,
+)
 from fourleaf.llm.text_measures import MEASURES, TextMeasures
-from tests.llm.corpus import ODD_TEXTS, assert_keeps_clashing_columns, documents, prose, stored, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_keeps_clashing_columns,
+    documents,
+    prose,
+    stored,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import assert_matches_statement
 
 
@@ -26,7 +43,9 @@ def measured_by_hand(text):
         "n_capitals": sum(char.isalpha() and char.isupper() for char in text),
         "n_dup_lines": lines.total() - len(lines),
         "dup_line_chars": sum((count - 1) * len("".join(words_of(line))) for line, count in lines.items()),
-        "n_repeat_words": len({at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(3)}),
+        "n_repeat_words": len(
+            {at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(3)}
+        ),
     }
 
 
@@ -34,7 +53,9 @@ def measured_by_hand(text):
 @given(st.lists(st.text("aaB é#\n\n \t\xa0", max_size=40), min_size=1, max_size=6))
 def test_measures_equal_their_definition(texts):
     measures = TextMeasures(pa.array(["skipped", *texts])[1:])
-    assert [{name: measures[name][at] for name in MEASURES} for at in range(len(texts))] == list(map(measured_by_hand, texts))
+    assert [
+        {name: measures[name][at] for name in MEASURES} for at in range(len(texts))
+    ] == list(map(measured_by_hand, texts))
 
 
 def test_odd_rows_are_measured_and_keep_their_columns(spark):

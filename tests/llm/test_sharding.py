@@ -11,7 +11,9 @@ from tests.llm.corpus import ODD_TEXTS, assert_keeps_clashing_columns, documents
 
 
 def assert_balanced(placed, shards):
-    totals, share = placed.groupby("shard")["size"].sum().reindex(range(shards), fill_value=0), placed["size"].sum() / shards
+    totals, share = placed.groupby("shard")["size"].sum().reindex(
+        range(shards), fill_value=0
+    ), placed["size"].sum() / shards
     assert totals.sum() == placed["size"].sum()
     assert (totals - share).abs().max() <= max(0.01 * share, placed["size"].max())
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in placed.groupby("shard").slot)
@@ -21,7 +23,9 @@ def assert_balanced(placed, shards):
 def test_a_hot_key_is_split_and_keys_stay_in_order(cluster, key):
     rows = cluster.range(20_000).selectExpr("id AS doc_id", f"{key} AS key", "1 + id % 7 * (id div 1000) AS size")
     placed = assign_shards(rows, F.col("key"), F.col("size"), 12).toPandas().sort_values(["shard", "slot"])
-    assert len(placed) == 20_000 and placed.key.dropna().is_monotonic_increasing and placed.key.notna().is_monotonic_increasing
+    assert len(
+        placed
+    ) == 20_000 and placed.key.dropna().is_monotonic_increasing and placed.key.notna().is_monotonic_increasing
     assert_balanced(placed, 12)
 
 

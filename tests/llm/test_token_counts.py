@@ -50,7 +50,9 @@ def test_odd_rows(spark, tmp_path):
 def test_the_job_agrees_with_the_tokenizers_library(spark, tiny_dir):
     initial, continuing = read_word_pieces(tokenizer_file("piece_bpe_32k.model"))
     pieces = dict.fromkeys(["[UNK]", *initial, *(f"##{piece}" for piece in continuing)])
-    model = WordPiece({piece: id_ for id_, piece in enumerate(pieces)}, unk_token="[UNK]", max_input_chars_per_word=10**6)
+    model = WordPiece(
+        {piece: id_ for id_, piece in enumerate(pieces)}, unk_token="[UNK]", max_input_chars_per_word=10**6
+    )
     found = stored(tiny_dir, "documents").merge(jobs.document_token_counts(spark, tiny_dir).toPandas())
     words = found.text.map(regex.compile(r"\w+|\S").findall)
     assert len(found) == 200 and found.n_words.equals(words.map(len))

@@ -21,12 +21,14 @@ CHATTER = prose(9, 70) + "."
 LAYOUTS = {
     "elements": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article><header><h1>{HEADLINE}</h1></header>
         {STORY}<aside><p>{CHATTER}</p></aside></article><section id="comments"><h2>Replies</h2>
-        <article><p>{CHATTER}</p></article><article><p>{CHATTER}</p></article></section></main><footer>{CHATTER}</footer>""",
+        <article><p>{CHATTER}</p></article><article><p>{CHATTER}</p></article></section></main>
+        <footer>{CHATTER}</footer>""",
     "names": f"""<body class="has-sidebar"><div class="cookieNotice"><p>{CHATTER}</p><button>OK</button></div>
         <div id="top-menu">{LINKS}</div><div class="wrap with-sidebar"><div class="post-body"><h1>{HEADLINE}</h1>
         <div class="ad-slot">{CHATTER}</div>{STORY}</div><div class="comment-list"><p>{CHATTER}</p></div>
         <form><p>Leave a reply.</p><label>Name</label><input></form></div><div role="contentinfo">Imprint</div>""",
-    "no hints": f"<div>{LINKS}</div><div class='x1'><h1>{HEADLINE}</h1>{STORY}</div><div>{LINKS}</div><div>All rights</div>",
+    "no hints": f"""<div>{LINKS}</div><div class='x1'><h1>{HEADLINE}</h1>{STORY}</div>
+        <div>{LINKS}</div><div>All rights</div>""",
     "table": f"<table><tr><td>{LINKS}<td><h1>{HEADLINE}</h1>{STORY}<tr><td><a>Imprint</a> | <a>Contact</a></table>",
     "article alone": f"<h1>{HEADLINE}</h1>{STORY}",
 }
@@ -71,7 +73,9 @@ def test_gradients_equal_finite_differences():
 
 def test_labels_can_depend_on_both_ends_of_a_sequence():
     random = np.random.default_rng(1)
-    sequences = [np.eye(length, 2, dtype=np.float32)[random.permutation(length)] for length in random.integers(5, 15, 900)]
+    sequences = [
+        np.eye(length, 2, dtype=np.float32)[random.permutation(length)] for length in random.integers(5, 15, 900)
+    ]
     labels = [(marks[:, 0].cumsum() > 0) & (marks[::-1, 1].cumsum()[::-1] > 0) for marks in sequences]
     weights = network.train(sequences[100:], labels[100:])
     for marks, wanted in zip(sequences[:100], labels):
@@ -91,7 +95,9 @@ def test_odd_pages(spark, labeller):
         CHATTER: CHATTER,
         f"<nav>{LINKS}</nav><article>{STORY * 3000}</article><footer>Imprint": "\n".join(PARAGRAPHS * 3000),
     }
-    pages = with_clashing_columns(small_table(spark, [(None, page) for page in expected] * 2, "page_id bigint, html string"))
+    pages = with_clashing_columns(
+        small_table(spark, [(None, page) for page in expected] * 2, "page_id bigint, html string")
+    )
     rows = extract_main_text(pages, labeller).collect()
     assert [row.text for row in rows] == list(expected.values()) * 2
     assert_keeps_clashing_columns(rows)
