@@ -29,7 +29,7 @@ from fourleaf.workspace import checkpoint
 
 _ONE_IN_VALIDATES = 8
 # The learning rates of the rounds that share a gradient add up to about this.
-_RATE_PER_GRADIENT = 0.3
+_RATE_PER_GRADIENT = 0.5
 _DESCRIBED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict")
 
 
@@ -45,7 +45,7 @@ class TreeSettings:
     max_depth: int = 4
     subsample: float = 1.0
     min_leaf_rows: int = 30
-    max_trees: int = 120
+    max_trees: int = 200
     feature_share: float = 0.6
     early_stopping: bool = True
     patience: int = 10

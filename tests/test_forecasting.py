@@ -1,5 +1,6 @@
 """Forecasts and interpretation: held-out accuracy, and the laws that their outputs obey."""
 
+import shutil
 from functools import partial
 from itertools import combinations
 from math import comb
@@ -16,8 +17,9 @@ from fourleaf.learning.models import Constant, cross_validate, in_training_layou
 from fourleaf.learning.trees import TreeSettings, fit_amount_trees, rounds_with_patience
 from fourleaf.plans.customers import LABEL
 from fourleaf.plans.customers.feature_catalog import FEATURE_NAMES
+from fourleaf.plans.customers.features import customer_feature_table
 from fourleaf.plans.forecasting import ensemble, forecasts, holdout_models, interpretation, tuning
-from fourleaf.sources.tables import small_table
+from fourleaf.sources.tables import small_table, table_path
 from tests.support import blended, rank_correlation, read_report, run_together, stated_rows
 
 FORECASTS = ("mae", "hurdle", "tweedie", "stratified")
@@ -246,6 +248,16 @@ def test_stopping_with_patience_beats_a_fixed_twenty_trees(spark, data_dir, resu
     assert set(fixed.method) == {"scale_2"} and np.allclose(fixed.prediction, 2 * fixed.raw_prediction)
 
 
+def test_the_hard_hurdle_prediction_is_published_from_stored_features(spark, tiny_dir, tmp_path):
+    customer_feature_table(spark, tiny_dir, str(tmp_path))
+    shutil.copy(table_path(tiny_dir, "customer_targets"), tmp_path)
+    options = {"settings": QUICK, "postprocess": "raw", "publish": "hard", "features_dir": str(tmp_path)}
+    rows = forecasts.clv_hurdle_forecast(spark, str(tmp_path), f"{tmp_path}/out", **options).toPandas()
+    saved = read_report(tmp_path / "out/oof").merge(rows.drop(columns="prediction"))
+    assert np.allclose(saved.prediction, saved.hard_prediction)
+    assert not np.allclose(saved.prediction, saved.raw_prediction)
+
+
 def test_rare_large_labels_are_learned_unchanged(spark):
     rows = learning_rows(spark, [[id < 5] for id in range(1000)], [9000.0] * 5 + [0.0] * 995)
     model = fit_amount_trees(rows, TreeSettings(learning_rate=1, max_trees=1, min_leaf_rows=5, early_stopping=False))
