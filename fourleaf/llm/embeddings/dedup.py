@@ -39,7 +39,7 @@ from fourleaf.workspace import materialize, scratch
 log = logging.getLogger(__name__)
 
 _SAMPLE_PER_CENTROID = 32
-_SHARD_FILLING = 0.7
+_SHARD_FILLING = 0.4
 # The search also passes through vectors that are this much less similar than a link needs.
 _RANGE_MARGIN = 0.05
 _ROWS_AT_ONCE = 256
@@ -55,9 +55,9 @@ class GraphIndex:
     `min_recall` the index is built again, up to `attempts` times in all.
     """
 
-    overlap: int = 4
+    overlap: int = 5
     beam: int = 24
-    shard_rows: int = 2048
+    shard_rows: int = 3072
     sample_rows: int = 4096
     min_recall: float = 0.95
     attempts: int = 3
