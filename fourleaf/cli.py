@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from fourleaf import plans, streaming
 from fourleaf.session import build_session
+from fourleaf.workspace import scratch
 
 Job = Callable[..., DataFrame]
 
@@ -70,8 +71,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fourleaf").setLevel(logging.INFO)
-    result = job(build_session(options.master), options.data_dir, **parameters)
-    if options.result:
-        result.write.parquet(options.result)
-    else:
-        result.show()
+    spark = build_session(options.master)
+    with scratch(spark):
+        result = job(spark, options.data_dir, **parameters)
+        if options.result:
+            result.write.parquet(options.result)
+        else:
+            result.show()
