@@ -20,15 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourleaf.operators.graph.components import connected_components
-from fourleaf.operators.graph.links import NEIGHBOR, NODE, follower
+from fourleaf.operators.graph.links import NEIGHBOR, NODE, follower, regroup
 from fourleaf.operators.joins import lookup_join
 from fourleaf.operators.ordering import top_k
 from fourleaf.operators.splits import SEED, shuffle_key
-from fourleaf.workspace import checkpoint, checkpoint_measured, materialize, materialize_measured
+from fourleaf.workspace import checkpoint, checkpoint_measured, materialize, materialize_measured, scratch
 
 MAX_SOURCES = 512
 STATES_PER_BATCH = 200_000_000
 _RIM_SOURCES = 64
+_LEAST_FOLDED_SHARE = 0.05
 
 Follow = Callable[[DataFrame], DataFrame]
 
@@ -158,6 +159,33 @@ def _dependencies(follow: Follow, sources: DataFrame, sampled: bool) -> DataFram
     return _balanced(credits, levels, sources) if sampled and levels else credits
 
 
+def _fold_trees(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fold leaves into their neighbours for as long as that shrinks the graph. Returns all nodes, and the links left.
+
+    A node's `mass` counts it and all that were folded into it, `squares` sums the squared masses of those branches,
+    and `home` is the remaining node that it ended up in.
+    """
+    with scratch(links.sparkSession) as keep:
+        core = materialize(links.select(*NODE).distinct().selectExpr("*", "1L AS mass", "0D AS squares"))
+        moves, folded = [], []
+        while True:
+            ends = links.groupBy(*NODE).agg(F.expr("IF(count(*) = 1, min(neighbor), NULL) AS group")).dropna()
+            # Two nodes that have only each other both stay.
+            hanging = lookup_join(ends, ends.selectExpr("network", "node AS group"), ["network", "group"], "anti")
+            leaves = materialize(hanging.join(core, NODE))
+            if leaves.count() <= _LEAST_FOLDED_SHARE * core.count():
+                break
+            staying = core.join(leaves, NODE, "anti")
+            moves.append(leaves.select(*NODE, "group").union(staying.select(*NODE, "node")))
+            folded.append(leaves.select(*core.columns))
+            parts = staying.union(leaves.selectExpr("network", "group", "mass", "pow(mass, 2)"))
+            core = materialize(parts.groupBy(*NODE).sum("mass", "squares").toDF(*core.columns))
+            from_core = lookup_join(links, leaves, NODE, "anti")
+            links = materialize(lookup_join(from_core, leaves.select(*NODE).toDF(*NEIGHBOR), NEIGHBOR, "anti", links))
+        homes = regroup(moves or [core.selectExpr(*NODE, "node AS group")]).withColumnRenamed("group", "home")
+        return keep(reduce(DataFrame.union, folded, core).join(homes, NODE)), keep(links)
+
+
 def _batch_count(core_links: DataFrame, core_size: int, states_per_batch: int) -> int:
     """Each source leaves one state per node of its own component."""
     if core_size**2 <= states_per_batch:
@@ -191,26 +219,24 @@ def betweenness(
     It is exact, with the sources taken in batches, unless `max_sources` is given. Networks must
     then be connected, and one with more inner nodes than that is estimated from so many random sources.
 
-    A node with one neighbour lies on no path and sees the graph as that neighbour, its home, does.
-    Such leaves are folded into their home's `mass` first, which spares a hub most of its links.
+    A node in a hanging tree sees the rest of the graph as the tree's root, its home, does. Such trees are
+    folded into their home's `mass` first, which spares a hub most of its links.
     """
-    homes = materialize(links.groupBy(*NODE).agg(F.expr("IF(count(*) = 1, min(neighbor), node) AS home")))
-    gathered = homes.groupBy("network", "home").agg(F.count("*").alias("mass"), F.expr("bool_or(node = home) AS inner"))
-    inner = gathered.where("inner").selectExpr("network", "home AS node", "mass")
-    core, found = materialize_measured(inner, size=F.count("*"))
-    to_core = lookup_join(links, core.toDF(*NEIGHBOR, "neighbor_mass"), NEIGHBOR)
-    core_links = materialize(lookup_join(to_core, core, NODE, "semi", keys_like=links))
+    nodes, core_links = _fold_trees(links)
+    core = materialize(nodes.where("node = home").select(*NODE, "mass"))
+    core_links = materialize(lookup_join(core_links, core.toDF(*NEIGHBOR, "neighbor_mass"), NEIGHBOR))
 
     if max_sources is None:
-        count = _batch_count(core_links, found["size"], states_per_batch)
+        count = _batch_count(core_links, core.count(), states_per_batch)
         sources = core.selectExpr("*", "double(mass) AS share", f"pmod(xxhash64(node), {count}) AS batch")
         batches = [sources.where(F.col("batch") == batch) for batch in range(count)]
     else:
-        batches = [_sampled_sources(homes, core, max_sources, seed)]
+        batches = [_sampled_sources(nodes, core, max_sources, seed)]
     follow = follower(core_links.drop("weight"))
     credits = reduce(DataFrame.union, (_dependencies(follow, batch, max_sources is not None) for batch in batches))
 
-    # Each pair is seen from both its ends. A node also carries every path that ends at one of its leaves.
-    total = "sum(credit) / 2 + (mass - 1) * ((mass - 2) / 2 + round(sum(reached)) - mass) AS betweenness"
-    scores = credits.groupBy(*NODE, "mass").agg(F.expr(total))
-    return homes.join(scores, NODE, "left").selectExpr(*NODE, "coalesce(betweenness, 0) AS betweenness")
+    totals = credits.groupBy(*NODE).agg(F.sum("credit"), F.round(F.sum("reached")))
+    at_home = lookup_join(nodes, materialize(totals.toDF("network", "home", "credit", "size")), ["network", "home"])
+    # The search saw each pair from both its ends. A node also carries the paths between its branches and out of them.
+    total = "IF(node = home, credit / 2, 0) + (pow(mass - 1, 2) - squares) / 2 + (mass - 1) * (size - mass)"
+    return at_home.selectExpr(*NODE, f"{total} AS betweenness")

@@ -163,6 +163,8 @@ def test_a_long_chain_is_one_component(cluster):
 def test_betweenness_of_odd_shapes_in_batches(cluster):
     shapes = {
         "star": [(0, leaf) for leaf in range(1, 30)] + [(40, 41)],
+        "tree": [(node, node // 2) for node in range(1, 24)],
+        "ring with a tree": [(node, node // 3) for node in range(1, 30)] + [(0, 40), (40, 41), (41, 42), (42, 0)],
         "kite": [(1, 2), (2, 1), (1, 3), (2, 4), (3, 4), (4, 5), (5, 6), (5, 7), (1, 8), (20, 21), (21, 22), (22, 20)],
     }
     found = betweenness(links_of(cluster, **shapes), states_per_batch=50).collect()
@@ -200,11 +202,12 @@ def tree_distances(parents):
 
 
 def test_a_remote_chain_breaks_no_error_bound_under_any_numbering(spark):
-    chain = list(range(40))
-    trees = {"small core": chain + [0] * 5000, "large core": chain + [0] * 4480 + list(range(41, 561))}
+    parents = list(range(40)) + [0] * 5000
+    # A rung joins two leaves of the hub. That keeps them from being folded, and shortens their distance by 1.
+    rungs = {"small core": [], "large core": [(leaf, leaf + 1) for leaf in range(41, 641, 2)]}
     copies = {
-        f"{name}:{n}": [(100_000 * n + node, 100_000 * n + parent) for node, parent in enumerate(parents, 1)]
-        for name, parents in trees.items()
+        f"{name}:{n}": [(100_000 * n + a, 100_000 * n + b) for a, b in [*enumerate(parents, 1), *more]]
+        for name, more in rungs.items()
         for n in range(12)
     }
     links = links_of(spark, **copies)
@@ -215,7 +218,7 @@ def test_a_remote_chain_breaks_no_error_bound_under_any_numbering(spark):
     )
     assert len(statistics) == 24
     for row in statistics:
-        summed, pairs = tree_distances(trees[row.network.partition(":")[0]]), 5041 * 5040 / 2
+        summed, pairs = tree_distances(parents) - len(rungs[row.network.partition(":")[0]]), 5041 * 5040 / 2
         assert row.avg_path_length == pytest.approx(summed / pairs, rel=0.01)
         assert totals[row.network] == pytest.approx(summed - pairs, rel=0.02)
 
