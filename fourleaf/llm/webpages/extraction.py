@@ -2,7 +2,7 @@
 
 A page is a sequence of leaf blocks. A bidirectional LSTM reads their tag paths and hashed words and labels each in
 the light of the whole page. (After Leonhardt et al., "Boilerplate removal using a neural sequence labeling model",
-2020.) It is trained on a bounded sample and has some 15,000 weights; extraction shuffles nothing.
+2020.) It is trained on a bounded sample and has some 22,000 weights; extraction shuffles nothing.
 """
 
 from __future__ import annotations

@@ -107,7 +107,7 @@ def initial_weights(width: int, size: int, random: np.random.Generator) -> Weigh
     return weights
 
 
-def train(sequences: Sequence[np.ndarray], labels: Sequence[np.ndarray], size: int = 16, epochs: int = 6) -> Weights:
+def train(sequences: Sequence[np.ndarray], labels: Sequence[np.ndarray], size: int = 24, epochs: int = 12) -> Weights:
     """Fit by Adam with a falling rate, on batches of sequences of similar length."""
     random = np.random.default_rng(0)
     weights = initial_weights(sequences[0].shape[1], size, random)

@@ -67,8 +67,10 @@ class _Layout:
 
     def __init__(self, texts: Sequence[list[str]], seed: int):
         self._texts, self._random = texts, random.Random(seed)
-        markup = self._one_of("elements", "elements", "names", "names", "neither")
+        markup = self._one_of("elements", "elements", "names", "names", "neither", "neither")
         self._has_elements, self._has_hints = markup == "elements", markup != "neither"
+        self._boxes = self._one_of(["div"], ["div"], ["div", "section"], ["td"], ["div", "td"])
+        self._is_flat = not self._has_hints and self._happens(0.25)
 
     def _one_of(self, *options: Option) -> Option:
         return self._random.choice(options)
@@ -87,10 +89,12 @@ class _Layout:
         return self._some(0.15, f"{self._one_of(*HINT_WORDS['content'])}-") + self._one_of(*HINT_WORDS[role])
 
     def _region(self, role: str, inner: str) -> str:
+        if self._is_flat and role in ("content", "menu", "byline"):
+            return inner
         if self._has_elements and role in _ELEMENTS:
             tag, named = self._one_of(*_ELEMENTS[role]), self._happens(0.3)
         else:
-            tag, named = self._one_of("div", "div", "div", "section", "td"), self._has_hints
+            tag, named = self._one_of(*self._boxes), self._has_hints
         inner = f"<div>{inner}</div>" if self._happens(0.2) else inner
         region = f"<{tag} class='{self._names(role) if named else ''}'>{inner}</{tag}>"
         return f"<table><tr>{region}</tr></table>" if tag == "td" else region
@@ -154,7 +158,10 @@ class _Layout:
 
         brand = self._region("masthead", self._words(self._one_of(*_BRAND_FRAMES), 6))
         above = self._aside("notice"), brand, self._region("menu", self._links(2)), self._aside("advert")
-        body = self._some(1.5 * fullness, *above) + middle + self._some(1.5 * fullness, self._aside("colophon"))
+        body = self._some(1.5 * fullness, *above) + middle + self._some(
+            fullness / 2, self._region("menu", self._links(2))
+        )
+        body += self._some(1.5 * fullness, self._aside("colophon"))
         if fullness and _MAIN_MARK in body and self._happens(0.05):
             body = f"<form>{body}</form>"
         return f"<body>{body}</body>" if self._happens(0.75) else body

@@ -30,6 +30,7 @@ LAYOUTS = {
     "no hints": f"""<div>{LINKS}</div><div class='x1'><h1>{HEADLINE}</h1>{STORY}</div>
         <div>{LINKS}</div><div>All rights</div>""",
     "table": f"<table><tr><td>{LINKS}<td><h1>{HEADLINE}</h1>{STORY}<tr><td><a>Imprint</a> | <a>Contact</a></table>",
+    "flat": f"<body>{LINKS}<h1>{HEADLINE}</h1>{STORY}<hr>{LINKS}<div>All rights reserved</div>",
     "article alone": f"<h1>{HEADLINE}</h1>{STORY}",
 }
 
