@@ -11,9 +11,8 @@ from tests.llm.corpus import ODD_TEXTS, assert_keeps_clashing_columns, documents
 
 
 def assert_balanced(placed, shards):
-    totals, share = placed.groupby("shard")["size"].sum().reindex(
-        range(shards), fill_value=0
-    ), placed["size"].sum() / shards
+    totals = placed.groupby("shard")["size"].sum().reindex(range(shards), fill_value=0)
+    share = placed["size"].sum() / shards
     assert totals.sum() == placed["size"].sum()
     assert (totals - share).abs().max() <= max(0.01 * share, placed["size"].max())
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in placed.groupby("shard").slot)
