@@ -147,19 +147,15 @@ def _grow(rows: DataFrame, loss: _Loss, settings: TreeSettings, done: int) -> tu
         seed=settings.seed * settings.max_trees + done,
     ).setParams(featuresCol="vector", labelCol="gradient", bootstrap=False)
     rows = rows.withColumn("gradient", F.expr(loss.gradient))
-    forest = learner.fit(rows.where("NOT validates"))
-    routed = (
-        forest.setPredictionCol("")
-        .setLeafCol("leaves")
-        .transform(rows)
-        .withColumn("leaves", vector_to_array("leaves"))
-    )
-    visits = routed.where("NOT validates").select(
-        "y", "score", "gradient", F.posexplode("leaves").alias("tree", "leaf")
-    )
-    fitted = visits.groupBy("tree", "leaf").agg(
-        F.count("*"), F.sum("gradient"), F.expr(loss.leaf) * settings.learning_rate
+    forest = learner.fit(rows.where("NOT validates")).setPredictionCol("").setLeafCol("leaves")
+    routed = forest.transform(rows).withColumn("leaves", vector_to_array("leaves"))
+    fitted = (
+        routed.where("NOT validates")
+        .select("y", "score", "gradient", F.posexplode("leaves").alias("tree", "leaf"))
+        .groupBy("tree", "leaf")
+        .agg(F.count("*"), F.sum("gradient"), F.expr(loss.leaf) * settings.learning_rate)
     )
+    # The settings bound the number of leaves. Spark numbers them, and describes the nodes, from left to right.
     leaves = (leaf[2:] for leaf in sorted(zip(*fitted.toArrow().to_pydict().values())))
     splits = iter(_DESCRIBED_NODE.findall(forest.toDebugString))
     trees = [_assemble(splits, leaves) for _ in range(learner.getNumTrees())]
@@ -197,18 +193,16 @@ def _boost(rows: DataFrame, loss: _Loss, settings: TreeSettings, validates: Colu
         # Rows that all draw the same lot would leave nothing to learn from.
         validates = (lot == 0) & F.lit(settings.early_stopping and not rows.where(lot != 0).isEmpty())
     rows = with_vector(rows).select("vector", "y", validates.alias("validates"))
-    sides = {
-        side: figures for side, *figures in rows.groupBy("validates").agg(F.count("*"), F.expr(loss.start)).take(2)
-    }
-    (n_training, start), (n_validating, _) = (sides.get(side, (0, 0.0)) for side in (False, True))
+    sides = dict(rows.groupBy("validates").agg(F.struct(F.count("*"), F.expr(loss.start))).take(2))
+    n_training, start = sides.get(False, (0, 0.0))
+    n_validating, _ = sides.get(True, (0, 0.0))
 
-    rows, trees, curve, best, end = rows.withColumn("score", F.lit(start)), [], np.empty((0, 2)), None, None
+    rows, trees, curve = rows.withColumn("score", F.lit(start)), [], np.empty((0, 2))
+    best = end = None
     while n_training and len(trees) < settings.max_trees and end is None:
         grown, rows = _grow(rows, loss, settings, len(trees))
-        trees += grown
-        curve = np.vstack(
-            [curve, _total_errors(rows, len(grown), loss.on_log_odds) / [n_training, n_validating or np.nan]]
-        )
+        errors = _total_errors(rows, len(grown), loss.on_log_odds) / [n_training, n_validating or np.nan]
+        trees, curve = trees + grown, np.vstack([curve, errors])
         rows = rows.withColumn("score", F.expr("aggregate(steps, score, (total, step) -> total + step)"))
         if settings.early_stopping and n_validating:
             best, end = rounds_with_patience(curve[:, 1], settings.patience)
