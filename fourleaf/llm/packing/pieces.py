@@ -45,16 +45,29 @@ def _text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
     if not np.array_equal(ids_of(_PROBE), by_word):
         return lambda texts: pa.array([ids_of(text).tobytes() for text in texts.to_pylist()])
 
-    # No word holds a line feed, so as a token of its own it marks where the ids of each word end.
+    # No word holds a line feed, so as a token of its own it can mark where the ids of each word end.
     tokenizer.add_special_tokens(["\n"])
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or "\n"
+    is_last = np.array([tokenizer.id_to_token(id_).endswith(suffix) for id_ in range(tokenizer.get_vocab_size())])
 
-    def encode_words(words: pa.Array) -> pa.Array:
-        words = words.to_numpy(zero_copy_only=False)
-        groups = np.array_split(words, len(words) // _WORDS_PER_CALL + 1)
-        ids = np.concatenate([ids_of("\n".join([*group, ""])) for group in groups])
+    def between_line_feeds(words: np.ndarray) -> pa.Array:
+        ids = ids_of("\n".join([*words, ""]))
         ends = np.flatnonzero(ids == tokenizer.token_to_id("\n"))
         return binary_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(words))))
 
+    def between_spaces(words: np.ndarray) -> pa.Array:
+        """Faster, and good if the vocabulary marks the ends of words and each word turns out to have one end."""
+        ids = ids_of(" ".join(words))
+        ends = np.flatnonzero(is_last[ids])
+        return binary_array(ids, np.append(0, ends + 1)) if len(ends) == len(words) else between_line_feeds(words)
+
+    def encode_words(words: pa.Array) -> pa.Array:
+        is_plain, parts = np.asarray(pc.utf8_is_alpha(words)), []
+        for encode, chosen in ((between_line_feeds, ~is_plain), (between_spaces, is_plain)):
+            some = words.filter(chosen).to_numpy(zero_copy_only=False)
+            parts += map(encode, np.array_split(some, len(some) // _WORDS_PER_CALL + 1))
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
     cache = WordCache(encode_words)
 
     def encode_texts(texts: pa.Array) -> pa.Array:

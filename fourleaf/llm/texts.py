@@ -192,8 +192,12 @@ class WordCache:
     def __call__(self, words: pa.Array) -> pa.Array:
         if self._words is None or self._words.nbytes + self._values.nbytes > self._capacity_bytes:
             self._words, self._values = words[:0], self._compute(words[:0])
-        known = len(self._words)
-        encoded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        self._words = encoded.dictionary
-        self._values = pa.concat_arrays([self._values, self._compute(self._words[known:])])
-        return self._values.take(encoded.indices[known:])
+        # The many known words are looked up among the few distinct new ones, which keeps the hash table small.
+        encoded = pc.dictionary_encode(words)
+        met, slots = pc.index_in(self._words, encoded.dictionary), np.full(len(encoded.dictionary), -1)
+        slots[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
+        new = encoded.dictionary.filter(slots < 0)
+        slots[slots < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._values = pa.concat_arrays([self._values, self._compute(new)])
+        return self._values.take(slots).take(encoded.indices)
