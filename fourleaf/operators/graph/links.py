@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourleaf.operators.joins import SaltedRows, lookup_join
 from fourleaf.operators.sizing import fits_broadcast, is_tiny, shuffle_partitions
-from fourleaf.workspace import materialize
+from fourleaf.workspace import checkpoint, checkpoint_measured, materialize
 
 NODE = ["network", "node"]
 NEIGHBOR = ["network", "neighbor"]
@@ -42,6 +42,17 @@ def follower(links: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return follow
 
 
+def search_levels(start: DataFrame, advance: Callable[[DataFrame, DataFrame], DataFrame]) -> list[DataFrame]:
+    """The levels of a search. `advance(frontier, recent)` gives the level after `frontier`."""
+    levels = [checkpoint(start)]
+    while True:
+        recent = reduce(DataFrame.union, levels[-2:])
+        level, found = checkpoint_measured(advance(levels[-1], recent), size=F.count("*"))
+        if not found["size"]:
+            return levels
+        levels.append(level)
+
+
 def contract(links: DataFrame, groups: DataFrame) -> DataFrame:
     """The links between the groups in (network, node, group). Links inside a group become its loop."""
     from_groups = lookup_join(links, groups.toDF(*NODE, "from_group"), NODE)

@@ -19,17 +19,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fourleaf.operators.graph.components import connected_components
-from fourleaf.operators.graph.links import NEIGHBOR, NODE, follower, regroup
+from fourleaf.operators.graph.cuts import split_at_cut_nodes
+from fourleaf.operators.graph.links import NEIGHBOR, NODE, follower, regroup, search_levels
 from fourleaf.operators.joins import lookup_join
 from fourleaf.operators.ordering import top_k
 from fourleaf.operators.splits import SEED, shuffle_key
-from fourleaf.workspace import checkpoint, checkpoint_measured, materialize, materialize_measured, scratch
+from fourleaf.workspace import checkpoint, materialize, materialize_measured, scratch
 
 MAX_SOURCES = 512
 STATES_PER_BATCH = 200_000_000
 _RIM_SOURCES = 64
 _LEAST_FOLDED_SHARE = 0.05
+# Below this, searching all pairs costs less than finding the cut nodes.
+_STATES_WORTH_SPLITTING = 10_000_000
 
 Follow = Callable[[DataFrame], DataFrame]
 
@@ -38,17 +40,6 @@ def _sample(nodes: DataFrame, size: int, seed: int) -> DataFrame:
     return top_k(nodes, ["network"], [shuffle_key("node", seed, "sources"), "node"], size)
 
 
-def _search(start: DataFrame, advance: Callable[[DataFrame, DataFrame], DataFrame]) -> list[DataFrame]:
-    """The levels of a search. `advance(frontier, recent)` gives the level after `frontier`."""
-    levels = [checkpoint(start)]
-    while True:
-        recent = reduce(DataFrame.union, levels[-2:])
-        level, found = checkpoint_measured(advance(levels[-1], recent), size=F.count("*"))
-        if not found["size"]:
-            return levels
-        levels.append(level)
-
-
 def _reach(follow: Follow, sources: DataFrame) -> DataFrame:
     """Rows of (network, node, word, bits, distance). Each set bit is a source that far from the node."""
 
@@ -58,7 +49,7 @@ def _reach(follow: Follow, sources: DataFrame) -> DataFrame:
         return merged.agg(F.expr("bit_or(bits) & ~bit_or(known) AS bits")).where("bits <> 0")
 
     start = sources.selectExpr(*NODE, "(rank - 1) DIV 64 AS word", "shiftleft(1L, (rank - 1) % 64) AS bits")
-    levels = (level.withColumn("distance", F.lit(distance)) for distance, level in enumerate(_search(start, advance)))
+    levels = (level.withColumn("distance", F.lit(far)) for far, level in enumerate(search_levels(start, advance)))
     return reduce(DataFrame.union, levels)
 
 
@@ -149,7 +140,7 @@ def _dependencies(follow: Follow, sources: DataFrame, sampled: bool) -> DataFram
         totals = merged.agg(F.expr("sum(paths) AS paths"), F.expr("sum(paths) * sum(claim) AS dependency"))
         return checkpoint(totals.where("paths > 0"))
 
-    start, *levels = _search(sources.selectExpr(*NODE, "mass", "node AS source", "share", "1D AS paths"), advance)
+    start, *levels = search_levels(sources.selectExpr(*NODE, "mass", "node AS source", "share", "1D AS paths"), advance)
     # No path passes through the outermost level, and a source gets no credit for its own paths.
     settled = [level.selectExpr("*", "0D AS dependency") for level in [start, *levels[-1:]]]
     for level in reversed(levels[:-1]):
@@ -186,12 +177,29 @@ def _fold_trees(links: DataFrame) -> tuple[DataFrame, DataFrame]:
         return keep(reduce(DataFrame.union, folded, core).join(homes, NODE)), keep(links)
 
 
-def _batch_count(core_links: DataFrame, core_size: int, states_per_batch: int) -> int:
-    """Each source leaves one state per node of its own component."""
-    if core_size**2 <= states_per_batch:
-        return 1
-    states = connected_components(core_links).selectExpr("coalesce(sum(double(component_size)), 1)").first()[0]
-    return math.ceil(states / states_per_batch)
+def _credits(links: DataFrame, nodes: DataFrame, batches: list[DataFrame], sampled: bool = False) -> DataFrame:
+    """Per node, the `credit` from all batches of sources and the `size` of its component."""
+    ends = lookup_join(links.select(*NODE, "neighbor"), nodes.toDF(*NEIGHBOR, "neighbor_mass"), NEIGHBOR)
+    follow = follower(materialize(ends))
+    credits = reduce(DataFrame.union, (_dependencies(follow, batch, sampled) for batch in batches))
+    return credits.groupBy(*NODE).agg(F.expr("sum(credit) AS credit"), F.expr("round(sum(reached)) AS size"))
+
+
+def _exact_credits(links: DataFrame, nodes: DataFrame, states_per_batch: int) -> DataFrame:
+    """`_credits` from every source. Each leaves a state per node that it reaches, so it is kept inside its block."""
+    if nodes.count() ** 2 <= min(states_per_batch, _STATES_WORTH_SPLITTING):
+        return _credits(links, nodes, [nodes.selectExpr("*", "double(mass) AS share")])
+    links, members = split_at_cut_nodes(links, nodes)
+    states = members.groupBy("network").count().selectExpr("coalesce(sum(pow(count, 2)), 1)").first()[0]
+    count = math.ceil(states / states_per_batch)
+    sources = members.selectExpr("*", "double(mass) AS share", f"pmod(xxhash64(network, node), {count}) AS batch")
+    inside = _credits(links, members, [sources.where(F.col("batch") == batch) for batch in range(count)])
+    # A cut node also carries every path from what lies beyond one of its blocks to what lies beyond another.
+    branches = inside.join(members, NODE).selectExpr("network.network", "node", "credit", "size", "size - mass AS far")
+    total = "sum(credit) + pow(sum(far), 2) - sum(pow(far, 2)) AS credit"
+    # A tree that was folded into a single node lies in no block.
+    alone = nodes.selectExpr(*NODE, "0D", "mass", "0D")
+    return branches.union(alone).groupBy(*NODE).agg(F.expr(total), F.expr("max(size) AS size"))
 
 
 def _sampled_sources(homes: DataFrame, core: DataFrame, max_sources: int, seed: int) -> DataFrame:
@@ -216,7 +224,7 @@ def betweenness(
 ) -> DataFrame:
     """Per network and node, `betweenness`: its share of the shortest paths of all pairs of other nodes.
 
-    It is exact, with the sources taken in batches, unless `max_sources` is given. Networks must
+    It is exact, block by block and with the sources in batches, unless `max_sources` is given. Networks must
     then be connected, and one with more inner nodes than that is estimated from so many random sources.
 
     A node in a hanging tree sees the rest of the graph as the tree's root, its home, does. Such trees are
@@ -224,18 +232,10 @@ def betweenness(
     """
     nodes, core_links = _fold_trees(links)
     core = materialize(nodes.where("node = home").select(*NODE, "mass"))
-    core_links = materialize(lookup_join(core_links, core.toDF(*NEIGHBOR, "neighbor_mass"), NEIGHBOR))
-
     if max_sources is None:
-        count = _batch_count(core_links, core.count(), states_per_batch)
-        sources = core.selectExpr("*", "double(mass) AS share", f"pmod(xxhash64(node), {count}) AS batch")
-        batches = [sources.where(F.col("batch") == batch) for batch in range(count)]
+        totals = _exact_credits(core_links, core, states_per_batch)
     else:
-        batches = [_sampled_sources(nodes, core, max_sources, seed)]
-    follow = follower(core_links.drop("weight"))
-    credits = reduce(DataFrame.union, (_dependencies(follow, batch, max_sources is not None) for batch in batches))
-
-    totals = credits.groupBy(*NODE).agg(F.sum("credit"), F.round(F.sum("reached")))
+        totals = _credits(core_links, core, [_sampled_sources(nodes, core, max_sources, seed)], sampled=True)
     at_home = lookup_join(nodes, materialize(totals.toDF("network", "home", "credit", "size")), ["network", "home"])
     # The search saw each pair from both its ends. A node also carries the paths between its branches and out of them.
     total = "IF(node = home, credit / 2, 0) + (pow(mass - 1, 2) - squares) / 2 + (mass - 1) * (size - mass)"

@@ -8,6 +8,7 @@ import pytest
 
 from fourleaf.operators.graph.communities import louvain_communities
 from fourleaf.operators.graph.components import connected_components
+from fourleaf.operators.graph.cuts import split_at_cut_nodes
 from fourleaf.operators.graph.links import undirected_links
 from fourleaf.operators.graph.paths import betweenness, path_statistics
 from fourleaf.plans.graph import networks
@@ -174,6 +175,38 @@ def test_betweenness_of_odd_shapes_in_batches(cluster):
     )
 
 
+def test_blocks_end_at_cut_nodes_and_weigh_what_lies_beyond(spark):
+    # A ring of five and a triangle share node 3, and a bridge leads on to a square.
+    links = links_of(spark, beads=pairwise([3, 4, 5, 1, 2, 3, 6, 7, 3, 7, 8, 9, 10, 11, 8]))
+    block_links, members = split_at_cut_nodes(links, links.selectExpr("network", "node", "1L AS mass").distinct())
+    masses = defaultdict(dict)
+    for block, node, mass in members.collect():
+        masses[block][node] = mass
+    assert sorted(masses.values(), key=sorted) == [
+        {1: 1, 2: 1, 3: 7, 4: 1, 5: 1},
+        {3: 5, 6: 1, 7: 5},
+        {7: 7, 8: 4},
+        {8: 8, 9: 1, 10: 1, 11: 1},
+    ]
+    found = block_links.collect()
+    assert len(found) == links.count() and all(set(ends) <= masses[block].keys() for block, *ends in found)
+
+
+def test_betweenness_is_exact_across_cut_nodes(spark):
+    chance = random.Random(4)
+    shapes = {"windmill": [(0, blade) for blade in range(1, 41)] + [(blade, blade + 1) for blade in range(1, 41, 2)]}
+    for number in range(30):
+        ids = chance.sample(range(-50, 50), 13)
+        rings = [[chance.choice(ids[:first]), *ids[first : first + 3]] for first in range(1, 13, 3)]
+        edges = [edge for ring in rings for edge in pairwise([*ring, ring[0]]) if chance.random() < 0.9]
+        shapes[f"rings {number}"] = [*edges, chance.sample(ids, 2)]
+    found = betweenness(links_of(spark, **shapes), states_per_batch=10_000).collect()
+    assert_same_rows(
+        found,
+        [(name, *score) for name, edges in shapes.items() for score in plain_betweenness(unweighted(edges)).items()],
+    )
+
+
 def test_sampled_sources_estimate_well(spark):
     chance = random.Random(2)
     edges = [(node, chance.randrange(min(node, 12))) for node in range(1, 150) for _ in range(1 + node % 2)]
