@@ -65,6 +65,8 @@ class _NgramHasher:
             hashes = (hashes ^ (hashes >> 15) ^ following) * _MULTIPLIER
             has_letter |= following != _GAP
             buckets[:, n] = np.where(has_letter, hashes >> (32 - self._bits), 1 << self._bits)
+        # N-grams that begin in the padding after a text would run on into the next one.
+        buckets[offsets[1:, None] - np.arange(1, self._longest)] = 1 << self._bits
         return buckets.ravel(), offsets * self._longest
 
 

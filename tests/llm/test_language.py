@@ -50,6 +50,14 @@ def test_odd_rows(spark, model):
     assert_keeps_clashing_columns(rows, "score")
 
 
+def test_a_text_is_judged_without_the_rows_beside_it(spark):
+    model = fit_language_model(small_table(spark, TRAINING, "text string, lang string"))
+    texts = [None, "", "1234", "ta", "zu", "ren"]
+    docs = documents(spark, [text for first in texts for second in texts for text in (first, second)]).coalesce(1)
+    verdicts = {(row.text, row.lang_pred, row.score) for row in identify_languages(docs, model).collect()}
+    assert len(verdicts) == len(texts) and verdicts >= {(text, "und", 0) for text in texts[:3]}
+
+
 def test_the_filter_drops_foreign_scripts_and_unwanted_languages(spark, model):
     docs = documents(spark, ["tasho shota", "tözu zutö", "冒険の書", "123", None])
     assert [row.doc_id for row in keep_languages(docs, model).collect()] == [0, 1]
