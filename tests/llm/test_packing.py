@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from fourleaf.llm import jobs
 from fourleaf.llm.packing.patterns import fit_patterns, plan_layouts
-from fourleaf.llm.packing.pieces import token_pieces
+from fourleaf.llm.packing.pieces import _text_encoder, token_pieces
 from fourleaf.llm.packing.placement import assemble_sequences, pack_pieces
 from fourleaf.llm.vocabularies import tokenizer_file
 from fourleaf.sources.tables import small_table
@@ -67,6 +68,23 @@ def test_odd_texts_are_cut_as_the_library_encodes_them(spark, name):
     assert pieces.collect() == list(pieces_by_library(name, texts, 1000))
 
 
+@pytest.fixture(scope="module")
+def word_encoders():
+    library, own = (Tokenizer.from_file(tokenizer_file(jobs.PACKING_TOKENIZER)) for _ in range(2))
+    return library, _text_encoder(own)
+
+
+FRAGMENTS = [*"'.,. \n\t sA1éİΣ²!\xa0\x1c\x85\u0301", "ll", "the", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>"]
+
+
+@settings(max_examples=400, deadline=None)
+@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1, max_size=4))
+def test_encoding_word_by_word_changes_no_id(word_encoders, texts):
+    library, encode = word_encoders
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encode(pa.array(texts)).to_pylist()]
+    assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_a_hot_length_repeated_rows_and_missing_lengths(cluster):
     rows = [(7, 0, 3)] * 400 + [(None, 0, 1 + n % 16) for n in range(160)] + [(1, 0, 0), (2, 0, None)]
     pieces = with_clashing_columns(small_table(cluster, rows, "doc_id bigint, piece int, length int"))
