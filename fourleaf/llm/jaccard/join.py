@@ -7,13 +7,16 @@
 4. Tasks return counts and spanning links only, from which the components follow.
 
 No step is approximate, apart from shingles being 64-bit hashes. Counting the links inside a group of distinct
-near copies takes work quadratic in its size, which is spread over tasks of bounded size.
+near copies takes work quadratic in its size, which is spread over tasks of bounded size. Where only the groups
+are wanted, adjacent chunks are joined first, and what they connect is not compared with itself again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +24,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourleaf.llm.frames import broadcast_ids
+from fourleaf.llm.jaccard.chunks import in_chunks, with_adjacent_partners, with_all_partners, with_blocs
 from fourleaf.llm.jaccard.neighborhoods import neighborhoods, part_keys
 from fourleaf.llm.jaccard.shingles import FINGERPRINT, fingerprints, shingle_sets
 from fourleaf.llm.jaccard.signature_tree import similar_pairs
 from fourleaf.llm.linking import LinkTally, equal_classes, with_groups
 from fourleaf.llm.texts import ChunkFunction, binary_array, buffers, run_starts, with_text_columns
-from fourleaf.operators.ordering import with_running_sum
 from fourleaf.workspace import materialize, materialize_measured, release, scratch
 
 CHUNK_SHINGLES = 1 << 20
 
-# A set weighs this much more than its shingles, which bounds the number of sets in a chunk too.
-_SET_OVERHEAD = 512
 _PRINT_SCHEMA = ", ".join(f"{name} bigint" for name in FINGERPRINT)
 
 
+class _Search(NamedTuple):
+    """The `texts` by `id`, and how they are compared."""
+
+    texts: DataFrame
+    width: int
+    threshold: Fraction
+    chunk_shingles: int
+
+
 def _describe(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Each document's fingerprint and `n_shingles`, and `keys` for the first document of a task with that set."""
 
@@ -57,20 +67,6 @@ def _describe(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     return with_text_columns(texts, "text", schema, start_task).drop("text")
 
 
-def _with_partner_chunks(candidates: DataFrame, threshold: Fraction, chunk_shingles: int) -> DataFrame:
-    """Add each class's `chunk`, and the `partners` of that chunk in its neighbourhood, itself among them."""
-    weighed = candidates.withColumn("weight", F.col("n_shingles") + _SET_OVERHEAD)
-    summed = with_running_sum(weighed, [], ["neighborhood", "n_shingles", *FINGERPRINT], "weight")
-    chunked = materialize(summed.selectExpr(*candidates.columns, f"(running - weight) div {chunk_shingles} AS chunk"))
-    roots = chunked.groupBy("neighborhood", "chunk").agg(
-        (F.min("n_shingles") * threshold.numerator).alias("least"),
-        (F.max("n_shingles") * threshold.denominator).alias("most"),
-    )
-    meeting = roots.alias("a").join(roots.alias("b"), "neighborhood").where("a.most >= b.least AND b.most >= a.least")
-    partners = meeting.groupBy("neighborhood", "a.chunk").agg(F.collect_list("b.chunk").alias("partners"))
-    return chunked.join(partners, ["neighborhood", "chunk"])
-
-
 def _with_shingles(classes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     def shingle(chunk: pa.Array) -> dict:
         shingles, offsets = shingle_sets(chunk, width)
@@ -109,6 +105,47 @@ def _join_chunks(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _tally(partnered: DataFrame, search: _Search) -> DataFrame:
+    return materialize(_join_chunks(_with_shingles(partnered, search.texts, search.width), search.threshold))
+
+
+def _all_links(candidates: DataFrame, search: _Search) -> DataFrame:
+    return _tally(with_all_partners(in_chunks(candidates, search.chunk_shingles), search.threshold), search)
+
+
+def _connecting_links(candidates: DataFrame, search: _Search) -> DataFrame:
+    """Enough links to give the same groups as all would. Up to two chunks, the first pass has already seen all."""
+    adjacent = with_adjacent_partners(in_chunks(candidates, search.chunk_shingles))
+    tallies = _tally(adjacent, search)
+    wide, size = materialize_measured(adjacent.where("n_chunks > 2").select(candidates.columns), rows=F.count("*"))
+    if not size["rows"]:
+        return tallies
+    return tallies.union(_all_links(with_blocs(wide, tallies, search.chunk_shingles), search))
+
+
+def _search(docs: DataFrame, width: int, threshold: float, text: str, identity: str, chunk_shingles: int) -> _Search:
+    exact = Fraction(threshold).limit_denominator(10_000)
+    if not 0 < exact <= 1 or width < 1:
+        raise ValueError("The threshold must be above 0 and at most 1, and the width at least 1.")
+    identified_text = F.when(F.col(identity).isNotNull(), F.col(text))
+    texts = docs.select(F.col(identity).cast("bigint").alias("id"), identified_text.alias("text"))
+    return _Search(texts, width, exact, chunk_shingles)
+
+
+def _grouped(search: _Search, find_links: Callable[[DataFrame, _Search], DataFrame]) -> DataFrame:
+    """Each row's `id`, `n_shingles`, `component_id`, and `n_links` among those that `find_links` tallies."""
+    keyed = materialize(_describe(search.texts, search.width, search.threshold))
+    described = materialize(keyed.drop("keys"))
+    # Half a fingerprint will do here: sets that share one merely end up in one neighbourhood.
+    nearby = neighborhoods(keyed.selectExpr(f"{FINGERPRINT[0]} AS node", "keys"))
+    release(keyed)
+
+    classes = equal_classes(described.where("n_shingles > 0"), [*FINGERPRINT, "n_shingles"])
+    candidates = materialize(classes.join(nearby.withColumnRenamed("node", FINGERPRINT[0]), FINGERPRINT[0]))
+    tallies = find_links(candidates.withColumn("bloc", F.lit(None).cast("bigint")), search)
+    return with_groups(described, classes, tallies, FINGERPRINT)
+
+
 def jaccard_join(
     docs: DataFrame,
     width: int = 5,
@@ -124,25 +161,28 @@ def jaccard_join(
     linked. A text that is null or has no word, and a row with a null id, is linked with nothing. A repeated row
     is a copy like any other, and rows with one id share a component once either is linked to a different text.
     """
-    exact = Fraction(threshold).limit_denominator(10_000)
-    if not 0 < exact <= 1 or width < 1:
-        raise ValueError("The threshold must be above 0 and at most 1, and the width at least 1.")
-    identified_text = F.when(F.col(identity).isNotNull(), F.col(text))
-    texts = docs.select(F.col(identity).cast("bigint").alias("id"), identified_text.alias("text"))
     with scratch(docs.sparkSession) as keep:
-        keyed = materialize(_describe(texts, width, exact))
-        described = materialize(keyed.drop("keys"))
-        # Half a fingerprint will do here: sets that share one merely end up in one neighbourhood.
-        nearby = neighborhoods(keyed.selectExpr(f"{FINGERPRINT[0]} AS node", "keys"))
-        release(keyed)
-
-        classes = equal_classes(described.where("n_shingles > 0"), [*FINGERPRINT, "n_shingles"])
-        candidates = materialize(classes.join(nearby.withColumnRenamed("node", FINGERPRINT[0]), FINGERPRINT[0]))
-        sets = _with_shingles(_with_partner_chunks(candidates, exact, chunk_shingles), texts, width)
-        grouped = with_groups(described, classes, materialize(_join_chunks(sets, exact)), FINGERPRINT)
+        grouped = _grouped(_search(docs, width, threshold, text, identity, chunk_shingles), _all_links)
         return keep(grouped.select(F.col("id").alias(identity), "n_shingles", "component_id", "n_links"))
 
 
+def jaccard_groups(
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    text: str = "text",
+    identity: str = "doc_id",
+    chunk_shingles: int = CHUNK_SHINGLES,
+) -> DataFrame:
+    """The `identity` and `component_id` that `jaccard_join` gives the rows with a link, for odd rows too.
+
+    Links are not counted, so a group of copies that are all near each other takes work linear in its size.
+    """
+    with scratch(docs.sparkSession) as keep:
+        grouped = _grouped(_search(docs, width, threshold, text, identity, chunk_shingles), _connecting_links)
+        return keep(grouped.where("n_links > 0").select(F.col("id").alias(identity), "component_id"))
+
+
 def drop_near_duplicates(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, text: str = "text", identity: str = "doc_id"
 ) -> DataFrame:
@@ -150,7 +190,7 @@ def drop_near_duplicates(
 
     Rows that are linked with nothing all stay. Of linked rows that repeat both id and text, one stays.
     """
-    linked = jaccard_join(docs, width, threshold, text, identity).where("n_links > 0")
+    linked = jaccard_groups(docs, width, threshold, text, identity)
     verdicts = linked.groupBy(identity).agg(F.min("component_id").alias("component_id"), F.count("*").alias("n_rows"))
     leads = F.col("component_id") == F.col(identity)
     surplus = verdicts.where(~leads | (F.col("n_rows") > 1))

@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fourleaf.llm import jobs
-from fourleaf.llm.jaccard.join import drop_near_duplicates, jaccard_join
+from fourleaf.llm.jaccard import join
+from fourleaf.llm.jaccard.join import drop_near_duplicates, jaccard_groups, jaccard_join
 from fourleaf.llm.jaccard.neighborhoods import part_keys
 from fourleaf.llm.jaccard.shingles import shingle_sets
 from fourleaf.llm.jaccard.signature_tree import similar_pairs
@@ -72,14 +73,20 @@ def test_sets_right_at_the_threshold_share_more_keys_than_they_may_ignore(common
     assert any(levels.count(level) > (1 << level) // 4 for level in set(levels))
 
 
-@pytest.mark.parametrize(("width", "threshold", "chunk_shingles"), [(3, "0.9", 20_000), (5, "0.8", 1 << 20)])
-def test_the_join_equals_comparing_all_pairs(cluster, width, threshold, chunk_shingles):
-    chance, passage = random.Random(width), prose("passage", 70)
+def mixed_texts(seed):
+    """Odd texts, hot groups of exact and near copies, small groups, a shared passage and a long chain."""
+    chance, passage = random.Random(seed), prose("passage", 70)
     texts = [*ODD_TEXTS, *[prose("hot", 100)] * 40, *(edited(prose("hot", 100), n % 6, chance) for n in range(150))]
     texts += [edited(prose(n // 3, 4 + n // 3 * 7), n % 3 * (1 + n // 40), chance) for n in range(120)]
     texts += [f"{passage} {prose(-n, n)}" for n in range(1, 40)]
     texts += [" ".join(prose("chain", 400).split()[n * 4 : n * 4 + 100]) for n in range(30)]
     chance.shuffle(texts)
+    return texts
+
+
+@pytest.mark.parametrize(("width", "threshold", "chunk_shingles"), [(3, "0.9", 20_000), (5, "0.8", 1 << 20)])
+def test_the_join_equals_comparing_all_pairs(cluster, width, threshold, chunk_shingles):
+    texts = mixed_texts(width)
     sets = [shingles_by_hand(text, width) for text in texts]
     links = links_by_hand(sets, Fraction(threshold))
     lowest, degrees = smallest_reachable(range(len(texts)), links), np.bincount(np.ravel(links), minlength=len(texts))
@@ -88,6 +95,27 @@ def test_the_join_equals_comparing_all_pairs(cluster, width, threshold, chunk_sh
     assert sorted(found) == [(id_, len(sets[id_]), lowest[id_], degrees[id_]) for id_ in range(len(texts))]
 
 
+def test_groups_without_counting_equal_those_of_all_pairs(cluster):
+    texts = mixed_texts(0)
+    links = links_by_hand([shingles_by_hand(text, 5) for text in texts], Fraction(4, 5))
+    lowest = smallest_reachable(range(len(texts)), links)
+    found = jaccard_groups(with_clashing_columns(documents(cluster, texts)), chunk_shingles=5_000).collect()
+    assert sorted(found) == [(id_, lowest[id_]) for id_ in np.unique(links)]
+
+
+def test_a_connected_group_is_not_compared_with_itself_again(spark, monkeypatch):
+    visits, join_chunks = [], join._join_chunks
+
+    def counted(sets, threshold):
+        visits.append(sets.selectExpr("explode(partners)").count())
+        return join_chunks(sets, threshold)
+
+    monkeypatch.setattr(join, "_join_chunks", counted)
+    copies = [f"{prose('hot', 100)} {n}" for n in range(1000)]
+    found = jaccard_groups(documents(spark, copies), chunk_shingles=10_000).collect()
+    assert sorted(found) == [(id_, 0) for id_ in range(1000)] and sum(visits) <= 3 * len(copies)
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
     staying = [(4, text), (7, other), (8, None), (9, None), (10, " "), (None, text), (11, prose(3, 9))]
