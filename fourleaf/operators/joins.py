@@ -17,15 +17,15 @@ _BYTES_COUNTED_WHOLE = 64 << 20
 _SAMPLED_SHARE = 0.005
 
 
-def _hot_keys(hashes: DataFrame) -> dict[int, int]:
-    """The number of salts for each `key` that would fill more than half of an even shuffle partition.
+def key_sample(keys: DataFrame) -> DataFrame:
+    """Enough rows to tell the hot keys by: a mistake costs balance, never rows. Stored, it serves many joins."""
+    return keys.sample(_SAMPLED_SHARE, seed=0) if estimated_bytes(keys) > _BYTES_COUNTED_WHOLE else keys
 
-    A sample is enough for a large input: a mistake costs balance, never rows.
-    """
+
+def _hot_keys(hashes: DataFrame) -> dict[int, int]:
+    """The number of salts for each `key` that would fill more than half of an even shuffle partition."""
     partitions = shuffle_partitions(hashes)
-    if estimated_bytes(hashes) > _BYTES_COUNTED_WHOLE:
-        hashes = hashes.sample(_SAMPLED_SHARE, seed=0)
-    counts = hashes.groupBy("key").count()
+    counts = key_sample(hashes).groupBy("key").count()
     filled = counts.withColumn("filled", F.col("count") * partitions / counts.agg(F.sum("count")).scalar())
     hot = filled.where("filled > 0.5").select("key", F.ceil(F.col("filled") * _SALTS_PER_PARTITION))
     return dict(hot.take(2 * partitions))

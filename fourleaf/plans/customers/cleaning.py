@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fourleaf.functions.text import label_tokens, normalize_category, parse_decimal
-from fourleaf.operators.joins import lookup_join
+from fourleaf.operators.joins import key_sample, lookup_join
 from fourleaf.operators.sizing import fits_broadcast, spread
 from fourleaf.plans.customers import LABEL
 from fourleaf.plans.customers.ingest import attach_labels
@@ -107,14 +107,16 @@ def standardize_lines(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The lines that have a size, with final values and tokens still joined. Copies are still there.
 
     All columns share one broadcast of the dictionary. If it is too large for that, it is split by
-    column, so that only the columns with very many distinct cells cost a shuffle.
+    column, so that only the columns with very many distinct cells cost a shuffle, and one scan of the
+    lines finds the hot cells of them all.
     """
     shared = fits_broadcast(dictionary)
     entries = (f"'{name}=' || {name} AS {name}" if name in TEXT_COLUMNS else name for name in lines.columns)
-    result = keyed = _with_typed_columns(lines).selectExpr(*entries)
+    result = _with_typed_columns(lines).selectExpr(*entries)
+    cells = None if shared else materialize(key_sample(result.select(*TEXT_COLUMNS)))
     for name in TEXT_COLUMNS:
         table = dictionary if shared else materialize(dictionary.where(F.col("entry").startswith(f"{name}=")))
-        result = lookup_join(result, table.toDF(name, f"{name}_cleaned"), name, "left", keys_like=keyed)
+        result = lookup_join(result, table.toDF(name, f"{name}_cleaned"), name, "left", keys_like=cells)
     values = {name: f"{name}_cleaned" if name in TEXT_COLUMNS else name for name in lines.columns}
     for name, default in (MISSING_VALUES | dict.fromkeys(MULTI_LABEL_COLUMNS, "")).items():
         values[name] = f"coalesce({values[name]}, '{default}')"
