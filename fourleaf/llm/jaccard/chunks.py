@@ -45,14 +45,16 @@ def with_all_partners(chunked: DataFrame, threshold: Fraction) -> DataFrame:
     return chunked.join(partners, ["neighborhood", "chunk"])
 
 
-def with_adjacent_partners(chunked: DataFrame) -> DataFrame:
-    """Add `partners`: the class's own chunk and those beside it in the neighbourhood, which has `n_chunks`."""
+def chunk_spans(chunked: DataFrame) -> DataFrame:
+    """The `first` and `last` chunk of each neighbourhood that has several, and whether it is `wide`: over two."""
     spans = chunked.groupBy("neighborhood").agg(F.min("chunk").alias("first"), F.max("chunk").alias("last"))
-    return lookup_join(chunked, materialize(spans), "neighborhood").selectExpr(
-        *chunked.columns,
-        "sequence(greatest(chunk - 1, first), least(chunk + 1, last)) AS partners",
-        "last - first + 1 AS n_chunks",
-    )
+    return spans.where("last > first").withColumn("wide", F.expr("last > first + 1"))
+
+
+def with_adjacent_partners(chunked: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add `partners`: the class's own chunk and those beside it in the neighbourhood."""
+    partners = "sequence(IF(first < chunk, chunk - 1, chunk), IF(chunk < last, chunk + 1, chunk)) AS partners"
+    return lookup_join(chunked, spans, "neighborhood", "left").selectExpr(*chunked.columns, partners)
 
 
 def with_blocs(classes: DataFrame, tallies: DataFrame, chunk_shingles: int) -> DataFrame:

@@ -24,12 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourleaf.llm.frames import broadcast_ids
-from fourleaf.llm.jaccard.chunks import in_chunks, with_adjacent_partners, with_all_partners, with_blocs
+from fourleaf.llm.jaccard.chunks import chunk_spans, in_chunks, with_adjacent_partners, with_all_partners, with_blocs
 from fourleaf.llm.jaccard.neighborhoods import neighborhoods, part_keys
 from fourleaf.llm.jaccard.shingles import FINGERPRINT, fingerprints, shingle_sets
 from fourleaf.llm.jaccard.signature_tree import similar_pairs
 from fourleaf.llm.linking import LinkTally, equal_classes, with_groups
 from fourleaf.llm.texts import ChunkFunction, binary_array, buffers, run_starts, with_text_columns
+from fourleaf.operators.joins import lookup_join
 from fourleaf.workspace import materialize, materialize_measured, release, scratch
 
 CHUNK_SHINGLES = 1 << 20
@@ -115,11 +116,12 @@ def _all_links(candidates: DataFrame, search: _Search) -> DataFrame:
 
 def _connecting_links(candidates: DataFrame, search: _Search) -> DataFrame:
     """Enough links to give the same groups as all would. Up to two chunks, the first pass has already seen all."""
-    adjacent = with_adjacent_partners(in_chunks(candidates, search.chunk_shingles))
-    tallies = _tally(adjacent, search)
-    wide, size = materialize_measured(adjacent.where("n_chunks > 2").select(candidates.columns), rows=F.count("*"))
-    if not size["rows"]:
+    chunked = in_chunks(candidates, search.chunk_shingles)
+    spans, found = materialize_measured(chunk_spans(chunked), wide=F.count_if("wide"))
+    tallies = _tally(with_adjacent_partners(chunked, spans), search)
+    if not found["wide"]:
         return tallies
+    wide = lookup_join(candidates, spans.where("wide"), "neighborhood", "semi")
     return tallies.union(_all_links(with_blocs(wide, tallies, search.chunk_shingles), search))
 
 
