@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fourleaf.learning.boosting.model import Tree
 from fourleaf.learning.models import Model
-from fourleaf.learning.trees import Tree
 from fourleaf.operators.batches import as_matrix
 from fourleaf.operators.ordering import with_position
 from fourleaf.operators.sizing import shuffle_partitions

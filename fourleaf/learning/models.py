@@ -9,7 +9,7 @@ from functools import reduce
 from typing import Protocol
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fourleaf.workspace import checkpoint, concurrently
@@ -25,6 +25,10 @@ class Model(Protocol):
         """Add the model's output for each row's `features` as the column `output`."""
 
 
+# Fits a model to each of several subsets of the rows, which are given as conditions.
+Learner = Callable[[DataFrame, Sequence[Column]], Sequence[Model]]
+
+
 @dataclass(frozen=True)
 class Constant:
     """The model that stands in when there is nothing to learn from."""
@@ -55,26 +59,36 @@ def with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("vector", array_to_vector("features"))
 
 
-def in_training_layout(rows: DataFrame, id_column: str, size: int) -> DataFrame:
-    """Checkpoint `size` rows in an order fixed by their ids, so that seeded training repeats exactly.
-
-    Training makes hundreds of passes, and small tables get few partitions to keep each one cheap.
-    """
+def training_partitions(rows: DataFrame, size: int) -> int:
+    """Training makes hundreds of passes over its `size` rows, and small tables get few partitions to keep each cheap."""
     busy = min(math.ceil(size / _MIN_ROWS_PER_PARTITION), rows.sparkSession.sparkContext.defaultParallelism)
-    partitions = max(busy, math.ceil(size / _MAX_ROWS_PER_PARTITION), 2)
+    return max(busy, math.ceil(size / _MAX_ROWS_PER_PARTITION), 1)
+
+
+def in_training_layout(rows: DataFrame, id_column: str, size: int) -> DataFrame:
+    """Checkpoint `size` rows in an order fixed by their ids, so that seeded training repeats exactly."""
+    partitions = max(training_partitions(rows, size), 2)
     return checkpoint(rows.repartition(partitions, id_column).sortWithinPartitions(id_column))
 
 
-def cross_validate(rows: DataFrame, folds: int, fit: Callable[[DataFrame], Model], output: str) -> DataFrame:
-    """Fit a model per `fold` on the other folds, side by side, and score with each.
+def separately(fit: Callable[[DataFrame], Model]) -> Learner:
+    """A learner that fits each subset by itself, side by side."""
+    return lambda rows, subsets: concurrently(rows.sparkSession, lambda subset: fit(rows.where(subset)), subsets)
+
+
+def score_by_fold(rows: DataFrame, models: Sequence[Model], output: str) -> DataFrame:
+    """Score a row in a `fold` by that fold's model, and a row with a null fold once by every model.
 
-    A row in a fold is scored by that fold's model, and a row with a null fold once by every model.
     `model_fold` tells which model it was.
     """
     fold = F.col("fold")
-    models = concurrently(rows.sparkSession, lambda k: fit(rows.where(fold != k)), range(folds))
     scored = (
         model.score(rows.where(fold.isNull() | (fold == k)), output).withColumn("model_fold", F.lit(k))
         for k, model in enumerate(models)
     )
     return reduce(DataFrame.unionByName, scored).drop("features")
+
+
+def cross_validate(rows: DataFrame, folds: int, learner: Learner, output: str) -> DataFrame:
+    """Fit a model per `fold` on the other folds, and `score_by_fold`."""
+    return score_by_fold(rows, learner(rows, [F.col("fold") != k for k in range(folds)]), output)

@@ -1,221 +1,173 @@
-"""Gradient-boosted trees for amounts and for probabilities.
+"""Gradient-boosted trees for amounts and for probabilities, many models at a time.
 
 Spark ML's own booster starts from a squared-error tree, takes steps of one fixed size and has no patience, which
 suits a skewed label that is mostly 0 badly. So Spark ML only grows the trees here, on the gradient of the loss,
-and an aggregation gives each leaf the value that is best for the loss: for amounts, the median residual.
-(Friedman, "Greedy function approximation: a gradient boosting machine", 2001.) Small steps hardly change the
-gradient, so the trees of a few rounds are grown as one forest and share their passes over the data.
+and each leaf then gets the value that is best for the loss: for amounts, the exact median of the residuals that
+the round before has left. (Friedman, "Greedy function approximation: a gradient boosting machine", 2001.)
+
+The features are stored and partitioned once. Between rounds only the scores are carried on, and the folds, seeds
+and trials that are trained together share every pass other than the growing of their trees.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
+from itertools import chain, count, islice
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fourleaf.functions.vectors import constant
-from fourleaf.learning.models import with_vector
-from fourleaf.operators.batches import as_matrix, sum_over_batches
-from fourleaf.operators.splits import SEED
-from fourleaf.workspace import checkpoint
+from fourleaf.learning.boosting import residuals
+from fourleaf.learning.boosting.losses import ABSOLUTE, Loss
+from fourleaf.learning.boosting.model import BoostedTrees
+from fourleaf.learning.boosting.rounds import Progress, Round
+from fourleaf.learning.boosting.settings import TreeSettings
+from fourleaf.learning.boosting.shapes import GrownTree, Shape, grow, leaf_count, read_shapes, route
+from fourleaf.learning.models import Average, Model, training_partitions, with_vector
+from fourleaf.operators.quantiles import middle_values
+from fourleaf.workspace import concurrently, materialize, materialize_measured, release, scratch
 
 _ONE_IN_VALIDATES = 8
-# The learning rates of the rounds that share a gradient add up to about this.
-_RATE_PER_GRADIENT = 0.5
-_DESCRIBED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict")
-
-
-@dataclass(frozen=True)
-class TreeSettings:
-    """How trees are grown, one per round.
-
-    With `early_stopping`, an eighth of the training rows is held out. Training ends `patience` rounds after the
-    one with their least error, or at `max_trees`, and the model is that of the best round.
-    """
-
-    learning_rate: float = 0.05
-    max_depth: int = 4
-    subsample: float = 1.0
-    min_leaf_rows: int = 30
-    max_trees: int = 200
-    feature_share: float = 0.6
-    early_stopping: bool = True
-    patience: int = 10
-    seed: int = SEED
-
-
-class Node(NamedTuple):
-    """A node of a fitted tree. A leaf has a negative `left`, and `value` is what it adds to a prediction."""
-
-    value: float
-    rows: int
-    gain: float = 0.0
-    left: int = -1
-    right: int = -1
-    feature: int = 0
-    threshold: float = 0.0
-
-
-# The root comes first, and `left` and `right` are positions in the list.
-Tree = Sequence[Node]
-
-
-class _Loss(NamedTuple):
-    """SQL over `y` and the current `score`; `start` and `leaf` are aggregates, and `leaf` may use the `gradient`."""
-
-    start: str
-    gradient: str
-    leaf: str
-    on_log_odds: bool
-
-
-_ABSOLUTE = _Loss("percentile_approx(y, 0.5)", "signum(y - score)", "percentile_approx(y - score, 0.5, 1000)", False)
-_LOGISTIC = _Loss(
-    "ln((sum(y) + 0.5) / (sum(1 - y) + 0.5))",
-    "y - 1 / (1 + exp(-score))",
-    "sum(gradient) / (sum(abs(gradient) * (1 - abs(gradient))) + 1)",
-    True,
-)
-
-
-@dataclass(frozen=True)
-class BoostedTrees:
-    """A `start` value and the kept `trees`. `curve` has the training and validation error of every round tried."""
-
-    start: float
-    trees: list[Tree]
-    curve: np.ndarray
-    on_log_odds: bool
-
-    def score(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the probability, or the amount, which may be slightly negative."""
-        start, on_log_odds = self.start, self.on_log_odds
-        tables = [Node(*map(np.array, zip(*tree))) for tree in self.trees]
-
-        @F.arrow_udf("double")
-        def predict(arrays: pa.Array) -> pa.Array:
-            features, total = as_matrix(arrays), np.full(len(arrays), start)
-            for nodes in tables:
-                at = np.zeros(len(features), np.int64)
-                while len(moving := np.flatnonzero(nodes.left[at] >= 0)):
-                    split = at[moving]
-                    goes_left = features[moving, nodes.feature[split]] <= nodes.threshold[split]
-                    at[moving] = np.where(goes_left, nodes.left[split], nodes.right[split])
-                total += nodes.value[at]
-            return pa.array(1 / (1 + np.exp(-total)) if on_log_odds else total)
-
-        return rows.withColumn(output, predict("features"))
-
-
-def _assemble(splits: Iterator[tuple[str, str]], leaves: Iterator[tuple[int, float, float]]) -> Tree:
-    """The next tree, from its nodes in preorder and the rows, summed gradient and value of its leaves."""
-    nodes = []
-
-    def add_subtree() -> tuple[int, int, float]:
-        position, (feature, threshold) = len(nodes), next(splits)
-        if not feature:
-            rows, gradient, value = next(leaves)
-            nodes.append(Node(value, rows))
-            return position, rows, gradient
-        nodes.append(None)
-        (left, n_left, sum_left), (right, n_right, sum_right) = add_subtree(), add_subtree()
-        rows = n_left + n_right
-        gain = n_left * n_right * ((sum_left / n_left - sum_right / n_right) / rows) ** 2
-        nodes[position] = Node(0.0, rows, gain, left, right, int(feature), float(threshold))
-        return position, rows, sum_left + sum_right
-
-    add_subtree()
-    return nodes
-
-
-def _grow(rows: DataFrame, loss: _Loss, settings: TreeSettings, done: int) -> tuple[list[Tree], DataFrame]:
-    """The trees of the next rounds, and the rows with the `steps` that those add to their score."""
-    learner = RandomForestRegressor(
-        numTrees=min(max(round(_RATE_PER_GRADIENT / settings.learning_rate), 1), settings.max_trees - done),
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        subsamplingRate=settings.subsample,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        seed=settings.seed * settings.max_trees + done,
-    ).setParams(featuresCol="vector", labelCol="gradient", bootstrap=False)
-    rows = rows.withColumn("gradient", F.expr(loss.gradient))
-    forest = learner.fit(rows.where("NOT validates")).setPredictionCol("").setLeafCol("leaves")
-    routed = forest.transform(rows).withColumn("leaves", vector_to_array("leaves"))
-    fitted = (
-        routed.where("NOT validates")
-        .select("y", "score", "gradient", F.posexplode("leaves").alias("tree", "leaf"))
-        .groupBy("tree", "leaf")
-        .agg(F.count("*"), F.sum("gradient"), F.expr(loss.leaf) * settings.learning_rate)
-    )
-    # The settings bound the number of leaves. Spark numbers them, and describes the nodes, from left to right.
-    leaves = (leaf[2:] for leaf in sorted(zip(*fitted.toArrow().to_pydict().values())))
-    splits = iter(_DESCRIBED_NODE.findall(forest.toDebugString))
-    trees = [_assemble(splits, leaves) for _ in range(learner.getNumTrees())]
-
-    values = constant([[node.value for node in tree if node.left < 0] for tree in trees], "array<array<double>>")
-    steps = F.zip_with(values, "leaves", lambda of_tree, leaf: of_tree[leaf.cast("int")])
-    return trees, checkpoint(routed.select("vector", "y", "validates", "score", steps.alias("steps")))
-
-
-def _total_errors(rows: DataFrame, rounds: int, on_log_odds: bool) -> np.ndarray:
-    """After each of the rows' `steps`, the summed error of the training and of the validation rows."""
-
-    def add_up(matrix: np.ndarray) -> np.ndarray:
-        validates, y, scores = matrix[:, 0], matrix[:, 1:2], matrix[:, 2:].cumsum(axis=1)[:, 1:]
-        errors = np.logaddexp(0, scores) - y * scores if on_log_odds else np.abs(y - scores)
-        return np.column_stack([errors[validates == side].sum(axis=0) for side in (0, 1)])
-
-    return sum_over_batches(rows, F.expr("concat(array(double(validates), y, score), steps)"), add_up, (rounds, 2))
-
-
-def rounds_with_patience(errors: Sequence[float], patience: int) -> tuple[int, int | None]:
-    """The round with the least error, counted from 1, and the one at which patience runs out, if it does."""
-    best = 0
-    for done, error in enumerate(errors, 1):
-        if not best or error < errors[best - 1]:
-            best = done
-        if done - best >= patience:
-            return best, done
-    return best, None
-
-
-def _boost(rows: DataFrame, loss: _Loss, settings: TreeSettings, validates: Column | None = None) -> BoostedTrees:
-    if validates is None:
-        lot = F.pmod(F.xxhash64(F.lit(settings.seed), "features"), F.lit(_ONE_IN_VALIDATES))
-        # Rows that all draw the same lot would leave nothing to learn from.
-        validates = (lot == 0) & F.lit(settings.early_stopping and not rows.where(lot != 0).isEmpty())
-    rows = with_vector(rows).select("vector", "y", validates.alias("validates"))
-    sides = dict(rows.groupBy("validates").agg(F.struct(F.count("*"), F.expr(loss.start))).take(2))
-    n_training, start = sides.get(False, (0, 0.0))
-    n_validating, _ = sides.get(True, (0, 0.0))
-
-    rows, trees, curve = rows.withColumn("score", F.lit(start)), [], np.empty((0, 2))
-    best = end = None
-    while n_training and len(trees) < settings.max_trees and end is None:
-        grown, rows = _grow(rows, loss, settings, len(trees))
-        errors = _total_errors(rows, len(grown), loss.on_log_odds) / [n_training, n_validating or np.nan]
-        trees, curve = trees + grown, np.vstack([curve, errors])
-        rows = rows.withColumn("score", F.expr("aggregate(steps, score, (total, step) -> total + step)"))
-        if settings.early_stopping and n_validating:
-            best, end = rounds_with_patience(curve[:, 1], settings.patience)
-    return BoostedTrees(start, trees[:best], curve[:end], loss.on_log_odds)
+
+
+class Target(NamedTuple):
+    """One model to train. Rows with a null `label` take no part, and `validates` overrides which are held out."""
+
+    label: Column
+    settings: TreeSettings = TreeSettings()
+    loss: Loss = ABSOLUTE
+    validates: Column | None = None
+
+
+@dataclass
+class _Training:
+    """A model in the making. `added` belongs to its current candidates, which are the last of those `grown`."""
+
+    progress: Progress
+    size: int = 0
+    start: float = 0.0
+    grown: list[GrownTree] = field(default_factory=list)
+    rounds: list[Round] = field(default_factory=list)
+    added: np.ndarray = field(default_factory=lambda: np.empty((0, 0)))
+
+    def offer(self, candidates: Sequence[GrownTree]) -> None:
+        self.grown += candidates
+        self.added = np.zeros((len(candidates), max(map(leaf_count, candidates))))
+
+    def record(self, taken: Round) -> None:
+        self.added[taken.shape] += taken.values
+        self.rounds.append(taken._replace(shape=len(self.grown) - len(self.added) + taken.shape))
+        self.progress = self.progress.after(taken.validation_error, taken.values.any())
+
+    @property
+    def goes_on(self) -> bool:
+        return self.size > 0 and not self.progress.finished
+
+    def kept_shapes(self) -> list[int]:
+        return sorted({taken.shape for taken in self.rounds[: self.progress.best]})
+
+    def fitted(self, shapes: Iterator[Shape]) -> BoostedTrees:
+        curve = np.reshape([(taken.train_error, taken.validation_error) for taken in self.rounds], (-1, 2))
+        kept = self.rounds[: self.progress.best], dict(zip(self.kept_shapes(), shapes))
+        return BoostedTrees(self.start, *kept, curve, self.progress.loss.on_log_odds)
+
+
+def _held_out(rows: DataFrame, targets: Sequence[Target]) -> Iterator[Column]:
+    """For each target, which rows validate. Rows that all draw the same lot would leave nothing to learn from."""
+    lots = [F.pmod(F.xxhash64(F.lit(target.settings.seed), "features"), _ONE_IN_VALIDATES) for target in targets]
+    remaining = rows.agg(*(F.bool_or(target.label.isNotNull() & (lot != 0)) for target, lot in zip(targets, lots)))
+    for target, lot, some_remain in zip(targets, lots, remaining.first()):
+        by_lot = (lot == 0) & F.lit(bool(some_remain) and target.settings.early_stopping)
+        yield by_lot if target.validates is None else target.validates.eqNullSafe(True)
+
+
+def _start(labels: DataFrame, targets: Sequence[Target]) -> list[_Training]:
+    """Give every model its best constant score, as a first tree with a single leaf."""
+    models = range(len(targets))
+    rows = residuals.rows_of_models(labels, dict.fromkeys(models, ()))
+    trainings = [_Training(Progress(target.loss, target.settings)) for target in targets]
+    sides = middle_values(rows, ["model", "validates"], "y", total=F.sum("y")).take(2 * len(targets))
+    for side in sides:
+        if not side.validates:
+            training = trainings[side.model]
+            training.size = sum(other.n for other in sides if other.model == side.model)
+            training.start = training.progress.loss.start(side.n, side.total, (side.low + side.high) / 2)
+            training.added = np.array([[training.start]])
+    return trainings
+
+
+@contextmanager
+def _aligned(df: DataFrame, partitions: int) -> Iterator[DataFrame]:
+    """A stored table, cached in the order of its `id`. Two of them join without a shuffle or a sort."""
+    cached = df.repartition(partitions, "id").sortWithinPartitions("id").persist()
+    try:
+        yield cached.hint("merge")
+    finally:
+        cached.unpersist()
+
+
+def _regrow(features: DataFrame, n_features: int, scores: DataFrame, active: Mapping[int, _Training]) -> DataFrame:
+    """Give every model new candidates, grown on its current gradient, and store the scores with their leaves."""
+
+    def candidates(model: int) -> list[GrownTree]:
+        loss, settings, done, *_ = active[model].progress
+        slopes = residuals.gradients(scores, model, active[model].added, loss)
+        return grow(features.join(slopes, "id"), n_features, settings, done)
+
+    added = {model: training.added for model, training in active.items()}
+    grown = concurrently(features.sparkSession, candidates, active)
+    for training, trees in zip(active.values(), grown):
+        training.offer(trees)
+    routed = route(features, list(chain.from_iterable(grown))).join(scores, "id")
+    return materialize(residuals.with_new_leaves(routed, added, list(map(len, grown))))
+
+
+def _train(stored: DataFrame, size: int, n_features: int, trainings: Sequence[_Training]) -> None:
+    """Alternate between growing trees and taking rounds, until every model is finished."""
+    partitions, scores = training_partitions(stored, size), stored.drop("features")
+    sizes = [training.size for training in trainings]
+    with _aligned(with_vector(stored).select("id", "vector"), partitions) as features:
+        while active := {model: training for model, training in enumerate(trainings) if training.goes_on}:
+            with _aligned(scores, partitions) as current:
+                earlier, scores = scores, _regrow(features, n_features, current, active)
+            release(earlier)
+            progress = {model: training.progress for model, training in active.items()}
+            added = {model: training.added for model, training in active.items()}
+            for taken in residuals.next_rounds(scores, progress, added, sizes):
+                active[taken.model].record(taken)
+
+
+def boost(rows: DataFrame, targets: Sequence[Target]) -> list[BoostedTrees]:
+    """Train a model for each target on the rows' `features`. A target without training rows gives a score of 0."""
+    spark, labels = rows.sparkSession, [target.label for target in targets]
+    states = map(residuals.first_state, count(), labels, _held_out(rows, targets))
+    with scratch(spark):
+        stored, found = materialize_measured(
+            rows.select(F.monotonically_increasing_id().alias("id"), "features", *states),
+            size=F.count("*"),
+            n_features=F.max(F.size("features")),
+        )
+        trainings = _start(stored, targets)
+        _train(stored, found["size"], found["n_features"], trainings)
+    shapes = iter(read_shapes(spark, [training.grown[key] for training in trainings for key in training.kept_shapes()]))
+    return [training.fitted(shapes) for training in trainings]
 
 
 def fit_amount_trees(
     rows: DataFrame, settings: TreeSettings = TreeSettings(), validates: Column | None = None
 ) -> BoostedTrees:
     """Learn `y` from its median on, aiming at least absolute error. `validates` overrides which rows are held out."""
-    return _boost(rows, _ABSOLUTE, settings, validates)
+    return boost(rows, [Target(F.col("y"), settings, validates=validates)])[0]
 
 
-def fit_chance_trees(rows: DataFrame, settings: TreeSettings = TreeSettings()) -> BoostedTrees:
-    """Learn the probability that `y` is positive."""
-    return _boost(rows.withColumn("y", F.expr("double(y > 0)")), _LOGISTIC, settings)
+def fit_amounts(
+    rows: DataFrame, subsets: Sequence[Column], settings: TreeSettings = TreeSettings(), seeds: Sequence[int] = ()
+) -> list[Model]:
+    """Like `fit_amount_trees` for each subset of the rows, all at once. With `seeds`, each is the mean over those."""
+    variants = [replace(settings, seed=seed) for seed in seeds] or [settings]
+    models = iter(boost(rows, [Target(F.when(subset, F.col("y")), each) for subset in subsets for each in variants]))
+    return [Average(list(islice(models, len(variants)))) for _ in subsets]

@@ -13,6 +13,7 @@ from fourleaf.workspace import materialize
 
 WHISKER_REACH = 1.5
 _SUMMATION_SLACK = 1e-12
+_SKETCH_ACCURACY = 1000
 
 
 def even_quantiles(df: DataFrame, by: Sequence[str], value: str, steps: int | Column) -> DataFrame:
@@ -71,3 +72,31 @@ def weighted_median(df: DataFrame, by: Sequence[str], value: str, weight: str) -
     weights = df.groupBy(*by, value).agg(F.sum(weight).alias("_weight"))
     reached = F.col("running") * 2 >= F.col("total") * (1 - _SUMMATION_SLACK)
     return with_running_sum(weights, by, [value], "_weight").where(reached).groupBy(*by).agg(F.min(value).alias(value))
+
+
+def middle_values(
+    df: DataFrame, by: Sequence[str], value: str, gap: Column | float = 0, **measures: Column
+) -> DataFrame:
+    """Per group of `n` values, `low` and `high`: the k-th least and greatest, where k is (n - gap) / 2 rounded up.
+
+    Without a gap, their mean is the median. They are exact, and null where k is below 1. `gap` may be an expression
+    of the keys, and `measures` are further aggregates. A sketch first narrows each large group down to the few values
+    around its middle, and all others are counted rather than shuffled.
+    """
+    reach = 3 / _SKETCH_ACCURACY
+    sketch = F.percentile_approx(value, [0.5 - reach, 0.5 + reach], _SKETCH_ACCURACY)
+    groups = df.groupBy(*by).agg(
+        F.count(value).alias("n"), sketch.alias("_bounds"), *(rule.alias(name) for name, rule in measures.items())
+    )
+    holds_the_middle = F.col("n") / _SKETCH_ACCURACY >= F.lit(gap) / 2 + 2
+    groups = materialize(
+        groups.withColumns({"_k": F.ceil((F.col("n") - gap) / 2), "_bounds": F.when(holds_the_middle, F.col("_bounds"))})
+    )
+    clamped = F.least(F.greatest(value, F.col("_bounds")[0]), F.col("_bounds")[1]).alias("_value")
+    bounded = lookup_join(df.select(*by, value).dropna(), groups.select(*by, "_k", "_bounds").where("_k > 0"), by)
+    spans = with_running_sum(bounded.groupBy(*by, "_k", clamped).count(), by, ["_value"], "count")
+    middles = spans.groupBy(*by).agg(
+        F.expr("min(IF(running >= _k, _value, NULL)) AS low"),
+        F.expr("min(IF(running > total - _k, _value, NULL)) AS high"),
+    )
+    return groups.drop("_k", "_bounds").join(middles, list(by), "left")

@@ -54,16 +54,32 @@ def claim_folder(spark: SparkSession, folder: str) -> bool:
 
 
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that `materialize` or `claim_folder` made in this process. Any other is a KeyError."""
+    """Remove a stage or a claimed folder that this process has made. Any other is a KeyError."""
     _OWN_FOLDERS.remove(folder)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder that goes when the current `scratch` block ends."""
+    folder = new_folder(spark, purpose)
+    claim_folder(spark, folder)
+    _FOLDERS_OF_SCOPE.get(set()).add(folder)
+    return folder
+
+
+def _as_stage(df: DataFrame, folder: str) -> DataFrame:
+    _OWN_FOLDERS.add(folder)
+    _FOLDER_OF_STAGE[df] = folder
+    _FOLDERS_OF_SCOPE.get(set()).add(folder)
+    return df
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Cut the lineage of `df`, keeping its partitions and the order of rows within them."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    saved = df.checkpoint()
+    return _as_stage(saved, saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -74,15 +90,11 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = new_folder(df.sparkSession, "stage")
     df.write.parquet(path)
-    _OWN_FOLDERS.add(path)
-    stage = df.sparkSession.read.schema(df.schema).parquet(path)
-    _FOLDER_OF_STAGE[stage] = path
-    _FOLDERS_OF_SCOPE.get(set()).add(path)
-    return stage
+    return _as_stage(df.sparkSession.read.schema(df.schema).parquet(path), path)
 
 
 def release(*stages: DataFrame) -> None:
-    """Remove tables that `materialize` returned and that nothing will read again. Other frames are ignored."""
+    """Remove what `materialize` or `checkpoint` returned and nothing will read again. Other frames are ignored."""
     for stage in stages:
         if folder := _FOLDER_OF_STAGE.pop(stage, None):
             _FOLDERS_OF_SCOPE.get(set()).discard(folder)
@@ -91,7 +103,7 @@ def release(*stages: DataFrame) -> None:
 
 @contextmanager
 def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A block that removes, when it ends, the tables that were materialized inside it.
+    """A block that removes, when it ends, the tables and checkpoints that were made inside it.
 
     It yields `keep`, which stores a result so that it outlives the block and belongs to the enclosing one.
     """

@@ -11,10 +11,11 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fourleaf.learning.models import in_training_layout
 from fourleaf.sources.schemas import SCHEMAS
-from fourleaf.sources.tables import table_path
+from fourleaf.sources.tables import small_table, table_path
 from fourleaf.statements import statement
-from fourleaf.workspace import concurrently
+from fourleaf.workspace import concurrently, shared_folder
 
 
 def run_together(spark, data_dir, jobs):
@@ -79,6 +80,27 @@ def read_report(path):
     return pd.concat(pd.read_csv(part) for part in sorted(Path(path).glob("*.csv"))).reset_index(drop=True)
 
 
+def stored_files(spark):
+    """The files that lie in the session's shared folder."""
+    return {path for path in Path(shared_folder(spark).removeprefix("file:")).rglob("*") if path.is_file()}
+
+
+def learning_rows(spark, features, labels):
+    """Rows of (id, features, y) that a model can learn from."""
+    rows = zip(range(len(labels)), np.asarray(features, float).tolist(), labels)
+    return in_training_layout(small_table(spark, rows, "id int, features array<double>, y double"), "id", len(labels))
+
+
+def error(rows, column):
+    """The mean absolute error of a column of predictions."""
+    return (rows.y - rows[column]).abs().mean()
+
+
+def median_error(rows):
+    """The mean absolute error of always predicting the median label."""
+    return (rows.y - rows.y.median()).abs().mean()
+
+
 def rank_correlation(left, right):
     """Spearman's correlation with tie-averaged ranks, 0 where it is undefined."""
     left, right = pd.Series(np.asarray(left)).rank(), pd.Series(np.asarray(right)).rank()

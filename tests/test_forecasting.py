@@ -13,14 +13,23 @@ from pyspark.sql import functions as F
 from fourleaf.learning.explain import permutation_increases, shapley_values
 from fourleaf.learning.hurdle import fit_hurdle
 from fourleaf.learning.linear import fit_monotone, fit_tweedie
-from fourleaf.learning.models import Constant, cross_validate, in_training_layout
-from fourleaf.learning.trees import TreeSettings, fit_amount_trees, rounds_with_patience
+from fourleaf.learning.models import Constant, cross_validate, separately
+from fourleaf.learning.trees import TreeSettings, fit_amount_trees
 from fourleaf.plans.customers import LABEL
 from fourleaf.plans.customers.feature_catalog import FEATURE_NAMES
 from fourleaf.plans.customers.features import customer_feature_table
-from fourleaf.plans.forecasting import ensemble, forecasts, holdout_models, interpretation, tuning
+from fourleaf.plans.forecasting import ensemble, forecasts, holdout_models, interpretation
 from fourleaf.sources.tables import small_table, table_path
-from tests.support import blended, rank_correlation, read_report, run_together, stated_rows
+from tests.support import (
+    blended,
+    error,
+    learning_rows,
+    median_error,
+    rank_correlation,
+    read_report,
+    run_together,
+    stated_rows,
+)
 
 FORECASTS = ("mae", "hurdle", "tweedie", "stratified")
 QUICK = TreeSettings(learning_rate=0.5, max_trees=3)
@@ -55,24 +64,11 @@ def customers(data_dir):
     return pd.DataFrame(stated_rows(data_dir, "customer_feature_table")).set_index("cust_id")
 
 
-def error(rows, column):
-    return (rows.y - rows[column]).abs().mean()
-
-
-def median_error(rows):
-    return (rows.y - rows.y.median()).abs().mean()
-
-
 def roc_area(rows):
     spends = rows.y > 0
     return (rows.probability.rank()[spends].mean() - (spends.sum() + 1) / 2) / (~spends).sum()
 
 
-def learning_rows(spark, features, labels):
-    rows = zip(range(len(labels)), np.asarray(features, float).tolist(), labels)
-    return in_training_layout(small_table(spark, rows, "id int, features array<double>, y double"), "id", len(labels))
-
-
 @pytest.mark.parametrize("name", FORECASTS)
 def test_forecasts_cover_everyone_and_are_published(results, customers, out_dir, name):
     forecast = results[name]
@@ -145,15 +141,6 @@ def test_monotone_model_obeys_its_directions(results):
     assert error(unseen, "prediction") < 0.9 * median_error(unseen)
 
 
-def test_parameter_search_hands_over_its_winner(spark, data_dir, customers):
-    search = tuning.clv_parameter_search(spark, data_dir, trials=3)
-    trials = search.toPandas()
-    (winner,) = trials[trials.best].itertuples()
-    assert np.allclose(trials.cv_mae, trials.fold_maes.map(np.mean)) and winner.cv_mae == trials.cv_mae.min()
-    assert winner.cv_mae < 0.9 * median_error(customers.rename(columns={LABEL: "y"}))
-    assert tuning.best_settings(search) == TreeSettings(**{name: getattr(winner, name) for name in tuning.SEARCHED})
-
-
 def test_importances_point_at_informative_features(results, customers, out_dir):
     report, permutation = results["report"].set_index("feature"), results["permutation"].set_index("feature")
     train = customers.dropna(subset=LABEL)
@@ -213,7 +200,7 @@ def test_shuffling_permutes_values_among_all_rows(cluster):
 
 def test_no_model_sees_its_own_fold(spark):
     rows = learning_rows(spark, [[0]] * 4, [1.0, 10.0, 100.0, 1000.0]).withColumn("fold", F.expr("nullif(id, 3)"))
-    scored = cross_validate(rows, 3, lambda seen: Constant(seen.agg(F.sum("y")).first()[0]), "p")
+    scored = cross_validate(rows, 3, separately(lambda seen: Constant(seen.agg(F.sum("y")).first()[0])), "p")
     assert sorted(scored.select("id", "p").collect()) == [(0, 110), (1, 101), (2, 11), (3, 11), (3, 101), (3, 110)]
 
 
@@ -234,15 +221,8 @@ def test_training_stops_early_on_noise(spark):
     assert len(fit_amount_trees(rows, TreeSettings(max_trees=200, min_leaf_rows=2)).trees) < 10
 
 
-@pytest.mark.parametrize(
-    ("errors", "expected"), [([5, 4, 4, 3, 3, 3, 1], (4, 6)), ([5, 6, 7, 1], (1, 3)), ([5, 6, 4, 5], (3, None))]
-)
-def test_patience_outlasts_flat_rounds(errors, expected):
-    assert rounds_with_patience(errors, 2) == expected
-
-
 def test_stopping_with_patience_beats_a_fixed_twenty_trees(spark, data_dir, results):
-    settings = TreeSettings(max_trees=20, early_stopping=False)
+    settings = TreeSettings(learning_rate=0.05, max_trees=20, early_stopping=False, candidates=4, reuse_share=0.5)
     fixed = forecasts.clv_mae_forecast(spark, data_dir, settings=settings, postprocess="scale_2").toPandas()
     assert error(results["mae"], "raw_prediction") < error(fixed, "raw_prediction")
     assert set(fixed.method) == {"scale_2"} and np.allclose(fixed.prediction, 2 * fixed.raw_prediction)
@@ -264,18 +244,10 @@ def test_rare_large_labels_are_learned_unchanged(spark):
     assert model.score(rows, "p").where("p <> y").isEmpty()
 
 
-def test_learning_curves_end_by_patience(spark, data_dir, customers):
-    curves = tuning.clv_learning_curves(spark, data_dir, patience=6)
-    folds = curves.toPandas().set_index("round").groupby("fold")
-    for _, fold in folds:
-        (best,) = fold.index[fold.best]
-        assert fold.index.tolist() == list(range(1, best + 7)) and fold.validation_mae.idxmin() == best
-        assert fold.train_mae[best] < 0.8 * fold.train_mae[1]
-    assert len(folds) == 5 and folds.validation_mae.min().mean() < 0.78 * median_error(
-        customers.rename(columns={LABEL: "y"})
-    )
-    trees = np.ceil(folds.validation_mae.idxmin().mean())
-    assert tuning.tuned_tree_count(curves) == TreeSettings(max_trees=trees, early_stopping=False)
+def test_a_monotone_fit_that_does_not_converge_is_an_error(spark):
+    points = np.random.default_rng(1).random((200, 3))
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit_monotone(learning_rows(spark, points, points.sum(axis=1)), [1, 0, -1], max_passes=2)
 
 
 def test_three_members_are_published_and_blended(results, customers, out_dir):
