@@ -75,11 +75,8 @@ def canonical_visits(graph: PropertyGraph, aliases: DataFrame) -> tuple[DataFram
 
 
 def undo_visits(store: GraphStore) -> None:
-    """Remove every VISITED edge from a stored graph."""
-    graph = store.load()
-    if graph is None:
-        raise FileNotFoundError(f"No graph is stored at {store.path}")
-    store.save(graph.without_edges(VISITED))
+    """Remove every VISITED edge from a stored graph, without writing any node or other edge again."""
+    store.drop_edges(VISITED)
 
 
 def cotravel_network(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -16,9 +16,9 @@ log = logging.getLogger(__name__)
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_csv(df: DataFrame, path: str, append: bool = False) -> None:
+def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of CSV files, each with a header line. '' and null both become an empty cell."""
-    df.write.options(**_DIALECT, emptyValue="").csv(path, mode="append" if append else "errorifexists")
+    df.write.options(**_DIALECT, emptyValue="").csv(path)
 
 
 def write_report(df: DataFrame, path: str, *order: Column | str) -> None:

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fourleaf.operators.graph.property_graph import PropertyGraph
 from fourleaf.sources.csv_files import write_csv
 from fourleaf.sources.tables import load_table, matching_paths
+from fourleaf.sources.versions import Versions
 from fourleaf.workspace import side_by_side
 
 
@@ -28,26 +32,42 @@ def export_graph(graph: PropertyGraph, out_dir: str) -> None:
 
 @dataclass(frozen=True)
 class GraphStore:
-    """A folder of numbered versions of a graph. Readers get the last one that was written to its end."""
+    """A folder of versions of a graph. Readers get the last one that was written to its end.
+
+    Edges are stored by type, and a version shares with those before it the files that it does not change.
+    """
 
     spark: SparkSession
     path: str
 
-    def _versions(self, marker: str = "") -> list[int]:
-        found = matching_paths(self.spark, f"{self.path}/version-*{marker}")
-        return [int(path.removesuffix(marker).rpartition("-")[2]) for path in found]
-
     def load(self) -> PropertyGraph | None:
         """The current graph, or None if none has been saved."""
-        complete = self._versions("/edges/_SUCCESS")
-        if not complete:
+        if (manifest := Versions(self.spark, self.path).manifest()) is None:
             return None
-        folder = f"{self.path}/version-{max(complete)}"
-        return PropertyGraph(self.spark.read.parquet(f"{folder}/nodes"), self.spark.read.parquet(f"{folder}/edges"))
+        reader = self.spark.read.schema(StructType.fromJson(manifest["edge_schema"]))
+        edges = reader.parquet(*(f"{self.path}/{folder}" for folder in manifest["edges"].values()))
+        return PropertyGraph(self.spark.read.parquet(f"{self.path}/{manifest['nodes']}"), edges)
 
     def save(self, graph: PropertyGraph) -> str:
         """Make `graph` the current one and return its folder."""
-        folder = f"{self.path}/version-{max(self._versions(), default=0) + 1}"
-        graph.nodes.write.parquet(f"{folder}/nodes")
-        graph.edges.write.parquet(f"{folder}/edges")
+        versions = Versions(self.spark, self.path)
+        version = versions.begin()
+        folder, by_type = f"{self.path}/{version}", graph.edges.withColumn("of_type", F.col("edge_type"))
+        side_by_side(
+            self.spark,
+            lambda: graph.nodes.write.parquet(f"{folder}/nodes"),
+            lambda: by_type.write.partitionBy("of_type").parquet(f"{folder}/edges"),
+        )
+        names = (path.rpartition("/")[2] for path in matching_paths(self.spark, f"{folder}/edges/of_type=*"))
+        edges = {unquote(name.partition("=")[2]): f"{version}/edges/{name}" for name in names}
+        schema = graph.edges.schema.jsonValue()
+        versions.commit(version, {"nodes": f"{version}/nodes", "edges": edges, "edge_schema": schema})
         return folder
+
+    def drop_edges(self, edge_type: str) -> None:
+        """Make the current graph one without the edges of a type. Only a manifest is written."""
+        versions = Versions(self.spark, self.path)
+        if (manifest := versions.manifest()) is None:
+            raise FileNotFoundError(f"No graph is stored at {self.path}")
+        if manifest["edges"].pop(edge_type, None):
+            versions.commit(versions.begin(), manifest)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,21 +11,33 @@ from pyspark.sql.types import StructType
 
 from fourleaf.operators.ordering import top_k
 from fourleaf.sources.tables import matching_paths, small_table
-from fourleaf.workspace import claim_folder, remove_own_folder
+from fourleaf.sources.versions import Versions
+from fourleaf.workspace import is_own_folder, remove_own_folder
 
-BATCHES_PER_SNAPSHOT = 8
+BUCKETS = 64
+BATCHES_PER_MERGE = 8
+
+_VERSION = "_version"
+
+
+class _Part(NamedTuple):
+    """A folder of the table: a batch as it was upserted, or so many merged `rows` of one `bucket`."""
+
+    folder: str
+    bucket: int | None = None
+    rows: int = 0
 
 
 class KeyedTable:
-    """Upserts are appended as numbered batches, and a read takes each key from its latest batch.
+    """Upserts are stored as batches, and a read takes each key from its latest one.
 
-    An upsert costs only its own rows. Writing a batch again after a failure leaves copies that a
-    read folds into one, so a writer that repeats its last batch applies every row exactly once.
-    A table has one writer at a time.
+    An upsert costs only its own rows and counts from the moment that a manifest lists it, so a writer that repeats
+    its last batch after a failure applies every row exactly once. A table has one writer at a time.
 
-    Every few batches the current rows are stored as a snapshot, and reads start from the newest one. The
-    writer then removes those of its own folders that the snapshot before had already replaced, which
-    leaves readers time to finish. What an earlier writer left is never removed, only passed over.
+    Every few batches are merged into buckets by key. Only the buckets that they touch are written, and of those
+    only the parts that are at most twice as large as what joins them, so small batches never rewrite a large table.
+    A replaced part stays until the next merge, which leaves readers time to finish. Then it is removed if the
+    running process wrote it; those of earlier processes are left alone and listed by `unused_folders`.
     """
 
     def __init__(
@@ -34,51 +46,71 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        batches_per_merge: int = BATCHES_PER_MERGE,
+        buckets: int = BUCKETS,
     ):
         self.spark, self.path, self.schema, self.keys = spark, path, schema, keys
-        self._batches_per_snapshot = batches_per_snapshot
-        self._own_folders: dict[str, int] = {}
-
-    def batches(self) -> list[int]:
-        """The numbers of the batches that are stored."""
-        return self._numbered("batch")
-
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Insert or replace `rows`, which hold each key once, as the given batch or the next one."""
-        if batch is None:
-            batch = max(self.batches(), default=-1) + 1
-        self._write(rows, "batch", batch)
-        previous = self._newest_snapshot()
-        if batch - previous >= self._batches_per_snapshot:
-            self._write(self.read(), "snapshot", batch)
-            for folder in [folder for folder, number in self._own_folders.items() if number < previous]:
-                remove_own_folder(self.spark, folder)
-                del self._own_folders[folder]
+        self._versions, self._batches_per_merge, self._buckets = Versions(spark, path), batches_per_merge, buckets
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or replace `rows`, which hold each key once."""
+        parts, version = self._parts(), self._versions.begin()
+        number = F.lit(int(version.rpartition("-")[2])).cast("bigint")
+        batch = rows.to(StructType.fromDDL(self.schema)).withColumn(_VERSION, number)
+        batch.write.parquet(f"{self.path}/{version}/batch")
+        parts.append(_Part(f"{version}/batch"))
+        self._versions.commit(version, parts)
+        if sum(part.bucket is None for part in parts) >= self._batches_per_merge:
+            self._remove_own_unused_folders()
+            self._merge(parts)
 
     def stored_keys(self) -> DataFrame:
         """The keys in the table, possibly repeated: all that an anti join needs."""
-        return self._history().select(*self.keys)
+        return self._rows(self._parts()).select(*self.keys)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return top_k(self._history(), self.keys, [F.desc("batch")], 1, "_newest").drop("batch", "_newest")
-
-    def _numbered(self, kind: str, marker: str = "") -> list[int]:
-        found = matching_paths(self.spark, f"{self.path}/{kind}=*{marker}")
-        return sorted(int(path.removesuffix(marker).rpartition("=")[2]) for path in found)
-
-    def _newest_snapshot(self) -> int:
-        return max(self._numbered("snapshot", "/_SUCCESS"), default=-1)
-
-    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
-        folder = f"{self.path}/{kind}={number}"
-        if claim_folder(self.spark, folder):
-            self._own_folders[folder] = number
-        rows.to(StructType.fromDDL(self.schema)).write.parquet(folder, mode="append")
-
-    def _history(self) -> DataFrame:
-        snapshot, reader = self._newest_snapshot(), self.spark.read.schema(self.schema)
-        parts = [("snapshot", snapshot)] * (snapshot >= 0) + [("batch", n) for n in self.batches() if n > snapshot]
-        tables = (reader.parquet(f"{self.path}/{kind}={n}").withColumn("batch", F.lit(n)) for kind, n in parts)
-        return reduce(DataFrame.union, tables, small_table(self.spark, [], f"{self.schema}, batch bigint"))
+        return self._latest(self._parts()).drop(_VERSION)
+
+    def unused_folders(self) -> list[str]:
+        """The folders that the table no longer reads. Its owner may remove them while nobody writes."""
+        used, unused = {part.folder for part in self._parts()}, []
+        for version in self._names("version-*"):
+            folders = {f"{version}/{name}" for name in self._names(f"{version}/{{batch,bucket=*}}")}
+            unused += sorted(folders - used) if folders & used else [version]
+        return [f"{self.path}/{folder}" for folder in unused]
+
+    def _names(self, pattern: str) -> list[str]:
+        return [path.rpartition("/")[2] for path in matching_paths(self.spark, f"{self.path}/{pattern}")]
+
+    def _remove_own_unused_folders(self) -> None:
+        for folder in filter(is_own_folder, self.unused_folders()):
+            remove_own_folder(self.spark, folder)
+
+    def _parts(self) -> list[_Part]:
+        return [_Part(*part) for part in self._versions.manifest() or []]
+
+    def _rows(self, parts: Sequence[_Part]) -> DataFrame:
+        schema, folders = f"{self.schema}, {_VERSION} bigint", [f"{self.path}/{part.folder}" for part in parts]
+        return self.spark.read.schema(schema).parquet(*folders) if parts else small_table(self.spark, [], schema)
+
+    def _latest(self, parts: Sequence[_Part]) -> DataFrame:
+        return top_k(self._rows(parts), self.keys, [F.desc(_VERSION)], 1, "_newest").drop("_newest")
+
+    def _merge(self, parts: Sequence[_Part]) -> None:
+        bucket, merged = F.pmod(F.xxhash64(*self.keys), self._buckets), [part for part in parts if part.bucket is None]
+        touched = self._rows(merged).groupBy(bucket).count().take(self._buckets)
+        for number, size in touched:
+            for part in reversed([part for part in parts if part.bucket == number]):
+                if part.rows > 2 * size:
+                    break
+                merged.append(part)
+                size += part.rows
+
+        version = self._versions.begin()
+        rows = self._latest(merged).withColumn("bucket", bucket).hint("rebalance", "bucket")
+        rows.write.partitionBy("bucket").parquet(f"{self.path}/{version}", mode="append")
+        written = self._rows([_Part(f"{version}/bucket={number}") for number, _ in touched])
+        sizes = written.groupBy(bucket).count().take(self._buckets)
+        new_parts = [_Part(f"{version}/bucket={number}", number, size) for number, size in sizes]
+        self._versions.commit(version, [part for part in parts if part not in merged] + new_parts)

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fourleaf.sources.schemas import SCHEMAS
+from fourleaf.workspace import file_system
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -30,9 +31,8 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a glob pattern, ascending."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(pattern))
-    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or [])
+    files, path = file_system(spark, pattern)
+    return sorted(status.getPath().toString() for status in files.globStatus(path) or [])
 
 
 def require_path(spark: SparkSession, path: str, what: str) -> None:

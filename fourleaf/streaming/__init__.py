@@ -1,7 +1,6 @@
 """Keeping results current with Structured Streaming.
 
-Each stream writes its batches to a `KeyedTable` under the batch's own number. Spark's checkpoint
-decides what a batch holds and repeats an unfinished one after a restart, and the table folds a
-repeat into the original, so no row is lost or applied twice. There are no watermarks: a row counts
-however late it arrives.
+Each stream upserts its batches into a `KeyedTable`. Spark's checkpoint decides what a batch holds and
+repeats an unfinished one after a restart, and the repeat replaces the original, so no row is lost or
+applied twice. There are no watermarks: a row counts however late it arrives.
 """

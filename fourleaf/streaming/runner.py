@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fourleaf.sources.keyed_table import KeyedTable
@@ -19,6 +22,7 @@ MAX_FILES_PER_BATCH = 10_000
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -27,6 +31,19 @@ def _unchanged(df: DataFrame) -> DataFrame:
     return df
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so the session is left as it was."""
+    with _STARTING:
+        chosen = spark.conf.get(_STATE_STORE_SETTING, None)
+        spark.conf.set(_STATE_STORE_SETTING, chosen or _ROCKSDB)
+        try:
+            yield
+        finally:
+            if chosen is None:
+                spark.conf.unset(_STATE_STORE_SETTING)
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A stored table that a stream keeps current.
@@ -41,30 +58,26 @@ class LiveTable:
     on_stream: Transform = _unchanged
     on_batch: Transform = _unchanged
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer for any streaming source; choose a trigger and start it.
+    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
+        """Start feeding the table from any streaming source, with the arguments of a trigger if one is wanted.
 
         State grows with the number of keys, so it goes to RocksDB unless the session has chosen a store.
         """
-        if stream.sparkSession.conf.get(_STATE_STORE_SETTING, None) is None:
-            stream.sparkSession.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-        return (
-            self.on_stream(stream.select(*self.columns))
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._apply)
-        )
+        changes = self.on_stream(stream.select(*self.columns)).writeStream.outputMode("update")
+        writer = changes.option("checkpointLocation", f"{self.folder}/checkpoint").foreachBatch(self._apply)
+        with _state_on_disk(stream.sparkSession):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def _apply(self, rows: DataFrame, batch: int) -> None:
         with scratch(self.table.spark):
-            self.table.upsert(self.on_batch(rows), batch)
+            self.table.upsert(self.on_batch(rows))
 
     def catch_up(self, path: str, schema: StructType | str, files_per_batch: int = MAX_FILES_PER_BATCH) -> None:
         """Resume from the checkpoint, take in the Parquet files that are new at `path`, and stop."""
         files = self.table.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
         # Spark would otherwise skip a file that is a week older than the newest one it has seen.
         stream = files.option("maxFileAge", "36500d").parquet(path)
-        self.writer(stream).trigger(availableNow=True).start().awaitTermination()
+        self.start(stream, availableNow=True).awaitTermination()
 
     def backfill(self, data_dir: str, name: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
         """Stream all rows of a stored input table in at least `batches` batches, and read the result.

@@ -43,21 +43,40 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/fourleaf-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def file_system(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that serves a path, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def rename(spark: SparkSession, finished: str, target: str) -> None:
+    """Give a finished file its final name, so that readers see all of it or nothing."""
+    files, source = file_system(spark, finished)
+    if not files.rename(source, file_system(spark, target)[1]):
+        raise OSError(f"Could not rename {finished} to {target}")
+
+
 def claim_folder(spark: SparkSession, folder: str) -> bool:
     """Make a folder that may be removed later. If something is there already, leave it alone and return False."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files, path = file_system(spark, folder)
     if files.exists(path) or not files.mkdirs(path):
         return False
     _OWN_FOLDERS.add(folder)
     return True
 
 
+def is_own_folder(folder: str) -> bool:
+    """Whether this process has made the folder, or the one that it lies in, as a stage or by `claim_folder`."""
+    return folder in _OWN_FOLDERS or folder.rpartition("/")[0] in _OWN_FOLDERS
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a stage or a claimed folder that this process has made. Any other is a KeyError."""
-    _OWN_FOLDERS.remove(folder)
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    """Remove a folder that this process has made. Any other is a KeyError."""
+    if not is_own_folder(folder):
+        raise KeyError(folder)
+    _OWN_FOLDERS.discard(folder)
+    files, path = file_system(spark, folder)
+    files.delete(path, True)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,7 +1,11 @@
 """Exports and stored copies of the graph."""
 
+import pytest
+
+from fourleaf.operators.graph.property_graph import PropertyGraph
 from fourleaf.plans.graph import money, travel
 from fourleaf.sources.graph_store import GraphStore
+from fourleaf.sources.tables import small_table
 from tests.support import assert_matches_statement, assert_same_rows, read_report, write_tables
 
 
@@ -42,10 +46,22 @@ def test_visits_are_upserted_rerun_and_undone(spark, tmp_path):
     assert_same_rows(store.load().edges.collect(), first.edges.collect())
     assert_same_rows(store.load().nodes.collect(), first.nodes.collect())
 
+    files = set(tmp_path.glob("store/**/*.parquet"))
     travel.undo_visits(store)
+    assert set(tmp_path.glob("store/**/*.parquet")) == files
     assert_same_rows(store.load().edges.collect(), first.edges.where("edge_type <> 'VISITED'").collect())
 
 
+def test_edge_types_of_any_name_can_be_dropped_to_the_last(spark, tmp_path):
+    store, types = GraphStore(spark, str(tmp_path)), ["a/b=c*", "50% é+"]
+    with pytest.raises(FileNotFoundError):
+        store.drop_edges("VISITED")
+    store.save(PropertyGraph(spark.range(1), small_table(spark, enumerate(types), "edge_id int, edge_type string")))
+    for dropped, edge_type in enumerate(types, 1):
+        store.drop_edges(edge_type)
+        assert [row.edge_type for row in store.load().edges.collect()] == types[dropped:]
+
+
 def test_a_rerun_on_grown_input_stores_both_ends_of_every_visit(spark, tmp_path):
     store = GraphStore(spark, f"{tmp_path}/store")
     travel.visit_network(spark, claim_graph(tmp_path), store.path)

@@ -1,6 +1,7 @@
 """Round trips through every source and sink. The awkward texts are made up for the tests."""
 
 import json
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -10,6 +11,7 @@ import pytest
 from fourleaf import workspace
 from fourleaf.cli import main
 from fourleaf.sources.csv_files import read_csv, write_csv
+from fourleaf.sources.experiment_log import append_to_log, read_log
 from fourleaf.sources.json_files import list_files, read_json_records
 from fourleaf.sources.keyed_table import KeyedTable
 from fourleaf.sources.tables import small_table
@@ -55,20 +57,58 @@ def test_json_records_and_file_listing(spark, tmp_path):
     assert {row.file_name for row in list_files(spark, str(tmp_path)).collect()} == {"records.json", "é 100%.jpg"}
 
 
-def test_keyed_table_upserts_replays_and_compacts(spark, tmp_path):
-    table = KeyedTable(spark, f"{tmp_path}/table", "key int, value string", ["key"])
+def keyed_table(spark, path):
+    return KeyedTable(spark, str(path), "key bigint, value string", ["key"], batches_per_merge=2, buckets=4)
+
+
+def test_keyed_table_upserts_replays_and_passes_over_failed_writes(spark, tmp_path):
+    table = keyed_table(spark, tmp_path)
     assert table.read().collect() == []
-    table.upsert(small_table(spark, [(1, "old"), (2, "kept")], table.schema))
-    for _ in range(2):
-        table.upsert(small_table(spark, [(1, "new"), (3, None)], table.schema), batch=1)
-    current = {1: "new", 2: "kept", 3: None}
-    assert_same_rows(table.read().collect(), current.items())
-
-    later_writer = KeyedTable(spark, table.path, table.schema, table.keys, batches_per_snapshot=2)
-    for batch in (2, 2, 3, 4, 5, 6, 7):
-        later_writer.upsert(small_table(spark, [(2, f"batch {batch}")], table.schema), batch)
-    assert_same_rows(table.read().collect(), (current | {2: "batch 7"}).items())
-    assert table.batches() == [0, 1, 4, 5, 6, 7] and table.stored_keys().count() == 4
+    for rows in ([], [], [(1, "old"), (2, "kept")], *[[(1, "new"), (3, None)]] * 2):
+        table.upsert(small_table(spark, rows, table.schema))
+    with pytest.raises(Exception, match="made-up crash"):
+        table.upsert(spark.range(2, numPartitions=2).selectExpr("id AS key", "IF(id = 0, '', raise_error('made-up crash')) value"))
+    assert dict(table.read().collect()) == {1: "new", 2: "kept", 3: None}
+    keyed_table(spark, tmp_path).upsert(small_table(spark, [(2, "last")], table.schema))
+    assert dict(table.read().collect()) == {1: "new", 2: "last", 3: None} and table.stored_keys().count() == 3
+
+
+def test_small_upserts_rewrite_little_and_storage_stays_flat_over_restarts(spark, tmp_path):
+    for first in (0, 500):
+        keyed_table(spark, tmp_path).upsert(spark.range(first, first + 500, 1, 1).selectExpr("id key", "'first' value"))
+    bulk, files = set(tmp_path.glob("*/bucket=*/*.parquet")), []
+    for restart in range(20):
+        table = keyed_table(spark, tmp_path)
+        table.upsert(small_table(spark, [(7, f"restart {restart}")], table.schema))
+        files.append(len(list(tmp_path.rglob("*"))))
+    assert dict(table.read().collect()) == dict.fromkeys(range(1000), "first") | {7: "restart 19"}
+    assert len(bulk) == 4 and {Path(urlparse(name).path) for name in table.read().inputFiles()} > bulk
+    assert table.stored_keys().count() == 1001 and max(files[10:]) <= max(files[:10])
+
+
+def test_folders_of_an_earlier_process_are_listed_but_never_removed(spark, tmp_path):
+    def upsert_twice(table):
+        for value in "ab":
+            table.upsert(small_table(spark, [(1, value)], table.schema))
+
+    upsert_twice(keyed_table(spark, tmp_path / "own"))
+    inherited = set(shutil.copytree(tmp_path / "own", tmp_path / "inherited").rglob("*"))
+    table = keyed_table(spark, tmp_path / "inherited")
+    upsert_twice(table)
+    assert all(path.exists() for path in inherited)
+    assert {f"{table.path}/version-{number}" for number in (1, 2, 3)} <= set(table.unused_folders())
+    assert not [name for name in table.read().inputFiles() for folder in table.unused_folders() if f"{folder}/" in name]
+
+
+def test_writers_that_share_no_lock_lose_no_log_entry(spark, tmp_path):
+    def append(model):
+        append_to_log(spark.range(1).selectExpr(f"{model} model", "1D mae", "0D spearman", "0D zero_rate"), str(tmp_path), "raw")
+
+    workspace.concurrently(spark, append, range(16))
+    with pytest.raises(Exception, match="made-up crash"):
+        append("string(raise_error('made-up crash'))")
+    assert sorted(int(row.model) for row in read_log(spark, str(tmp_path)).collect()) == list(range(16))
+    assert not list(tmp_path.glob("_*"))
 
 
 def test_scratch_space_is_freed_but_for_what_is_kept(spark, tmp_path):

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fourleaf.sources.keyed_table import BATCHES_PER_SNAPSHOT, KeyedTable
+from fourleaf.sources.keyed_table import BATCHES_PER_MERGE, KeyedTable
 from fourleaf.sources.schemas import SCHEMAS
 from fourleaf.sources.tables import load_table, table_path
 from fourleaf.streaming import live_tables
@@ -18,8 +18,8 @@ from tests.support import assert_matches_statement, write_tables
 class CrashesAfterWriting(KeyedTable):
     """A table whose writer dies when a batch is stored but the stream has not yet noted it."""
 
-    def upsert(self, rows, batch=None):
-        super().upsert(rows, batch)
+    def upsert(self, rows):
+        super().upsert(rows)
         raise RuntimeError("made-up crash")
 
 
@@ -72,12 +72,12 @@ def test_a_table_of_many_files_is_streamed_in_place(spark, tiny_dir, tmp_path):
     load_table(spark, tiny_dir, "game_vectors").repartition(3).write.parquet(table_path(tmp_path, "game_vectors"))
     live = live_tables.live_game_vectors(spark, f"{tmp_path}/live")
     assert_matches_statement(live.backfill(str(tmp_path), "game_vectors"), tiny_dir, "latest_game_vectors")
-    assert live.table.batches() == [0, 1, 2] and not (tmp_path / "live/landing").exists()
+    assert len(list(tmp_path.glob("live/table/*/batch"))) == 3 and not (tmp_path / "live/landing").exists()
 
 
 def test_stages_and_batches_do_not_pile_up(spark, tmp_path):
     def staged(rows):
-        folders.append((len(set(shared.glob("*/stage-*")) - stages_before), len(live.table.batches())))
+        folders.append((len(set(shared.glob("*/stage-*")) - stages_before), len(list(tmp_path.glob("table/*/batch")))))
         return materialize(rows)
 
     shared, folders, session = Path(shared_folder(spark).removeprefix("file:")), [], spark.newSession()
@@ -90,6 +90,7 @@ def test_stages_and_batches_do_not_pile_up(spark, tmp_path):
     live.catch_up(f"{tmp_path}/landing/*", SCHEMAS["game_vectors"], files_per_batch=1)
 
     stages, batches = zip(*folders)
-    assert stages == (0,) * 25 and max(batches) <= 2 * BATCHES_PER_SNAPSHOT
+    assert stages == (0,) * 25 and max(batches) <= 2 * BATCHES_PER_MERGE
     assert sorted(row.embedding[0] for row in live.table.read().collect()) == [21, 22, 23, 24, 25]
     assert list(tmp_path.glob("checkpoint/state/**/*.zip")) or list(tmp_path.glob("checkpoint/state/**/*.changelog"))
+    assert session.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
