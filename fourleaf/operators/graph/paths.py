@@ -2,7 +2,7 @@
 
 Both search breadth first from many sources at once. In an undirected graph the neighbours of one
 level lie in the level before, the same level or the next, so each step shuffles three levels and
-never all that has been visited.
+never all that has been visited. Betweenness leaves networks and blocks that fit in a task to `adjacency`.
 
 Larger networks are searched from a random sample of k sources. A few remote nodes too many or too few among
 them would shift the mean distance from the sources to all nodes, and that between the sources twice as much.
@@ -14,26 +14,29 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fourleaf.operators.graph.adjacency import LINKS_PER_TASK, SUMS, dependencies_in_tasks
 from fourleaf.operators.graph.cuts import split_at_cut_nodes
 from fourleaf.operators.graph.links import NEIGHBOR, NODE, follower, regroup, search_levels
 from fourleaf.operators.joins import lookup_join
 from fourleaf.operators.ordering import top_k
 from fourleaf.operators.splits import SEED, shuffle_key
-from fourleaf.workspace import checkpoint, materialize, materialize_measured, scratch
+from fourleaf.workspace import checkpoint, materialize, materialize_measured, release, scratch
 
 MAX_SOURCES = 512
 STATES_PER_BATCH = 200_000_000
 _RIM_SOURCES = 64
 _LEAST_FOLDED_SHARE = 0.05
 # Below this, searching all pairs costs less than finding the cut nodes.
-_STATES_WORTH_SPLITTING = 10_000_000
+_STATES_WORTH_SPLITTING = 100_000_000
 
 Follow = Callable[[DataFrame], DataFrame]
+# From links, their nodes and the sources among them to the sums of `_totals`.
+Totals = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
 
 def _sample(nodes: DataFrame, size: int, seed: int) -> DataFrame:
@@ -106,24 +109,25 @@ def path_statistics(links: DataFrame, max_sources: int = MAX_SOURCES, seed: int
     )
 
 
-def _balanced(credits: DataFrame, levels: list[DataFrame], sources: DataFrame) -> DataFrame:
+def _balanced(totals: DataFrame, sources: DataFrame) -> DataFrame:
     """Scale the credits of sampled sources so that remote sources do not shift their total.
 
     That total counts the nodes inside all paths, and is corrected as the mean distance is.
     """
-    ends = reduce(
-        DataFrame.union, (level.selectExpr(*NODE, "mass", f"share * {n} AS inside") for n, level in enumerate(levels))
-    )
-    paired = lookup_join(ends, sources.selectExpr(*NODE, "share * pair_scale AS end_share"), NODE, "left")
+    paired = lookup_join(totals, sources.selectExpr(*NODE, "share * pair_scale AS end_share"), NODE, "left")
     factor = "greatest(2 - coalesce(try_divide(sum(inside * end_share), sum(inside * mass)), 1), 0) AS factor"
     factors = materialize(paired.groupBy("network").agg(F.expr(factor)))
-    return lookup_join(credits, factors, "network", "left").withColumn("credit", F.expr("credit * coalesce(factor, 1)"))
+    return lookup_join(totals, factors, "network").selectExpr(*NODE, "credit * factor AS credit", "size")
+
 
+def _added_up(sums: DataFrame) -> DataFrame:
+    return sums.groupBy(*NODE, "mass").agg(*(F.sum(name).alias(name) for name in SUMS))
 
-def _dependencies(follow: Follow, sources: DataFrame, sampled: bool) -> DataFrame:
+
+def _dependencies(follow: Follow, sources: DataFrame) -> DataFrame:
     """Brandes's two phases for a batch of sources: count shortest paths outwards, then share credit inwards.
 
-    Per node, `credit` sums its dependencies and `reached` the `share` of the sources that reach it.
+    It gives by joins what `dependencies_in_tasks` gives, for networks of any size.
     """
     state = [*NODE, "mass", "source", "share"]
     onward = ["network", "neighbor AS node", "neighbor_mass AS mass", "source", "share"]
@@ -142,12 +146,12 @@ def _dependencies(follow: Follow, sources: DataFrame, sampled: bool) -> DataFram
 
     start, *levels = search_levels(sources.selectExpr(*NODE, "mass", "node AS source", "share", "1D AS paths"), advance)
     # No path passes through the outermost level, and a source gets no credit for its own paths.
-    settled = [level.selectExpr("*", "0D AS dependency") for level in [start, *levels[-1:]]]
+    settled = [level.selectExpr("*", "0D AS dependency") for level in levels[-1:]]
     for level in reversed(levels[:-1]):
-        settled.append(settle(level, settled[-1]))
-    visits = reduce(DataFrame.union, settled).groupBy(*NODE, "mass")
-    credits = materialize(visits.agg(F.expr("sum(share * dependency) AS credit"), F.expr("sum(share) AS reached")))
-    return _balanced(credits, levels, sources) if sampled and levels else credits
+        settled.insert(0, settle(level, settled[0]))
+        release(level)
+    sums = (level.selectExpr(*NODE, "mass", "share * dependency", "share", f"share * {n}") for n, level in enumerate(settled))
+    return reduce(DataFrame.union, sums, start.selectExpr(*NODE, "mass", "0D", "share", "0D")).toDF(*NODE, "mass", *SUMS)
 
 
 def _fold_trees(links: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -177,25 +181,40 @@ def _fold_trees(links: DataFrame) -> tuple[DataFrame, DataFrame]:
         return keep(reduce(DataFrame.union, folded, core).join(homes, NODE)), keep(links)
 
 
-def _credits(links: DataFrame, nodes: DataFrame, batches: list[DataFrame], sampled: bool = False) -> DataFrame:
-    """Per node, the `credit` from all batches of sources and the `size` of its component."""
-    ends = lookup_join(links.select(*NODE, "neighbor"), nodes.toDF(*NEIGHBOR, "neighbor_mass"), NEIGHBOR)
-    follow = follower(materialize(ends))
-    credits = reduce(DataFrame.union, (_dependencies(follow, batch, sampled) for batch in batches))
-    return credits.groupBy(*NODE).agg(F.expr("sum(credit) AS credit"), F.expr("round(sum(reached)) AS size"))
-
+def _totals(links: DataFrame, nodes: DataFrame, sources: DataFrame, states_per_batch: int, links_per_task: int) -> DataFrame:
+    """Per node, its `SUMS` over all sources and the `size` of its component.
 
-def _exact_credits(links: DataFrame, nodes: DataFrame, states_per_batch: int) -> DataFrame:
-    """`_credits` from every source. Each leaves a state per node that it reaches, so it is kept inside its block."""
+    Networks with more links than fit in a task are searched in batches of sources, each freed before the next.
+    """
+    with scratch(links.sparkSession) as keep:
+        ends = materialize(lookup_join(links.select(*NODE, "neighbor"), nodes.toDF(*NEIGHBOR, "neighbor_mass"), NEIGHBOR))
+        parts = {"n_links": ends, "n_nodes": nodes, "n_sources": sources}
+        tagged = reduce(DataFrame.union, (part.selectExpr("network", f"'{name}' AS part") for name, part in parts.items()))
+        large = F.col("n_links") > links_per_task
+        sizes, found = materialize_measured(
+            tagged.groupBy("network").agg(*(F.expr(f"count_if(part = '{name}') AS {name}") for name in parts)),
+            states=F.sum(F.when(large, F.expr("double(n_nodes) * n_sources"))),
+        )
+        totals = materialize(_added_up(dependencies_in_tasks(ends, sources, sizes.where(~large))))
+        if batches := math.ceil((found["states"] or 0) / states_per_batch):
+            follow, waiting = follower(ends), materialize(lookup_join(sources, sizes.where(large), "network", "semi"))
+            for batch in range(batches):
+                with scratch(links.sparkSession) as carry_on:
+                    more = _dependencies(follow, waiting.where(F.pmod(F.xxhash64(*NODE), batches) == batch))
+                    totals, earlier = carry_on(_added_up(totals.union(more))), totals
+                release(earlier)
+        return keep(totals).withColumn("size", F.round("reached"))
+
+
+def _exact_credits(links: DataFrame, nodes: DataFrame, totals: Totals, states_per_batch: int) -> DataFrame:
+    """The credits from every source. Each passes all nodes that it reaches, so it is kept inside its block."""
+    as_source = "*", "double(mass) AS share"
     if nodes.count() ** 2 <= min(states_per_batch, _STATES_WORTH_SPLITTING):
-        return _credits(links, nodes, [nodes.selectExpr("*", "double(mass) AS share")])
+        return totals(links, nodes, nodes.selectExpr(*as_source)).select(*NODE, "credit", "size")
     links, members = split_at_cut_nodes(links, nodes)
-    states = members.groupBy("network").count().selectExpr("coalesce(sum(pow(count, 2)), 1)").first()[0]
-    count = math.ceil(states / states_per_batch)
-    sources = members.selectExpr("*", "double(mass) AS share", f"pmod(xxhash64(network, node), {count}) AS batch")
-    inside = _credits(links, members, [sources.where(F.col("batch") == batch) for batch in range(count)])
+    inside = totals(links, members, members.selectExpr(*as_source))
     # A cut node also carries every path from what lies beyond one of its blocks to what lies beyond another.
-    branches = inside.join(members, NODE).selectExpr("network.network", "node", "credit", "size", "size - mass AS far")
+    branches = inside.selectExpr("network.network", "node", "credit", "size", "size - mass AS far")
     total = "sum(credit) + pow(sum(far), 2) - sum(pow(far, 2)) AS credit"
     # A tree that was folded into a single node lies in no block.
     alone = nodes.selectExpr(*NODE, "0D", "mass", "0D")
@@ -220,7 +239,11 @@ def _sampled_sources(homes: DataFrame, core: DataFrame, max_sources: int, seed:
 
 
 def betweenness(
-    links: DataFrame, max_sources: int | None = None, seed: int = SEED, states_per_batch: int = STATES_PER_BATCH
+    links: DataFrame,
+    max_sources: int | None = None,
+    seed: int = SEED,
+    states_per_batch: int = STATES_PER_BATCH,
+    links_per_task: int = LINKS_PER_TASK,
 ) -> DataFrame:
     """Per network and node, `betweenness`: its share of the shortest paths of all pairs of other nodes.
 
@@ -232,11 +255,13 @@ def betweenness(
     """
     nodes, core_links = _fold_trees(links)
     core = materialize(nodes.where("node = home").select(*NODE, "mass"))
+    totals = partial(_totals, states_per_batch=states_per_batch, links_per_task=links_per_task)
     if max_sources is None:
-        totals = _exact_credits(core_links, core, states_per_batch)
+        credits = _exact_credits(core_links, core, totals, states_per_batch)
     else:
-        totals = _credits(core_links, core, [_sampled_sources(nodes, core, max_sources, seed)], sampled=True)
-    at_home = lookup_join(nodes, materialize(totals.toDF("network", "home", "credit", "size")), ["network", "home"])
+        sources = _sampled_sources(nodes, core, max_sources, seed)
+        credits = _balanced(totals(core_links, core, sources), sources)
+    at_home = lookup_join(nodes, materialize(credits.toDF("network", "home", "credit", "size")), ["network", "home"])
     # The search saw each pair from both its ends. A node also carries the paths between its branches and out of them.
     total = "IF(node = home, credit / 2, 0) + (pow(mass - 1, 2) - squares) / 2 + (mass - 1) * (size - mass)"
     return at_home.selectExpr(*NODE, f"{total} AS betweenness")

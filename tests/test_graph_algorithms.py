@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from fourleaf.operators.graph import paths
 from fourleaf.operators.graph.communities import louvain_communities
 from fourleaf.operators.graph.components import connected_components
 from fourleaf.operators.graph.cuts import split_at_cut_nodes
@@ -14,7 +15,7 @@ from fourleaf.operators.graph.paths import betweenness, path_statistics
 from fourleaf.plans.graph import networks
 from fourleaf.sources.tables import small_table
 from fourleaf.workspace import concurrently, materialize, side_by_side
-from tests.support import assert_same_rows, run_together, stated_rows
+from tests.support import assert_same_rows, run_together, stated_rows, stored_files
 
 
 def adjacency(arcs):
@@ -161,20 +162,35 @@ def test_a_long_chain_is_one_component(cluster):
     assert_same_rows(found, [*expected, ("pair", 5, 5, 2), ("pair", 900, 5, 2)])
 
 
-def test_betweenness_of_odd_shapes_in_batches(cluster):
+def test_betweenness_of_odd_shapes_in_tasks_and_by_joins(cluster):
     shapes = {
         "star": [(0, leaf) for leaf in range(1, 30)] + [(40, 41)],
         "tree": [(node, node // 2) for node in range(1, 24)],
         "ring with a tree": [(node, node // 3) for node in range(1, 30)] + [(0, 40), (40, 41), (41, 42), (42, 0)],
         "kite": [(1, 2), (2, 1), (1, 3), (2, 4), (3, 4), (4, 5), (5, 6), (5, 7), (1, 8), (20, 21), (21, 22), (22, 20)],
     }
-    found = betweenness(links_of(cluster, **shapes), states_per_batch=50).collect()
+    found = betweenness(links_of(cluster, **shapes), states_per_batch=50, links_per_task=6).collect()
     assert_same_rows(
         found,
         [(name, *score) for name, edges in shapes.items() for score in plain_betweenness(unweighted(edges)).items()],
     )
 
 
+def test_large_networks_free_each_batch_and_small_ones_need_none(spark, monkeypatch):
+    def counting_files(follow, sources):
+        files.append(len(stored_files(spark) - before))
+        return by_joins(follow, sources)
+
+    wheel = [(0, spoke) for spoke in range(1, 13)] + list(pairwise([*range(1, 13), 1]))
+    links, by_joins, files = links_of(spark, wheel=wheel), paths._dependencies, []
+    monkeypatch.setattr(paths, "_dependencies", counting_files)
+    in_tasks = betweenness(links, max_sources=9).collect()
+    assert not files
+    before = stored_files(spark)
+    assert_same_rows(betweenness(links, max_sources=9, states_per_batch=40, links_per_task=0).collect(), in_tasks)
+    assert len(files) == 3 and files[2] <= files[1]
+
+
 def test_blocks_end_at_cut_nodes_and_weigh_what_lies_beyond(spark):
     # A ring of five and a triangle share node 3, and a bridge leads on to a square.
     links = links_of(spark, beads=pairwise([3, 4, 5, 1, 2, 3, 6, 7, 3, 7, 8, 9, 10, 11, 8]))
