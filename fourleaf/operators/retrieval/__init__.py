@@ -2,18 +2,51 @@
 
 Items have an `item` id and an `eligible` flag. Queries have a `query` id and a `restricted` flag,
 and a restricted query sees only the eligible items. Results are rows of (query, rank, item, score).
+
+Pairs never become rows: a task passes on only each query's best few, as `FINDINGS`.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourleaf.operators.ordering import top_k
 
 SCORE_DECIMALS = 9
+# A score that is this much below another is below it after rounding too.
+SCORE_SLACK = 10.0 ** (1 - SCORE_DECIMALS)
+# A task's matches, and per query a row without an item that tells how many items were `scored` for it.
+FINDINGS = "query bigint, item bigint, score double, scored bigint"
+
+
+def remoteness(scores: np.ndarray) -> np.ndarray:
+    """What matches are sorted by: it rises as the rounded score falls."""
+    return np.rint(scores * -(10.0**SCORE_DECIMALS))
+
+
+def findings(queries: np.ndarray, items: np.ndarray, scores: np.ndarray, scored: np.ndarray) -> pa.RecordBatch:
+    """`FINDINGS` from a row of items and scores per query. A score of minus infinity marks an empty place."""
+    rows, places = np.nonzero(scores > -np.inf)
+    only_counts = np.arange(len(rows) + len(queries)) >= len(rows)
+    matches = (pa.array(np.pad(values[rows, places], (0, len(queries))), mask=only_counts) for values in (items, scores))
+    columns = [np.concatenate([queries[rows], queries]).astype(np.int64), *matches, np.pad(scored, (len(rows), 0))]
+    return pa.record_batch(columns, names=["query", "item", "score", "scored"])
 
 
-def best_matches(scored: DataFrame, k: int) -> DataFrame:
+def best_matches(found: DataFrame, k: int) -> DataFrame:
     """Each query's `k` highest scores. Scores are compared rounded, and ties go to the lowest item."""
     # Spark's `round` goes through decimal text, which is too slow for every pair.
     order = [F.rint(F.col("score") * 10**SCORE_DECIMALS).desc(), "item"]
-    return top_k(scored, ["query"], order, k).select("query", "rank", "item", "score")
+    return top_k(found.where("item IS NOT NULL"), ["query"], order, k).select("query", "rank", "item", "score")
+
+
+def with_floor(queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Add the `floor` that a match must reach: the k-th score found so far, or null if there are fewer."""
+    floors = best_matches(found, k).where(F.col("rank") == k).selectExpr("query", "score AS floor")
+    return queries.join(floors, "query", "left")
+
+
+def effort(found: DataFrame) -> DataFrame:
+    """How many items were `scored` for each query, wholly or in part."""
+    return found.groupBy("query").agg(F.sum("scored").alias("scored"))

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourleaf.operators.joins import lookup_join
-from fourleaf.operators.retrieval.blocks import best_items
+from fourleaf.operators.retrieval import best_matches, effort, with_floor
+from fourleaf.operators.retrieval.max_score import posting_searcher
+from fourleaf.operators.retrieval.shards import ITEMS_PER_SHARD, search_shards, shard_copies
+from fourleaf.operators.sizing import broadcast_if_it_fits, shuffle_partitions
 from fourleaf.workspace import materialize, materialize_measured
 
 # The usual BM25 constants, and the share of the mean idf that a negative idf is replaced by.
@@ -23,6 +23,7 @@ COMMON_TERM_SHARE = 0.25
 
 # Splitting at every single blank keeps empty tokens.
 _TOKENS = "split(lower(text), ' ')"
+_ONE_SHARD_IN_SCOUTS = 8
 
 
 def _postings(documents: DataFrame) -> DataFrame:
@@ -33,47 +34,32 @@ def _postings(documents: DataFrame) -> DataFrame:
     return (
         documents.withColumn("tokens", F.sort_array("tokens"))
         .withColumn("ends", F.expr(run_ends))
-        .selectExpr("item", "bigint(size(tokens)) AS doc_length", f"inline({runs})")
+        .selectExpr("item", "eligible", "bigint(size(tokens)) AS doc_length", f"inline({runs})")
     )
 
 
-def _by_term(lists: pa.Array, terms: pa.Array, vocabulary: pa.Array) -> list[np.ndarray]:
-    """For each term of the vocabulary, two rows: which of the `lists` have it among their `terms`, and how often."""
-    term = pc.index_in(terms, vocabulary)
-    holder = pc.list_parent_indices(lists).filter(term.is_valid()).to_numpy()
-    pairs, counts = np.unique(term.drop_null().to_numpy().astype(np.int64) * len(lists) + holder, return_counts=True)
-    starts = pairs.searchsorted(np.arange(1, len(vocabulary)) * len(lists))
-    return np.split(np.stack([pairs % len(lists), counts]), starts, axis=1)
+def _distinct_searches(queries: DataFrame) -> DataFrame:
+    return materialize(queries.groupBy("text", "restricted").agg(F.min("query").alias("query")))
 
 
-def _bm25_scorer(queries: pa.Table, mean_length: float) -> Callable[[pa.RecordBatch], np.ndarray]:
-    """A block scorer that adds up, term by term, only the pairs of a query and an item that both have the term."""
-    lists = queries["terms"].combine_chunks()
-    terms, idfs = lists.flatten().flatten()
-    vocabulary = terms.unique().sort()
-    asked, idfs = _by_term(lists, terms, vocabulary), idfs.take(pc.index_in(vocabulary, terms)).to_numpy()
-
-    def score(items: pa.RecordBatch) -> np.ndarray:
-        scores, tokens = np.zeros((len(queries), len(items))), items["tokens"]
-        damping = K1 * (1 - B + B * pc.list_value_length(tokens).to_numpy() / mean_length)
-        for idf, (askers, repeats), (holders, tf) in zip(idfs, asked, _by_term(tokens, tokens.flatten(), vocabulary)):
-            if len(holders):
-                scores[askers[:, None], holders] += np.outer(idf * repeats, tf * (K1 + 1) / (tf + damping[holders]))
-        return scores
-
-    return score
+def _for_all_askers(queries: DataFrame, distinct: DataFrame, results: DataFrame) -> DataFrame:
+    """The results of the distinct searches, for every query that made one of them."""
+    search, renamed = ["text", "restricted"], {"query": "first"}
+    askers = lookup_join(queries.select("query", *search), distinct.withColumnsRenamed(renamed), search)
+    return lookup_join(askers.drop(*search), materialize(results.withColumnsRenamed(renamed)), "first").drop("first")
 
 
 @dataclass(frozen=True)
 class Bm25Index:
-    """Tokenised `documents`, and `terms` with their `doc_freq` and `idf`."""
+    """Tokenised `documents` in so many `shards`, and `terms` with their `doc_freq` and `idf`."""
 
     documents: DataFrame
     terms: DataFrame
     mean_length: float
+    shards: int
 
     @classmethod
-    def build(cls, items: DataFrame) -> Bm25Index:
+    def build(cls, items: DataFrame, items_per_shard: int = ITEMS_PER_SHARD) -> Bm25Index:
         """Index rows of (item, eligible, text)."""
         documents, corpus = materialize_measured(
             items.selectExpr("item", "eligible", f"{_TOKENS} AS tokens"),
@@ -86,27 +72,58 @@ class Bm25Index:
             counts.selectExpr("term", "count AS doc_freq", f"{rarity} AS idf"), mean_idf=F.avg("idf")
         )
         idf = F.when(F.col("idf") < 0, COMMON_TERM_SHARE * (vocabulary["mean_idf"] or 0.0)).otherwise(F.col("idf"))
-        return cls(documents, terms.withColumn("idf", idf), corpus["mean_length"] or 1.0)
+        shards = max(math.ceil(corpus["size"] / items_per_shard), 1)
+        return cls(documents, terms.withColumn("idf", idf), corpus["mean_length"] or 1.0, shards)
 
     def entries(self) -> DataFrame:
         """The inverted index: (term, item, tf, doc_length, doc_freq, idf)."""
         entries = lookup_join(_postings(self.documents), self.terms, "term")
         return entries.select("term", "item", "tf", "doc_length", "doc_freq", "idf")
 
-    def search(self, queries: DataFrame, k: int, **limits: int) -> DataFrame:
-        """The best `k` items for each row of (query, restricted, text); items that match no term score 0.
+    @cached_property
+    def lists(self) -> DataFrame:
+        """Per `shard` and `term`, the `postings` in item order, each with the `impact` that it has on a score.
 
-        Each distinct search is scored once. `limits` are the sizes of blocks and shards in `best_items`.
+        No list is longer than a shard, however common its term. That of the null term holds the shard's items.
         """
-        search = ["text", "restricted"]
-        distinct = materialize(queries.groupBy(*search).agg(F.min("query").alias("query")))
-        weights = (
-            lookup_join(distinct.selectExpr("query", f"explode({_TOKENS}) AS term"), self.terms, "term")
-            .groupBy("query")
-            .agg(F.expr("sort_array(collect_list(struct(term, idf))) AS terms"))
+        saturated = f"tf * {K1 + 1}D / (tf + {K1}D * ({1 - B}D + {B}D * doc_length / {self.mean_length}D))"
+        postings = _postings(self.documents).selectExpr("term", "item", "eligible", f"{saturated} AS impact")
+        listed = (
+            postings.union(self.documents.selectExpr("NULL", "item", "eligible", "0D"))
+            .groupBy(F.pmod(F.xxhash64("item"), self.shards).alias("shard"), "term")
+            .agg(F.expr("sort_array(collect_list(struct(item, eligible, impact))) AS postings"))
         )
-        weighted = distinct.select("query", "restricted").join(weights, "query", "left")
-        scorer = partial(_bm25_scorer, mean_length=self.mean_length)
-        matches = best_items(weighted, self.documents, scorer, k, **limits).withColumnRenamed("query", "first")
-        askers = lookup_join(queries.select("query", *search), distinct.withColumnRenamed("query", "first"), search)
-        return lookup_join(askers.drop(*search), materialize(matches), "first").drop("first")
+        weighted = "transform(postings, p -> struct(p.item, p.eligible, p.impact * coalesce(idf, 0) AS impact))"
+        with_idf = listed.join(broadcast_if_it_fits(self.terms), "term", "left")
+        return materialize(with_idf.selectExpr("shard", "term", f"{weighted} AS postings"))
+
+    def _findings(self, distinct: DataFrame, k: int) -> DataFrame:
+        """Only the lists of terms that are asked for are moved. A few shards go first, to set a floor for the rest."""
+        queries, count = distinct.selectExpr("query", "restricted", f"{_TOKENS} AS tokens"), distinct.count()
+        asked = queries.selectExpr("explode(array_append(tokens, NULL)) AS asked").distinct()
+        lists = self.lists.join(asked, F.expr("term <=> asked"), "semi")
+
+        def visit(visitors: DataFrame, shards: range) -> DataFrame:
+            copies = shard_copies(F.lit(count), F.lit(count * len(shards)), shuffle_partitions(lists))
+            visits = visitors.withColumn("shard", F.expr(f"explode(sequence({shards[0]}L, {shards[-1]}L))"))
+            sides = lists.where(F.col("shard").between(shards[0], shards[-1])), visits
+            return search_shards(*(side.withColumn("copies", copies) for side in sides), partial(posting_searcher, k=k))
+
+        unbounded, scouts = queries.selectExpr("*", "double(NULL) AS floor"), self.shards // _ONE_SHARD_IN_SCOUTS
+        if not scouts:
+            return visit(unbounded, range(self.shards))
+        first = materialize(visit(unbounded, range(scouts)))
+        return first.union(visit(with_floor(queries, first, k), range(scouts, self.shards)))
+
+    def search(self, queries: DataFrame, k: int) -> DataFrame:
+        """The best `k` items for each row of (query, restricted, text); items that match no term score 0.
+
+        Each distinct search is made once, and scores only the items that `max_score` cannot rule out.
+        """
+        distinct = _distinct_searches(queries.dropna(subset="text"))
+        return _for_all_askers(queries, distinct, best_matches(self._findings(distinct, k), k))
+
+    def effort(self, queries: DataFrame, k: int) -> DataFrame:
+        """How many items `search` has `scored` for each query, wholly or in part."""
+        distinct = _distinct_searches(queries.dropna(subset="text"))
+        return _for_all_askers(queries, distinct, effort(self._findings(distinct, k)))

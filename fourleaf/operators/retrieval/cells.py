@@ -1,23 +1,33 @@
-"""Approximate nearest neighbours: items are clustered into cells, and a query visits only nearby cells."""
+"""Nearest neighbours through cells: items are clustered, and a query visits only some of the clusters.
+
+The approximate search visits the nearest cells. The exact one is a branch and bound: all items of a cell lie within
+an angle, its radius, of its centroid, which bounds their cosine with any query. The nearest cells give the query k
+matches, and it then visits just those cells whose bound reaches the worst of them.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fourleaf.functions.vectors import constant
 from fourleaf.operators.joins import lookup_join
 from fourleaf.operators.ordering import top_k
-from fourleaf.operators.retrieval.blocks import ITEMS_PER_SHARD, QUERIES_PER_BLOCK, match_blocks
-from fourleaf.operators.retrieval.cosine import ITEM_COLUMNS, QUERY_COLUMNS, cosine_scorer, nearest_items, unit_vectors
+from fourleaf.operators.retrieval import SCORE_SLACK, best_matches, with_floor
+from fourleaf.operators.retrieval.cosine import ITEM_COLUMNS, QUERY_COLUMNS, Leaders, scan_items, unit_vectors
+from fourleaf.operators.retrieval.shards import ITEMS_PER_SHARD, QUERIES_PER_BLOCK, search_shards, shard_copies
+from fourleaf.operators.sizing import shuffle_partitions
 from fourleaf.operators.splits import SEED, uniform_draw
 from fourleaf.workspace import materialize
 
@@ -27,6 +37,11 @@ TRAINING_ITEMS_PER_CELL = 256
 
 _KMEANS_TOLERANCE = 0.01
 _VECTORS_AT_ONCE = 256
+# More than rounding can take from an angle that is computed from its cosine.
+_ANGLE_SLACK = 1e-6
+
+# From a few queries to a row each that marks the cells to visit.
+CellChoice = Callable[[pa.RecordBatch], np.ndarray]
 
 
 def _centroids(items: DataFrame, size: int, training_items_per_cell: int, seed: int) -> np.ndarray:
@@ -48,42 +63,131 @@ def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(at, _VECTORS_AT_ONCE) for batch in batches for at in range(0, len(batch), _VECTORS_AT_ONCE))
 
 
-def _routes(queries: pa.RecordBatch, centroids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each query's cells from the nearest on, the items open to it in each, and those in all before."""
+def _angles(rows: pa.RecordBatch, centroids: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(centroids, axis=1).clip(min=np.finfo(float).tiny)
+    return np.arccos((unit_vectors(rows) @ centroids.T / lengths).clip(-1, 1))
+
+
+def _kinds(queries: pa.RecordBatch) -> np.ndarray:
+    return np.asarray(queries["restricted"]).astype(int)
+
+
+def _seen_before(queries: pa.RecordBatch, centroids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each query and cell, the number of items open to it in all nearer cells."""
     route = _remoteness(queries, centroids).argsort(axis=1)
-    on_offer = np.take_along_axis(sizes[np.asarray(queries["restricted"]).astype(int)], route, axis=1)
-    return route, on_offer, on_offer.cumsum(axis=1) - on_offer
+    on_offer = np.take_along_axis(sizes[_kinds(queries)], route, axis=1)
+    seen = np.empty_like(on_offer)
+    np.put_along_axis(seen, route, on_offer.cumsum(axis=1) - on_offer, axis=1)
+    return seen
+
+
+def _groups(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = keys.argsort(kind="stable")
+    distinct, firsts = np.unique(keys[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, firsts[1:]))
+
+
+def _cell_searcher(shard: pa.Table, k: int) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    members = {cell: shard.take(rows) for cell, rows in _groups(np.asarray(shard["cell"]))}
+
+    def answer(visits: pa.RecordBatch) -> pa.RecordBatch:
+        leaders, visitors = Leaders(visits, k), np.asarray(pc.list_parent_indices(visits["cells"]))
+        for cell, stops in _groups(np.asarray(visits["cells"].flatten())):
+            if cell in members:
+                leaders.compare(members[cell], visitors[stops])
+        return leaders.findings()
+
+    return answer
+
+
+def _visits(queries: DataFrame, choose: CellChoice, sizes: np.ndarray, items_per_shard: int) -> DataFrame:
+    """A row per query and `shard`, with the chosen `cells` that have items there."""
+    ends = sizes[0].cumsum()
+    first_shards, last_shards = (ends - sizes[0]) // items_per_shard, (ends - 1) // items_per_shard
+    spans = [np.arange(first, last + 1) for first, last in zip(first_shards, last_shards)]
+    shards, cells = np.concatenate(spans), np.repeat(np.arange(len(spans)), list(map(len, spans)))
+
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            rows, parts = np.nonzero((choose(batch) & (sizes[_kinds(batch)] > 0))[:, cells])
+            firsts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(shards[parts], prepend=-1))
+            visits = batch.select(QUERY_COLUMNS).take(rows[firsts]).append_column("shard", shards[parts[firsts]])
+            yield visits.append_column("cells", pa.ListArray.from_arrays(np.append(firsts, len(rows)), cells[parts]))
+
+    return queries.mapInArrow(plan, queries.selectExpr(*QUERY_COLUMNS, "0L AS shard", "array(0L, NULL) AS cells").schema)
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """`items` with their `cell`, the cells' `centroids`, and `sizes`: all and eligible items per cell."""
+    """`items` with their `cell`, and per cell its centroid, size and radius; those two for all and for eligible items.
+
+    The cells fill shards of about `items_per_shard` one after another, and a crowded cell fills several.
+    """
 
     items: DataFrame
     centroids: np.ndarray
     sizes: np.ndarray
+    radii: np.ndarray
+    items_per_shard: int = ITEMS_PER_SHARD
 
     @classmethod
     def build(
-        cls, items: DataFrame, training_items_per_cell: int = TRAINING_ITEMS_PER_CELL, seed: int = SEED
+        cls,
+        items: DataFrame,
+        training_items_per_cell: int = TRAINING_ITEMS_PER_CELL,
+        seed: int = SEED,
+        items_per_shard: int = ITEMS_PER_SHARD,
     ) -> CellIndex:
         """Learn about sqrt(n) cells by k-means on a sample, and file every item under its nearest."""
         items = items.select(*ITEM_COLUMNS)
         size = items.count()
-        with_cell = items.withColumn("cell", F.lit(0).cast("long"))
+        with_cell = items.selectExpr("*", "0L AS cell", "0D AS angle")
         if not size:
-            return cls(with_cell, np.empty((0, 0)), np.empty((2, 0)))
+            return cls(with_cell, np.empty((0, 0)), *np.empty((2, 2, 0)))
         centroids = _centroids(items, size, training_items_per_cell, seed)
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in _slices(batches):
-                yield batch.append_column("cell", _remoteness(batch, centroids).argmin(axis=1))
+                cells = _remoteness(batch, centroids).argmin(axis=1)
+                angles = _angles(batch, centroids[cells]).diagonal()
+                yield batch.append_column("cell", cells).append_column("angle", angles + _ANGLE_SLACK)
 
         filed = materialize(items.mapInArrow(assign, with_cell.schema))
-        sizes = np.zeros((2, len(centroids)), np.int64)
-        for cell, *counts in filed.groupBy("cell").agg(F.count("*"), F.count_if("eligible")).take(len(centroids)):
-            sizes[:, cell] = counts
-        return cls(filed, centroids, sizes)
+        measures = "count(*)", "count_if(eligible)", "max(angle)", "max(IF(eligible, angle, 0))"
+        figures = np.zeros((len(measures), len(centroids)))
+        for cell, *measured in filed.groupBy("cell").agg(*map(F.expr, measures)).take(len(centroids)):
+            figures[:, cell] = measured
+        return cls(filed, centroids, figures[:2].astype(np.int64), figures[2:], items_per_shard)
+
+    def _visit(self, queries: DataFrame, choose: CellChoice, k: int) -> DataFrame:
+        if not len(self.centroids):
+            return scan_items(queries.limit(0).toArrow(), self.items, k)
+        visits = materialize(_visits(queries, choose, self.sizes, self.items_per_shard))
+        copies = shard_copies(F.count("*"), F.lit(visits.count()), shuffle_partitions(visits))
+        visited = materialize(visits.groupBy("shard").agg(copies.alias("copies")))
+        end, size = (
+            F.get(constant(counts.tolist(), "array<bigint>"), F.col("cell").cast("int"))
+            for counts in (self.sizes[0].cumsum(), self.sizes[0])
+        )
+        shard = F.floor((end - 1 - F.pmod(F.xxhash64("item"), size)) / self.items_per_shard)
+        sides = self.items.drop("angle").withColumn("shard", shard), visits
+        return search_shards(*(lookup_join(side, visited, "shard") for side in sides), partial(_cell_searcher, k=k))
+
+    def _nearest_cells(self, wanted: np.ndarray) -> CellChoice:
+        """Cells from the nearest on, until an open or a restricted query has seen so many items."""
+        centroids, sizes = self.centroids, self.sizes
+        return lambda queries: _seen_before(queries, centroids, sizes) < wanted[_kinds(queries), None]
+
+    def exact_findings(self, queries: DataFrame, k: int) -> DataFrame:
+        """Findings that hold the best `k` items of every query."""
+        queries, centroids, radii = queries.select(*QUERY_COLUMNS), self.centroids, self.radii
+
+        def within_reach(batch: pa.RecordBatch) -> np.ndarray:
+            bounds = np.cos((_angles(batch, centroids) - radii[_kinds(batch)]).clip(min=0))
+            return bounds + SCORE_SLACK >= np.asarray(batch["floor"].fill_null(-np.inf))[:, None]
+
+        nearby = self._visit(queries, self._nearest_cells(np.full(2, k)), k)
+        return self._visit(with_floor(queries, nearby, k), within_reach, k)
 
     def items_to_see(self, queries: DataFrame, k: int, recall: float, audited: int) -> np.ndarray:
         """How many items an open and a restricted query must see to find the share `recall` of its true best.
@@ -93,15 +197,12 @@ class CellIndex:
         sample = materialize(
             top_k(queries.select(*QUERY_COLUMNS), ["restricted"], [F.xxhash64("query")], audited).drop("rank")
         )
-        homes = lookup_join(
-            self.items.select("item", "cell"), materialize(nearest_items(sample, self.items, k)), "item"
-        )
+        best = materialize(best_matches(scan_items(sample.toArrow(), self.items, k), k))
+        homes = lookup_join(self.items.select("item", "cell"), best, "item")
         truths, passed = homes.join(sample, "query").toArrow(), ([], [])
         for batch in _slices(truths.to_batches()):
-            route, _, seen_before = _routes(batch, self.centroids, self.sizes)
-            for kind, seen in zip(
-                batch["restricted"].to_pylist(), seen_before[route == np.asarray(batch["cell"])[:, None]]
-            ):
+            seen_before = _seen_before(batch, self.centroids, self.sizes)[range(len(batch)), np.asarray(batch["cell"])]
+            for kind, seen in zip(_kinds(batch), seen_before):
                 passed[kind].append(seen)
         return np.array([max(np.quantile(seen or [0], recall, method="higher") + 1, k) for seen in passed])
 
@@ -110,23 +211,22 @@ class CellIndex:
 
         A query visits cells from the nearest on until it has seen `items_to_see` of the items open to it.
         """
-        centroids, sizes = self.centroids, self.sizes
-        if not len(centroids):
-            return nearest_items(queries, self.items, k)
-        wanted = self.items_to_see(queries, k, recall, audited)
-
-        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _slices(batches):
-                route, on_offer, seen_before = _routes(batch, centroids, sizes)
-                enough = wanted[np.asarray(batch["restricted"]).astype(int), None]
-                rows, stops = np.nonzero((seen_before < enough) & (on_offer > 0))
-                yield batch.take(rows).append_column("cell", route[rows, stops])
-
-        queries = queries.select(*QUERY_COLUMNS)
-        visits = materialize(queries.mapInArrow(visit, queries.withColumn("cell", F.lit(0).cast("long")).schema))
-        # A crowded or popular cell is split into shards and blocks, so every group stays bounded.
-        shards = F.get(F.lit(np.ceil(sizes[0] / ITEMS_PER_SHARD).astype(np.int32)), F.col("cell").cast("int"))
-        splits = visits.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {QUERIES_PER_BLOCK})) AS blocks"))
-        splits = splits.withColumn("shards", shards)
-        sides = (lookup_join(side, splits, "cell") for side in (visits, self.items))
-        return match_blocks(*sides, cosine_scorer, k, ["cell"])
+        choose = self._nearest_cells(self.items_to_see(queries, k, recall, audited))
+        return best_matches(self._visit(queries.select(*QUERY_COLUMNS), choose, k), k)
+
+
+def nearest_items(
+    queries: DataFrame,
+    items: DataFrame,
+    k: int,
+    index: Callable[[DataFrame], CellIndex] = CellIndex.build,
+    queries_per_block: int = QUERIES_PER_BLOCK,
+) -> DataFrame:
+    """Exactly the `k` most similar items of every query.
+
+    One block of queries is sent to the items where they lie, which costs less than any index. More queries
+    search the cells that `index` gives for the items.
+    """
+    block = queries.select(*QUERY_COLUMNS).limit(queries_per_block + 1).toArrow()
+    fits = len(block) <= queries_per_block
+    return best_matches(scan_items(block, items, k) if fits else index(items).exact_findings(queries, k), k)

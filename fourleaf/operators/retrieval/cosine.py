@@ -1,19 +1,21 @@
-"""Exact nearest neighbours by cosine similarity. Queries and items have a non-zero `vector`."""
+"""Nearest neighbours by cosine similarity, for one block of queries. Queries and items have a non-zero `vector`."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fourleaf.operators.batches import as_matrix
-from fourleaf.operators.retrieval.blocks import best_items
+from fourleaf.operators.retrieval import FINDINGS, findings, remoteness
 
 QUERY_COLUMNS = ("query", "restricted", "vector")
 ITEM_COLUMNS = ("item", "eligible", "vector")
 
+_ITEMS_PER_PRODUCT = 2_000
+
 
 def unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The rows' vectors, scaled to length 1."""
@@ -21,12 +23,49 @@ def unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def cosine_scorer(queries: pa.Table) -> Callable[[pa.RecordBatch], np.ndarray]:
-    """A block scorer that multiplies two matrices."""
-    directions = unit_vectors(queries)
-    return lambda items: directions @ unit_vectors(items).T
+def _nearest_columns(distance: np.ndarray, k: int) -> np.ndarray:
+    """Exactly `k` columns per row, the first of those that tie, so even a batch of copies yields no more."""
+    limit = np.partition(distance, k - 1, axis=1)[:, k - 1 : k]
+    closer, tied = distance < limit, distance == limit
+    tied &= tied.cumsum(axis=1, dtype=np.int32) <= k - closer.sum(axis=1, keepdims=True)
+    return np.nonzero(closer | tied)[1].reshape(-1, k)
+
+
+class Leaders:
+    """For a block of queries, the best `k` of the items that they have been compared with so far."""
+
+    def __init__(self, queries: pa.Table | pa.RecordBatch, k: int):
+        self._ids, self._restricted = np.asarray(queries["query"]), np.asarray(queries["restricted"])
+        self._directions, self._k = unit_vectors(queries), k
+        self._items, self._scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -np.inf)
+        self._scored = np.zeros(len(queries), np.int64)
+
+    def compare(self, offered: pa.Table | pa.RecordBatch, rows: np.ndarray | slice = slice(None)) -> None:
+        """Score the items for the queries at these rows of the block."""
+        for start in range(0, len(offered), _ITEMS_PER_PRODUCT):
+            batch = offered.slice(start, _ITEMS_PER_PRODUCT).sort_by("item")
+            cosines = self._directions[rows] @ unit_vectors(batch).T
+            cosines[np.ix_(self._restricted[rows], ~np.asarray(batch["eligible"]))] = -np.inf
+            nearest = _nearest_columns(remoteness(cosines), min(self._k, len(batch)))
+            items = np.hstack([self._items[rows], np.asarray(batch["item"])[nearest]])
+            scores = np.hstack([self._scores[rows], np.take_along_axis(cosines, nearest, axis=1)])
+            kept = np.lexsort((items, remoteness(scores)))[:, : self._k]
+            self._items[rows], self._scores[rows] = (np.take_along_axis(each, kept, axis=1) for each in (items, scores))
+            self._scored[rows] += len(batch)
+
+    def findings(self) -> pa.RecordBatch:
+        """What the task passes on."""
+        return findings(self._ids, self._items, self._scores, self._scored)
+
+
+def scan_items(block: pa.Table, items: DataFrame, k: int) -> DataFrame:
+    """The findings of a block of queries that is sent to all items where they lie."""
 
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if len(block):
+            leaders = Leaders(block, k)
+            for batch in batches:
+                leaders.compare(batch)
+            yield leaders.findings()
 
-def nearest_items(queries: DataFrame, items: DataFrame, k: int, **limits: int) -> DataFrame:
-    """The `k` most similar items of every query. `limits` are the sizes of blocks and shards in `best_items`."""
-    return best_items(queries.select(*QUERY_COLUMNS), items.select(*ITEM_COLUMNS), cosine_scorer, k, **limits)
+    return items.select(*ITEM_COLUMNS).mapInArrow(scan, FINDINGS)

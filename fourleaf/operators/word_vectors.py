@@ -1,6 +1,7 @@
 """Running a pretrained word-vector model: a table of lower-case `token`, positive `weight` and `embedding`.
 
-The model is joined to the texts' words, so it may be of any size. Words that it does not know are left out.
+A text's words are its lower-cased runs of letters and decimal digits, and those that the model does not know are
+left out. The model may be of any size.
 """
 
 from __future__ import annotations
@@ -9,23 +10,29 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fourleaf.functions.vectors import dot
 from fourleaf.operators.batches import as_matrix
 from fourleaf.operators.joins import lookup_join
+from fourleaf.operators.sizing import fits_broadcast
+from fourleaf.workspace import materialize
 
-_WORD = r"[\p{L}\p{N}]+"
+_WORD = r"[\p{L}\p{Nd}]+"
+_COSINES_AT_ONCE = 4_000_000
+
+
+def _words(text: str) -> Column:
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
 
 
 def _known_words(texts: DataFrame, keys: Sequence[str], model: DataFrame) -> DataFrame:
     """A row per text and distinct known word, whose `weight` counts its repeats. Only words are shuffled by text."""
-    words = texts.repartition(*keys).select(
-        *keys, F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)).alias("token")
-    )
+    words = texts.repartition(*keys).select(*keys, F.explode(_words("text")).alias("token"))
     known = lookup_join(words.groupBy(*keys, "token").count(), model, "token")
     return known.select(*keys, "token", F.expr("weight * count AS weight"), "embedding")
 
@@ -43,31 +50,75 @@ def encode_texts(texts: DataFrame, keys: Sequence[str], model: DataFrame) -> Dat
     )
 
 
-def _late_interaction(wanted: pa.Array, offered: pa.Array) -> pa.Array:
-    def directions(words: pa.ListScalar) -> np.ndarray:
-        vectors = as_matrix(words.values.field("embedding"))
-        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-    def relevance(query: pa.ListScalar, document: pa.ListScalar) -> float | None:
-        if not query.is_valid or not document.is_valid:
-            return 0.0 if query.is_valid else None
-        return np.average(
-            (directions(query) @ directions(document).T).max(axis=1), weights=query.values.field("weight")
-        )
-
-    return pa.array(map(relevance, wanted, offered), pa.float64())
+def _token_ids(words: pa.Array, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For all known words in a column of lists, their row and their position in `tokens`."""
+    ids = pc.index_in(words.flatten(), tokens)
+    return pc.list_parent_indices(words).filter(ids.is_valid()).to_numpy(), ids.drop_null().to_numpy()
+
+
+def _closest(directions: np.ndarray, wanted: np.ndarray, offered: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """For each wanted word, its greatest cosine with a word of its own non-empty span of `offered`."""
+    lengths = spans[:, 1] - spans[:, 0]
+    firsts = lengths.cumsum() - lengths
+    partners = offered[np.repeat(spans[:, 0] - firsts, lengths) + np.arange(lengths.sum())]
+    is_partner = np.bincount(partners, minlength=len(directions)) > 0
+    distinct, rows = np.unique(wanted, return_inverse=True)
+    cosines = directions[distinct] @ directions[is_partner].T
+    return np.maximum.reduceat(cosines[np.repeat(rows, lengths), (is_partner.cumsum() - 1)[partners]], firsts)
+
+
+def _relevance_by_matrix(query: str, document: str, model: DataFrame) -> Column:
+    """The model is broadcast, and a batch of pairs is scored from token ids."""
+    table = model.select("token", "weight", "embedding").toArrow()
+    if not len(table):
+        return F.lit(0.0)
+    vectors = as_matrix(table["embedding"])
+    parts = table["token"].combine_chunks(), np.asarray(table["weight"]), vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    shared = model.sparkSession.sparkContext.broadcast(parts)
+
+    @F.arrow_udf("double")
+    def relevance(query_words: pa.Array, document_words: pa.Array) -> pa.Array:
+        tokens, weights, directions = shared.value
+        (pairs, wanted), (holders, offered) = _token_ids(query_words, tokens), _token_ids(document_words, tokens)
+        spans, best = holders.searchsorted(pairs[:, None] + [0, 1]), np.zeros(len(wanted))
+        matched, step = np.flatnonzero(spans[:, 0] < spans[:, 1]), max(_COSINES_AT_ONCE // len(tokens), 1)
+        for first in range(0, len(matched), step):
+            part = matched[first : first + step]
+            best[part] = _closest(directions, wanted[part], offered, spans[part])
+        total, weight = (np.bincount(pairs, weights[wanted] * value, len(query_words)) for value in (best, 1))
+        return pa.array(total / np.where(weight > 0, weight, 1))
+
+    return relevance(_words(query), F.array_distinct(_words(document)))
+
+
+def _relevance_by_joins(texts: DataFrame, model: DataFrame) -> DataFrame:
+    """For distinct rows of (query, document). Vectors are joined to each distinct pair of words, not to the texts."""
+    texts = materialize(texts.withColumn("pair", F.monotonically_increasing_id()))
+    wanted, offered = (
+        materialize(_known_words(texts.selectExpr("pair", f"{side} AS text"), ["pair"], model).drop("embedding"))
+        for side in ("query", "document")
+    )
+    meetings = wanted.join(offered.selectExpr("pair", "token AS partner"), "pair")
+    couples = materialize(meetings.select("token", "partner").distinct())
+    described = lookup_join(couples, model.selectExpr("token", "embedding AS one"), "token")
+    described = lookup_join(described, model.selectExpr("token AS partner", "embedding AS other"), "partner", keys_like=couples)
+    one, other = F.col("one"), F.col("other")
+    cosine = dot(one, other) / F.sqrt(dot(one, one) * dot(other, other))
+    cosines = materialize(described.select(*couples.columns, cosine.alias("cosine")))
+    best = lookup_join(meetings, cosines, couples.columns).groupBy(*wanted.columns).agg(F.max("cosine").alias("cosine"))
+    means = best.groupBy("pair").agg(F.expr("sum(weight * cosine) / sum(weight) AS relevance"))
+    return materialize(texts.join(means, "pair").drop("pair"))
 
 
 def with_relevance(pairs: DataFrame, query: str, document: str, model: DataFrame) -> DataFrame:
     """Add `relevance`: over the query's words by weight, the mean cosine of the document's closest word.
 
-    (After Khattab and Zaharia, "ColBERT", 2020.) It is null if the model knows no word of the query, and else 0
-    if it knows none of the document. Each distinct text is looked up once.
+    (After Khattab and Zaharia, "ColBERT", 2020.) It is 0 if the model knows no word of one of the texts.
+    A model that fits a broadcast needs no shuffle.
     """
-    described = pairs
-    for side in (query, document):
-        words = _known_words(pairs.select(side, F.col(side).alias("text")).distinct(), [side], model).groupBy(side)
-        listed = F.sort_array(F.collect_list(F.struct("token", "weight", "embedding")))
-        described = lookup_join(described, words.agg(listed.alias(f"_{side}")), side, "left", keys_like=pairs)
-    relevance = F.arrow_udf(_late_interaction, "double")(f"_{query}", f"_{document}")
-    return described.select(*pairs.columns, relevance.alias("relevance"))
+    if fits_broadcast(model):
+        return pairs.withColumn("relevance", _relevance_by_matrix(query, document, model))
+    pairs, texts = materialize(pairs), [query, document]
+    scores = _relevance_by_joins(pairs.select(texts).distinct().toDF("query", "document"), model)
+    scored = lookup_join(pairs, scores.toDF(*texts, "relevance"), texts, "left")
+    return scored.select(*pairs.columns, F.coalesce("relevance", F.lit(0.0)).alias("relevance"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fourleaf.operators.joins import lookup_join
 from fourleaf.operators.ordering import top_k
+from fourleaf.operators.retrieval import SCORE_DECIMALS
 from fourleaf.plans.games.catalog import PLATFORMS, search_document, typed_catalog
 from fourleaf.plans.games.search import CANDIDATES, GameSearch, load_requests, load_search
 from fourleaf.workspace import materialize
@@ -57,15 +58,21 @@ def scored_candidates(search: GameSearch, requests: DataFrame, scorer: Scorer |
 
 
 def _ranked(candidates: DataFrame, k: int) -> DataFrame:
-    ranked = top_k(candidates, ["request_id"], [F.desc("score"), "fused_rank"], k)
-    return ranked.withColumn("score", F.round("score", 4))
+    return top_k(candidates, ["request_id"], [F.round("score", SCORE_DECIMALS).desc(), "fused_rank"], k)
 
 
 def pick_games(
     search: GameSearch, requests: DataFrame, scorer: Scorer | None = None, k: int = RECOMMENDATIONS
 ) -> DataFrame:
     """Each request's `k` best candidates that it does not name itself, with `rank` and catalog columns."""
-    return _ranked(scored_candidates(search, requests, scorer).where(f"NOT {_IS_NAMED}"), k)
+    picked = _ranked(scored_candidates(search, requests, scorer).where(f"NOT {_IS_NAMED}"), k)
+    return picked.withColumn("score", F.round("score", 4))
+
+
+def picks_for_everyone(search: GameSearch, requests: DataFrame, scorer: Scorer | None = None) -> DataFrame:
+    """`pick_games` with each request's `status`. A request without a game gets one row with rank 0."""
+    picked = pick_games(search, requests, scorer)
+    return requests.select("request_id", "status").join(picked, "request_id", "left").fillna({"rank": 0})
 
 
 def recommend(
@@ -75,11 +82,8 @@ def recommend(
 
     `page_url` is a pattern with `%d` for the appid; it adds the column `store_page`.
     """
-    everyone = requests.select("request_id", "status").join(pick_games(search, requests, scorer), "request_id", "left")
-    shown = everyone.selectExpr(
-        "request_id",
-        "coalesce(rank, 0) AS rank",
-        *("status", "appid", "score", "name", "genres"),
+    shown = picks_for_everyone(search, requests, scorer).selectExpr(
+        *("request_id", "rank", "status", "appid", "score", "name", "genres"),
         f"slice(tags, 1, {SHOWN_TAGS}) AS tags",
         *("price", "release_date", *PLATFORMS),
     )

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fourleaf.functions.vectors import is_usable
+from fourleaf.operators.retrieval import best_matches, effort
 from fourleaf.operators.retrieval.bm25 import Bm25Index
-from fourleaf.operators.retrieval.cells import CellIndex
-from fourleaf.operators.retrieval.cosine import nearest_items
+from fourleaf.operators.retrieval.cells import CellIndex, nearest_items
 from fourleaf.operators.retrieval.fusion import fuse_ranks
 from fourleaf.operators.sizing import spread
 from fourleaf.plans.games import DIMENSIONS
@@ -21,6 +21,7 @@ from fourleaf.sources.tables import load_table
 from fourleaf.workspace import materialize, side_by_side
 
 CANDIDATES = 30
+SIMILAR_GAMES = 10
 
 _IS_FREE = "price <=> 0 AS eligible"
 
@@ -65,9 +66,12 @@ class GameSearch:
     def _cells(self) -> CellIndex:
         return CellIndex.build(self._vectors)
 
+    def _nearest(self, requests: DataFrame) -> DataFrame:
+        return nearest_items(_vector_queries(requests), self._vectors, self._candidates, lambda items: self._cells)
+
     def prepared(self) -> GameSearch:
         """Build the tables of a hybrid search now, so that they outlive the scratch space of later requests."""
-        side_by_side(self.games.sparkSession, lambda: self.keywords, lambda: self._vectors)
+        side_by_side(self.games.sparkSession, lambda: self.keywords.lists, lambda: self._cells)
         return self
 
     def by_keywords(self, requests: DataFrame) -> DataFrame:
@@ -76,7 +80,7 @@ class GameSearch:
 
     def by_vector(self, requests: DataFrame) -> DataFrame:
         """The games with the highest cosine `similarity`."""
-        return _as_games(nearest_items(_vector_queries(requests), self._vectors, self._candidates), "similarity")
+        return _as_games(self._nearest(requests), "similarity")
 
     def by_nearby_cells(self, requests: DataFrame) -> DataFrame:
         """Most of the games that `by_vector` finds, from a small part of the catalog."""
@@ -86,12 +90,33 @@ class GameSearch:
         """Both lists fused, cut to `keep` games, by default to the length of one list."""
         by_vector, by_keywords = side_by_side(
             requests.sparkSession,
-            lambda: nearest_items(_vector_queries(requests), self._vectors, self._candidates),
+            lambda: self._nearest(requests),
             lambda: self.keywords.search(_queries(requests), self._candidates),
         )
         fused = fuse_ranks(keep or self._candidates, vector_rank=by_vector, keyword_rank=by_keywords)
         return _as_games(fused, "fused_score")
 
+    def neighbors(self, k: int = SIMILAR_GAMES) -> DataFrame:
+        """For every game with a vector, the `k` other games with the highest cosine `similarity`."""
+        queries = self._vectors.selectExpr("item AS query", "false AS restricted", "vector")
+        matches = best_matches(self._cells.exact_findings(queries, k + 1).where("item <> query"), k)
+        return matches.toDF("appid", "rank", "similar_appid", "similarity")
+
+    def effort(self, requests: DataFrame) -> DataFrame:
+        """Per request that passes the guard, how many games the two indexes score to find its exact lists."""
+        by_keywords, by_vector = side_by_side(
+            requests.sparkSession,
+            lambda: self.keywords.effort(_queries(requests), self._candidates),
+            lambda: effort(self._cells.exact_findings(_vector_queries(requests), self._candidates)),
+        )
+        both = by_keywords.toDF("request_id", "keywords").join(by_vector.toDF("request_id", "vectors"), "request_id", "left")
+        return both.selectExpr(
+            "request_id",
+            f"{self.keywords.documents.count()}L AS n_games",
+            "keywords AS n_scored_by_keywords",
+            "coalesce(vectors, 0) AS n_scored_by_vector",
+        )
+
 
 def load_search(spark: SparkSession, data_dir: str) -> GameSearch:
     """A search over the games and vectors of a data folder."""
@@ -128,3 +153,13 @@ def vector_search_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
 def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 best games per request after fusing the vector and keyword lists."""
     return load_search(spark, data_dir).hybrid(load_requests(spark, data_dir))
+
+
+def similar_games(spark: SparkSession, data_dir: str, k: int = SIMILAR_GAMES) -> DataFrame:
+    """Every game's ten most similar games by cosine, exactly, for a shelf of 'more like this'."""
+    return load_search(spark, data_dir).neighbors(k)
+
+
+def search_effort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the catalog the exact searches score per request, to find the requests that are costly."""
+    return load_search(spark, data_dir).effort(load_requests(spark, data_dir))

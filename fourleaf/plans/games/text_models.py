@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from fourleaf.operators.joins import lookup_join
 from fourleaf.operators.word_vectors import encode_texts, with_relevance
 from fourleaf.plans.games.catalog import search_document, typed_catalog
-from fourleaf.plans.games.recommend import Scorer, rerank
-from fourleaf.plans.games.search import load_requests, load_search
+from fourleaf.plans.games.indexing import open_index, update_index
+from fourleaf.plans.games.recommend import Scorer, picks_for_everyone, rerank
+from fourleaf.plans.games.requests import parse_search_requests
+from fourleaf.plans.games.search import GameSearch, load_requests, load_search
+from fourleaf.sources.keyed_table import KeyedTable
 from fourleaf.sources.tables import load_table, load_tables
-from fourleaf.workspace import materialize
+from fourleaf.workspace import materialize, new_folder, side_by_side
 
 
 def embed_documents(games: DataFrame, model: DataFrame) -> DataFrame:
@@ -25,6 +28,12 @@ def as_vector_writes(embedded: DataFrame) -> DataFrame:
     return materialize(embedded.select("appid", F.localtimestamp().alias("embedded_at"), "embedding"))
 
 
+def index_new_games(index: KeyedTable, games: DataFrame, model: DataFrame, batches: int = 1) -> None:
+    """Encode the games that the index lacks, and only those, and add them to it."""
+    missing = games.join(index.stored_keys(), "appid", "anti")
+    update_index(index, games, as_vector_writes(embed_documents(missing, model)), batches)
+
+
 def embed_requests(parsed: DataFrame, model: DataFrame) -> DataFrame:
     """Set the `query_vector` of parsed requests, encoding each distinct search string once."""
     strings = parsed.selectExpr("search_string", "search_string AS text").distinct()
@@ -34,7 +43,7 @@ def embed_requests(parsed: DataFrame, model: DataFrame) -> DataFrame:
 
 def model_scorer(model: DataFrame) -> Scorer:
     """A re-ranker that matches each word of the search string with the closest word of the game's document."""
-    return lambda pairs: with_relevance(materialize(pairs), "search_string", "document", model)
+    return lambda pairs: with_relevance(pairs, "search_string", "document", model)
 
 
 def embed_game_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +55,19 @@ def rerank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All fused candidates, re-ordered by the pretrained text model's relevance of their document."""
     scorer = model_scorer(load_table(spark, data_dir, "text_model"))
     return rerank(load_search(spark, data_dir), load_requests(spark, data_dir), scorer)
+
+
+def embed_and_recommend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From text alone: encode games and requests, retrieve, re-rank with the text model and pick five games each.
+
+    The games' vectors are kept in the index in `out_dir`. Give the same one again, and only new games are encoded.
+    """
+    games, model = load_tables(spark, data_dir, "games", "text_model")
+    index = open_index(spark, out_dir or new_folder(spark, "text-index"))
+    _, requests = side_by_side(
+        spark,
+        lambda: index_new_games(index, games, model),
+        lambda: materialize(embed_requests(parse_search_requests(spark, data_dir), model)),
+    )
+    picks = picks_for_everyone(GameSearch(games, index.read()), requests, model_scorer(model))
+    return picks.select("request_id", "rank", "status", "appid", "name", "fused_rank", "score")

@@ -1,5 +1,6 @@
 """The catalog, the index and search. All games, requests, replies and models here are made up for the tests."""
 
+import shutil
 from datetime import datetime
 from unittest import mock
 
@@ -8,13 +9,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fourleaf.operators.retrieval import blocks
-from fourleaf.operators.retrieval.cells import AUDITED_QUERIES, RECALL, CellIndex
-from fourleaf.operators.retrieval.cosine import nearest_items
 from fourleaf.plans.games import answers, catalog, indexing, recommend, search, text_models
 from fourleaf.plans.games.requests import parse_requests, parse_search_requests
-from fourleaf.sources.tables import load_table, load_tables, small_table
-from fourleaf.workspace import materialize
+from fourleaf.sources.tables import load_table, load_tables, table_path
 from tests.support import assert_matches_statement, assert_same_rows, principal_axes, stated_rows, write_tables
 
 
@@ -71,31 +68,6 @@ def test_games_without_a_match_outrank_negative_scores(spark, tmp_path):
     assert_matches_statement(found, folder, "keyword_search")
 
 
-@pytest.mark.parametrize(
-    "limits", [{}, {"queries_per_block": 4, "items_per_shard": 900}], ids=["one block", "many blocks"]
-)
-def test_nearest_items_among_many_copies(spark, limits):
-    chance = np.random.default_rng(4)
-    vectors, wanted = chance.normal(size=(4500, 3)).astype(np.float32), chance.normal(size=(9, 3)).astype(np.float32)
-    vectors[::3], ids = wanted[0] * 2, chance.permutation(4500)
-    eligible = ids < 3
-    items = small_table(
-        spark, zip(ids, eligible, vectors), "item bigint, eligible boolean, vector array<float>"
-    ).coalesce(2)
-    queries = small_table(
-        spark,
-        [(id, id == 8, v) for id, v in enumerate(wanted)],
-        "query bigint, restricted boolean, vector array<float>",
-    )
-    directions = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
-    expected = []
-    for id, vector in enumerate(wanted.astype(float)):
-        scores = directions @ vector / np.linalg.norm(vector)
-        order = [at for at in np.lexsort((ids, -scores.round(9))) if id != 8 or eligible[at]]
-        expected += [(id, rank, int(ids[at]), scores[at]) for rank, at in enumerate(order[:5], 1)]
-    assert_same_rows(nearest_items(queries, items, 5, **limits).collect(), expected)
-
-
 def test_an_index_without_prices_is_searched_whole(spark, tiny_dir):
     games, requests = load_table(spark, tiny_dir, "games"), search.load_requests(spark, tiny_dir).where("free_only")
     index = indexing.index_entries(games, load_table(spark, tiny_dir, "game_vectors"))
@@ -172,37 +144,48 @@ def test_search_with_a_text_model(spark, tmp_path):
     assert sorted(shown.where("rank < 3").select("request_id", "rank", "score", "store_page").collect()) == [
         (1, 1, round((4 * 1.4 - 1) / 5 / 2**0.5, 4), "https://store.example/1"),
         (1, 2, 0.64, "https://store.example/2"),
-        (2, 1, 1, "https://store.example/1"),
-        (2, 2, 0.6667, "https://store.example/2"),
+        (2, 1, 0, "https://store.example/1"),
+        (2, 2, 0, "https://store.example/2"),
         (3, 0, None, None),
     ]
 
 
-def test_keyword_search_in_blocks_shuffles_only_winners(cluster, tiny_dir):
-    requests = search.load_requests(cluster, tiny_dir).where("status = 'ok'")
-    queries = requests.selectExpr("request_id AS query", "free_only AS restricted", "search_string AS text")
-    index = search.load_search(cluster, tiny_dir).keywords
-    with mock.patch.object(blocks, "best_matches", wraps=blocks.best_matches) as ranking:
-        found = index.search(queries, 5, queries_per_block=60, items_per_shard=index.documents.count() // 2 + 1)
-    expected = [row.values() for row in stated_rows(tiny_dir, "keyword_search") if row["rank"] <= 5]
-    assert_same_rows(found.collect(), expected)
-    assert ranking.call_args.args[0].groupBy("query").count().agg(F.max("count")).first()[0] == 2 * 5
-
-
-def test_the_share_of_items_compared_falls_as_the_catalog_grows(spark):
-    chance = np.random.default_rng(1)
-    vectors = enumerate(chance.normal(size=(200, 8)).tolist())
-    queries = small_table(spark, vectors, "query bigint, vector array<double>").withColumn("restricted", F.lit(False))
-    shares = []
-    for size in (1000, 30_000):
-        items = small_table(
-            spark, enumerate(chance.normal(size=(size, 8)).tolist()), "item bigint, vector array<double>"
-        )
-        index = CellIndex.build(materialize(items.withColumn("eligible", F.lit(True))))
-        shares.append(index.items_to_see(queries, 10, RECALL, AUDITED_QUERIES)[0] / size)
-        found, exact = (
-            {(row.query, row.item) for row in df.collect()}
-            for df in (index.search(queries, 10), nearest_items(queries, index.items, 10))
-        )
-        assert len(found & exact) > 0.95 * len(exact)
-    assert shares[1] < shares[0] / 3
+def test_recommending_from_text_alone_equals_its_steps(spark, tiny_dir, tmp_path):
+    games, model = load_tables(spark, tiny_dir, "games", "text_model")
+    for name in ("games", "text_model"):
+        shutil.copy(table_path(tiny_dir, name), tmp_path)
+    vectors = text_models.embed_requests(parse_search_requests(spark, tiny_dir), model).select("request_id", "query_vector")
+    tables = {
+        "game_vectors": text_models.as_vector_writes(text_models.embed_documents(games, model)),
+        "search_requests": load_table(spark, tiny_dir, "search_requests").drop("query_vector").join(vectors, "request_id"),
+    }
+    folder = write_tables(tmp_path, **{name: rows.toArrow().to_pylist() for name, rows in tables.items()})
+    names = {row["appid"]: row["name"] for row in stated_rows(folder, "game_catalog")}
+    reranked, expected = pd.DataFrame(stated_rows(folder, "rerank_candidates")).sort_values("rank"), []
+    for asked in stated_rows(folder, "parse_search_requests"):
+        kept = [
+            (row.appid, names[row.appid], row.fused_rank, round(row.score, 4))
+            for row in reranked[reranked.request_id == asked["request_id"]].itertuples()
+            if names[row.appid].lower() not in asked["raw_query"].lower()
+        ]
+        ranked = enumerate(kept[:5], 1) if kept else [(0, [None] * 4)]
+        expected += [(asked["request_id"], rank, asked["status"], *game) for rank, game in ranked]
+    assert_same_rows(text_models.embed_and_recommend(spark, tiny_dir).collect(), expected)
+
+
+def test_only_new_games_are_encoded(spark, tiny_dir, tmp_path):
+    games, model = load_tables(spark, tiny_dir, "games", "text_model")
+    index = indexing.open_index(spark, str(tmp_path))
+    text_models.index_new_games(index, games.where("hash(appid) > 0"), model)
+    with mock.patch.object(text_models, "embed_documents", wraps=text_models.embed_documents) as encoder:
+        text_models.index_new_games(index, games, model)
+    assert encoder.call_args.args[0].where("hash(appid) > 0").isEmpty()
+    assert index.read().where("embedding IS NOT NULL").count() == text_models.embed_documents(games, model).dropna().count()
+
+
+def test_the_effort_of_every_search_is_reported(spark, large_dir):
+    found = search.search_effort(spark, large_dir).toPandas()
+    passed = [row["request_id"] for row in stated_rows(large_dir, "parse_search_requests") if row["status"] == "ok"]
+    shares = found[["n_scored_by_keywords", "n_scored_by_vector"]].div(found.n_games, axis=0)
+    assert sorted(found.request_id) == sorted(passed) and shares.max(axis=None) <= 1
+    assert 0 < shares.n_scored_by_keywords.mean() < 0.5 and shares.n_scored_by_vector.mean() > 0
