@@ -7,11 +7,14 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fourleaf.llm.audit.orders import audit_filter_orders
+from fourleaf.llm.audit.signals import document_signals
 from fourleaf.llm.bpe.codec import build_lexicon, encode
 from fourleaf.llm.bpe.merges import read_byte_bpe
 from fourleaf.llm.embeddings.dedup import embedding_near_duplicates
 from fourleaf.llm.jaccard.join import jaccard_join
 from fourleaf.llm.language import fit_language_model, identify_languages
+from fourleaf.llm.lines.dedup import Repeats, drop_repeated_lines
 from fourleaf.llm.packing.pieces import token_pieces
 from fourleaf.llm.packing.placement import pack_pieces
 from fourleaf.llm.personal_data.detection import find_personal_data
@@ -21,6 +24,7 @@ from fourleaf.llm.sharding import assign_shards, stored_size
 from fourleaf.llm.token_counts import count_tokens, read_word_pieces
 from fourleaf.llm.vocabularies import tokenizer_file
 from fourleaf.llm.webpages.extraction import extract_main_text, fit_block_labeller
+from fourleaf.operators.joins import lookup_join
 from fourleaf.operators.sizing import spread
 from fourleaf.sources.tables import table_path
 from fourleaf.workspace import materialize
@@ -29,6 +33,15 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 PACKING_TOKENIZER = "word_bpe_49k.json"
 
+# When a document fails each audited filter: it is short, repetitive, shouting, marked up or a copy.
+AUDITED_FILTERS = {
+    "A": "n_words < 200",
+    "B": "100 * n_distinct_words < 50 * n_words",
+    "C": "100 * n_capitals > 2 * n_code_points",
+    "D": "n_markup_signs > 0",
+    "E": "is_copy",
+}
+
 
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `documents`, `pages` or `embeddings`."""
@@ -129,3 +142,20 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = load_corpus_table(spark, data_dir, "pages")
     extracted = extract_main_text(pages, fit_block_labeller(pages))
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's lines before, those lost to the newest of five or more holders, and a digest of the rest."""
+    repeats = Repeats(min_chars=40, min_documents=5, newest_first=True)
+    cleaned = drop_repeated_lines(load_corpus_table(spark, data_dir, "documents"), repeats)
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(ifnull(text, ''), 256) AS kept_sha256")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what the `AUDITED_FILTERS` remove in each of their orders, and how much of it is good or toxic."""
+    signals = document_signals(load_corpus_table(spark, data_dir, "documents"), ["source"])
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    verdicts = labels.groupBy("doc_id").agg(F.expr("any(quality = 1) AS good"), F.expr("any(toxic = 1) AS toxic"))
+    fails = {name: F.expr(condition) for name, condition in AUDITED_FILTERS.items()}
+    losses = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
+    return audit_filter_orders(lookup_join(signals, verdicts, "doc_id", "left"), fails, "source", losses, separator="")

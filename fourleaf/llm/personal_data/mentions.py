@@ -13,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fourleaf.llm.personal_data.spans import Excerpt, bound, covered_until, matches, with_excerpts
+from fourleaf.llm.frames import bound
+from fourleaf.llm.personal_data.spans import Excerpt, covered_until, matches, with_excerpts
 
 IDENTIFIER = "identifier"
 

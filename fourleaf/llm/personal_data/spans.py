@@ -12,17 +12,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fourleaf.functions.vectors import constant
+from fourleaf.llm.frames import bound
 
 Excerpt = Callable[[Column, Column], Column]
 
 _WIDE, _WIDTH = "UTF-32", 4
 
 
-def bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with the value computed once. Inside an array function Spark would compute it per element."""
-    return F.transform(F.array(value), use)[0]
-
-
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each element combined with all before it, in a logarithmic number of passes over the array."""
 

@@ -27,7 +27,8 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for working and result columns.
-CLASHING_NAMES = "id key node range place position size kind value start language result ids n_words score".split()
+CLASHING_NAMES = """id key node range place position size kind value start language result ids n_words score row window
+    document lines shard slot spans rejected_by sequence_id offset component_id lang_pred n_lines n_dropped""".split()
 
 
 def words_of(text):

@@ -47,7 +47,7 @@ def test_odd_rows(spark, model):
     assert all((row.lang_pred == "und") == (not any(map(str.isalpha, row.text or ""))) for row in rows)
     assert all(0 <= row.score <= 1 for row in rows)
     assert [row.lang_pred for row in rows if row.doc_id is None] == ["bb", "bb"]
-    assert_keeps_clashing_columns(rows, "score")
+    assert_keeps_clashing_columns(rows, "lang_pred", "score")
 
 
 def test_a_text_is_judged_without_the_rows_beside_it(spark):

@@ -92,7 +92,7 @@ def test_a_hot_length_repeated_rows_and_missing_lengths(cluster):
     found = placed.toPandas()
     assert len(found) == len(rows) and sorted(found.doc_id[found.sequence_id.isna()]) == [1, 2]
     assert_gapless(found.dropna(subset="sequence_id"), 16)
-    assert_keeps_clashing_columns(placed.collect())
+    assert_keeps_clashing_columns(placed.collect(), "sequence_id", "offset")
     assert pack_pieces(pieces.limit(0), 16).collect() == []
     with pytest.raises(ValueError, match="does not fit"):
         pack_pieces(pieces, 15)

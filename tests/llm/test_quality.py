@@ -63,7 +63,7 @@ def test_odd_rows_are_measured_and_keep_their_columns(spark):
     rows = judge_quality(docs, report=MEASURES).collect()
     assert len(rows) == len(ODD_TEXTS) + 2
     assert all({name: row[name] for name in MEASURES} == measured_by_hand(row.text) and row.rejected_by for row in rows)
-    assert_keeps_clashing_columns(rows, "n_words")
+    assert_keeps_clashing_columns(rows, "n_words", "rejected_by")
     assert keep_good_texts(documents(spark, [])).collect() == []
 
 

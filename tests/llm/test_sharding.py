@@ -33,7 +33,7 @@ def test_odd_rows(spark):
     placed = assign_shards(docs, F.xxhash64("text"), stored_size(), 40)
     assert placed.count() == docs.count()
     assert_balanced(placed.withColumn("size", stored_size()).toPandas(), 40)
-    assert_keeps_clashing_columns(placed.collect())
+    assert_keeps_clashing_columns(placed.collect(), "shard", "slot")
     assert assign_shards(docs.limit(0), F.xxhash64("text"), stored_size(), 40).collect() == []
 
 
