@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_VALUES_PER_SUM = 1 << 22
+
 
 def as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix of doubles, one row each."""
@@ -26,6 +28,27 @@ def sum_over_batches(
         total = sum((summand(as_matrix(batch[0])) for batch in batches if batch.num_rows), np.zeros(shape))
         yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
-    cells = df.select(arrays).mapInArrow(task_sum, "cell bigint, value double")
+    cells = df.select(arrays.alias("arrays")).mapInArrow(task_sum, "cell bigint, value double")
     totals = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
     return totals["value"].to_numpy().reshape(shape) if totals.num_rows else np.zeros(shape)
+
+
+def sum_over_tasks(df: DataFrame, summand: Callable[[Iterator[pa.RecordBatch]], np.ndarray], tasks: int) -> np.ndarray:
+    """Add up the long vectors that so many `tasks` make of their partitions, in the order of those.
+
+    The vectors are cut into stretches that are added side by side, so no task receives more than a few megabytes.
+    """
+
+    def in_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vector = summand(batches)
+        bounds = np.int32([*range(0, len(vector), max(_VALUES_PER_SUM // tasks, 1)), len(vector)])
+        yield pa.record_batch({"start": bounds[:-1], "values": pa.ListArray.from_arrays(bounds, np.float64(vector))})
+
+    def add(parts: pa.Table) -> pa.Table:
+        total = as_matrix(parts.sort_by("task")["values"]).sum(axis=0)
+        return pa.table({"start": parts["start"][:1], "values": [total]})
+
+    schema = "start int, values array<double>"
+    stretches = df.mapInArrow(in_stretches, schema).withColumn("task", F.spark_partition_id())
+    totals = stretches.groupBy("start").applyInArrow(add, schema).toArrow().sort_by("start")
+    return totals["values"].combine_chunks().flatten().to_numpy()
