@@ -1,13 +1,7 @@
-"""Cuts neighbourhoods into chunks that fit a task, and says which chunks must meet.
-
-Classes that are already known to be connected may be given one `bloc`. Chunks that lie wholly in the same bloc
-never meet, since no link between them could change a group. A class whose bloc is null meets all others.
-"""
+"""Cuts neighbourhoods into chunks that fit a task, and finds the parts of them that are still to be searched."""
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,28 +17,12 @@ _WEIGHT = f"n_shingles + {_SET_OVERHEAD}"
 
 
 def in_chunks(classes: DataFrame, chunk_shingles: int) -> DataFrame:
-    """Add each class's `chunk`, in the order of neighbourhood, bloc and size."""
-    order = ["neighborhood", "bloc", "n_shingles", *FINGERPRINT]
+    """Add each class's `chunk`, in the order of neighbourhood and size."""
+    order = ["neighborhood", "n_shingles", *FINGERPRINT]
     summed = with_running_sum(classes.withColumn("weight", F.expr(_WEIGHT)), [], order, "weight")
     return materialize(summed.selectExpr(*classes.columns, f"(running - weight) div {chunk_shingles} AS chunk"))
 
 
-def with_all_partners(chunked: DataFrame, threshold: Fraction) -> DataFrame:
-    """Add `partners`: the chunks of the neighbourhood, its own too, whose size range and bloc allow a new link."""
-    roots = chunked.groupBy("neighborhood", "chunk").agg(
-        F.expr("IF(count(bloc) = count(*) AND min(bloc) = max(bloc), min(bloc), NULL) AS bloc"),
-        (F.min("n_shingles") * threshold.numerator).alias("least"),
-        (F.max("n_shingles") * threshold.denominator).alias("most"),
-    )
-    # Going by way of the blocs keeps the pairs of chunks within one from even being listed.
-    blocs = roots.selectExpr("neighborhood", "bloc AS other").distinct()
-    visits = roots.join(blocs, "neighborhood").where("(bloc = other) IS NOT TRUE")
-    may_link = "a.other <=> b.bloc AND a.most >= b.least AND b.most >= a.least"
-    meeting = visits.alias("a").join(roots.alias("b"), "neighborhood").where(may_link)
-    partners = meeting.groupBy("neighborhood", "a.chunk").agg(F.collect_list("b.chunk").alias("partners"))
-    return chunked.join(partners, ["neighborhood", "chunk"])
-
-
 def chunk_spans(chunked: DataFrame) -> DataFrame:
     """The `first` and `last` chunk of each neighbourhood that has several, and whether it is `wide`: over two."""
     spans = chunked.groupBy("neighborhood").agg(F.min("chunk").alias("first"), F.max("chunk").alias("last"))
@@ -57,11 +35,17 @@ def with_adjacent_partners(chunked: DataFrame, spans: DataFrame) -> DataFrame:
     return lookup_join(chunked, spans, "neighborhood", "left").selectExpr(*chunked.columns, partners)
 
 
-def with_blocs(classes: DataFrame, tallies: DataFrame, chunk_shingles: int) -> DataFrame:
-    """Give one `bloc` to the classes that `tallies` connect, where they are enough to fill a chunk."""
+def still_unconnected(classes: DataFrame, tallies: DataFrame, chunk_shingles: int) -> DataFrame:
+    """The classes of the neighbourhoods that `tallies` have not connected as a whole.
+
+    Connected classes get one `bloc` where they are enough to fill a chunk; that of the others is null.
+    """
     tallies = materialize(tallies.join(classes, "node", "semi"))
     components = smallest_reachable(tallies.select("id", "leader")).toDF("id", "bloc")
-    linked = materialize(classes.drop("bloc").join(tallies, "node", "semi").join(components, "id"))
+    linked = materialize(classes.join(tallies, "node", "semi").join(components, "id"))
     heavy = linked.groupBy("bloc").agg(F.expr(f"sum({_WEIGHT}) AS weight")).where(f"weight >= {chunk_shingles}")
     members = lookup_join(linked, materialize(heavy), "bloc", "semi").select("node", "bloc")
-    return materialize(classes.drop("bloc").join(members, "node", "left"))
+    classes = materialize(classes.join(members, "node", "left"))
+    is_divided = F.expr("count(bloc) < count(*) OR min(bloc) < max(bloc) AS divided")
+    divided = materialize(classes.groupBy("neighborhood").agg(is_divided).where("divided"))
+    return lookup_join(classes, divided, "neighborhood", "semi")

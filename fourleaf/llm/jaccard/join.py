@@ -3,17 +3,17 @@
 1. One pass gives every document a fingerprint. Equal sets become one class before anything is compared.
 2. Classes are split into neighbourhoods that no link can leave; most are alone and done.
 3. The rest are ordered by neighbourhood and size and cut into chunks of bounded weight. A task joins a chunk
-   to itself, or two chunks of one large neighbourhood whose size ranges allow a link, by signature trees.
-4. Tasks return counts and spanning links only, from which the components follow.
+   to itself, or to the next one of its neighbourhood, by signature trees.
+4. In a neighbourhood of more chunks, a set also visits those distant ones that its rarest shingles point to.
+5. Tasks return counts and spanning links only, from which the components follow.
 
 No step is approximate, apart from shingles being 64-bit hashes. Counting the links inside a group of distinct
 near copies takes work quadratic in its size, which is spread over tasks of bounded size. Where only the groups
-are wanted, adjacent chunks are joined first, and what they connect is not compared with itself again.
+are wanted, what adjacent chunks have connected is not compared with itself again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from fractions import Fraction
 from itertools import pairwise
 from typing import NamedTuple
@@ -24,13 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourleaf.llm.frames import broadcast_ids
-from fourleaf.llm.jaccard.chunks import chunk_spans, in_chunks, with_adjacent_partners, with_all_partners, with_blocs
+from fourleaf.llm.jaccard.chunks import chunk_spans, in_chunks, still_unconnected, with_adjacent_partners
 from fourleaf.llm.jaccard.neighborhoods import neighborhoods, part_keys
+from fourleaf.llm.jaccard.prefixes import distant_visits
 from fourleaf.llm.jaccard.shingles import FINGERPRINT, fingerprints, shingle_sets
 from fourleaf.llm.jaccard.signature_tree import similar_pairs
 from fourleaf.llm.linking import LinkTally, equal_classes, with_groups
 from fourleaf.llm.texts import ChunkFunction, binary_array, buffers, run_starts, with_text_columns
 from fourleaf.operators.joins import lookup_join
+from fourleaf.operators.sizing import broadcast_if_it_fits
 from fourleaf.workspace import materialize, materialize_measured, release, scratch
 
 CHUNK_SHINGLES = 1 << 20
@@ -82,47 +84,47 @@ def _with_shingles(classes: DataFrame, texts: DataFrame, width: int) -> DataFram
 def _link_neighborhood(sets: pa.RecordBatch, threshold: Fraction) -> pa.RecordBatch:
     """The tally of the links among the classes that a task holds of one neighbourhood."""
     data, offsets = buffers(sets["shingles"])
-    tally = LinkTally(sets["copies"].to_numpy())
-    for pairs in similar_pairs(data.view(np.uint64), offsets // 8, np.asarray(sets["side"]), threshold):
-        tally.add(*pairs)
+    tally, sides = LinkTally(sets["copies"].to_numpy()), np.asarray(sets["side"])
+    if sets["low"][0] == sets["high"][0] or sides.min() < sides.max():
+        for pairs in similar_pairs(data.view(np.uint64), offsets // 8, sides, threshold):
+            tally.add(*pairs)
     lines = {"node": sets["node"], "id": sets["id"], "links": tally.links, "leader": sets["id"].take(tally.leader)}
     return pa.record_batch(lines).filter(tally.links > 0)
 
 
 def _join_chunks(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Bring each chunk to each of its partners, and tally the links there."""
+    """Bring each set to the task of its `chunk` and its `partner`, and store the tally of the links there."""
 
     def join_pair(table: pa.Table) -> pa.Table:
         (rows,) = table.sort_by("neighborhood").combine_chunks().to_batches()
         bounds = [*np.flatnonzero(run_starts(rows["neighborhood"].to_numpy())), len(rows)]
         return pa.Table.from_batches(_link_neighborhood(rows[first:end], threshold) for first, end in pairwise(bounds))
 
-    return (
-        sets.withColumn("partner", F.explode("partners"))
-        .withColumns({"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")})
+    return materialize(
+        sets.withColumns({"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")})
         .selectExpr("low", "high", "chunk > partner AS side", "neighborhood", "node", "id", "copies", "shingles")
         .groupBy("low", "high")
         .applyInArrow(join_pair, "node bigint, id bigint, links bigint, leader bigint")
     )
 
 
-def _tally(partnered: DataFrame, search: _Search) -> DataFrame:
-    return materialize(_join_chunks(_with_shingles(partnered, search.texts, search.width), search.threshold))
-
-
-def _all_links(candidates: DataFrame, search: _Search) -> DataFrame:
-    return _tally(with_all_partners(in_chunks(candidates, search.chunk_shingles), search.threshold), search)
-
-
-def _connecting_links(candidates: DataFrame, search: _Search) -> DataFrame:
-    """Enough links to give the same groups as all would. Up to two chunks, the first pass has already seen all."""
+def _tally_links(candidates: DataFrame, search: _Search, every_link: bool) -> DataFrame:
+    """Every link, or else enough of them to give the same groups."""
     chunked = in_chunks(candidates, search.chunk_shingles)
     spans, found = materialize_measured(chunk_spans(chunked), wide=F.count_if("wide"))
-    tallies = _tally(with_adjacent_partners(chunked, spans), search)
+    adjacent = _with_shingles(with_adjacent_partners(chunked, spans), search.texts, search.width)
+    tallies = _join_chunks(adjacent.withColumn("partner", F.explode("partners")), search.threshold)
     if not found["wide"]:
         return tallies
-    wide = lookup_join(candidates, spans.where("wide"), "neighborhood", "semi")
-    return tallies.union(_all_links(with_blocs(wide, tallies, search.chunk_shingles), search))
+
+    wide = lookup_join(chunked, spans.where("wide"), "neighborhood", "semi")
+    if every_link:
+        wide = wide.withColumn("bloc", F.lit(None).cast("bigint"))
+    elif (wide := still_unconnected(wide, tallies, search.chunk_shingles)).isEmpty():
+        return tallies
+    sets = materialize(_with_shingles(wide, search.texts, search.width))
+    visits = broadcast_if_it_fits(materialize(distant_visits(sets, search.threshold)))
+    return tallies.union(_join_chunks(sets.join(visits, "node"), search.threshold))
 
 
 def _search(docs: DataFrame, width: int, threshold: float, text: str, identity: str, chunk_shingles: int) -> _Search:
@@ -134,8 +136,8 @@ def _search(docs: DataFrame, width: int, threshold: float, text: str, identity:
     return _Search(texts, width, exact, chunk_shingles)
 
 
-def _grouped(search: _Search, find_links: Callable[[DataFrame, _Search], DataFrame]) -> DataFrame:
-    """Each row's `id`, `n_shingles`, `component_id`, and `n_links` among those that `find_links` tallies."""
+def _grouped(search: _Search, every_link: bool) -> DataFrame:
+    """Each row's `id`, `n_shingles`, `component_id`, and `n_links` among those that were tallied."""
     keyed = materialize(_describe(search.texts, search.width, search.threshold))
     described = materialize(keyed.drop("keys"))
     # Half a fingerprint will do here: sets that share one merely end up in one neighbourhood.
@@ -144,8 +146,7 @@ def _grouped(search: _Search, find_links: Callable[[DataFrame, _Search], DataFra
 
     classes = equal_classes(described.where("n_shingles > 0"), [*FINGERPRINT, "n_shingles"])
     candidates = materialize(classes.join(nearby.withColumnRenamed("node", FINGERPRINT[0]), FINGERPRINT[0]))
-    tallies = find_links(candidates.withColumn("bloc", F.lit(None).cast("bigint")), search)
-    return with_groups(described, classes, tallies, FINGERPRINT)
+    return with_groups(described, classes, _tally_links(candidates, search, every_link), FINGERPRINT)
 
 
 def jaccard_join(
@@ -162,9 +163,10 @@ def jaccard_join(
     lead to, its own included) and `n_links` (the other rows linked directly). A pair exactly at the threshold is
     linked. A text that is null or has no word, and a row with a null id, is linked with nothing. A repeated row
     is a copy like any other, and rows with one id share a component once either is linked to a different text.
+    Texts of any length are compared whole, an empty table stays empty, and other columns are ignored.
     """
     with scratch(docs.sparkSession) as keep:
-        grouped = _grouped(_search(docs, width, threshold, text, identity, chunk_shingles), _all_links)
+        grouped = _grouped(_search(docs, width, threshold, text, identity, chunk_shingles), every_link=True)
         return keep(grouped.select(F.col("id").alias(identity), "n_shingles", "component_id", "n_links"))
 
 
@@ -181,7 +183,7 @@ def jaccard_groups(
     Links are not counted, so a group of copies that are all near each other takes work linear in its size.
     """
     with scratch(docs.sparkSession) as keep:
-        grouped = _grouped(_search(docs, width, threshold, text, identity, chunk_shingles), _connecting_links)
+        grouped = _grouped(_search(docs, width, threshold, text, identity, chunk_shingles), every_link=False)
         return keep(grouped.where("n_links > 0").select(F.col("id").alias(identity), "component_id"))
 
 
@@ -190,7 +192,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The unchanged row with the smallest id in each component of `jaccard_join`.
 
-    Rows that are linked with nothing all stay. Of linked rows that repeat both id and text, one stays.
+    Rows that are linked with nothing, null and empty texts among them, all stay. Of linked rows that repeat both id
+    and text, one stays. Texts of any length are compared whole, and an empty table stays empty.
     """
     linked = jaccard_groups(docs, width, threshold, text, identity)
     verdicts = linked.groupBy(identity).agg(F.min("component_id").alias("component_id"), F.count("*").alias("n_rows"))

@@ -22,6 +22,7 @@ from tests.llm.corpus import (
     documents,
     prose,
     smallest_reachable,
+    stored,
     with_clashing_columns,
     words_of,
 )
@@ -43,6 +44,13 @@ def links_by_hand(sets, threshold):
     ]
 
 
+def joined_by_hand(texts, width, threshold):
+    sets = [shingles_by_hand(text, width) for text in texts]
+    links = links_by_hand(sets, threshold)
+    lowest, degrees = smallest_reachable(range(len(texts)), links), np.bincount(np.ravel(links), minlength=len(texts))
+    return [(id_, len(sets[id_]), lowest[id_], degrees[id_]) for id_ in range(len(texts))]
+
+
 def edited(text, edits, chance):
     words = text.split()
     for _ in range(edits):
@@ -87,12 +95,9 @@ def mixed_texts(seed):
 @pytest.mark.parametrize(("width", "threshold", "chunk_shingles"), [(3, "0.9", 20_000), (5, "0.8", 1 << 20)])
 def test_the_join_equals_comparing_all_pairs(cluster, width, threshold, chunk_shingles):
     texts = mixed_texts(width)
-    sets = [shingles_by_hand(text, width) for text in texts]
-    links = links_by_hand(sets, Fraction(threshold))
-    lowest, degrees = smallest_reachable(range(len(texts)), links), np.bincount(np.ravel(links), minlength=len(texts))
     docs = with_clashing_columns(documents(cluster, texts))
     found = jaccard_join(docs, width, float(threshold), chunk_shingles=chunk_shingles).collect()
-    assert sorted(found) == [(id_, len(sets[id_]), lowest[id_], degrees[id_]) for id_ in range(len(texts))]
+    assert sorted(found) == joined_by_hand(texts, width, Fraction(threshold))
 
 
 def test_groups_without_counting_equal_those_of_all_pairs(cluster):
@@ -103,19 +108,30 @@ def test_groups_without_counting_equal_those_of_all_pairs(cluster):
     assert sorted(found) == [(id_, lowest[id_]) for id_ in np.unique(links)]
 
 
-def test_a_connected_group_is_not_compared_with_itself_again(spark, monkeypatch):
-    visits, join_chunks = [], join._join_chunks
+@pytest.fixture
+def visits(monkeypatch):
+    """The number of sets that each pass sends to the signature trees."""
+    sent, join_chunks = [], join._join_chunks
+    monkeypatch.setattr(join, "_join_chunks", lambda sets, *rest: sent.append(sets.count()) or join_chunks(sets, *rest))
+    return sent
 
-    def counted(sets, threshold):
-        visits.append(sets.selectExpr("explode(partners)").count())
-        return join_chunks(sets, threshold)
 
-    monkeypatch.setattr(join, "_join_chunks", counted)
+def test_a_connected_group_is_not_compared_with_itself_again(spark, visits):
     copies = [f"{prose('hot', 100)} {n}" for n in range(1000)]
     found = jaccard_groups(documents(spark, copies), chunk_shingles=10_000).collect()
     assert sorted(found) == [(id_, 0) for id_ in range(1000)] and sum(visits) <= 3 * len(copies)
 
 
+@pytest.mark.parametrize(("search", "width", "threshold"), [(jaccard_join, 3, 0.9), (jaccard_groups, 5, 0.8)])
+def test_a_shared_template_moves_each_set_a_few_times_and_hides_no_link(spark, visits, search, width, threshold):
+    template = prose("template", 350)
+    texts = [f"{template} {prose(n, 50 + n % 20)}" for n in range(2000)]
+    texts += [f"{texts[n]} {prose(-n - 1, 10)}" for n in range(20)]
+    found = search(documents(spark, texts), width, threshold, chunk_shingles=40_000).where("doc_id > component_id")
+    assert sorted(found.select("doc_id", "component_id").collect()) == [(2000 + n, n) for n in range(20)]
+    assert len(visits) == 2 and visits[0] <= 3 * len(texts) and 0 < visits[1] < 200
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
     staying = [(4, text), (7, other), (8, None), (9, None), (10, " "), (None, text), (11, prose(3, 9))]
@@ -131,5 +147,8 @@ def test_nothing_to_link(spark, texts):
     assert drop_near_duplicates(documents(spark, texts)).count() == len(texts)
 
 
-def test_the_job_matches_its_statement(spark, data_dir):
-    assert_matches_statement(jobs.similar_documents(spark, data_dir), data_dir, "similar_documents")
+def test_the_job_equals_comparing_all_pairs_and_its_statement(spark, data_dir):
+    found, docs = jobs.similar_documents(spark, data_dir), stored(data_dir, "documents").sort_values("doc_id")
+    ids, joined = docs.doc_id.tolist(), joined_by_hand(docs.text.tolist(), 3, Fraction(9, 10))
+    assert sorted(found.collect()) == [(ids[row], size, ids[lowest], links) for row, size, lowest, links in joined]
+    assert_matches_statement(found, data_dir, "similar_documents")
