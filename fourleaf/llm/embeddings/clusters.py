@@ -47,3 +47,9 @@ def nearest_clusters(vectors: np.ndarray, centroids: list[np.ndarray], overlap:
         totals = (first[:, :, None] + second[:, None, :]).reshape(len(block), -1)
         nearest.append(np.take_along_axis(numbers, np.argsort(-totals)[:, :overlap], axis=1))
     return np.concatenate(nearest)
+
+
+def share_that_meets(vectors: np.ndarray, partners: np.ndarray, centroids: list[np.ndarray], overlap: int) -> float:
+    """The share of the vectors that have a cluster in common with their partner."""
+    own, theirs = (nearest_clusters(side, centroids, overlap) for side in (vectors, partners))
+    return (np.diff(np.sort(np.hstack([own, theirs]))) == 0).any(axis=1).mean()

@@ -1,11 +1,12 @@
 """Links embeddings whose cosine reaches a threshold, and keeps one of each connected group.
 
-1. Equal vectors become one before anything is compared.
-2. Every vector joins its few nearest clusters. A cluster that is too large for a task is dealt into several shards.
+1. Equal vectors become one before anything is compared. Vectors of each length have clusters of their own.
+2. Every vector joins as many of its nearest clusters as pairs at the threshold need in order to meet. A cluster that
+   is too large for a task is dealt into several shards.
 3. Each shard builds a robust-pruned graph, and the adjacency lists of a vector's shards are united.
 4. Every vector searches each shard of its clusters from the medoids, along the united lists, and expands while it
    stays in range. What it finds is verified in double precision and counted in the pair's lowest common cluster.
-5. A sample is compared with all vectors. If it shows too many missed links, overlap and beam are doubled.
+5. If the `audit` shows too many missed links, overlap and beam are doubled, and in the end all pairs are compared.
 
 Tasks return counts and spanning links, never pairs. Counting the links inside a group of distinct near copies
 takes work quadratic in its size, which is spread over tasks of bounded size.
@@ -17,6 +18,7 @@ import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -25,15 +27,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fourleaf.llm.embeddings.clusters import fit_centroids, nearest_clusters
+from fourleaf.llm.embeddings.audit import audited_recall, planted_twins, true_partners
+from fourleaf.llm.embeddings.clusters import fit_centroids, nearest_clusters, share_that_meets
 from fourleaf.llm.embeddings.flat_graph import build_graph, padded_lists, pair_cosines, range_search
+from fourleaf.llm.embeddings.vectors import directions, twins
 from fourleaf.llm.frames import bounded_sample
 from fourleaf.llm.linking import LinkTally, equal_classes, with_groups
 from fourleaf.llm.texts import offsets_of
-from fourleaf.operators.batches import as_matrix, sum_over_batches
+from fourleaf.operators.batches import as_matrix
 from fourleaf.operators.joins import lookup_join
-from fourleaf.operators.sizing import shuffle_partitions
-from fourleaf.sources.tables import small_table
+from fourleaf.operators.sizing import collect_at_most, shuffle_partitions
 from fourleaf.workspace import materialize, scratch
 
 log = logging.getLogger(__name__)
@@ -42,17 +45,25 @@ _SAMPLE_PER_CENTROID = 32
 _SHARD_FILLING = 0.4
 # The search also passes through vectors that are this much less similar than a link needs.
 _RANGE_MARGIN = 0.05
-_ROWS_AT_ONCE = 256
+_MOST_FITTED_OVERLAP = 64
+_MOST_FREQUENT_LENGTHS = 4096
+_CLUSTER_PAIRS_AT_ONCE = 1 << 24
+# Above so many bits, a cluster's number holds the length of its vectors.
+_CLUSTER_BITS = 32
+_ONE_CLUSTER = f"array(shiftleft(bigint(size(vector)), {_CLUSTER_BITS}))"
 _TALLY_SCHEMA = "node bigint, id bigint, partners bigint, links bigint, leader bigint"
 
+# From a shard, queries and a cosine to a row per query that marks what it has found in the shard at that cosine.
+Search = Callable[[pa.Table, pa.Table, float], np.ndarray]
+
 
 @dataclass(frozen=True)
 class GraphIndex:
     """How the index is built and audited.
 
-    A vector lies in `overlap` shards of about `shard_rows` at most, and searches keep `beam` nodes. The centroids
-    are fitted on `sample_rows` vectors, or 32 per centroid if that is more; `sample_rows` are also audited. Below
-    `min_recall` the index is built again, up to `attempts` times in all.
+    A vector lies in at least `overlap` shards of about `shard_rows` at most, and searches keep `beam` nodes. The
+    centroids are fitted on `sample_rows` vectors, or 32 per centroid if that is more; `sample_rows` are also audited.
+    Below `min_recall` the index is built again, up to `attempts` times in all, before the search is made exact.
     """
 
     overlap: int = 5
@@ -64,31 +75,48 @@ class GraphIndex:
 
 
 class NearDuplicates(NamedTuple):
-    """The result `rows`, and the audited `recall`: the mean share of a vector's true links that was found."""
+    """The result `rows`, and the audited `recall`: 1 if the search was exact, None without vectors."""
 
     rows: DataFrame
-    recall: float
+    recall: float | None
+
 
+def _fit_clusters(alike: DataFrame, size: int, threshold: float, index: GraphIndex) -> tuple[list[np.ndarray], int]:
+    """The centroids for so many vectors of one length, and an overlap that loses a third of the misses allowed."""
+    overlap = index.overlap
+    while True:
+        per_half = math.ceil(math.sqrt(size * overlap / (index.shard_rows * _SHARD_FILLING)))
+        sample = bounded_sample(alike, max(index.sample_rows, _SAMPLE_PER_CENTROID * per_half), "vector").toArrow()
+        units = directions(sample["vector"])
+        centroids = fit_centroids(units, per_half)
+        lost = 1 - share_that_meets(units, twins(units, threshold, seed=0), centroids, overlap)
+        if 3 * lost <= 1 - index.min_recall or overlap >= _MOST_FITTED_OVERLAP:
+            return centroids, overlap
+        overlap += overlap // 3 + 1
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
+def _with_clusters(distinct: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:
+    """Add `clusters`. The vectors of a length that is too rare to fill several form a single one."""
 
-def _directions(vectors: pa.Array) -> np.ndarray:
-    return _unit(as_matrix(vectors))
+    def clustered(length: int, size: int) -> DataFrame:
+        alike = distinct.where(F.size("vector") == length)
+        fitted = distinct.sparkSession.sparkContext.broadcast(_fit_clusters(alike, size, threshold, index))
 
+        @F.arrow_udf("array<bigint>")
+        def clusters_of(vectors: pa.Array) -> pa.Array:
+            return pa.array((length << _CLUSTER_BITS | nearest_clusters(directions(vectors), *fitted.value)).tolist())
 
-def _with_clusters(distinct: DataFrame, index: GraphIndex) -> DataFrame:
-    per_half = math.ceil(math.sqrt(distinct.count() * index.overlap / (index.shard_rows * _SHARD_FILLING)))
-    sample = bounded_sample(distinct, max(index.sample_rows, _SAMPLE_PER_CENTROID * per_half), "vector").toArrow()
-    centroids = distinct.sparkSession.sparkContext.broadcast(fit_centroids(_directions(sample["vector"]), per_half))
+        return alike.withColumn("clusters", clusters_of("vector"))
 
-    @F.arrow_udf("array<bigint>")
-    def clusters_of(vectors: pa.Array) -> pa.Array:
-        return pa.array(nearest_clusters(_directions(vectors), centroids.value, index.overlap).tolist())
+    sizes = distinct.groupBy(F.size("vector")).count().where(F.col("count") > index.shard_rows * _SHARD_FILLING)
+    frequent = dict(collect_at_most(sizes, _MOST_FREQUENT_LENGTHS, "frequent lengths of vectors"))
+    rare = distinct.where(~F.size("vector").isin(*frequent)).withColumn("clusters", F.expr(_ONE_CLUSTER))
+    return materialize(reduce(DataFrame.union, map(clustered, frequent, frequent.values()), rare))
 
-    return materialize(distinct.withColumn("clusters", clusters_of("vector")))
+
+def _splits(clustered: DataFrame, shard_rows: int) -> DataFrame:
+    sizes = clustered.select(F.explode("clusters").alias("cluster")).groupBy("cluster").count()
+    return materialize(sizes.selectExpr("cluster", f"ceil(count / {shard_rows}) AS shards"))
 
 
 def _dealt_to_shards(clustered: DataFrame, splits: DataFrame) -> DataFrame:
@@ -104,8 +132,8 @@ def _per_group(df: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], pa
 
 def _united_adjacency(members: DataFrame, beam: int) -> DataFrame:
     def build(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("id")
-        graph = build_graph(_directions(shard["vector"]).astype(np.float32), beam)
+        shard = shard.sort_by([("id", "ascending"), ("copies", "ascending")])
+        graph = build_graph(directions(shard["vector"]).astype(np.float32), beam)
         offsets, nodes = offsets_of((graph >= 0).sum(axis=1)).astype(np.int32), shard["node"].to_numpy()
         return pa.table({"node": nodes, "neighbors": pa.ListArray.from_arrays(offsets, nodes[graph[graph >= 0]])})
 
@@ -114,101 +142,99 @@ def _united_adjacency(members: DataFrame, beam: int) -> DataFrame:
     return lists.groupBy("node").agg(united.alias("neighbors"))
 
 
-def _search_shard(shard: pa.Table, queries: pa.Table, beam: int, threshold: float) -> np.ndarray:
+def _search_graph(shard: pa.Table, queries: pa.Table, min_cosine: float, beam: int) -> np.ndarray:
     """What each query finds in range along those united edges that stay inside the shard."""
     lists = shard["neighbors"].combine_chunks()
     targets = pc.index_in(lists.flatten(), shard["node"].combine_chunks())
     sources = lists.value_parent_indices().filter(targets.is_valid())
     graph = padded_lists(sources.to_numpy(), targets.drop_null().to_numpy(), len(shard))
-    indexed, asking = (_directions(rows["vector"]).astype(np.float32) for rows in (shard, queries))
-    return range_search(indexed, graph, asking, beam, threshold - _RANGE_MARGIN)
+    indexed, asking = (directions(rows["vector"]).astype(np.float32) for rows in (shard, queries))
+    return range_search(indexed, graph, asking, beam, min_cosine)
+
 
+def _search_all(shard: pa.Table, queries: pa.Table, min_cosine: float) -> np.ndarray:
+    return directions(queries["vector"]) @ directions(shard["vector"]).T >= min_cosine
 
-def _candidate_pairs(table: pa.Table, beam: int, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+
+def _candidate_pairs(table: pa.Table, search: Search, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rows of which either finds the other: inside the table's one shard, or between its two."""
     split = pc.sum(pc.less(table["shard"], table["high"])).as_py()
-    if split:
-        low, high = table[:split], table[split:]
-        found = _search_shard(high, low, beam, threshold) | _search_shard(low, high, beam, threshold).T
-    else:
-        found = _search_shard(table, table, beam, threshold)
+    low, high = table[:split], table[split:]
+    if table["low"][0] == table["high"][0]:
+        found = search(table, table, min_cosine)
         found = np.triu(found | found.T, 1)
-    for first in range(0, len(found), _ROWS_AT_ONCE):
-        rows, columns = found[first : first + _ROWS_AT_ONCE].nonzero()
-        yield first + rows, split + columns
-
-
-def _link_shards(table: pa.Table, beam: int, threshold: float) -> pa.Table:
-    """The tally of the verified pairs that share no cluster of a lower number."""
-    table = table.sort_by([("shard", "ascending"), ("id", "ascending")])
-    vectors, clusters = _directions(table["vector"]), as_matrix(table["clusters"])
+    elif len(low) and len(high):
+        found = search(high, low, min_cosine) | search(low, high, min_cosine).T
+    else:
+        return
+    step = max(_CLUSTER_PAIRS_AT_ONCE // (len(high) * len(table["clusters"][0]) ** 2), 1)
+    for first in range(0, len(found), step):
+        rows, columns = found[first : first + step].nonzero()
+        if len(rows):
+            yield first + rows, split + columns
+
+
+def _link_shards(table: pa.Table, search: Search, threshold: float) -> pa.Table:
+    """The tally of the verified pairs that share no cluster of a lower number. A twin's only partner is its probe."""
+    table = table.sort_by([("shard", "ascending"), ("id", "ascending"), ("copies", "ascending")])
+    vectors, clusters, nodes = directions(table["vector"]), as_matrix(table["clusters"]), table["node"].to_numpy()
     earlier = np.where(clusters < table["cluster"][0].as_py(), clusters, -1)
     tally = LinkTally(table["copies"].to_numpy())
-    for one, other in _candidate_pairs(table, beam, threshold):
+    for one, other in _candidate_pairs(table, search, threshold - _RANGE_MARGIN):
         counted_here = ~(earlier[one, :, None] == clusters[other, None, :]).any(axis=(1, 2))
         one, other = one[counted_here], other[counted_here]
-        verified = pair_cosines(vectors, one, vectors, other) >= threshold
+        tally.partners[np.where(nodes[one] < 0, one, other)[nodes[one] == ~nodes[other]]] = 1
+        verified = (nodes[one] >= 0) & (nodes[other] >= 0) & (pair_cosines(vectors, one, vectors, other) >= threshold)
         tally.add(one[verified], other[verified])
     columns = {"partners": tally.partners, "links": tally.links, "leader": table["id"].take(tally.leader)}
-    return pa.table({"node": table["node"], "id": table["id"], **columns}).filter(tally.links > 0)
+    return pa.table({"node": nodes, "id": table["id"], **columns}).filter(tally.partners > 0)
+
 
+def _link_clusters(members: DataFrame, search: Search, threshold: float) -> DataFrame:
+    """Let every two shards of a cluster meet, and each shard itself."""
+    paired = members.withColumn("partner", F.expr("explode(sequence(0, shards - 1))")).withColumns(
+        {"low": F.least("shard", "partner"), "high": F.greatest("shard", "partner")}
+    )
+    pair = ["cluster", "low", "high"]
+    return _per_group(paired, pair, lambda rows: _link_shards(rows, search, threshold), _TALLY_SCHEMA)
 
-def _find_links(distinct: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:
-    def link(table: pa.Table) -> pa.Table:
-        return _link_shards(table, index.beam, threshold)
 
+def _links_by_graph(distinct: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:
     with scratch(distinct.sparkSession) as keep:
-        clustered = _with_clusters(distinct, index)
-        sizes = clustered.select(F.explode("clusters").alias("cluster")).groupBy("cluster").count()
-        splits = materialize(sizes.selectExpr("cluster", f"ceil(count / {index.shard_rows}) AS shards"))
+        clustered = _with_clusters(distinct, threshold, index)
+        splits = _splits(clustered, index.shard_rows)
         indexed = clustered.join(_united_adjacency(_dealt_to_shards(clustered, splits), index.beam), "node")
-        paired = (
-            _dealt_to_shards(materialize(indexed), splits)
-            .withColumn("partner", F.expr("explode(sequence(0, shards - 1))"))
-            .withColumns({"low": F.least("shard", "partner"), "high": F.greatest("shard", "partner")})
-        )
-        return keep(_per_group(paired, ["cluster", "low", "high"], link, _TALLY_SCHEMA))
-
-
-def _audited_recall(distinct: DataFrame, tallies: DataFrame, threshold: float, sample_rows: int) -> float:
-    """Every link found is a true one, so counting a vector's partners is enough to know how many were missed."""
-    spark, sample = distinct.sparkSession, bounded_sample(distinct, sample_rows, "id", "vector").toArrow()
-    probes, nodes = spark.sparkContext.broadcast(_directions(sample["vector"])), sample["node"].to_pylist()
-
-    def count_partners(vectors: np.ndarray) -> np.ndarray:
-        blocks = np.array_split(_unit(vectors), len(vectors) // _ROWS_AT_ONCE + 1)
-        return sum((block @ probes.value.T >= threshold).sum(axis=0) for block in blocks)
-
-    true = sum_over_batches(distinct, F.col("vector"), count_partners, (len(nodes),)) - 1
-    probed = tallies.join(F.broadcast(spark.createDataFrame(sample.select(["node"]))), "node")
-    found = dict(probed.groupBy("node").agg(F.sum("partners")).take(len(nodes)))
-    shares = [min(found.get(node, 0) / partners, 1) for node, partners in zip(nodes, true) if partners > 0]
-    return float(np.mean(shares or [1]))
-
-
-def _audited_links(distinct: DataFrame, threshold: float, index: GraphIndex) -> tuple[DataFrame, float]:
-    tallies, recall = small_table(distinct.sparkSession, [], _TALLY_SCHEMA), 1.0
-    for _ in range(0 if distinct.isEmpty() else index.attempts):
-        tallies = _find_links(distinct, threshold, index)
-        recall = _audited_recall(distinct, tallies, threshold, index.sample_rows)
+        members = _dealt_to_shards(materialize(indexed), splits)
+        return keep(_link_clusters(members, partial(_search_graph, beam=index.beam), threshold))
+
+
+def _all_links(distinct: DataFrame, threshold: float, shard_rows: int) -> DataFrame:
+    clustered = distinct.withColumn("clusters", F.expr(_ONE_CLUSTER))
+    members = _dealt_to_shards(clustered, _splits(clustered, shard_rows))
+    return materialize(_link_clusters(members, _search_all, threshold))
+
+
+def _audited_links(distinct: DataFrame, threshold: float, index: GraphIndex) -> tuple[DataFrame, float | None]:
+    spark, probes = distinct.sparkSession, bounded_sample(distinct, index.sample_rows, "id", "vector").toArrow()
+    if not len(probes):
+        return _all_links(distinct, threshold, index.shard_rows), None
+    truth, planted = true_partners(distinct, probes, threshold), planted_twins(spark, probes, threshold)
+    for _ in range(index.attempts):
+        tallies = _links_by_graph(distinct.unionByName(planted), threshold, index)
+        recall = audited_recall(tallies, truth, len(probes))
         if recall >= index.min_recall:
-            break
+            return tallies.where("node >= 0"), recall
         log.warning("Recall is only %.3f with %s", recall, index)
         index = replace(index, overlap=2 * index.overlap, beam=2 * index.beam)
-    return tallies, recall
+    return _all_links(distinct, threshold, index.shard_rows), 1.0
 
 
 def _comparable(rows: DataFrame, vector: str, identity: str) -> DataFrame:
     """Each row's `id`, and its `vector` and a `digest` of it, which are null if it can link with nothing."""
     given = rows.select(F.col(identity).cast("bigint").alias("id"), F.col(vector).alias("vector"))
-    usable = "id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x <> 0)"
-    lengths = given.where(usable).groupBy(F.size("vector").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), F.desc("length")).first()
-    comparable = F.expr(usable) & (F.size("vector") == (commonest["length"] if commonest else 0))
+    usable = F.expr("id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x <> 0)")
     digest = F.struct(F.xxhash64("vector").alias("high"), F.xxhash64(F.lit(1), "vector").alias("low"))
-    return given.select(
-        "id", F.when(comparable, F.col("vector")).alias("vector"), F.when(comparable, digest).alias("digest")
-    )
+    return given.select("id", F.when(usable, F.col("vector")).alias("vector"), F.when(usable, digest).alias("digest"))
 
 
 def embedding_near_duplicates(
@@ -222,8 +248,10 @@ def embedding_near_duplicates(
 
     Returns, per input row, only the integer `identity`, `n_links` (the other rows linked directly), `component_id`
     (the smallest id that links lead to, its own included) and whether it is `kept` as that one. A vector that is
-    null, empty, zero, not of the commonest length, or holds a null or non-finite value links with nothing, as does
-    a row with a null id. Equal vectors are always linked, and a repeated row is a copy like any other.
+    null, empty or zero, or holds a null or non-finite value links with nothing, as does a row with a null id. Others
+    link with those of their own length, whatever that is. Equal vectors are always linked, a pair exactly at the
+    threshold counts, and a repeated row is a copy like any other. An empty table stays empty, and other columns
+    are ignored.
     """
     given = _comparable(rows, vector, identity)
     with scratch(rows.sparkSession) as keep:

@@ -125,8 +125,9 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each embedding's number of links and group at a cosine of 0.9, and whether it is the one to keep."""
-    return embedding_near_duplicates(load_corpus_table(spark, data_dir, "embeddings"), threshold=0.9).rows
+    """Each embedding's number of links and group at a cosine of 0.9, whether it is kept, and the audited recall."""
+    rows, recall = embedding_near_duplicates(load_corpus_table(spark, data_dir, "embeddings"), threshold=0.9)
+    return rows.withColumn("audited_recall", F.lit(recall).cast("double"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

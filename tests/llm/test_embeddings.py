@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from fourleaf.llm import jobs
+from fourleaf.llm.embeddings import dedup
+from fourleaf.llm.embeddings.clusters import share_that_meets
 from fourleaf.llm.embeddings.dedup import GraphIndex, embedding_near_duplicates
 from fourleaf.llm.embeddings.flat_graph import DEGREE, build_graph, range_search, robust_prune
 from fourleaf.sources.tables import small_table
@@ -71,18 +73,57 @@ def test_links_are_true_and_nearly_complete(cluster, vectors):
     lowest = np.array(list(smallest_reachable(range(len(vectors)), np.argwhere(np.triu(links)).tolist()).values()))
     assert (found.n_links <= degrees).all() and (lowest[found.component_id] == lowest).all()
     assert found.n_links[degrees == 1].mean() > 0.9 and found.n_links.sum() > 0.97 * degrees.sum()
-    assert result.recall == pytest.approx((found.n_links / degrees).mean(), abs=0.01) and result.recall >= 0.95
+    assert 0.95 <= result.recall <= (found.n_links / degrees).mean() + 0.01
     assert (found.component_id == lowest).mean() > 0.99 and found.kept.equals(found.component_id == found.index)
 
 
-def test_a_failed_audit_widens_the_index(spark, vectors):
-    rows = table(spark, enumerate(vectors))
-    narrow, widened = (embedding_near_duplicates(rows, index=GraphIndex(1, 12, 200, attempts=n)).recall for n in (1, 3))
-    assert narrow < 0.9 and widened >= 0.95
+@pytest.fixture(scope="module")
+def rare_pairs():
+    """Twenty pairs just above the threshold among 4,000 vectors."""
+    random = np.random.default_rng(1)
+    loners = unit(random.normal(size=(4000, 64)))
+    return list(enumerate(np.vstack([loners, at_cosine(loners[:20], 0.9001, random)])))
+
+
+@pytest.mark.parametrize("attempts", [1, 4])
+def test_a_poor_index_is_widened_or_made_exact_although_no_probe_has_a_link(spark, rare_pairs, monkeypatch, attempts):
+    recalls, audit = [], dedup.audited_recall
+    monkeypatch.setattr(dedup, "_MOST_FITTED_OVERLAP", 1)
+    monkeypatch.setattr(dedup, "audited_recall", lambda *given: recalls.append(audit(*given)) or recalls[-1])
+    index = GraphIndex(overlap=1, shard_rows=1000, sample_rows=32, attempts=attempts)
+    rows, recall = embedding_near_duplicates(table(spark, rare_pairs), index=index)
+    found = rows.where("NOT kept").count()
+    assert recalls[0] < 0.8
+    assert (recall, found) == (1, 20) if attempts == 1 else recall == recalls[-1] >= 0.95 and found >= 18
+
+
+def test_the_overlap_grows_with_the_number_of_clusters(spark):
+    random = np.random.default_rng(2)
+    sample, unseen = (unit(random.normal(size=(size, 64))) for size in (6000, 2000))
+    stored_sample = small_table(spark, zip(sample), "vector array<double>")
+    centroids, overlap = dedup._fit_clusters(stored_sample, 1_000_000, 0.9, GraphIndex())
+    partners = at_cosine(unseen, 0.9, random)
+    assert len(centroids[0]) ** 2 > 5000 and share_that_meets(unseen, partners, centroids, 5) < 0.9
+    assert share_that_meets(unseen, partners, centroids, overlap) > 0.97
+
+
+def test_vectors_of_every_length_link_among_themselves(spark):
+    random = np.random.default_rng(3)
+    classes = [unit(random.normal(size=(count, length))) for count, length in ((300, 48), (150, 40), (3, 5000))]
+    vectors = [row for part in (*classes, *(at_cosine(part, 0.999, random) for part in classes)) for row in part]
+    rows = [*enumerate(vectors), (-1, [2.0]), (-2, [3.0]), (-3, [3.0, 0.0])]
+    found = embedding_near_duplicates(table(spark, rows), index=GraphIndex(shard_rows=400)).rows.collect()
+    expected = [(id_, 1, id_ % 453, id_ < 453) for id_ in range(906)]
+    assert sorted(found) == [(-3, 0, -3, True), (-2, 1, -2, True), (-1, 1, -2, False), *expected]
+
+
+def test_a_pair_exactly_at_the_threshold_is_linked(spark):
+    rows = table(spark, enumerate([[1.0, 1.0, 1.0, 1.0], [1.0, 0.0, 0.0, 0.0], [0.0, 1.0, 0.0, -1e-6]]))
+    assert sorted(embedding_near_duplicates(rows, 0.5).rows.collect()) == [(0, 1, 0, 1), (1, 1, 0, 0), (2, 0, 2, 1)]
 
 
 def test_odd_vectors_link_with_nothing(spark):
-    odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")], [1.0]]
+    odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     lonely = [*enumerate(odd * 2, 10), (None, [1.0, 1.0])]
     rows = [(3, [1.0, 1.0]), (3, [1.0, 1.0]), (2, [1e30, 1e30]), (4, [-1.0, 1e-30]), *lonely]
     expected = [(3, 2, 2, False)] * 2 + [(2, 2, 2, True), (4, 0, 4, True), *((id_, 0, id_, True) for id_, _ in lonely)]
