@@ -141,13 +141,19 @@ def assign_shards(
 
     The key is an integer or a string; null keys come first, and a size that is null or below 1 counts as 1.
     A shard's size differs from the mean by at most `tolerance` of it, or by the largest row if that is more.
-    Rows with equal keys stay together unless that would break this bound. Rows equal in both key and
-    `identity` count as one large row. With fewer rows than shards some shards stay empty.
+    Rows with equal keys stay together unless that would break this bound, and so do repeated rows. With fewer
+    rows than shards some shards stay empty, and an empty table stays empty.
     `rows` is read twice, so it must give the same rows each time.
     """
     place = F.struct(key.alias("key"), F.xxhash64(identity).alias("tie"))
     weighed = rows.select(place.alias("place"), F.greatest(size.cast("bigint"), F.lit(1)).alias("size"))
     boundaries, ranges = _fit_ranges(weighed, shards, tolerance)
+    largest_row = max((part.largest_row for part in ranges), default=0)
+    if any(part.first == part.last and part.size > largest_row for part in ranges):
+        # Nothing tells these rows apart, so all rows are stored with a number that does.
+        row = spare_name("row")
+        numbered = materialize(rows.withColumn(row, F.monotonically_increasing_id()))
+        return assign_shards(numbered, key, size, shards, row, tolerance).drop(row)
 
     shard_of, first_slot = ([0] * (len(boundaries) + 1) for _ in range(2))
     total, before, filled = sum(r.size for r in ranges), 0, Counter()

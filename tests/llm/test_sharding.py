@@ -1,4 +1,4 @@
-"""Shards against their laws: balance, order and gapless slots."""
+"""Shards against a full sort, and against their laws: balance, order and gapless slots."""
 
 import zlib
 
@@ -28,6 +28,21 @@ def test_a_hot_key_is_split_and_keys_stay_in_order(cluster, key):
     assert_balanced(placed, 12)
 
 
+def test_a_row_repeated_very_often_is_spread_over_shards(cluster):
+    rows = cluster.range(20_000).selectExpr("least(id, 10000) AS doc_id", "hash(doc_id) AS key", "100 AS size")
+    placed = assign_shards(rows, F.col("key"), F.col("size"), 40).toPandas()
+    assert list(placed) == ["doc_id", "key", "size", "shard", "slot"] and len(placed) == 20_000
+    assert_balanced(placed, 40)
+
+
+def test_shards_end_where_a_full_sort_and_running_sum_would_end_them(spark):
+    rows = spark.range(30_000).selectExpr("id AS doc_id", "xxhash64(id, 1) AS key", "1 + pmod(hash(id), 200) AS size")
+    placed = assign_shards(rows, F.col("key"), F.col("size"), 10).toPandas().sort_values("key")
+    shares_before = (placed["size"].cumsum() - placed["size"] / 2) * 10 / placed["size"].sum()
+    assert placed.shard.between((shares_before - 0.005) // 1, (shares_before + 0.005) // 1).all()
+    assert placed.slot.equals(placed.groupby("shard").cumcount())
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, *[(None, "repeated row")] * 30]))
     placed = assign_shards(docs, F.xxhash64("text"), stored_size(), 40)
