@@ -21,9 +21,9 @@ from fourleaf.llm.frames import readable, spare_name
 from fourleaf.llm.texts import (
     CharacterTable,
     ChunkFunction,
-    chunks,
-    code_points,
+    code_point_slices,
     in_small_batches,
+    offsets_of,
     row_sums,
     with_text_columns,
 )
@@ -32,6 +32,7 @@ UNDETERMINED = "und"
 MAX_MODEL_CELLS = 1 << 26
 
 _CHUNK_BYTES = 1 << 18
+_SLICE_BYTES = 1 << 17
 _GAP = ord(" ")
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -54,20 +55,32 @@ class _NgramHasher:
         self._longest, self._bits = longest_ngram, bucket_bits
         self._fold = CharacterTable(lambda char: ord(char.lower()[0]) if char.isalpha() else _GAP, np.int32)
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The sparse rows of the texts as buckets and offsets. N-grams without a letter get one bucket past the end."""
-        points, offsets = code_points(pc.binary_join_element_wise(" ", texts, " " * (self._longest - 1), ""))
+    def _buckets(self, points: np.ndarray, starts: int) -> np.ndarray:
+        """For each of the first so many `starts`, the bucket of the n-gram of each length that begins there."""
         letters = np.concatenate([self._fold(points), np.full(self._longest, _GAP, np.int32)]).view(np.uint32)
-        buckets = np.empty((len(points), self._longest), np.intp)
-        hashes, has_letter = np.zeros(len(points), np.uint32), np.zeros(len(points), bool)
+        buckets = np.empty((starts, self._longest), np.intp)
+        hashes, has_letter = np.zeros(starts, np.uint32), np.zeros(starts, bool)
         for n in range(self._longest):
-            following = letters[n : n + len(points)]
+            following = letters[n : n + starts]
             hashes = (hashes ^ (hashes >> 15) ^ following) * _MULTIPLIER
             has_letter |= following != _GAP
             buckets[:, n] = np.where(has_letter, hashes >> (32 - self._bits), 1 << self._bits)
+        return buckets
+
+    def __call__(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The sparse rows of the texts as buckets and offsets, in slices of bounded size that add up to the whole.
+
+        N-grams without a letter get one bucket past the end.
+        """
+        padded = pc.binary_join_element_wise(" ", texts, " " * (self._longest - 1), "")
+        offsets = offsets_of(pc.utf8_length(padded).to_numpy())
         # N-grams that begin in the padding after a text would run on into the next one.
-        buckets[offsets[1:, None] - np.arange(1, self._longest)] = 1 << self._bits
-        return buckets.ravel(), offsets * self._longest
+        padding, done = (offsets[1:, None] - np.arange(1, self._longest)).ravel(), 0
+        for points, starts in code_point_slices(padded, _SLICE_BYTES, self._longest - 1):
+            buckets = self._buckets(points, starts)
+            buckets[padding[(done <= padding) & (padding < done + starts)] - done] = 1 << self._bits
+            yield buckets.ravel(), (offsets - done).clip(0, starts) * self._longest
+            done += starts
 
 
 def _ngram_counts(labelled: DataFrame, longest_ngram: int, bucket_bits: int) -> DataFrame:
@@ -77,8 +90,8 @@ def _ngram_counts(labelled: DataFrame, longest_ngram: int, bucket_bits: int) ->
         for batch in batches:
             for language in batch["language"].unique().to_pylist():
                 texts = batch["text"].filter(pc.equal(batch["language"], language))
-                for rows in chunks(texts, _CHUNK_BYTES):
-                    totals[language] += np.bincount(hasher(texts[rows])[0], minlength=size)
+                for buckets, _ in hasher(texts):
+                    totals[language] += np.bincount(buckets, minlength=size)
         for language, total in totals.items():
             seen = np.flatnonzero(total[:-1])
             yield pa.record_batch({"language": pa.repeat(language, len(seen)), "bucket": seen, "n": total[seen]})
@@ -120,6 +133,20 @@ def fit_language_model(
     return LanguageModel(tuple(documents), np.log(shares), log_probabilities, longest_ngram, bucket_bits)
 
 
+def _predict(model: LanguageModel, hasher: _NgramHasher, seen: np.ndarray, texts: pa.Array) -> tuple:
+    """Each text's language and score. `seen` marks the buckets that training saw."""
+    sums, n_ngrams, n_seen = 0, 0, 0
+    for buckets, offsets in hasher(texts):
+        sums += np.column_stack([row_sums(row.take(buckets), offsets, np.float64) for row in model.log_probabilities])
+        n_ngrams += row_sums(buckets < 1 << model.bucket_bits, offsets)
+        n_seen += row_sums(seen.take(buckets), offsets)
+    # Each character is counted once per n-gram length; undoing that tempers the posterior.
+    evidence = sums / model.longest_ngram + model.log_priors
+    posterior = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
+    best = np.where(n_ngrams > 0, evidence.argmax(axis=1), len(model.languages))
+    return pa.array([*model.languages, UNDETERMINED]).take(best), posterior * n_seen / np.maximum(n_ngrams, 1)
+
+
 def identify_languages(
     docs: DataFrame, model: LanguageModel, text: str = "text", language: str = "lang_pred", score: str = "score"
 ) -> DataFrame:
@@ -127,29 +154,17 @@ def identify_languages(
 
     The score is that language's posterior times the share of the text's n-grams that training saw, so text in
     an unknown script scores low. Ties go to the first language in alphabetical order. A text that is null or
-    has no letter gets `und` and 0, as does every text if the model knows no language.
+    has no letter gets `und` and 0, as does every text if the model knows no language. A very long text is scored
+    slice by slice, with the same result. Repeated rows are judged alike, and an empty table stays empty.
     """
     if not model.languages:
         return docs.withColumns({language: F.lit(UNDETERMINED), score: F.lit(0.0)})
-    matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
-    names, log_priors = [*model.languages, UNDETERMINED], model.log_priors
-    longest_ngram, bucket_bits = model.longest_ngram, model.bucket_bits
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def start_task() -> ChunkFunction:
-        hasher, seen = _NgramHasher(longest_ngram, bucket_bits), matrix.value.any(axis=0)
-
-        def predict(texts: pa.Array) -> dict:
-            buckets, offsets = hasher(texts)
-            sums = np.column_stack([row_sums(row.take(buckets), offsets, np.float64) for row in matrix.value])
-            # Each character is counted once per n-gram length; undoing that tempers the posterior.
-            evidence = sums / longest_ngram + log_priors
-            posterior = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-            n_ngrams = row_sums(buckets < 1 << bucket_bits, offsets)
-            familiar = row_sums(seen.take(buckets), offsets) / np.maximum(n_ngrams, 1)
-            best = np.where(n_ngrams > 0, evidence.argmax(axis=1), len(names) - 1)
-            return {language: pa.array(names).take(best), score: posterior * familiar}
-
-        return predict
+        own = LanguageModel(**shared.value)
+        hasher, seen = _NgramHasher(own.longest_ngram, own.bucket_bits), own.log_probabilities.any(axis=0)
+        return lambda texts: dict(zip((language, score), _predict(own, hasher, seen, texts)))
 
     return with_text_columns(docs, text, f"`{language}` string, `{score}` double", start_task, _CHUNK_BYTES)
 

@@ -5,6 +5,7 @@ Rows of unequal length are held as one array of all values and `offsets`: row i
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import Any
@@ -102,6 +103,19 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return points, offsets_of(pc.utf8_length(texts).to_numpy())
 
 
+def code_point_slices(texts: pa.Array, slice_bytes: int, overlap: int) -> Iterator[tuple[np.ndarray, int]]:
+    """The code points of all texts in turn, in slices that repeat the last `overlap` of the one before.
+
+    With each comes the number of its leading code points that the next does not repeat.
+    """
+    data, decoder, rest = buffers(texts)[0], codecs.getincrementaldecoder("utf-8")(), ""
+    for first in range(0, len(data), slice_bytes):
+        piece = rest + decoder.decode(data[first : first + slice_bytes].tobytes())
+        own = max(len(piece) - overlap, 0) if first + slice_bytes < len(data) else len(piece)
+        yield np.frombuffer(piece.encode("utf-32-le"), np.uint32), own
+        rest = piece[own:]
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The runs of anything but ASCII white space in all texts, and their offsets."""
     pieces = pc.ascii_split_whitespace(texts)

@@ -1,13 +1,15 @@
 """Language identification by held-out accuracy and against naive Bayes on unhashed n-grams."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fourleaf.llm import jobs
+from fourleaf.llm import jobs, language
 from fourleaf.llm.language import fit_language_model, identify_languages, keep_languages
 from fourleaf.sources.tables import small_table, table_path
 from tests.llm.corpus import ODD_TEXTS, assert_keeps_clashing_columns, documents, prose, stored, with_clashing_columns
@@ -58,6 +60,36 @@ def test_a_text_is_judged_without_the_rows_beside_it(spark):
     assert len(verdicts) == len(texts) and verdicts >= {(text, "und", 0) for text in texts[:3]}
 
 
+def predicted_here(model, texts):
+    hasher = language._NgramHasher(model.longest_ngram, model.bucket_bits)
+    languages, scores = language._predict(model, hasher, model.log_probabilities.any(axis=0), texts)
+    return languages.to_pylist(), scores
+
+
+@pytest.mark.parametrize("slice_bytes", [1, 7])
+def test_slicing_changes_no_result(spark, monkeypatch, slice_bytes):
+    model = fit_language_model(small_table(spark, TRAINING, "text string, lang string"))
+    texts = pa.array([*ODD_TEXTS[1:11], "ren tö", "tashoren zu"])
+    languages, scores = predicted_here(model, texts)
+    monkeypatch.setattr(language, "_SLICE_BYTES", slice_bytes)
+    sliced_languages, sliced_scores = predicted_here(model, texts)
+    assert sliced_languages == languages and sliced_scores == pytest.approx(scores, rel=1e-12)
+
+
+def test_a_huge_text_is_scored_whole_in_little_memory(model):
+    texts = pa.array(["tasho " * 500_000 + "tözu " * 4_500_000])
+    tracemalloc.start()
+    (found,), _ = predicted_here(model, texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == "bb" and peak < texts.nbytes
+
+
+def test_a_tie_goes_to_the_first_language_in_the_alphabet(spark):
+    model = fit_language_model(small_table(spark, [("same", "zz"), ("same", "mm")], "text string, lang string"))
+    assert identify_languages(documents(spark, ["same"]), model).collect() == [(0, "same", "mm", 0.5)]
+
+
 def test_the_filter_drops_foreign_scripts_and_unwanted_languages(spark, model):
     docs = documents(spark, ["tasho shota", "tözu zutö", "冒険の書", "123", None])
     assert [row.doc_id for row in keep_languages(docs, model).collect()] == [0, 1]
