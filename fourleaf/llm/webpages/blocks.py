@@ -8,6 +8,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Sequence
 from typing import NamedTuple
 
 # Elements by what they do to the flow of text.
@@ -40,6 +41,12 @@ _HINT_BITS = {word: _BITS[f"{hint} hint"] for hint, words in HINT_WORDS.items()
 MAIN_TRAITS = _BITS["article"] | _BITS["main"]
 SIDE_TRAITS = sum(_BITS[tag] for tag in ("aside", "button", "dialog", "footer", "form", "header", "label", "nav"))
 SIDE_TRAITS |= sum(_BITS[f"{hint} hint"] for hint in HINT_WORDS if hint != "content")
+# An inline element with one of these hints is a block of its own. A "header" there is mostly part of a headline.
+_INLINE_SIDE_HINTS = SIDE_TRAITS & ~_BITS["masthead hint"]
+
+# What may stand between two blocks, from the least to the most.
+GAPS = ("", " ", "\n")
+_NEW_LINE = len(GAPS) - 1
 
 _BREAKING_TAGS = frozenset([*CONTAINER_TAGS, *LEAF_TAGS, *GROUPING_TAGS, "br", "hr"])
 # The open blocks that a start tag ends without an end tag, besides a paragraph.
@@ -68,7 +75,8 @@ class Path(NamedTuple):
 
     `traits` has a bit for each of `TRAITS` on the path and `leaf` is the innermost block element. `container`,
     `outer` and `side` number the nearest container, the one around it, and the nearest element with side traits.
-    `main_in_side` says that an article or main element was opened inside that one.
+    `main_in_side` says that an article or main element was opened inside that one. `article` numbers the outermost
+    article element.
     """
 
     traits: int = 0
@@ -78,16 +86,21 @@ class Path(NamedTuple):
     outer: int = 0
     side: int = 0
     main_in_side: bool = False
+    article: int = 0
     in_link: bool = False
     unseen: bool = False
 
 
 class Block(NamedTuple):
-    """Text with references decoded and white space made single spaces, and the share of it that is in links."""
+    """Text with references decoded and white space made single spaces, and the share of it that is in links.
+
+    `gap` is the place in `GAPS` of what separates it from the block before.
+    """
 
     text: str
     linked: float
     path: Path
+    gap: int = _NEW_LINE
 
 
 def _read_attributes(attributes: str) -> tuple[int, bool]:
@@ -102,13 +115,18 @@ def _read_attributes(attributes: str) -> tuple[int, bool]:
     return hints, hidden
 
 
-def _enter(path: Path, tag: str, attributes: str, number: int) -> Path:
+def _enter(path: Path, tag: str, attributes: str, number: int, in_code: bool) -> Path:
     hints, hidden = _read_attributes(attributes) if attributes else (0, False)
     unseen = path.unseen or hidden or tag in UNSEEN_TAGS
     if tag not in _BREAKING_TAGS:
-        return path._replace(in_link=path.in_link or tag == "a", unseen=unseen)
+        path = path._replace(in_link=path.in_link or tag == "a", unseen=unseen)
+        # In program code, names like "comment" only choose a colour.
+        own = 0 if in_code else hints & _INLINE_SIDE_HINTS
+        return path._replace(traits=path.traits | own, side=number, main_in_side=False) if own else path
     own = _BITS.get(tag, 0) | (0 if tag in ("html", "body") else hints)
     path = path._replace(traits=path.traits | own, leaf=tag, unseen=unseen)
+    if tag == "article" and not path.article:
+        path = path._replace(article=number)
     if tag in CONTAINER_TAGS:
         path = path._replace(depth=path.depth + 1, container=number, outer=path.container)
     if own & SIDE_TRAITS:
@@ -120,7 +138,7 @@ class _Reader:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
         self._tags, self._paths, self._open = [""], [Path()], Counter()
-        self._pieces, self._linked = [], 0
+        self._pieces, self._linked, self._gap = [], 0, _NEW_LINE
 
     def text(self, raw: str) -> None:
         if not self._paths[-1].unseen:
@@ -128,15 +146,23 @@ class _Reader:
             self._pieces.append(html.unescape(_LONG_NUMBER.sub(r"&#\1", raw)) if "&" in raw else raw)
             self._linked += self._paths[-1].in_link * len(self._pieces[-1])
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(text, min(self._linked / len(text), 1), self._paths[-1]))
-            self._pieces, self._linked = [], 0
+            raw = "".join(self._pieces)
+            if text := " ".join(raw.split()):
+                linked, gap = min(self._linked / len(text), 1), max(self._gap, raw[0].isspace())
+                self.blocks.append(Block(text, linked, self._paths[-1], gap))
+            self._pieces, self._linked, self._gap = [], 0, max(0 if text else self._gap, raw[-1:].isspace())
+
+    def end_line(self) -> None:
+        self._end_block()
+        self._gap = _NEW_LINE
 
     def close(self, tag: str) -> None:
         """An end tag closes what is open inside its element, but that of an inline element closes no block."""
         while self._open[tag] and (tag in _BREAKING_TAGS or tag in UNSEEN_TAGS or self._tags[-1] not in _BREAKING_TAGS):
+            if self._paths[-1].side != self._paths[-2].side:
+                self._end_block()
             self._paths.pop()
             self._open[closed := self._tags.pop()] -= 1
             if closed == tag:
@@ -147,7 +173,10 @@ class _Reader:
             return
         while tag in _BREAKING_TAGS and self._paths[-1].leaf in ("p", *_ENDED_BY.get(tag, ())):
             self.close(self._paths[-1].leaf)
-        self._paths.append(_enter(self._paths[-1], tag, attributes, number))
+        path = _enter(self._paths[-1], tag, attributes, number, bool(self._open.get("pre") or self._open.get("code")))
+        if path.side != self._paths[-1].side:
+            self._end_block()
+        self._paths.append(path)
         self._tags.append(tag)
         self._open[tag] += 1
 
@@ -162,11 +191,22 @@ def leaf_blocks(page: str) -> list[Block]:
         _, is_end, tag, attributes = markup.groups()
         if tag:
             if (tag := tag.lower()) in _BREAKING_TAGS:
-                reader.end_block()
+                reader.end_line()
             if is_end:
                 reader.close(tag)
             else:
                 reader.open(tag, attributes, number)
     reader.text(page[position:])
-    reader.end_block()
+    reader.end_line()
     return reader.blocks
+
+
+def joined_text(blocks: Sequence[Block], wanted: Sequence[bool]) -> str:
+    """The text of the wanted blocks, as if the others had never been on the page."""
+    pieces, gap = [], 0
+    for block, is_wanted in zip(blocks, wanted, strict=True):
+        gap = max(gap, block.gap)
+        if is_wanted:
+            pieces += GAPS[gap], block.text
+            gap = 0
+    return "".join(pieces[1:])

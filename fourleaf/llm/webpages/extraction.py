@@ -8,7 +8,6 @@ the light of the whole page. (After Leonhardt et al., "Boilerplate removal using
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fourleaf.llm.frames import bounded_sample, readable
 from fourleaf.llm.texts import offsets_of, with_text_columns
-from fourleaf.llm.webpages.blocks import leaf_blocks
+from fourleaf.llm.webpages.blocks import joined_text, leaf_blocks
 from fourleaf.llm.webpages.features import block_vectors
 from fourleaf.llm.webpages.network import Weights, logits, train
 from fourleaf.llm.webpages.supervision import LabelledPage, label_by_markup, restyled_pages
@@ -61,8 +60,7 @@ def main_texts(pages: Sequence[str], labeller: Weights) -> list[str]:
     parsed = [leaf_blocks(page) for page in pages]
     offsets = offsets_of(list(map(len, parsed)))
     is_main = logits(labeller, block_vectors(parsed), offsets) > 0 if offsets[-1] else np.zeros(0, bool)
-    chosen = (compress(blocks, labels) for blocks, labels in zip(parsed, np.split(is_main, offsets[1:-1])))
-    return ["\n".join(block.text for block in blocks) for blocks in chosen]
+    return list(map(joined_text, parsed, np.split(is_main, offsets[1:-1])))
 
 
 def extract_main_text(pages: DataFrame, labeller: Weights, html: str = "html", text: str = "text") -> DataFrame:
@@ -70,6 +68,7 @@ def extract_main_text(pages: DataFrame, labeller: Weights, html: str = "html", t
 
     Character references are decoded. A null or empty page, or one without an article, gives the empty text.
     Markup may be broken or cut off, a page may have any number of blocks, and repeated rows give equal texts.
+    An empty table stays empty.
     """
 
     def extract(chunk: pa.Array) -> dict:

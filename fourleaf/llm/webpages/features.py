@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,23 @@ from fourleaf.llm.webpages.blocks import LEAF_TAGS, MAIN_TRAITS, TRAITS, Block,
 
 WORD_BUCKETS = 32
 
+# What the heading above readers' comments says, in English, German, French and Spanish, with or without a count.
+_COMMENT_HEADING = re.compile(
+    r"[\W\d]*(?:(?:readers?'?|user|leave a|add a|post a|one|no) )?"
+    r"(?:comments?|reply|replies|responses|kommentare|commentaires|comentarios)[\W\d]*",
+    re.IGNORECASE,
+)
+_HEADING_RANKS = {f"h{rank}": rank for rank in range(1, 7)}
+
+
+def under_comment_heading(blocks: Sequence[Block]) -> Iterator[bool]:
+    """Marks a heading like "3 comments" and all that follows, up to the next heading of its rank or above."""
+    opened_at = 0
+    for text, _, path, _ in blocks:
+        if (rank := _HEADING_RANKS.get(path.leaf)) and not 0 < opened_at < rank:
+            opened_at = rank if rank > 1 and not path.side and _COMMENT_HEADING.fullmatch(text) else 0
+        yield opened_at > 0
+
 
 def _hashed_words(texts: pa.Array) -> np.ndarray:
     """The share of each block's words that falls into each bucket."""
@@ -24,23 +42,29 @@ def _hashed_words(texts: pa.Array) -> np.ndarray:
 
 def block_vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
     """A row for each block of each page, in order; there must be one at least. The hashed words come last."""
-    texts, linked, paths = zip(*(block for blocks in pages for block in blocks))
+    texts, linked, paths, _ = zip(*(block for blocks in pages for block in blocks))
     texts, linked, path = pa.array(texts), np.array(linked), Path(*map(np.array, zip(*paths)))
     page, chars = owners(offsets_of(list(map(len, pages)))), pc.utf8_length(texts).to_numpy()
-    container, outer, side = (numbered(page << 32 | element) for element in (path.container, path.outer, path.side))
+    elements = path.container, path.outer, path.side, path.article
+    container, outer, side, article = (numbered(page << 32 | element) for element in elements)
 
     def total(values: np.ndarray, within: np.ndarray) -> np.ndarray:
         return np.bincount(within, values)[within]
 
     on_path = path.traits[:, None] >> np.arange(len(TRAITS)) & 1
     in_main, in_side = path.traits & MAIN_TRAITS > 0, path.side > 0
+    is_headline = path.leaf == "h1"
+    in_headed_article = (path.article > 0) & (total(is_headline, article) > 0)
     proportions = [
+        [marked for blocks in pages for marked in under_comment_heading(blocks)],
+        (path.article == 0) & (total((path.article > 0) & ~in_side, page) > 0),
+        ~in_headed_article & (total(in_headed_article, page) > 0),
         *(in_main, in_side, path.main_in_side, total(in_main & ~in_side, page) > 0),
         *(np.isin(path.leaf, LEAF_TAGS), run_starts(container), run_starts(outer), np.minimum(path.depth, 8) / 8),
         *(linked, total(linked * chars, container) / total(chars, container)),
         *(total(chars, part) / total(chars, page) for part in (container, outer)),
         in_side & (total(chars, side) > 0.9 * total(chars, page)),
-        total(on_path[:, TRAITS.index("h1")], container) > 0,
+        total(is_headline, container) > 0,
         np.minimum(np.log(chars), 7) / 7,
         pc.is_in(pc.utf8_slice_codeunits(texts, -1), pa.array(".!?。")).to_numpy(zero_copy_only=False),
     ]

@@ -10,9 +10,11 @@ from __future__ import annotations
 import html
 import random
 from collections.abc import Iterator, Sequence
+from itertools import compress
 from typing import NamedTuple, TypeVar
 
 from fourleaf.llm.webpages.blocks import HINT_WORDS, MAIN_TRAITS, Block, leaf_blocks
+from fourleaf.llm.webpages.features import under_comment_heading
 
 Option = TypeVar("Option")
 
@@ -28,6 +30,8 @@ _ELEMENTS = {
 _BRAND_FRAMES = ("<h1>{}</h1>", "<h1><a>{}</a></h1>", "<div>{}</div>", "<p>{}</p>")
 _COMMENT_FRAMES = ("<div>{}</div>", "<li>{}</li>", "{}")
 _MISLEADING_COMMENT_FRAMES = ("<article>{}</article>", "<div class='content'>{}</div>")
+_COMMENT_TITLES = ("Comments", "12 comments", "Replies", "Leave a reply")
+_INLINE_TAGS = ("span", "ins", "a", "small")
 # An item, and what stands around all items.
 _LINK_LISTS = (("<li><a>{}</a></li>", "<ul>{}</ul>"), ("<a>{}</a> | ", "<div>{}</div>"), ("<p><a>{}</a></p>", "{}"))
 # An item, how many of them, their most words, and what stands around them.
@@ -55,11 +59,16 @@ class LabelledPage(NamedTuple):
 
 
 def label_by_markup(blocks: list[Block]) -> LabelledPage | None:
-    """The page as its own markup labels it, or None if that marks no article or leaves doubt about the headline."""
+    """The page as its own markup labels it, or None if that marks no article or leaves doubt about it.
+
+    There is doubt if the headline looks like boilerplate, or if text stands both in an article element and beside it.
+    """
     inside = [bool(block.path.traits & MAIN_TRAITS) for block in blocks]
-    is_main = [marked and not block.path.side for marked, block in zip(inside, blocks)]
+    aside = [commented or block.path.side > 0 for commented, block in zip(under_comment_heading(blocks), blocks)]
+    is_main = [marked and not other for marked, other in zip(inside, aside)]
     doubtful = any(marked and block.path.side and block.path.leaf == "h1" for marked, block in zip(inside, blocks))
-    return LabelledPage(blocks, is_main) if any(is_main) and not doubtful else None
+    articles = {block.path.article for block in compress(blocks, is_main)}
+    return LabelledPage(blocks, is_main) if len(articles) == 1 and not doubtful else None
 
 
 class _Layout:
@@ -88,13 +97,13 @@ class _Layout:
         """Like "sidebar", or like "post-comments", where the first word misleads."""
         return self._some(0.15, f"{self._one_of(*HINT_WORDS['content'])}-") + self._one_of(*HINT_WORDS[role])
 
-    def _region(self, role: str, inner: str) -> str:
+    def _region(self, role: str, inner: str, unnamed: bool = False) -> str:
         if self._is_flat and role in ("content", "menu", "byline"):
             return inner
         if self._has_elements and role in _ELEMENTS:
             tag, named = self._one_of(*_ELEMENTS[role]), self._happens(0.3)
         else:
-            tag, named = self._one_of(*self._boxes), self._has_hints
+            tag, named = self._one_of(*self._boxes), self._has_hints and not unnamed
         inner = f"<div>{inner}</div>" if self._happens(0.2) else inner
         region = f"<{tag} class='{self._names(role) if named else ''}'>{inner}</{tag}>"
         return f"<table><tr>{region}</tr></table>" if tag == "td" else region
@@ -103,6 +112,10 @@ class _Layout:
         item, around = self._one_of(*_LINK_LISTS)
         return around.format("".join(self._words(item, words) for _ in range(self._random.randint(2, 7))))
 
+    def _inline_aside(self) -> str:
+        tag, role = self._one_of(*_INLINE_TAGS), self._one_of("advert", "advert", "notice", "byline", "comment")
+        return self._words(f"<{tag} class='{self._names(role)}'>{{}}</{tag}>", self._one_of(8, 80))
+
     def _aside(self, role: str) -> str:
         if self._has_hints and self._happens(0.15):
             return self._words(f"<p class='{self._names(role)}'>{{}}</p>")
@@ -115,20 +128,28 @@ class _Layout:
         invitation = self._some(0.5, self._words(self._one_of("{}", "<p>{}</p>"), 30))
         return f"<form>{invitation}{fields}</form>"
 
-    def _comments(self) -> str:
+    def _comments(self, inside: bool) -> str:
+        """Comments that the markup does not name are known by their place after the article, or by their title."""
         frame = self._one_of(*_COMMENT_FRAMES, *_MISLEADING_COMMENT_FRAMES * self._has_hints)
-        author, count = self._one_of("<div>{}</div>", "<h4>{}</h4>", ""), self._random.randint(1, 7)
+        author, count = self._one_of("<div>{}</div>", "<h4>{}</h4>", "", ""), self._random.randint(1, 7)
         entries = "".join(frame.format(self._words(author, 3) + self._words("<p>{}</p>")) for _ in range(count))
-        return self._region("comment", self._some(0.6, self._words("<h2>{}</h2>", 2)) + entries)
+        unnamed, heading = self._happens(0.5), self._one_of("<h2>{}</h2>", "<h3>{}</h3>")
+        if (unnamed and inside) or self._happens(0.3):
+            return self._region("comment", heading.format(self._one_of(*_COMMENT_TITLES)) + entries, unnamed)
+        return self._region("comment", self._some(0.6, self._words(heading, 2)) + entries, unnamed)
 
     def _main(self, frame: str, most: int | None = None) -> str:
-        return frame.format(_MAIN_MARK + self._words(most=most) + self._some(0.15, self._words(" <a>{}</a>", 4)))
+        parts = [_MAIN_MARK + self._words(most=most) + self._some(0.15, self._words(" <a>{}</a>", 4))]
+        if self._has_hints and self._happens(0.06):
+            parts += self._inline_aside(), self._some(0.5, _MAIN_MARK + self._words(most=self._one_of(3, 60)))
+            self._random.shuffle(parts)
+        return frame.format(" ".join(parts))
 
     def _insert(self) -> str:
         """Something between two paragraphs, which may or may not belong to the article."""
         if self._has_hints and self._happens(0.4):
             role = self._one_of("advert", "advert", "sidebar", "notice", "byline", "colophon")
-            return self._form() if self._happens(0.2) else self._aside(role)
+            return self._one_of(self._form(), self._inline_aside(), *[self._aside(role)] * 4)
         if self._happens(0.15):
             return self._region("byline", self._links(2))
         item, count, most, around = self._one_of(*_ARTICLE_INSERTS)
@@ -147,14 +168,14 @@ class _Layout:
         """Now and then it is nothing but the article, or has none."""
         article, fullness = self._article(), self._one_of(0, 0.2, 0.4, 0.4, 0.6, 0.6)
         if self._happens(0.9 if fullness else 0.4):
-            article = self._region("content", article + self._some(fullness / 3, self._comments()))
-        below = [self._comments(), self._form(), self._region("sidebar", self._links(8))]
+            article = self._region("content", article + self._some(fullness / 3, self._comments(inside=True)))
+        below = [self._comments(inside=False), self._form(), self._region("sidebar", self._links(8))]
         below += map(self._aside, ("sidebar", "advert", "notice"))
         self._random.shuffle(below)
         middle = self._some(fullness / 3, self._aside("sidebar"))
         middle += self._some(0.94 if self._has_hints else 1, article) + self._some(fullness, *below)
-        if self._happens(0.3):
-            middle = self._region("content", middle)
+        if self._happens(0.4):
+            middle = f"<main>{middle}</main>" if self._has_elements else self._region("content", middle)
 
         brand = self._region("masthead", self._words(self._one_of(*_BRAND_FRAMES), 6))
         above = self._aside("notice"), brand, self._region("menu", self._links(2)), self._aside("advert")

@@ -8,8 +8,9 @@ import pytest
 
 from fourleaf.llm import jobs
 from fourleaf.llm.webpages import network
-from fourleaf.llm.webpages.blocks import leaf_blocks
+from fourleaf.llm.webpages.blocks import joined_text, leaf_blocks
 from fourleaf.llm.webpages.extraction import extract_main_text, fit_block_labeller, main_texts, train_labeller
+from fourleaf.llm.webpages.supervision import label_by_markup
 from fourleaf.sources.tables import small_table
 from tests.llm.corpus import assert_keeps_clashing_columns, prose, stored, with_clashing_columns
 
@@ -32,6 +33,17 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td><h1>{HEADLINE}</h1>{STORY}<tr><td><a>Imprint</a> | <a>Contact</a></table>",
     "flat": f"<body>{LINKS}<h1>{HEADLINE}</h1>{STORY}<hr>{LINKS}<div>All rights reserved</div>",
     "article alone": f"<h1>{HEADLINE}</h1>{STORY}",
+    "advert inside a paragraph": f"""<nav>{LINKS}</nav><article><h1>{HEADLINE}</h1>
+        {STORY.replace(" ", ' <span class="advert">Buy <b>shoes</b> now</span> ', 1)}</article>""",
+    "adverts beside paragraphs": f"""<article><h1>{HEADLINE}</h1><ins class="ad">{CHATTER}</ins>
+        {STORY.replace("</p>", "<a class=sponsored>Great offers</a></p>")}</article>""",
+    "unnamed comments": f"""<nav>{LINKS}</nav><main><article><h1>{HEADLINE}</h1>{STORY}</article>
+        <section><h2>Comments</h2><p>{CHATTER}</p><p>Nice post!</p></section></main>""",
+    "comments under any title": f"""<main><article><h1>{HEADLINE}</h1>{STORY}</article>
+        <section><h2>Your views</h2><article><p>{CHATTER}</p></article><div><p>{CHATTER}</p></div></section></main>""",
+    "comments inside the article": f"""<article><h1>{HEADLINE}</h1>{STORY}
+        <section><h3>2 Kommentare</h3><p>{CHATTER}</p><p>{CHATTER}</p></section></article>""",
+    "headline before the article": f"<main><h1>{HEADLINE}</h1><article>{STORY}</article></main><footer>End</footer>",
 }
 
 
@@ -47,6 +59,7 @@ def labeller(tiny_dir):
         ("<script>'</p>'</SCRIPT ><style>p{}</style><!-- <p>no</p> -->a<svg><text>no</text></svg>b<svg/>c", ["abc"]),
         ("<p title='a>b'>1 < 2 &amp;lt; &#x1F642; &copy &unknown;", ["1 < 2 &lt; 🙂 © &unknown;"]),
         ("<p hidden>no<p class=hidden-gem>a<span style='display: none'>no</span></i>b</div>", ["ab"]),
+        ("<p>a <i class=ad>b</i> c<pre>d <span class=comment># e</span>", ["a", "b", "c", "d # e"]),
         ("<p>a<!-- cut off", ["a"]),
         ("<p>a<a href='cut off", ["a"]),
         pytest.param("<div><b>" * 50_000 + "a</i>" + "&#" + "9" * 5000, ["a�"], id="deep"),
@@ -56,6 +69,40 @@ def test_blocks_of_awkward_markup(page, texts):
     assert [block.text for block in leaf_blocks(page)] == texts
 
 
+def test_leaving_out_an_inline_block_joins_the_text_around_it():
+    blocks = leaf_blocks("<p>a<i class=ad>1</i>b <i class=ad>2</i>c<i class=ad>3</i><p><i class=ad>4</i> d")
+    assert joined_text(blocks, [True] * 8) == "a1b 2c3\n4 d"
+    assert joined_text(blocks, [block.text.isalpha() for block in blocks]) == "ab c\nd"
+
+
+def test_markup_never_labels_comments_as_the_article():
+    blocks, is_main = label_by_markup(leaf_blocks(LAYOUTS["unnamed comments"]))
+    assert joined_text(blocks, is_main) == "\n".join([HEADLINE, *PARAGRAPHS])
+    assert label_by_markup(leaf_blocks(LAYOUTS["comments under any title"])) is None
+
+
+def logits_step_by_step(weights, items):
+    logits = items @ weights.direct
+    for direction, order in enumerate([range(len(items)), range(len(items))[::-1]]):
+        inputs, recurrent, biases, outputs = (part[direction] for part in weights[:4])
+        state = cell = np.zeros(len(recurrent))
+        for at in order:
+            *gates, candidate = np.split(items[at] @ inputs + state @ recurrent + biases[0], 4)
+            admit, forget, emit = 1 / (1 + np.exp(-np.array(gates)))
+            cell = forget * cell + admit * np.tanh(candidate)
+            state = emit * np.tanh(cell)
+            logits[at] += state @ outputs[:, 0]
+    return logits
+
+
+def test_the_batched_network_equals_reading_each_sequence_step_by_step():
+    random = np.random.default_rng(2)
+    weights = network.Weights(*(part.astype(float) * 5 for part in network.initial_weights(4, 3, random)))
+    vectors, offsets = random.normal(size=(20, 4)), np.array([0, 3, 3, 12, 13, 20])
+    expected = [logits_step_by_step(weights, items) for items in np.split(vectors, offsets[1:-1])]
+    assert np.allclose(network.logits(weights, vectors, offsets), np.concatenate(expected))
+
+
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
     weights = network.Weights(*(part.astype(float) * 5 for part in network.initial_weights(3, 2, random)))
