@@ -50,17 +50,21 @@ DEFAULT_RULES = (
 
 
 def profile_rules(
-    docs: DataFrame, rules: Sequence[Rule], text: str = "text", sample_rows: int = SAMPLE_ROWS
+    docs: DataFrame, rules: Sequence[Rule], text: str = "text", sample_rows: int = SAMPLE_ROWS, free: Sequence[str] = ()
 ) -> RuleProfile:
-    """Run every rule by itself, on an executor, over a random sample of at most `sample_rows` whole texts."""
+    """Run every rule by itself, on an executor, over a random sample of at most `sample_rows` whole texts.
+
+    No rule is charged for the measures named in `free`, which the caller needs for every text anyway.
+    """
 
     def try_rules(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in chunks(batch[0]):
                 texts, seconds, verdicts = batch[0][rows], [], []
+                known = TextMeasures(texts).known_with(free)
                 for rule in rules:
                     began = time.thread_time()
-                    verdicts.append(rule.rejects(TextMeasures(texts)))
+                    verdicts.append(rule.rejects(TextMeasures(texts, dict(known))))
                     seconds.append((time.thread_time() - began) / len(texts))
                 rejected = np.array(verdicts, bool).reshape(len(rules), len(texts)).T.tolist()
                 yield pa.record_batch({"seconds": [seconds] * len(texts), "rejected": rejected})
@@ -108,9 +112,10 @@ def judge_quality(
     """Add `verdict`: the name of the rule that rejected the text, or null if it passed them all.
 
     The measures named in `report` are added for every row, rejected or not. A null text is an empty one, with
-    all measures 0. Texts of any length are measured whole, and repeated rows are judged alike.
+    all measures 0. Texts of any length are measured whole, repeated rows are judged alike, and an empty table
+    stays empty.
     """
-    cascade = order_rules(rules, profile_rules(docs, rules, text, sample_rows)) if rules else []
+    cascade = order_rules(rules, profile_rules(docs, rules, text, sample_rows, report)) if rules else []
 
     def judge(texts: pa.Array) -> dict:
         measures = TextMeasures(texts)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +88,10 @@ class TextMeasures:
                 self._known.update(zip(names, compute(self.texts)))
         return self._known[name]
 
+    def known_with(self, names: Iterable[str]) -> dict[str, np.ndarray]:
+        """These measures, and all others that are known once they are."""
+        return {name: self[name] for name in names} | self._known
+
     def only(self, wanted: np.ndarray) -> TextMeasures:
         """The same for the marked texts alone, with what is known of them already."""
         if wanted.all():

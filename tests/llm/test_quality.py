@@ -99,6 +99,12 @@ def test_the_profile_sees_cost_and_selectivity_in_a_bounded_sample(spark):
     assert seconds[0] > 5 * seconds[1]
 
 
+def test_no_rule_is_charged_for_a_measure_that_is_reported_anyway(spark):
+    docs, rules = documents(spark, [prose(n, 2000) for n in range(50)]), DEFAULT_RULES[1:2]
+    charged, spared = (profile_rules(docs, rules, free=free).seconds[0] for free in ([], ["n_words", "n_repeat_words"]))
+    assert charged > 5 * spared
+
+
 def test_a_rule_sees_only_the_survivors():
     seen = []
 
@@ -111,8 +117,10 @@ def test_a_rule_sees_only_the_survivors():
     assert seen == ["a b", "a b c"]
 
 
-def test_the_job_matches_its_statement_and_the_labels(spark, data_dir):
+def test_the_job_matches_its_statement_plain_counting_and_the_labels(spark, data_dir):
     verdicts = jobs.document_quality(spark, data_dir)
     assert_matches_statement(verdicts, data_dir, "document_quality")
+    for row in verdicts.toPandas().merge(stored(data_dir, "documents")).to_dict("records"):
+        assert all(row.get(name, value) == value for name, value in measured_by_hand(row["text"]).items())
     labelled = verdicts.toPandas().merge(stored(data_dir, "labels")).query("~base_failed")
     assert (labelled.kept == (labelled.quality == 1)).mean() > 0.99
