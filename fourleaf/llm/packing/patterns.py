@@ -9,6 +9,7 @@ patterns supplies those along which the squared error falls, and the unused ones
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -16,7 +17,13 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-_ENUMERATIONS = 40
+log = logging.getLogger(__name__)
+
+# What counts as level, as a share of a typical first slope: along any pattern, and on average along those in use.
+_STEEPEST_SLOPE = 5e-3
+_MEAN_SLOPE = 5e-4
+_NEGLIGIBLE_ERROR = 0.01
+_MOST_ENUMERATIONS = 1000
 _DESCENT_STEPS = 60
 _TABLE_CELLS = 1 << 18
 
@@ -63,20 +70,29 @@ def _descend(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray, w
 def fit_patterns(histogram: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Patterns of up to `depth` lengths, and non-negative repeats that use each length about `histogram` times.
 
-    An error counts in proportion to its length, since that is the room at stake.
+    An error counts in proportion to its length, since that is the room at stake. The fit ends when the error falls
+    along no pattern at all, is level along those in use, and has stopped shrinking quickly.
     """
     weights, random = np.linspace(0, 1, len(histogram)), np.random.default_rng(0)
-    patterns, repeats = np.zeros((0, depth), np.int64), np.zeros(0)
-    for _ in range(_ENUMERATIONS):
-        gain = weights * (histogram - _demand(patterns, repeats, len(histogram)))
-        # Ranked by the gain itself, nearly all new patterns would share the same few lengths.
+    patterns, repeats, error = np.zeros((0, depth), np.int64), np.zeros(0), np.inf
+    typical = weights @ histogram / max(np.count_nonzero(histogram), 1)
+    for _ in range(_MOST_ENUMERATIONS):
+        lacking = histogram - _demand(patterns, repeats, len(histogram))
+        gain, error, error_before = weights * lacking, weights @ lacking**2 + _NEGLIGIBLE_ERROR, error
+        steepest = _promising_patterns(gain.astype(np.float32), depth)
+        is_level = repeats @ np.abs(gain[patterns].sum(axis=1)) <= _MEAN_SLOPE * typical * repeats.sum()
+        if is_level and gain[steepest].sum(axis=1).max() <= _STEEPEST_SLOPE * typical and error > 0.98 * error_before:
+            break
+        # Ranked by the gain itself, nearly all new patterns share the same few lengths.
         shaken = np.where(gain > 0, weights * random.uniform(0.5, 1, len(gain)), -1).astype(np.float32)
         shaken[0] = 0
-        fresh = _promising_patterns(shaken, depth)
+        fresh = np.vstack([steepest, _promising_patterns(shaken, depth)])
         candidates = np.concatenate([patterns, fresh[gain[fresh].sum(axis=1) > 0]])
         patterns, first = np.unique(candidates, axis=0, return_index=True)
         repeats = _descend(patterns, np.append(repeats, np.zeros(len(fresh)))[first], histogram, weights)
         patterns, repeats = patterns[repeats > 0], repeats[repeats > 0]
+    else:
+        log.warning("The pattern fit has not converged; more pieces than necessary may be packed best fit.")
     return patterns, repeats
 
 

@@ -84,7 +84,7 @@ def token_pieces(
 
     Returns only `identity`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`, packed
     as little-endian unsigned 32-bit integers. A null or empty text gives one piece that holds `end_id` alone.
-    Rows with a null or repeated id give their pieces like any other.
+    Rows with a null or repeated id give their pieces like any other, and an empty table gives none.
     """
     spec = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 

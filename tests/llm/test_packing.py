@@ -54,6 +54,12 @@ def test_the_fit_is_a_least_squares_optimum_over_all_patterns():
     assert lacking[every].sum(axis=1).max() < 0.5 and np.abs(lacking[patterns].sum(axis=1)).max() < 0.5
 
 
+@pytest.mark.parametrize(("low", "high", "pieces"), [(1, 600, 10**5), (900, 2048, 10**5), (1, 2048, 12)])
+def test_the_fit_ends_by_convergence(caplog, low, high, pieces):
+    fit_patterns(np.bincount(np.random.default_rng(0).integers(low, high, pieces), minlength=2049), 4)
+    assert not caplog.records
+
+
 def test_patterns_find_what_best_fit_alone_misses():
     # Longest first needs 11 sequences for each 9 here.
     histogram = np.zeros(101, np.int64)
