@@ -29,12 +29,14 @@ class Trust:
 
     It needs `support` distinct known values and a mean `confidence`, and at least the share `specificity` of its
     words' occurrences must be next to a mention. `rounds` limits how far belief can drift from the seeds.
+    Identifiers of fewer than `shortest` characters, like years and amounts, are no mentions, unless a seed is as short.
     """
 
     support: int = 3
     confidence: float = 0.5
     specificity: float = 0.1
     rounds: int = 5
+    shortest: int = 6
 
 
 def _pattern(template: str, *words: Column) -> Column:

@@ -1,7 +1,8 @@
 """The spans of personal data in each document, and texts without them.
 
 Emails, IP addresses, card numbers and phone numbers are recognised by their form and check digits. They seed a
-bootstrap that finds identifiers of other forms by their context. Only mentions are shuffled for that.
+bootstrap that finds identifiers of other forms by their context. Only mentions are shuffled for that, and only
+the identifiers' spans are joined back to the texts; the others are found where the texts lie.
 """
 
 from __future__ import annotations
@@ -11,9 +12,9 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fourleaf.llm.frames import BROADCAST_IDS, readable, spare_name
+from fourleaf.llm.frames import BROADCAST_IDS, bound, readable, spare_name
 from fourleaf.llm.personal_data.bootstrap import Trust, discover_values
-from fourleaf.llm.personal_data.mentions import IDENTIFIER, may_hold_mentions, mentions
+from fourleaf.llm.personal_data.mentions import IDENTIFIER, form_spans, may_hold_mentions, mentions
 from fourleaf.llm.personal_data.spans import replace_spans
 from fourleaf.operators.joins import lookup_join
 from fourleaf.workspace import materialize, materialize_measured, scratch
@@ -39,24 +40,27 @@ def find_personal_data(
     Spans of different forms may overlap; one of the kind `identifier` overlaps no other. `seeds` names more
     identifiers that are known to be personal. A discovered value is marked wherever it stands. Null and empty
     texts get an empty array, texts of any length are searched whole, and rows with a null or repeated id get
-    the spans of their own text.
+    the spans of their own text. An empty table stays empty.
     """
     key, found = spare_name("key"), spare_name("spans")
     texts = docs.select(_document_key(text, identity).alias("document"), readable(text).alias("text"))
     with scratch(docs.sparkSession) as keep:
-        mentioned = texts.where(may_hold_mentions(F.col("text"))).select("document", F.inline(mentions(F.col("text"))))
+        held = mentions(F.col("text"), min([trust.shortest, *map(len, seeds)]))
+        mentioned = texts.where(may_hold_mentions(F.col("text"))).select("document", F.inline(held))
         is_seed = (F.col("kind") != IDENTIFIER) | F.col("value").isin(*seeds)
         mentioned = materialize(mentioned.withColumn("is_seed", is_seed))
         discovered = lookup_join(
             mentioned.where("NOT is_seed"), discover_values(mentioned, texts, trust), "value", "semi"
         )
-        personal = mentioned.where("is_seed").unionByName(discovered).groupBy("document")
-        listed = personal.agg(F.sort_array(F.collect_set(F.struct("start", "end", "kind"))).alias("spans"))
+        named = mentioned.where(F.col("is_seed") & (F.col("kind") == IDENTIFIER))
+        personal = named.unionByName(discovered).groupBy("document")
+        listed = personal.agg(F.collect_set(F.struct("start", "end", "kind")).alias("spans"))
         listed, size = materialize_measured(listed, spans=F.expr("ifnull(sum(size(spans)), 0)"))
         listed = keep(listed).toDF(key, found)
     listed = F.broadcast(listed) if size["spans"] <= _BROADCAST_SPANS else listed
     joined = docs.withColumn(key, _document_key(text, identity)).join(listed, key, "left")
-    return joined.withColumn(spans, F.coalesce(found, F.array())).drop(key, found)
+    every = F.concat(bound(readable(text), form_spans), F.coalesce(found, F.array()))
+    return joined.withColumn(spans, F.sort_array(every)).drop(key, found)
 
 
 def redact_personal_data(

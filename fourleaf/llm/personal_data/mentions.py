@@ -19,7 +19,6 @@ from fourleaf.llm.personal_data.spans import Excerpt, covered_until, matches, wi
 IDENTIFIER = "identifier"
 
 _CONTEXT_CHARS = 48
-_SHORTEST_IDENTIFIER = 6
 # A token with a digit or an at sign; groups of digits may also be joined by a space or brackets.
 _IDENTIFIER_PATTERN = (
     r"(?<![\p{L}\p{N}_.@/+-])[+(]?(?=[\p{L}_./+-]*+[0-9@])[\p{L}\p{N}]++"
@@ -82,9 +81,16 @@ def _valid_matches(text: Column, kind: str, form: Form) -> Column:
     return F.filter(matches(text, form.pattern, kind), lambda match: form.is_valid(match["value"]))
 
 
-def mentions(text: Column) -> Column:
+def form_spans(text: Column) -> Column:
+    """The `start`, `end` and `kind` of the valid matches of each form."""
+    found = F.concat(*(_valid_matches(text, kind, form) for kind, form in FORMS.items()))
+    spans = F.transform(found, lambda match: match.dropFields("value"))
+    return F.when(may_hold_mentions(text), spans).otherwise(F.array())
+
+
+def mentions(text: Column, shortest_identifier: int) -> Column:
     """The valid matches of each form, and the identifiers that touch none, with the text `before` and `after`."""
-    forms = FORMS | {IDENTIFIER: Form(_IDENTIFIER_PATTERN, lambda value: F.length(value) >= _SHORTEST_IDENTIFIER)}
+    forms = FORMS | {IDENTIFIER: Form(_IDENTIFIER_PATTERN, lambda value: F.length(value) >= shortest_identifier)}
     found = F.concat(*(_valid_matches(text, kind, form) for kind, form in forms.items()))
     spans = bound(F.sort_array(found), _without_covered_identifiers)
 
