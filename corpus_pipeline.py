@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes all that the one before it kept. `run` stores every stage as Parquet in the shared folder and
-reads it back, so the loss of an executor never costs more than part of one stage. Repeated rows, null or empty
-texts and further columns are treated as the operators' docstrings say; an empty table stays empty throughout.
+reads it back, so the loss of an executor never costs more than part of one stage. Every stage takes texts of any
+length whole and leaves an empty table empty, and all but the last pass further columns on, whatever their names.
 """
 
 from __future__ import annotations
@@ -22,27 +22,36 @@ from fourleaf.workspace import release, scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the languages that the `lang` column teaches."""
+    """Drop the documents that are not clearly in one of the languages that the `lang` column teaches.
+
+    Null and empty texts go, a null `lang` teaches nothing, and repeated rows are judged alike.
+    """
     return keep_languages(docs, fit_language_model(docs))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects."""
+    """Drop the documents that a quality rule rejects. Null and empty texts go; repeated rows are judged alike."""
     return keep_good_texts(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents linked by a Jaccard similarity of 0.8 on five-word shingles, keep the one with the smallest id."""
+    """Of documents linked by a Jaccard similarity of 0.8 on five-word shingles, keep the one with the smallest id.
+
+    Null and empty texts and rows with a null id stay. Of repeated rows, one stays.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and count the characters again."""
+    """Replace personal data by placeholders, and count the characters again. Every row stays, and nulls stay null."""
     return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """A row per piece of a document, with its token `ids`, their checksum and its place in a training sequence."""
+    """A row per piece of a document, with its token `ids`, their checksum and its place in a training sequence.
+
+    A null or empty text is the end mark alone, and repeated rows each get their own place.
+    """
     pieces = token_pieces(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 

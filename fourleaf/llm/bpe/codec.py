@@ -153,7 +153,7 @@ def encode(
     """Add the packed `ids` of each whole text. Name a `decoded` column to have the same task decode them again.
 
     A null or empty text has no ids. The string of a special token becomes that token. Neither texts nor words
-    have a length limit, and repeated rows are encoded alike.
+    have a length limit, repeated rows are encoded alike, and an empty table stays empty.
     """
 
     def start_task() -> ChunkFunction:

@@ -106,7 +106,7 @@ def count_tokens(docs: DataFrame, vocabulary: WordPieces, text: str = "text") ->
 
     Words end at white space, and each punctuation mark, symbol or Chinese character is one. A word that the
     vocabulary cannot spell greedily is one unknown token; no word is too long. Null, empty and blank texts
-    count 0, and repeated rows are counted alike.
+    count 0, repeated rows are counted alike, and an empty table stays empty.
     """
     tables = docs.sparkSession.sparkContext.broadcast(tuple(compile_automaton(vocabulary)))
 

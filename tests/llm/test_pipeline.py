@@ -12,7 +12,7 @@ from fourleaf.workspace import materialize
 from tests.llm.corpus import assert_keeps_clashing_columns, prose, with_clashing_columns
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-CLEAN = {id_: prose(id_, 60 + 40 * id_**2) for id_ in range(8)}
+CLEAN = {id_: prose(id_, 60 + 40 * id_**2) for id_ in range(8)} | {8: prose(8, 150_000)}
 PERSONAL = prose("personal", 80) + " ann@mail.example"
 DROPPED_BY = {
     "language_id": {10: None, 11: "", 12: "1234 " * 60},
