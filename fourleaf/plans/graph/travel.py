@@ -10,7 +10,7 @@ from fourleaf.operators.graph.property_graph import PropertyGraph
 from fourleaf.operators.joins import lookup_join
 from fourleaf.operators.ordering import with_position
 from fourleaf.plans.graph.patterns import ENDS, RELATED_TO, between_entities, claims_placing
-from fourleaf.sources.graph_store import GraphStore, export_graph, load_graph
+from fourleaf.sources.graph_store import GraphStore, edge_changes, export_graph, load_graph
 from fourleaf.sources.tables import load_table
 from fourleaf.workspace import materialize, new_folder, side_by_side
 
@@ -115,6 +115,15 @@ def visit_network(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return visits
 
 
+def visit_undo_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the visits and undo them, and show per edge type that no other edge was lost or written again."""
+    store = GraphStore(spark, out_dir or new_folder(spark, "visit-graph"))
+    visit_network(spark, data_dir, store.path)
+    with_visits = store.load()
+    undo_visits(store)
+    return edge_changes(with_visits, store.load())
+
+
 def canonical_place_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A check on the place merge: the visitors and total weight of every canonical place, visited or not."""
     graph, aliases = load_graph(spark, data_dir), load_table(spark, data_dir, "name_aliases")

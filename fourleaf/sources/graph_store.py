@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,18 @@ def export_graph(graph: PropertyGraph, out_dir: str) -> None:
     )
 
 
+def edge_changes(before: PropertyGraph, after: PropertyGraph) -> DataFrame:
+    """Per edge type, the edges in two stored versions, and how many of the later lie in files that are new."""
+    earlier, later = (
+        graph.edges.select("edge_type", F.input_file_name().alias("file"), F.lit(is_later).alias("is_later"))
+        for graph, is_later in ((before, False), (after, True))
+    )
+    counts = F.expr("count_if(NOT is_later) AS earlier"), F.expr("count_if(is_later) AS later")
+    files = earlier.union(later).groupBy("edge_type", "file").agg(*counts)
+    totals = "sum(earlier) AS n_before", "sum(later) AS n_after", "sum(IF(earlier = 0, later, 0)) AS n_rewritten"
+    return files.groupBy("edge_type").agg(*map(F.expr, totals))
+
+
 @dataclass(frozen=True)
 class GraphStore:
     """A folder of versions of a graph. Readers get the last one that was written to its end.

@@ -4,7 +4,7 @@ import pytest
 
 from fourleaf.operators.graph.property_graph import PropertyGraph
 from fourleaf.plans.graph import money, travel
-from fourleaf.sources.graph_store import GraphStore
+from fourleaf.sources.graph_store import GraphStore, edge_changes
 from fourleaf.sources.tables import small_table
 from tests.support import assert_matches_statement, assert_same_rows, read_report, write_tables
 
@@ -52,6 +52,14 @@ def test_visits_are_upserted_rerun_and_undone(spark, tmp_path):
     assert_same_rows(store.load().edges.collect(), first.edges.where("edge_type <> 'VISITED'").collect())
 
 
+def test_the_audit_tells_an_undo_from_a_rewrite(spark, tmp_path):
+    folder, store = claim_graph(tmp_path), GraphStore(spark, f"{tmp_path}/store")
+    assert_matches_statement(travel.visit_undo_audit(spark, folder, store.path), folder, "visit_undo_audit")
+    undone = store.load()
+    store.save(undone)
+    assert all(row.n_before == row.n_after == row.n_rewritten for row in edge_changes(undone, store.load()).collect())
+
+
 def test_edge_types_of_any_name_can_be_dropped_to_the_last(spark, tmp_path):
     store, types = GraphStore(spark, str(tmp_path)), ["a/b=c*", "50% é+"]
     with pytest.raises(FileNotFoundError):
