@@ -60,7 +60,7 @@ def with_vector(rows: DataFrame) -> DataFrame:
 
 
 def training_partitions(rows: DataFrame, size: int) -> int:
-    """Training makes hundreds of passes over its `size` rows, and small tables get few partitions to keep each cheap."""
+    """Training makes hundreds of passes over its `size` rows, so small tables get few partitions."""
     busy = min(math.ceil(size / _MIN_ROWS_PER_PARTITION), rows.sparkSession.sparkContext.defaultParallelism)
     return max(busy, math.ceil(size / _MAX_ROWS_PER_PARTITION), 1)
 

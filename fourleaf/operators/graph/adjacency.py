@@ -66,8 +66,8 @@ def dependencies_in_tasks(links: DataFrame, sources: DataFrame, networks: DataFr
     They add up the node's dependency, whether it is reached, and the nodes inside a shortest path to it.
     `networks` lists those to search, with their `n_links` and `n_sources`.
     """
-    parts = f"greatest(least(ceil(n_links / {_STEPS_WORTH_A_TASK} * n_sources), n_sources, {shuffle_partitions(links)}), 1)"
-    networks = networks.selectExpr("network", f"{parts} AS parts")
+    parts = f"least(ceil(n_links / {_STEPS_WORTH_A_TASK} * n_sources), n_sources, {shuffle_partitions(links)})"
+    networks = networks.selectExpr("network", f"greatest({parts}, 1) AS parts")
     dealt = lookup_join(sources, networks, "network").withColumn("part", F.expr("pmod(xxhash64(node), parts)"))
     copied = lookup_join(links, networks, "network").withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
     dealt, copied = (

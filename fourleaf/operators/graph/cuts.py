@@ -20,7 +20,7 @@ from fourleaf.workspace import materialize, scratch
 
 
 def _forest(links: DataFrame, nodes: DataFrame) -> list[DataFrame]:
-    """The levels of a forest, deepest first: each node's `parent`, `depth`, the mass `below` it and its tree's `size`."""
+    """A forest's levels, deepest first: each node's `parent`, `depth`, the mass `below` it and its tree's `size`."""
     follow = follower(links)
 
     def advance(frontier: DataFrame, recent: DataFrame) -> DataFrame:

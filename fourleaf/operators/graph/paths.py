@@ -150,8 +150,9 @@ def _dependencies(follow: Follow, sources: DataFrame) -> DataFrame:
     for level in reversed(levels[:-1]):
         settled.insert(0, settle(level, settled[0]))
         release(level)
-    sums = (level.selectExpr(*NODE, "mass", "share * dependency", "share", f"share * {n}") for n, level in enumerate(settled))
-    return reduce(DataFrame.union, sums, start.selectExpr(*NODE, "mass", "0D", "share", "0D")).toDF(*NODE, "mass", *SUMS)
+    key = [*NODE, "mass"]
+    sums = (level.selectExpr(*key, "share * dependency", "share", f"share * {n}") for n, level in enumerate(settled))
+    return reduce(DataFrame.union, sums, start.selectExpr(*key, "0D", "share", "0D")).toDF(*key, *SUMS)
 
 
 def _fold_trees(links: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -181,15 +182,18 @@ def _fold_trees(links: DataFrame) -> tuple[DataFrame, DataFrame]:
         return keep(reduce(DataFrame.union, folded, core).join(homes, NODE)), keep(links)
 
 
-def _totals(links: DataFrame, nodes: DataFrame, sources: DataFrame, states_per_batch: int, links_per_task: int) -> DataFrame:
+def _totals(
+    links: DataFrame, nodes: DataFrame, sources: DataFrame, states_per_batch: int, links_per_task: int
+) -> DataFrame:
     """Per node, its `SUMS` over all sources and the `size` of its component.
 
     Networks with more links than fit in a task are searched in batches of sources, each freed before the next.
     """
     with scratch(links.sparkSession) as keep:
-        ends = materialize(lookup_join(links.select(*NODE, "neighbor"), nodes.toDF(*NEIGHBOR, "neighbor_mass"), NEIGHBOR))
+        masses = nodes.toDF(*NEIGHBOR, "neighbor_mass")
+        ends = materialize(lookup_join(links.select(*NODE, "neighbor"), masses, NEIGHBOR))
         parts = {"n_links": ends, "n_nodes": nodes, "n_sources": sources}
-        tagged = reduce(DataFrame.union, (part.selectExpr("network", f"'{name}' AS part") for name, part in parts.items()))
+        tagged = reduce(DataFrame.union, (parts[name].selectExpr("network", f"'{name}' AS part") for name in parts))
         large = F.col("n_links") > links_per_task
         sizes, found = materialize_measured(
             tagged.groupBy("network").agg(*(F.expr(f"count_if(part = '{name}') AS {name}") for name in parts)),

@@ -89,9 +89,8 @@ def middle_values(
         F.count(value).alias("n"), sketch.alias("_bounds"), *(rule.alias(name) for name, rule in measures.items())
     )
     holds_the_middle = F.col("n") / _SKETCH_ACCURACY >= F.lit(gap) / 2 + 2
-    groups = materialize(
-        groups.withColumns({"_k": F.ceil((F.col("n") - gap) / 2), "_bounds": F.when(holds_the_middle, F.col("_bounds"))})
-    )
+    limits = {"_k": F.ceil((F.col("n") - gap) / 2), "_bounds": F.when(holds_the_middle, F.col("_bounds"))}
+    groups = materialize(groups.withColumns(limits))
     clamped = F.least(F.greatest(value, F.col("_bounds")[0]), F.col("_bounds")[1]).alias("_value")
     bounded = lookup_join(df.select(*by, value).dropna(), groups.select(*by, "_k", "_bounds").where("_k > 0"), by)
     spans = with_running_sum(bounded.groupBy(*by, "_k", clamped).count(), by, ["_value"], "count")

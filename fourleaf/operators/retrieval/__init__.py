@@ -29,7 +29,7 @@ def findings(queries: np.ndarray, items: np.ndarray, scores: np.ndarray, scored:
     """`FINDINGS` from a row of items and scores per query. A score of minus infinity marks an empty place."""
     rows, places = np.nonzero(scores > -np.inf)
     only_counts = np.arange(len(rows) + len(queries)) >= len(rows)
-    matches = (pa.array(np.pad(values[rows, places], (0, len(queries))), mask=only_counts) for values in (items, scores))
+    matches = (pa.array(np.pad(each[rows, places], (0, len(queries))), mask=only_counts) for each in (items, scores))
     columns = [np.concatenate([queries[rows], queries]).astype(np.int64), *matches, np.pad(scored, (len(rows), 0))]
     return pa.record_batch(columns, names=["query", "item", "score", "scored"])
 

@@ -114,7 +114,8 @@ def _visits(queries: DataFrame, choose: CellChoice, sizes: np.ndarray, items_per
             visits = batch.select(QUERY_COLUMNS).take(rows[firsts]).append_column("shard", shards[parts[firsts]])
             yield visits.append_column("cells", pa.ListArray.from_arrays(np.append(firsts, len(rows)), cells[parts]))
 
-    return queries.mapInArrow(plan, queries.selectExpr(*QUERY_COLUMNS, "0L AS shard", "array(0L, NULL) AS cells").schema)
+    schema = queries.selectExpr(*QUERY_COLUMNS, "0L AS shard", "array(0L, NULL) AS cells").schema
+    return queries.mapInArrow(plan, schema)
 
 
 @dataclass(frozen=True)

@@ -73,7 +73,8 @@ def _relevance_by_matrix(query: str, document: str, model: DataFrame) -> Column:
     if not len(table):
         return F.lit(0.0)
     vectors = as_matrix(table["embedding"])
-    parts = table["token"].combine_chunks(), np.asarray(table["weight"]), vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    parts = table["token"].combine_chunks(), np.asarray(table["weight"]), vectors
     shared = model.sparkSession.sparkContext.broadcast(parts)
 
     @F.arrow_udf("double")
@@ -101,7 +102,8 @@ def _relevance_by_joins(texts: DataFrame, model: DataFrame) -> DataFrame:
     meetings = wanted.join(offered.selectExpr("pair", "token AS partner"), "pair")
     couples = materialize(meetings.select("token", "partner").distinct())
     described = lookup_join(couples, model.selectExpr("token", "embedding AS one"), "token")
-    described = lookup_join(described, model.selectExpr("token AS partner", "embedding AS other"), "partner", keys_like=couples)
+    partners = model.selectExpr("token AS partner", "embedding AS other")
+    described = lookup_join(described, partners, "partner", keys_like=couples)
     one, other = F.col("one"), F.col("other")
     cosine = dot(one, other) / F.sqrt(dot(one, one) * dot(other, other))
     cosines = materialize(described.select(*couples.columns, cosine.alias("cosine")))

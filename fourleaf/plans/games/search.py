@@ -109,9 +109,9 @@ class GameSearch:
             lambda: self.keywords.effort(_queries(requests), self._candidates),
             lambda: effort(self._cells.exact_findings(_vector_queries(requests), self._candidates)),
         )
-        both = by_keywords.toDF("request_id", "keywords").join(by_vector.toDF("request_id", "vectors"), "request_id", "left")
+        both = by_keywords.toDF("query", "keywords").join(by_vector.toDF("query", "vectors"), "query", "left")
         return both.selectExpr(
-            "request_id",
+            "query AS request_id",
             f"{self.keywords.documents.count()}L AS n_games",
             "keywords AS n_scored_by_keywords",
             "coalesce(vectors, 0) AS n_scored_by_vector",

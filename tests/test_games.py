@@ -154,10 +154,11 @@ def test_recommending_from_text_alone_equals_its_steps(spark, tiny_dir, tmp_path
     games, model = load_tables(spark, tiny_dir, "games", "text_model")
     for name in ("games", "text_model"):
         shutil.copy(table_path(tiny_dir, name), tmp_path)
-    vectors = text_models.embed_requests(parse_search_requests(spark, tiny_dir), model).select("request_id", "query_vector")
+    requests = load_table(spark, tiny_dir, "search_requests").drop("query_vector")
+    embedded = text_models.embed_requests(parse_search_requests(spark, tiny_dir), model)
     tables = {
         "game_vectors": text_models.as_vector_writes(text_models.embed_documents(games, model)),
-        "search_requests": load_table(spark, tiny_dir, "search_requests").drop("query_vector").join(vectors, "request_id"),
+        "search_requests": requests.join(embedded.select("request_id", "query_vector"), "request_id"),
     }
     folder = write_tables(tmp_path, **{name: rows.toArrow().to_pylist() for name, rows in tables.items()})
     names = {row["appid"]: row["name"] for row in stated_rows(folder, "game_catalog")}
@@ -180,7 +181,7 @@ def test_only_new_games_are_encoded(spark, tiny_dir, tmp_path):
     with mock.patch.object(text_models, "embed_documents", wraps=text_models.embed_documents) as encoder:
         text_models.index_new_games(index, games, model)
     assert encoder.call_args.args[0].where("hash(appid) > 0").isEmpty()
-    assert index.read().where("embedding IS NOT NULL").count() == text_models.embed_documents(games, model).dropna().count()
+    assert index.read().dropna(subset="embedding").count() == text_models.embed_documents(games, model).dropna().count()
 
 
 def test_the_effort_of_every_search_is_reported(spark, large_dir):

@@ -46,8 +46,9 @@ def test_pruning_never_changes_a_shards_best(impacts, tokens, k, restricted, flo
     schema = {"query": pa.int64(), "restricted": pa.bool_(), "tokens": pa.list_(pa.string()), "floor": pa.float64()}
     twice = pa.record_batch([[0, 1], [restricted] * 2, [tokens] * 2, [floor] * 2], pa.schema(schema))
     found = posting_searcher(pa.Table.from_pylist(lists), k)(twice).to_pylist()
-    scores = {i: sum(impacts.get(token, {}).get(i, 0) for token in tokens) for i in range(0, 12, 3 if restricted else 1)}
-    wanted = [(item, pytest.approx(score)) for _, _, item, score in ranked(0, scores, k) if floor is None or score >= floor]
+    items = range(0, 12, 3 if restricted else 1)
+    best = ranked(0, {i: sum(impacts.get(token, {}).get(i, 0) for token in tokens) for i in items}, k)
+    wanted = [(item, pytest.approx(score)) for _, _, item, score in best if floor is None or score >= floor]
     for query in (0, 1):
         assert [(row["item"], row["score"]) for row in found if row["query"] == query][: len(wanted)] == wanted
 

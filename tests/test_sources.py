@@ -67,7 +67,7 @@ def test_keyed_table_upserts_replays_and_passes_over_failed_writes(spark, tmp_pa
     for rows in ([], [], [(1, "old"), (2, "kept")], *[[(1, "new"), (3, None)]] * 2):
         table.upsert(small_table(spark, rows, table.schema))
     with pytest.raises(Exception, match="made-up crash"):
-        table.upsert(spark.range(2, numPartitions=2).selectExpr("id AS key", "IF(id = 0, '', raise_error('made-up crash')) value"))
+        table.upsert(spark.range(0, 2, 1, 2).selectExpr("id AS key", "IF(id = 0, '', raise_error('made-up crash')) value"))
     assert dict(table.read().collect()) == {1: "new", 2: "kept", 3: None}
     keyed_table(spark, tmp_path).upsert(small_table(spark, [(2, "last")], table.schema))
     assert dict(table.read().collect()) == {1: "new", 2: "last", 3: None} and table.stored_keys().count() == 3
@@ -102,7 +102,8 @@ def test_folders_of_an_earlier_process_are_listed_but_never_removed(spark, tmp_p
 
 def test_writers_that_share_no_lock_lose_no_log_entry(spark, tmp_path):
     def append(model):
-        append_to_log(spark.range(1).selectExpr(f"{model} model", "1D mae", "0D spearman", "0D zero_rate"), str(tmp_path), "raw")
+        metrics = spark.range(1).selectExpr(f"{model} model", "1D mae", "0D spearman", "0D zero_rate")
+        append_to_log(metrics, str(tmp_path), "raw")
 
     workspace.concurrently(spark, append, range(16))
     with pytest.raises(Exception, match="made-up crash"):
