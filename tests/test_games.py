@@ -180,7 +180,7 @@ def test_only_new_games_are_encoded(spark, tiny_dir, tmp_path):
     text_models.index_new_games(index, games.where("hash(appid) > 0"), model)
     with mock.patch.object(text_models, "embed_documents", wraps=text_models.embed_documents) as encoder:
         text_models.index_new_games(index, games, model)
-    assert encoder.call_args.args[0].where("hash(appid) > 0").isEmpty()
+    assert catalog.typed_catalog(encoder.call_args.args[0]).where("hash(appid) > 0").isEmpty()
     assert index.read().dropna(subset="embedding").count() == text_models.embed_documents(games, model).dropna().count()
 
 
