@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_IDS = 2_000_000
 
+Built = TypeVar("Built")
+
 
 def spare_name(purpose: str) -> str:
     """A name for a working column that no caller's table has."""
@@ -38,3 +41,18 @@ def bounded_sample(df: DataFrame, rows: int, *identity: str) -> DataFrame:
 def broadcast_ids(ids: DataFrame, count: int) -> DataFrame:
     """Broadcast `count` ids if they are few enough, which spares the texts that they select a shuffle."""
     return F.broadcast(ids) if count <= BROADCAST_IDS else ids
+
+
+def once_per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[], Built]:
+    """A function that gives tasks what `build` makes, and calls it only in a Python worker's first such task.
+
+    A worker holds its own copy of a broadcast value until it gets a task that does not use it, which frees this too.
+    """
+    slot = spark.sparkContext.broadcast([])
+
+    def built() -> Built:
+        if not slot.value:
+            slot.value.append(build())
+        return slot.value[0]
+
+    return built

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from fourleaf.llm.frames import readable
+from fourleaf.llm.frames import once_per_worker, readable
 from fourleaf.llm.texts import (
     WordCache,
     binary_array,
@@ -27,12 +27,17 @@ from fourleaf.llm.texts import (
 
 _CHUNK_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _PROBE = " One word,\tthen  two:\n3 4\r\n it 's\v!\f? "
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Split at white space, and before a full stop or comma after a letter, which leaves far fewer distinct words."""
-    return split_words(pc.replace_substring_regex(texts, r"([A-Za-z])([.,])", r"\1 \2"))
+    data, offsets = buffers(texts)
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    cuts = marks[_IS_LETTER[data[marks - 1]]]
+    spaced = binary_array(np.insert(data, cuts, ord(" ")), offsets + cuts.searchsorted(offsets))
+    return split_words(spaced.view(pa.large_string()))
 
 
 def _text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
@@ -88,11 +93,16 @@ def token_pieces(
     """
     spec = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def load() -> Callable[[pa.Array], pa.Array]:
         tokenizer = Tokenizer.from_str(spec.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encode = _text_encoder(tokenizer)
+        return _text_encoder(tokenizer)
+
+    encoder = once_per_worker(docs.sparkSession, load)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = encoder()
         for batch in batches:
             for rows in chunks(batch[1], _CHUNK_BYTES):
                 data, offsets = buffers(encode(batch[1][rows]))

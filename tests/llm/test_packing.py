@@ -1,5 +1,8 @@
 """Pieces against the tokenizers library, and packings against their laws and lower bound."""
 
+import os
+import re
+import uuid
 import zlib
 from collections import Counter
 from itertools import combinations_with_replacement
@@ -12,8 +15,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from fourleaf.llm import jobs
+from fourleaf.llm.frames import once_per_worker
 from fourleaf.llm.packing.patterns import fit_patterns, plan_layouts
-from fourleaf.llm.packing.pieces import _text_encoder, token_pieces
+from fourleaf.llm.packing.pieces import _text_encoder, _words, token_pieces
 from fourleaf.llm.packing.placement import assemble_sequences, pack_pieces
 from fourleaf.llm.vocabularies import tokenizer_file
 from fourleaf.sources.tables import small_table
@@ -91,6 +95,24 @@ def test_encoding_word_by_word_changes_no_id(word_encoders, texts):
     assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+@given(st.lists(st.text("aZ@[`{é1., \n", max_size=8), min_size=1, max_size=5))
+def test_words_are_cut_before_a_mark_that_follows_a_letter(texts):
+    words, offsets = _words(pa.array(["skipped", *texts])[1:])
+    found = [part.tolist() for part in np.split(words.to_numpy(zero_copy_only=False), offsets[1:-1])]
+    assert found == [re.sub("([A-Za-z])([.,])", r"\1 \2", text).split() for text in texts]
+
+
+def test_a_worker_builds_once_for_all_its_tasks(spark):
+    mark, tasks = once_per_worker(spark, lambda: uuid.uuid4().hex), 8 * spark.sparkContext.defaultParallelism
+
+    def marked(batches):
+        for _ in batches:
+            yield pa.record_batch({"worker": [os.getpid()], "mark": [mark()]})
+
+    rows = spark.range(tasks, numPartitions=tasks).mapInArrow(marked, "worker bigint, mark string").collect()
+    assert len(set(rows)) == len({row.worker for row in rows}) < len(rows) == tasks
+
+
 def test_a_hot_length_repeated_rows_and_missing_lengths(cluster):
     rows = [(7, 0, 3)] * 400 + [(None, 0, 1 + n % 16) for n in range(160)] + [(1, 0, 0), (2, 0, None)]
     pieces = with_clashing_columns(small_table(cluster, rows, "doc_id bigint, piece int, length int"))
