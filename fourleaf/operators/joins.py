@@ -41,7 +41,7 @@ class SaltedRows:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], keys_like: DataFrame | None = None):
         # Both sides must hash a key alike, even where one holds it in a narrower type.
-        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+        key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema.toNullable()[key].dataType) for key in keys))
         hot = _hot_keys((rows if keys_like is None else keys_like).select(key_hash.alias("key")))
         by_key = F.map_from_arrays(constant(list(hot), "array<bigint>"), constant(list(hot.values()), "array<int>"))
         self._salts = F.when(key_hash.isin(*hot), by_key[key_hash]).otherwise(1) if hot else None

@@ -170,3 +170,9 @@ def test_pca_without_variance_scores_zero(spark, rows):
     points = small_table(spark, zip(rows), "point array<double>")
     pca = fit_pca(points, F.col("point"), 2, 2, standardize=True)
     assert [row[0] for row in points.select(pca.score(F.col("point"), 0)).collect()] == [0] * len(rows)
+
+
+def test_a_hot_struct_key_joins_to_one_whose_fields_may_be_null(cluster):
+    rows = cluster.range(100).selectExpr("named_struct('part', xxhash64(id < 90)) AS key")
+    table = cluster.range(1).selectExpr("cast(struct(xxhash64(true)) AS struct<part: bigint>) AS key")
+    assert lookup_join(rows, table, "key").count() == 90
