@@ -38,11 +38,6 @@ def bounded_sample(df: DataFrame, rows: int, *identity: str) -> DataFrame:
     return df.where(F.pmod(lot, F.lit(max(df.count(), 1))) < 2 * rows).orderBy(lot).limit(rows)
 
 
-def broadcast_ids(ids: DataFrame, count: int) -> DataFrame:
-    """Broadcast `count` ids if they are few enough, which spares the texts that they select a shuffle."""
-    return F.broadcast(ids) if count <= BROADCAST_IDS else ids
-
-
 def once_per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[], Built]:
     """A function that gives tasks what `build` makes, and calls it only in a Python worker's first such task.
 

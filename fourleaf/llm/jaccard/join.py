@@ -23,7 +23,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fourleaf.llm.frames import broadcast_ids
 from fourleaf.llm.jaccard.chunks import chunk_spans, in_chunks, still_unconnected, with_adjacent_partners
 from fourleaf.llm.jaccard.neighborhoods import neighborhoods, part_keys
 from fourleaf.llm.jaccard.prefixes import distant_visits
@@ -31,6 +30,7 @@ from fourleaf.llm.jaccard.shingles import FINGERPRINT, fingerprints, shingle_set
 from fourleaf.llm.jaccard.signature_tree import similar_pairs
 from fourleaf.llm.linking import LinkTally, equal_classes, with_groups
 from fourleaf.llm.texts import ChunkFunction, binary_array, buffers, run_starts, with_text_columns
+from fourleaf.llm.verdicts import join_verdicts
 from fourleaf.operators.joins import lookup_join
 from fourleaf.operators.sizing import broadcast_if_it_fits
 from fourleaf.workspace import materialize, materialize_measured, release, scratch
@@ -76,7 +76,7 @@ def _with_shingles(classes: DataFrame, texts: DataFrame, width: int) -> DataFram
         return fingerprints(shingles, offsets) | {"shingles": binary_array(shingles, offsets)}
 
     classes, size = materialize_measured(classes, rows=F.count("*"))
-    chosen = texts.join(broadcast_ids(classes.select("id"), size["rows"]), "id", "semi")
+    chosen = join_verdicts(texts, classes.select("id"), "id", "semi", size["rows"])
     sets = with_text_columns(chosen, "text", f"{_PRINT_SCHEMA}, shingles binary", lambda: shingle).drop("text")
     return sets.dropDuplicates(["id", *FINGERPRINT]).join(classes, ["id", *FINGERPRINT])
 
@@ -200,8 +200,8 @@ def drop_near_duplicates(
     leads = F.col("component_id") == F.col(identity)
     surplus = verdicts.where(~leads | (F.col("n_rows") > 1))
     removed, size = materialize_measured(surplus, all=F.count("*"), repeated=F.count_if(leads))
-    kept = docs.join(broadcast_ids(removed.select(identity), size["all"]), identity, "anti")
+    kept = join_verdicts(docs, removed.select(identity), identity, "anti", size["all"])
     if size["repeated"]:
-        repeated = docs.join(broadcast_ids(removed.where(leads).select(identity), size["repeated"]), identity, "semi")
+        repeated = join_verdicts(docs, removed.where(leads).select(identity), identity, "semi", size["repeated"])
         kept = kept.unionByName(repeated.dropDuplicates([identity, text]))
     return kept.select(docs["*"])

@@ -17,7 +17,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fourleaf.llm.texts import mix, run_starts
 from fourleaf.workspace import materialize
@@ -50,11 +51,14 @@ class FilterShape(NamedTuple):
 
     def address(self, hashes: np.ndarray, folded: bool = True) -> tuple[np.ndarray, np.ndarray]:
         """The word of each hash, and its bits there."""
-        hashes = hashes.view(np.uint64)
-        word, lots = (hashes % (self.slices * self.words * _FOLD)).view(np.int64), mix(hashes)
+        word, lots = hashes % (self.slices * self.words * _FOLD), mix(hashes.view(np.uint64))
         bits = np.bitwise_or.reduce([1 << (lots >> 6 * draw & 63) for draw in range(_BITS_PER_HASH)])
         return word // _FOLD if folded else word, bits.view(np.int64)
 
+    def word_of(self, column: str) -> Column:
+        """The word that `address` gives, for a column of hashes."""
+        return F.expr(f"pmod({column}, {self.slices * self.words * _FOLD}L) div {_FOLD}")
+
     def passes(self, hashes: np.ndarray, twice: np.ndarray) -> np.ndarray:
         """Marks the hashes whose bits are all set in the finished filter."""
         word, bits = self.address(hashes)

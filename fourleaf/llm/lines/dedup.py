@@ -5,6 +5,8 @@
    filter's mistake nor equal hashes can drop a line, and the same aggregation chooses the document that keeps each.
 3. The numbers of the lines to drop go back to their documents.
 
+A filter that is too large to broadcast is joined instead. Lines then travel, and are counted, as their SHA-256.
+
 Counts are added up inside each task first and hot lines are salted, so a line in every document burdens no one task.
 """
 
@@ -19,10 +21,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fourleaf.llm.frames import BROADCAST_IDS, bound, readable, spare_name
+from fourleaf.llm.frames import bound, readable, spare_name
 from fourleaf.llm.lines.bloom import FilterShape, as_array, as_words, seen_twice
 from fourleaf.llm.lines.keys import line_keys
 from fourleaf.llm.texts import chunks, in_small_batches, offsets_of, with_text_columns
+from fourleaf.llm.verdicts import join_verdicts
 from fourleaf.operators.joins import SaltedRows, lookup_join
 from fourleaf.workspace import materialize, materialize_measured, scratch
 
@@ -78,7 +81,8 @@ def _keyed_lines(texts: DataFrame, min_chars: int, shape: FilterShape, twice: Br
 def suspected_lines(texts: DataFrame, min_chars: int, broadcast_bytes: int = BROADCAST_FILTER_BYTES) -> DataFrame:
     """From rows of `document` and `text`: each `key` that another row may hold too, with the numbers of its `lines`.
 
-    The filter takes half a byte per line. Up to `broadcast_bytes` it goes to the texts; beyond, the lines join it.
+    The filter takes half a byte per line. Up to `broadcast_bytes` it goes to the texts. Beyond, the lines join it,
+    and every `key` is a digest, so that a line of any length adds the same few bytes to that shuffle.
     """
     context = texts.sparkSession.sparkContext
     hashes, size = materialize_measured(_line_hashes(texts, min_chars), lines=F.expr("ifnull(sum(size(hashes)), 0)"))
@@ -87,8 +91,9 @@ def suspected_lines(texts: DataFrame, min_chars: int, broadcast_bytes: int = BRO
     if shape.n_bytes <= broadcast_bytes:
         suspects = _keyed_lines(texts, min_chars, shape, context.broadcast(as_array(twice, shape)))
     else:
-        lines = SaltedRows(_keyed_lines(texts, min_chars, shape), ["word"])
-        suspects = lines.join(as_words(twice, shape)).where("set_bits & bits = bits")
+        digests = _keyed_lines(texts, min_chars, shape).withColumn("key", F.unhex(F.sha2("key", 256)))
+        words = hashes.select(F.explode("hashes").alias("hash")).select(shape.word_of("hash").alias("word"))
+        suspects = SaltedRows(digests, ["word"], words).join(as_words(twice, shape)).where("set_bits & bits = bits")
     return materialize(suspects.select("document", "key", "lines"))
 
 
@@ -129,13 +134,11 @@ def drop_repeated_lines(
     texts = docs.select(_document(text, identity).alias("document"), readable(text).alias("text"))
     with scratch(docs.sparkSession) as keep:
         surplus = _surplus_lines(suspected_lines(texts, repeats.min_chars, broadcast_bytes), repeats)
-        surplus, size = materialize_measured(surplus, numbers=F.expr("ifnull(sum(size(dropped) + 2), 0)"))
+        numbers = F.expr("ifnull(sum(size(dropped) + 2), 0)")
+        surplus, size = materialize_measured(surplus, rows=F.count("*"), numbers=numbers)
         surplus = keep(surplus).toDF(key, dropped)
     keyed = docs.withColumn(key, _document(text, identity))
-    if size["numbers"] <= BROADCAST_IDS:
-        joined = keyed.join(F.broadcast(surplus), key, "left")
-    else:
-        joined = SaltedRows(keyed, [key]).join(surplus, "left")
+    joined = join_verdicts(keyed, surplus, key, "left", size["rows"], size["numbers"])
     shortened = F.when(F.isnotnull(dropped) & F.isnotnull(text), _without_lines(readable(text), F.col(dropped)))
     results = {
         text: F.coalesce(shortened, text),

@@ -12,14 +12,16 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fourleaf.llm.frames import BROADCAST_IDS, bound, readable, spare_name
+from fourleaf.llm.frames import bound, readable, spare_name
 from fourleaf.llm.personal_data.bootstrap import Trust, discover_values
 from fourleaf.llm.personal_data.mentions import IDENTIFIER, form_spans, may_hold_mentions, mentions
 from fourleaf.llm.personal_data.spans import replace_spans
+from fourleaf.llm.verdicts import join_verdicts
 from fourleaf.operators.joins import lookup_join
 from fourleaf.workspace import materialize, materialize_measured, scratch
 
-_BROADCAST_SPANS = BROADCAST_IDS // 8
+# A span, with its kind and its document, takes as much room as so many ids.
+_SPAN_WEIGHT = 8
 
 
 def _document_key(text: str, identity: str) -> Column:
@@ -55,10 +57,10 @@ def find_personal_data(
         named = mentioned.where(F.col("is_seed") & (F.col("kind") == IDENTIFIER))
         personal = named.unionByName(discovered).groupBy("document")
         listed = personal.agg(F.collect_set(F.struct("start", "end", "kind")).alias("spans"))
-        listed, size = materialize_measured(listed, spans=F.expr("ifnull(sum(size(spans)), 0)"))
+        listed, size = materialize_measured(listed, rows=F.count("*"), spans=F.expr("ifnull(sum(size(spans)), 0)"))
         listed = keep(listed).toDF(key, found)
-    listed = F.broadcast(listed) if size["spans"] <= _BROADCAST_SPANS else listed
-    joined = docs.withColumn(key, _document_key(text, identity)).join(listed, key, "left")
+    keyed = docs.withColumn(key, _document_key(text, identity))
+    joined = join_verdicts(keyed, listed, key, "left", size["rows"], _SPAN_WEIGHT * size["spans"])
     every = F.concat(bound(readable(text), form_spans), F.coalesce(found, F.array()))
     return joined.withColumn(spans, F.sort_array(every)).drop(key, found)
 

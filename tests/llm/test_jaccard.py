@@ -132,7 +132,9 @@ def test_a_shared_template_moves_each_set_a_few_times_and_hides_no_link(spark, v
     assert len(visits) == 2 and visits[0] <= 3 * len(texts) and 0 < visits[1] < 200
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_ids", [100, 0], ids=["sent", "sifted"])
+def test_one_row_of_each_group_stays(spark, monkeypatch, broadcast_ids):
+    monkeypatch.setattr("fourleaf.llm.verdicts.BROADCAST_IDS", broadcast_ids)
     text, other = prose(1, 200), prose(2, 200)
     staying = [(4, text), (7, other), (8, None), (9, None), (10, " "), (None, text), (11, prose(3, 9))]
     docs = with_clashing_columns(documents(spark, [(5, text + " more"), (6, text.upper()), *staying, (7, other)]))

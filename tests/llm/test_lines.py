@@ -67,18 +67,29 @@ def test_no_slice_grows_with_the_corpus():
     assert FilterShape.holding(10**13).words <= 2 * FilterShape.holding(10**8).words <= 1 << 19
 
 
-def test_only_suspected_lines_go_on_to_be_counted(spark):
+def test_spark_and_numpy_agree_on_the_word_of_a_hash(spark):
+    hashes, shape = np.array([-(1 << 63), -1, 0, 12345, (1 << 63) - 1]), FilterShape.holding(10**13)
+    words = small_table(spark, zip(hashes.tolist()), "hash bigint").select(shape.word_of("hash")).collect()
+    assert [word for (word,) in words] == shape.address(hashes)[0].tolist()
+
+
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "travelling"),
+    [(1 << 20, bytes), (0, lambda line: hashlib.sha256(line).digest())],
+    ids=["sent", "joined"],
+)
+def test_only_suspected_lines_go_on_to_be_counted(spark, broadcast_bytes, travelling):
     texts = documents(spark, [f"own line {n}\nshared line {n // 2 if n < 100 else -n}" for n in range(5000)])
     named = texts.selectExpr("struct(doc_id AS id, 0L AS text) AS document", "text")
-    keys = [bytes(row.key) for row in suspected_lines(named, 1).collect()]
-    assert all(keys.count(b"shared line %d" % n) == 2 for n in range(50)) and len(keys) < 400
+    keys = [bytes(row.key) for row in suspected_lines(named, 1, broadcast_bytes).collect()]
+    assert all(keys.count(travelling(b"shared line %d" % n)) == 2 for n in range(50)) and len(keys) < 400
 
 
 @pytest.mark.parametrize(
     ("repeats", "broadcast_bytes"), [(Repeats(newest_first=True), 1 << 20), (Repeats(0, 2), 0)], ids=["sent", "joined"]
 )
 def test_odd_and_hot_rows_equal_counting_every_line(cluster, monkeypatch, mixed, repeats, broadcast_bytes):
-    monkeypatch.setattr("fourleaf.llm.lines.dedup.BROADCAST_IDS", broadcast_bytes)
+    monkeypatch.setattr("fourleaf.llm.verdicts.BROADCAST_IDS", broadcast_bytes)
     docs = with_clashing_columns(documents(cluster, mixed))
     rows = drop_repeated_lines(docs, repeats, broadcast_bytes=broadcast_bytes).collect()
     assert_same_rows(([row[name] for name in RESULT] for row in rows), cleaned_by_hand(mixed, repeats))
