@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fourleaf.learning import trees
+from fourleaf.learning.boosting import residuals as residual_table
 from fourleaf.learning.boosting.losses import ABSOLUTE, LOGISTIC
 from fourleaf.learning.boosting.residuals import ROWS_PER_TASK_SETTING
 from fourleaf.learning.boosting.rounds import Progress
@@ -171,3 +172,26 @@ def test_checkpoints_go_with_their_scratch_block_or_when_released(spark):
     assert kept.count() == 5
     release(kept, checkpoint(spark.range(3)))
     assert stored_files(spark) <= before
+
+
+@pytest.mark.parametrize("penalty", [0, 15])
+def test_spread_leaves_get_exact_middles_without_storing_anything(spark, monkeypatch, penalty):
+    # Leaf 0 has five rows, leaf 2 is full of ties and leaf 3 is empty. The tasks hold unlike labels.
+    leaf = "CASE WHEN id < 6 THEN 0 WHEN id % 3 = 0 THEN 1 ELSE 2 END"
+    y = "double(IF(id % 3 = 0, id + hash(id) % 900, hash(id) % 3))"
+    state = f"struct({y} AS y, id % 7 = 0 AS validates, 0D AS score, array({leaf}, int(id % 4)) AS leaves)"
+    scores = spark.range(0, 3000, 1, 3).selectExpr("id", f"IF(id % 11 = 10, NULL, {state}) AS model_0")
+    monkeypatch.setattr(residual_table, "_SCORES_PER_BLOCK", 300, raising=False)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *_: pytest.fail("A round wrote a table."))
+    added, progress = np.arange(8.0).reshape(2, 4), Progress(ABSOLUTE, TreeSettings(l1_penalty=penalty))
+    found = residual_table._SpreadResiduals(scores, {0: progress}).leaf_totals({0: added})[0]
+
+    rows = scores.select("model_0.*").where("NOT validates").toPandas()
+    leaves = np.stack(rows.leaves).T
+    left = rows.y.to_numpy() - added[0, leaves[0]] - added[1, leaves[1]]
+    for tree, leaf in np.ndindex(2, 4):
+        rising = np.sort(left[leaves[tree] == leaf])
+        k = -(-(len(rising) - penalty) // 2)
+        middles = (rising[k - 1], rising[-k]) if k > 0 else (0, 0)
+        expected = [len(rising), np.sign(rising).sum(), (rising == 0).sum(), *middles]
+        assert [totals[tree, leaf] for totals in found] == expected
