@@ -111,10 +111,10 @@ def _visits(queries: DataFrame, choose: CellChoice, sizes: np.ndarray, items_per
         for batch in _slices(batches):
             rows, parts = np.nonzero((choose(batch) & (sizes[_kinds(batch)] > 0))[:, cells])
             firsts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(shards[parts], prepend=-1))
-            visits = batch.select(QUERY_COLUMNS).take(rows[firsts]).append_column("shard", shards[parts[firsts]])
+            visits = batch.take(rows[firsts]).append_column("shard", shards[parts[firsts]])
             yield visits.append_column("cells", pa.ListArray.from_arrays(np.append(firsts, len(rows)), cells[parts]))
 
-    schema = queries.selectExpr(*QUERY_COLUMNS, "0L AS shard", "array(0L, NULL) AS cells").schema
+    schema = queries.selectExpr("*", "0L AS shard", "array(0L, NULL) AS cells").schema
     return queries.mapInArrow(plan, schema)
 
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fourleaf.operators.retrieval import best_matches, effort
+from fourleaf.operators.retrieval import best_matches, cosine, effort
 from fourleaf.operators.retrieval.bm25 import Bm25Index
 from fourleaf.operators.retrieval.cells import AUDITED_QUERIES, RECALL, CellIndex, nearest_items
 from fourleaf.operators.retrieval.max_score import posting_searcher
@@ -136,3 +136,28 @@ def test_each_word_takes_the_closest_word_of_the_document(request, session):
     model = small_table(spark, words, "token string, weight double, embedding array<float>")
     scored = with_relevance(small_table(spark, [*cases, *cases], "asked string, text string"), "asked", "text", model)
     assert_same_rows(scored.collect(), [(*pair, float(score)) for pair, score in cases.items()] * 2)
+
+
+def test_only_batches_that_may_hold_a_leader_are_ranked(monkeypatch):
+    chance, ranked_rows, nearest_columns = np.random.default_rng(1), [], cosine._nearest_columns
+    vectors = chance.normal(size=(4000, 8))
+    # Too close to the first query for single precision to tell them apart.
+    vectors[::100] = vectors[0] + chance.normal(0, 3e-4, (40, 8))
+    items = pa.table({"item": np.arange(4000)[::-1], "eligible": [True] * 4000, "vector": vectors.tolist()})
+    queries = pa.table({"query": range(20), "restricted": [False] * 20, "vector": vectors[:20].tolist()})
+
+    def counted(distance, k):
+        ranked_rows.append(len(distance))
+        return nearest_columns(distance, k)
+
+    monkeypatch.setattr(cosine, "_nearest_columns", counted)
+    cosines = cosine.unit_vectors(queries) @ cosine.unit_vectors(items).T
+    best = [ranked(query, dict(enumerate(scores[::-1])), 3) for query, scores in enumerate(cosines)]
+    floors = pa.array([matches[-1][-1] for matches in best])
+    for block, most in ((queries, 400), (queries.append_column("floor", floors), 100)):
+        leaders = cosine.Leaders(block, 3)
+        ranked_rows.clear()
+        for batch in items.to_batches(40):
+            leaders.compare(batch)
+        assert leaders.findings()["item"].drop_null().to_pylist() == [match[2] for own in best for match in own]
+        assert sum(ranked_rows) <= most
