@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fourleaf.operators.graph.links import NEIGHBOR, NODE, contract, regroup
-from fourleaf.operators.joins import lookup_join
+from fourleaf.operators.joins import lookup_join, loop_join
 from fourleaf.operators.ordering import top_k
 from fourleaf.operators.splits import SEED
 from fourleaf.workspace import materialize, scratch
@@ -34,14 +34,14 @@ def _sweep(links: DataFrame, state: DataFrame, draw: str, uphill_only: bool) ->
     volumes = state.groupBy("network", F.col("group").alias("target")).agg(F.sum("degree").alias("volume"))
     homes = state.selectExpr(*NODE, "group AS target")
     ties = (
-        lookup_join(links.where("node <> neighbor"), homes.toDF(*NEIGHBOR, "target"), NEIGHBOR)
+        loop_join(links.where("node <> neighbor"), homes.toDF(*NEIGHBOR, "target"), NEIGHBOR)
         .select(*NODE, "target", "weight")
         .union(homes.withColumn("weight", F.lit(0)))
         .groupBy(*NODE, "target")
         .agg(F.sum("weight").alias("weight"))
     )
-    targets = lookup_join(ties, volumes, ["network", "target"], keys_like=homes)
-    offers = lookup_join(targets, state, NODE, keys_like=links)
+    targets = loop_join(ties, volumes, ["network", "target"], keys_like=homes)
+    offers = loop_join(targets, state, NODE, keys_like=links)
     worth = "(weight - (volume - IF(target = group, degree, 0)) * (degree / total))"
     choices = offers.groupBy(*NODE, "group", "degree", "total").agg(
         F.expr(f"max(struct({worth} AS worth, xxhash64('{draw}', network, target) AS lot, target, volume)) AS best"),
@@ -130,5 +130,5 @@ def louvain_communities(
         scores = modularity(copies, groups).withColumnRenamed("network", "attempt").join(runs, "attempt")
         winners = materialize(top_k(scores, ["network"], [F.round("modularity", 12).desc(), "attempt"], 1))
         lowest = groups.groupBy("network", "group").agg(F.min("node").alias("community"))
-        named = lookup_join(groups, lowest, ["network", "group"]).withColumnRenamed("network", "attempt")
+        named = loop_join(groups, lowest, ["network", "group"]).withColumnRenamed("network", "attempt")
         return keep(lookup_join(named, winners, "attempt").select(*NODE, "community", "modularity"))

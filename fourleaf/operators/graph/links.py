@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fourleaf.operators.joins import SaltedRows, lookup_join
+from fourleaf.operators.joins import SaltedRows, loop_join
 from fourleaf.operators.sizing import fits_broadcast, is_tiny, shuffle_partitions
 from fourleaf.workspace import checkpoint, checkpoint_measured, materialize
 
@@ -55,8 +55,8 @@ def search_levels(start: DataFrame, advance: Callable[[DataFrame, DataFrame], Da
 
 def contract(links: DataFrame, groups: DataFrame) -> DataFrame:
     """The links between the groups in (network, node, group). Links inside a group become its loop."""
-    from_groups = lookup_join(links, groups.toDF(*NODE, "from_group"), NODE)
-    grouped = lookup_join(from_groups, groups.toDF(*NEIGHBOR, "to_group"), NEIGHBOR, keys_like=links)
+    from_groups = loop_join(links, groups.toDF(*NODE, "from_group"), NODE)
+    grouped = loop_join(from_groups, groups.toDF(*NEIGHBOR, "to_group"), NEIGHBOR, keys_like=links)
     return grouped.groupBy("network", "from_group", "to_group").agg(F.sum("weight")).toDF(*NODE, "neighbor", "weight")
 
 
@@ -67,6 +67,6 @@ def regroup(groupings: Sequence[DataFrame]) -> DataFrame:
     """
     *earlier, final = groupings
     for grouping in reversed(earlier):
-        joined = lookup_join(grouping, final.toDF("network", "group", "final"), ["network", "group"], "left")
+        joined = loop_join(grouping, final.toDF("network", "group", "final"), ["network", "group"], "left")
         final = materialize(joined.selectExpr(*NODE, "coalesce(final, group) AS group"))
     return final

@@ -10,7 +10,7 @@ from fourleaf.operators.graph import paths
 from fourleaf.operators.graph.communities import louvain_communities
 from fourleaf.operators.graph.components import connected_components
 from fourleaf.operators.graph.cuts import split_at_cut_nodes
-from fourleaf.operators.graph.links import undirected_links
+from fourleaf.operators.graph.links import contract, undirected_links
 from fourleaf.operators.graph.paths import betweenness, path_statistics
 from fourleaf.plans.graph import networks
 from fourleaf.sources.tables import small_table
@@ -284,3 +284,11 @@ def test_communities_of_a_large_network_and_of_a_small_one_beside_it(spark):
     )
     assert both.where("network = 'large'").first().modularity > sequential_louvain(unweighted(large)) - 0.03
     assert_same_rows(both.where("network = 'ring'").collect(), alone.collect())
+
+
+def test_groups_of_many_nodes_do_not_pass_through_the_driver(spark):
+    nodes = spark.range(120_000).selectExpr("'ring' AS network", "xxhash64(id) AS node", "id")
+    links = materialize(nodes.selectExpr("network", "node", "xxhash64((id + 1) % 120000) AS neighbor", "1 AS weight"))
+    coarse = contract(links, materialize(nodes.selectExpr("network", "node", "id % 2 AS group")))
+    assert_same_rows(coarse.collect(), [("ring", 0, 1, 60_000), ("ring", 1, 0, 60_000)])
+    assert "Broadcast" not in coarse._jdf.queryExecution().executedPlan().toString()
