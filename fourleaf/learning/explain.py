@@ -89,6 +89,19 @@ def _payoffs(value: float, shares: np.ndarray) -> np.ndarray:
     return value * change * np.tensordot(weights / 2, factors.prod(axis=2, keepdims=True) / factors, axes=1)
 
 
+def _summed_payoffs(tables: Sequence[tuple], features: np.ndarray) -> np.ndarray:
+    """Each row's payoffs from all leaves. A leaf touches few features, so each of those is kept in one piece."""
+    values = np.ascontiguousarray(features.T)
+    total = np.zeros_like(values)
+    for columns, above, up_to, payoffs in tables:
+        met = np.zeros(len(features), np.intp)
+        for bit, column in enumerate(columns):
+            met += ((values[column] > above[bit]) & (values[column] <= up_to[bit])) << bit
+        for column, by_pattern in zip(columns, payoffs):
+            total[column] += by_pattern.take(met)
+    return total.T
+
+
 def shapley_values(trees: Sequence[Tree], features: Column) -> tuple[Column, float]:
     """An array of each feature's exact contribution, and the expected sum of the trees that they add to.
 
@@ -100,15 +113,11 @@ def shapley_values(trees: Sequence[Tree], features: Column) -> tuple[Column, flo
     for value, path in leaves:
         if path:
             above, up_to, shares = np.array(list(path.values())).T
-            tables.append((list(path), above, up_to, _payoffs(value, shares)))
+            tables.append((list(path), above, up_to, _payoffs(value, shares).T.copy()))
 
     @F.arrow_udf("array<double>")
     def contributions(arrays: pa.Array) -> pa.Array:
-        values = as_matrix(arrays)
-        total = np.zeros_like(values)
-        for columns, above, up_to, payoffs in tables:
-            met = (values[:, columns] > above) & (values[:, columns] <= up_to)
-            total[:, columns] += payoffs[met @ (1 << np.arange(len(columns)))]
+        total = _summed_payoffs(tables, as_matrix(arrays))
         return pa.ListArray.from_arrays(np.arange(0, total.size + 1, total.shape[1]), total.ravel())
 
     return contributions(features), float(base_value)

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fourleaf.learning.explain import permutation_increases, shapley_values
+from fourleaf.learning.explain import _summed_payoffs, permutation_increases, shapley_values
 from fourleaf.learning.hurdle import fit_hurdle
 from fourleaf.learning.linear import fit_monotone, fit_tweedie
 from fourleaf.learning.models import Constant, cross_validate, separately
@@ -286,3 +286,9 @@ def test_learners_survive_next_to_no_data(spark, fit, labels):
     model = fit(learning_rows(spark, [[id, 1] for id in range(len(labels))], labels))
     extremes = small_table(spark, [([1e300, -1e300],), ([0.0, 0.0],)], "features array<double>")
     assert np.isfinite([row.p for row in model.score(extremes, "p").collect()]).all()
+
+
+def test_a_leaf_pays_each_of_its_features_by_the_conditions_that_a_row_meets():
+    leaf = [2, 0], np.array([1, -np.inf]), np.array([3, 5]), np.array([[1.0, 2, 3, 4], [10, 20, 30, 40]])
+    rows = np.array([[6.0, 0, 1], [6, 0, 3], [5, 0, 4], [5, 0, 2]])
+    assert _summed_payoffs([leaf, leaf], rows).tolist() == [[20, 0, 2], [40, 0, 4], [60, 0, 6], [80, 0, 8]]
