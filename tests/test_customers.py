@@ -7,6 +7,7 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fourleaf.plans.customers import LABEL, exploration, features, folds
 from fourleaf.plans.customers.cleaning import Rarity, clean_purchase_lines, split_sides
@@ -170,3 +171,29 @@ def test_the_tsne_map_keeps_neighbourhoods(spark, data_dir, train, tmp_path):
     true = nearest(standard @ principal_axes(standard, 30)[0].T, -(-len(train) // 50))
     assert true[nearest(placed[["tsne1", "tsne2"]].to_numpy(), 10)].mean() > 0.7
     assert len(read_report(tmp_path / "customers")) == len(train) and np.allclose(placed.total_spent, train.total_spent)
+
+
+def test_whole_lines_are_shuffled_once_to_drop_copies_and_get_labels(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    lines = [line(cust_id, day) for cust_id in range(40) for day in (1, 1, 2)]
+    targets = [{"cust_id": cust_id, LABEL: 1.0 * cust_id} for cust_id in range(10, 3000)]
+    folder = write_tables(tmp_path, purchase_lines=lines, customer_targets=targets)
+    plans, write = {}, DataFrameWriter.parquet
+
+    def note_plan(writer, path):
+        plans[path.rpartition("/")[2]] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan)
+    assert_matches_statement(clean_purchase_lines(session, folder), folder, "clean_purchase_lines")
+    after_the_last_shuffle = plans["lines"].partition("Exchange")[0]
+    assert "Join" in after_the_last_shuffle and "partial_count" in after_the_last_shuffle
+
+
+def test_a_huge_account_is_cleaned_and_labelled_like_any_other(spark, tmp_path):
+    lines = [line(cust_id, day) for cust_id in range(40) for day in (1, 1, 2)] + [line(7, 3), line(7, 4)] * 40
+    targets = [{"cust_id": cust_id, LABEL: 1.0 * cust_id} for cust_id in range(30)]
+    folder = write_tables(tmp_path, purchase_lines=lines, customer_targets=targets)
+    assert_matches_statement(clean_purchase_lines(spark, folder, f"{tmp_path}/out"), folder, "clean_purchase_lines")
+    assert read_report(tmp_path / "out/report").set_index("measure").n["repeated rows removed"] == 40 + 78
