@@ -1,5 +1,6 @@
 """The booster, round by round, against NumPy."""
 
+import tracemalloc
 from dataclasses import replace
 from functools import reduce
 
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 from fourleaf.learning import trees
 from fourleaf.learning.boosting import residuals as residual_table
 from fourleaf.learning.boosting.losses import ABSOLUTE, LOGISTIC
+from fourleaf.learning.boosting.model import Node
 from fourleaf.learning.boosting.residuals import ROWS_PER_TASK_SETTING
 from fourleaf.learning.boosting.rounds import Progress
+from fourleaf.learning.boosting.shapes import Shape
 from fourleaf.learning.trees import Target, TreeSettings, boost
 from fourleaf.operators.quantiles import middle_values
 from fourleaf.workspace import checkpoint, materialize, release, scratch
@@ -195,3 +198,34 @@ def test_spread_leaves_get_exact_middles_without_storing_anything(spark, monkeyp
         middles = (rising[k - 1], rising[-k]) if k > 0 else (0, 0)
         expected = [len(rising), np.sign(rising).sum(), (rising == 0).sum(), *middles]
         assert [totals[tree, leaf] for totals in found] == expected
+
+
+def full_shape(depth):
+    chance, nodes = np.random.default_rng(depth), []
+
+    def add(levels):
+        nodes.append([-1, -1, 0, 0.0])
+        at = len(nodes) - 1
+        if levels:
+            nodes[at] = [add(levels - 1), add(levels - 1), chance.integers(4), float(chance.integers(12))]
+        return at
+
+    add(depth)
+    return Shape(*map(np.array, zip(*nodes)))
+
+
+@pytest.mark.parametrize("depth", [0, 1, 6, 8])
+def test_small_and_large_trees_send_every_row_down_its_own_path(depth):
+    shape, points = full_shape(depth), np.vstack([POINTS, np.full(4, np.nan)])
+    tree = [Node(0, 0, 0, *fields) for fields in zip(*shape)]
+    assert shape.reached(points.T).tolist() == [leaf_of(tree, point) for point in points]
+
+
+def test_a_small_tree_needs_only_a_few_bytes_for_each_row():
+    shape, columns = full_shape(4), np.tile(POINTS.T, 100)
+    tracemalloc.start()
+    try:
+        reached, (_, peak) = shape.reached(columns), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(reached) == 60_000 and peak < 12 * len(reached)
