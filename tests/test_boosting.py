@@ -229,3 +229,18 @@ def test_a_small_tree_needs_only_a_few_bytes_for_each_row():
     finally:
         tracemalloc.stop()
     assert len(reached) == 60_000 and peak < 12 * len(reached)
+
+
+def test_scores_stay_in_their_partitions_from_round_to_round(cluster, monkeypatch):
+    plans, grow, settings = [], trees.grow, cluster.conf.getAll
+
+    def note_plan(rows, *options):
+        plans.append(rows.select("*")._jdf.queryExecution().executedPlan().toString())
+        return grow(rows, *options)
+
+    monkeypatch.setattr(trees, "grow", note_plan)
+    monkeypatch.setattr(trees, "training_partitions", lambda rows, size: 3)
+    train(cluster, {"fresh": (replace(FRESH, max_trees=3), ABSOLUTE)})
+    # What is left after the first round is the one shuffle and sort that filled the cache of the features.
+    assert [(plan.count("Exchange "), plan.count("Sort [")) for plan in plans] == [(2, 2), (1, 1), (1, 1)]
+    assert [plan.count("InMemoryTableScan") for plan in plans] == [2, 2, 2] and cluster.conf.getAll == settings
