@@ -6,11 +6,13 @@ from functools import reduce
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fourleaf.learning import trees
 from fourleaf.learning.boosting import residuals as residual_table
+from fourleaf.learning.boosting import shapes
 from fourleaf.learning.boosting.losses import ABSOLUTE, LOGISTIC
 from fourleaf.learning.boosting.model import Node
 from fourleaf.learning.boosting.residuals import ROWS_PER_TASK_SETTING
@@ -244,3 +246,34 @@ def test_scores_stay_in_their_partitions_from_round_to_round(cluster, monkeypatc
     # What is left after the first round is the one shuffle and sort that filled the cache of the features.
     assert [(plan.count("Exchange "), plan.count("Sort [")) for plan in plans] == [(2, 2), (1, 1), (1, 1)]
     assert [plan.count("InMemoryTableScan") for plan in plans] == [2, 2, 2] and cluster.conf.getAll == settings
+
+
+@pytest.mark.parametrize("case", ["fresh", "l2"])
+def test_vectors_that_were_checked_once_give_the_trees_of_the_estimator(spark, case):
+    # Enough rows for Spark ML to take its thresholds from a sample.
+    features = "array(double(hash(id) % 97), double(id % 13), sin(id), double(id)) AS features"
+    rows = shapes.checked_vectors(spark.range(0, 12_000, 1, 3).selectExpr("id", features))
+    rows, (settings, _) = rows.withColumn("gradient", F.expr("signum(sin(id) + id % 13 / 9 - 1)")), CASES[case]
+    estimator = RandomForestRegressor(
+        featuresCol="vector",
+        labelCol="gradient",
+        numTrees=settings.candidates,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf_rows,
+        subsamplingRate=settings.subsample,
+        bootstrap=False,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        seed=int(np.random.default_rng([settings.seed, 7]).integers(1 << 31)),
+    )
+    grown, expected = (
+        [tree.toDebugString.splitlines()[1:] for tree in forest]
+        for forest in (shapes.grow(rows, 4, settings, 7), estimator.fit(rows).trees)
+    )
+    assert grown == expected and len(grown[0]) > 3
+
+
+@pytest.mark.parametrize(("value", "gradient"), [("nan", "1"), ("-inf", "1"), ("1", "nan")])
+def test_trees_refuse_values_that_are_not_finite(spark, value, gradient):
+    rows = shapes.checked_vectors(spark.range(3).selectExpr("id", f"array(0D, double('{value}')) AS features"))
+    with pytest.raises(Exception, match="finite features and labels"):
+        shapes.grow(rows.withColumn("gradient", F.lit(float(gradient))), 2, FRESH, 0)
