@@ -277,3 +277,14 @@ def test_trees_refuse_values_that_are_not_finite(spark, value, gradient):
     rows = shapes.checked_vectors(spark.range(3).selectExpr("id", f"array(0D, double('{value}')) AS features"))
     with pytest.raises(Exception, match="finite features and labels"):
         shapes.grow(rows.withColumn("gradient", F.lit(float(gradient))), 2, FRESH, 0)
+
+
+def test_a_round_looks_up_only_the_tree_that_changed():
+    leaves, added = np.arange(1800).reshape(3, 600) % 256, np.linspace(-9, 9, 768).reshape(3, 256)
+    side = residual_table._Side(LABELS, POINTS[:, 0], leaves, 256)
+    for tree in (0, 2, 2, 1):
+        added[tree] += 0.1
+        scores = side.scores(added)
+        assert np.array_equal(scores, POINTS[:, 0] + np.take_along_axis(added, leaves, axis=1).sum(axis=0))
+        assert side.scores(added.copy()) is scores
+    assert side.leaves.itemsize == 1
