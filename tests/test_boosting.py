@@ -288,3 +288,19 @@ def test_a_round_looks_up_only_the_tree_that_changed():
         assert np.array_equal(scores, POINTS[:, 0] + np.take_along_axis(added, leaves, axis=1).sum(axis=0))
         assert side.scores(added.copy()) is scores
     assert side.leaves.itemsize == 1
+
+
+def test_rows_that_no_model_uses_stay_out_of_the_rounds(spark, monkeypatch):
+    sizes, regrow = [], trees._regrow
+
+    def note_sizes(features, n_features, scores, active):
+        sizes.append((features.count(), scores.count()))
+        return regrow(features, n_features, scores, active)
+
+    monkeypatch.setattr(trees, "_regrow", note_sizes)
+    rows, settings = learning_rows(spark, POINTS, LABELS), replace(FRESH, max_trees=2)
+    targets = [Target(F.when(F.col("id") % 3 == part, F.col("y")), settings) for part in range(3)]
+    of_two, of_all = boost(rows, targets[:2]), boost(rows, targets)
+    assert sizes == [(400, 400)] * 2 + [(600, 600)] * 2
+    for model, expected in zip(of_two, of_all):
+        assert model.trees == expected.trees and np.array_equal(model.curve, expected.curve)
