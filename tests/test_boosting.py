@@ -304,3 +304,15 @@ def test_rows_that_no_model_uses_stay_out_of_the_rounds(spark, monkeypatch):
     assert sizes == [(400, 400)] * 2 + [(600, 600)] * 2
     for model, expected in zip(of_two, of_all):
         assert model.trees == expected.trees and np.array_equal(model.curve, expected.curve)
+
+
+def test_routing_numbers_the_leaves_from_the_left_in_one_call_for_each_row(spark):
+    rows = shapes.checked_vectors(learning_rows(spark, POINTS, LABELS)).persist()
+    grown = shapes.grow(rows.withColumn("gradient", F.sin(F.col("id") / 9)), 4, REUSING, 0)
+    routed = shapes.route(rows, grown)
+    own_steps = routed._jdf.queryExecution().optimizedPlan().toString().partition("InMemoryRelation")[0]
+    leaves = np.stack(routed.orderBy("id").toPandas().leaves)
+    rows.unpersist()
+    for found, shape in zip(leaves.T, shapes.read_shapes(spark, grown), strict=True):
+        assert np.array_equal(np.flatnonzero(shape.left < 0)[found], shape.reached(POINTS.T))
+    assert own_steps.count("UDF(") == 1
